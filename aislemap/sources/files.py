@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 import uuid
 from dataclasses import dataclass
 
@@ -64,12 +65,13 @@ class Location:
     def new_folder(self, prefix: str) -> Location:
         """Reserve a uniquely named folder below this one, which this process may discard."""
         folder = self / f"{prefix}{uuid.uuid4().hex}"
-        _own_folders.add(folder.path)
+        _own_folders.add(posixpath.normpath(folder.path))
         return folder
 
     def discard_if_own(self) -> None:
         """Delete this folder if it is, or lies directly in, a ``new_folder`` of this process."""
-        if self.path in _own_folders or self.path.rpartition("/")[0] in _own_folders:
+        folder = posixpath.normpath(self.path)
+        if folder in _own_folders or posixpath.dirname(folder) in _own_folders:
             file_system, path = self._resolve()
             file_system.delete(path, True)
 

@@ -14,6 +14,7 @@ wrote is never deleted here; ``retired_folders`` lists it for the storage's own
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
@@ -59,6 +60,10 @@ class StoredTable:
         if version.number == 0:
             self._commit(version, schema=schema.jsonValue())
 
+    def holds_batch(self, batch_id: int) -> bool:
+        """Whether this stream batch, or a later one, has been written."""
+        return self._current().holds_batch(batch_id)
+
     def live_folders(self) -> list[str]:
         """The folders that hold the table's rows now."""
         return [(self._data / folder).path for folder in self._current().folders]
@@ -241,9 +246,15 @@ class DatedTable(StoredTable):
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DatedTable:
         """Add ``rows`` to their days, unless the table already holds the batch ``batch_id``."""
         version = self._current()
-        if not version.holds_batch(batch_id):
-            folders = version.folders + self._write(_by_day(rows))
-            self._commit(version, batch_id, schema=rows.schema.jsonValue(), folders=folders)
+        if version.holds_batch(batch_id):
+            return self
+        pieces = Counter(map(_day_of, version.folders))
+        crowded = [name for name in version.folders if pieces[_day_of(name)] >= COMPACT_AT]
+        if crowded:
+            rows = self._load(version, crowded).unionByName(rows)
+        keep = [name for name in version.folders if name not in crowded]
+        written = self._write(_by_day(rows))
+        self._commit(version, batch_id, schema=rows.schema.jsonValue(), folders=keep + written)
         return self
 
     def expire(self, day: int, keep_days: int) -> list[int]:

@@ -22,7 +22,10 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 @dataclass(frozen=True)
 class TableStream:
-    """A stream of ``changes``, and how each batch of them is applied to ``table``."""
+    """A stream of ``changes``, and how each batch of them is applied to ``table``.
+
+    ``apply_batch`` must write ``table`` last, under the batch's number.
+    """
 
     changes: DataFrame
     apply_batch: Callable[[DataFrame, int], object]
@@ -32,7 +35,7 @@ class TableStream:
     def start(self, **trigger: object) -> StreamingQuery:
         """Start or resume the stream, with the arguments of ``DataStreamWriter.trigger``."""
         writer = (
-            self.changes.writeStream.foreachBatch(self.apply_batch)
+            self.changes.writeStream.foreachBatch(self._process)
             .outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.table.path}/checkpoint")
         )
@@ -44,6 +47,13 @@ class TableStream:
         self.start(availableNow=True).awaitTermination()
         return self.table.read()
 
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        if not self.table.holds_batch(batch_id):
+            self.apply_batch(batch, batch_id)
+        else:
+            # The stop came after the table was written. Spark's own state has yet to see the batch.
+            batch.write.format("noop").mode("append").save()
+
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
