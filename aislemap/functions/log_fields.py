@@ -1,10 +1,12 @@
-"""How the app writes keywords, visitors, screens and versions into the search log."""
+"""How the app writes keywords, visitors, screens and versions into the search log.
+
+Nearly every job uses these expressions, so each is built once.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, cached_property, reduce
 from operator import or_
 
 from pyspark.sql import Column
@@ -17,7 +19,7 @@ KEYWORD_KEYS = ("keyword", "key_word", "keyWord")
 VISITOR_COLUMNS = ("imei", "imsi", "device_id", "userid")
 
 # The first app version on each platform whose item events can be trusted.
-MINIMUM_VERSIONS = {"android": "4.1", "ios": "4.0"}
+MINIMUM_VERSIONS = (("android", "4.1"), ("ios", "4.0"))
 
 
 @dataclass(frozen=True)
@@ -31,6 +33,12 @@ class SearchSurface:
     zero_result_lists: tuple[str, ...] = ()
     few_result_lists: tuple[str, ...] = ()
 
+    @cached_property
+    def is_event(self) -> Column:
+        """Whether a log row is of this kind."""
+        return F.col("event_type") == self.event_type
+
+    @cached_property
     def matches(self) -> Column:
         """Whether a log row's ``page``, ``name`` or ``e_name`` attribute is on this surface."""
         lists = self.result_lists + self.zero_result_lists + self.few_result_lists
@@ -61,11 +69,13 @@ IMPRESSION_SURFACE = SearchSurface(
 )
 
 
-def keyword(keys: Sequence[str] = KEYWORD_KEYS) -> Column:
+@cache
+def keyword(keys: tuple[str, ...] = KEYWORD_KEYS) -> Column:
     """The typed query, trimmed. A blank value under an earlier key hides the later keys."""
     return F.trim(F.coalesce(*[F.expr(f"kv['{key}']") for key in keys]))
 
 
+@cache
 def visitor_id(null_safe: bool = False) -> Column:
     """The visitor: the identifying columns run together, null if any of them is.
 
@@ -77,15 +87,16 @@ def visitor_id(null_safe: bool = False) -> Column:
     return F.concat(*VISITOR_COLUMNS)
 
 
+@cache
 def passes_version_gate(
-    numeric: bool = False, minimums: Mapping[str, str] = MINIMUM_VERSIONS
+    numeric: bool = False, minimums: tuple[tuple[str, str], ...] = MINIMUM_VERSIONS
 ) -> Column:
     """Whether ``version`` reaches the minimum of its ``os``; never null.
 
     Versions compare as text, so '10.0' is below '4.1', unless ``numeric`` is set.
     """
     reaches = _reaches_numerically if numeric else _reaches_as_text
-    platforms = [(F.col("os") == os) & reaches(minimum) for os, minimum in minimums.items()]
+    platforms = [(F.col("os") == os) & reaches(minimum) for os, minimum in minimums]
     return reduce(or_, platforms).eqNullSafe(True)
 
 
@@ -95,6 +106,6 @@ def _reaches_as_text(minimum: str) -> Column:
 
 def _reaches_numerically(minimum: str) -> Column:
     wanted = [int(group) for group in minimum.split(".")]
-    well_formed = F.expr(r"forall(split(version, '[.]'), part -> part RLIKE r'\A[0-9]{1,9}\z')")
-    groups = F.expr("try_cast(split(version, '[.]') AS array<int>)")
-    return well_formed & (F.concat(groups, F.lit([0] * len(wanted))) >= F.lit(wanted))
+    malformed = F.col("version").rlike(r"[^0-9.]|[0-9]{10}|(\A|\.)(\.|\z)")
+    groups = F.split(F.concat("version", F.lit(".0" * len(wanted))), r"\.").cast("array<int>")
+    return F.when(~malformed, groups >= F.lit(wanted))

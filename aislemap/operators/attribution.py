@@ -63,27 +63,33 @@ def click_position_rates(slots: DataFrame) -> DataFrame:
 def attribute_clicks(activity: DataFrame, within_ms: int = ATTRIBUTION_MS) -> DataFrame:
     """Give each distinct click the latest fitting showing: ``show_ts, position``, null if none.
 
-    Showings are copied into the following bucket, and each bucket's events are then read in time
-    order, so this is an as-of join whose groups are bounded by the length of a bucket.
+    A click is also filed in the bucket before its own, and each bucket's events are read in time
+    order. So this is an as-of join whose groups are bounded by the length of a bucket.
     """
+    both_buckets = "explode(if(is_click, array(bucket - 1, bucket), array(bucket)))"
     events = (
         traceable(activity)
-        .withColumn("own", time_bucket("ts", within_ms))
+        .select(*_TARGET, "ts", "is_click", "ids")
+        .distinct()
+        .withColumn("bucket", time_bucket("ts", within_ms))
+        .withColumn("bucket", F.expr(both_buckets))
         .selectExpr("*", "posexplode(if(is_click, array(item_id), split(ids, ','))) AS (place, id)")
         .withColumn("item_id", F.trim("id"))
         .where("is_click OR item_id != ''")
-        .withColumn("bucket", F.expr("explode(if(is_click, array(own), array(own, own + 1)))"))
-        .groupBy(*_TARGET, "bucket", "ts", "is_click")
-        .agg(F.expr("min(place) + 1 AS position"))
-    )
-    latest_showing = F.expr(
-        f"""last(if(is_click, NULL, struct(ts, position)), true) OVER (
-                PARTITION BY {", ".join(_TARGET)}, bucket ORDER BY ts, is_click
-                ROWS UNBOUNDED PRECEDING)"""
     )
+    so_far = f"""OVER (PARTITION BY {", ".join(_TARGET)}, bucket
+                       ORDER BY ts, is_click, place DESC ROWS UNBOUNDED PRECEDING)"""
+    fitting_ts = f"if(ts - shown_at <= {within_ms:d}, shown_at, NULL)"
     return (
-        events.withColumn("shown", latest_showing)
+        events.selectExpr(
+            "*",
+            f"last(if(is_click, NULL, ts), true) {so_far} AS shown_at",
+            f"last(if(is_click, NULL, place), true) {so_far} AS shown_in",
+        )
         .where("is_click")
-        .withColumn("shown", F.expr(f"if(ts - shown.ts <= {within_ms:d}, shown, NULL)"))
-        .selectExpr(*_TARGET, "ts", "shown.ts AS show_ts", "shown.position")
+        .groupBy(*_TARGET, "ts")
+        .agg(
+            F.expr(f"max({fitting_ts}) AS show_ts"),
+            F.expr(f"max_by(shown_in, {fitting_ts}) + 1 AS position"),
+        )
     )

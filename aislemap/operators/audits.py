@@ -66,12 +66,12 @@ def click_filter_funnel(
     lost_in_log = (
         F.when(F.expr("(kv['item_id'] != '') IS NOT TRUE"), "no_item")
         .when(~log_fields.passes_version_gate(), "old_version")
-        .when(~log_fields.CLICK_SURFACE.matches().eqNullSafe(True), "other_surface")
+        .when(~log_fields.CLICK_SURFACE.matches.eqNullSafe(True), "other_surface")
         .when(F.expr("(key_word != '') IS NOT TRUE"), "no_keyword")
         .when(F.isnull("ts"), "no_time")
     )
     clicks = (
-        log.where(F.col("event_type") == log_fields.CLICK_SURFACE.event_type)
+        log.where(log_fields.CLICK_SURFACE.is_event)
         .withColumn("key_word", log_fields.keyword())
         .withColumns({"item_id": F.expr("trim(kv['item_id'])"), "lost_in_log": lost_in_log})
         .groupBy("pt", "key_word", "item_id", "lost_in_log")

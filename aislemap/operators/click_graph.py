@@ -11,6 +11,9 @@ from aislemap.operators.catalog import known_items, valid_items
 from aislemap.operators.groups import join_groups, with_group_totals
 from aislemap.sources.scratch import materialize
 
+# Iterations within one plan share their shuffles of the graph, but a long plan is slow to optimise.
+_ITERATIONS_PER_PLAN = 4
+
 
 def click_edges(clicks: DataFrame, item: DataFrame) -> DataFrame:
     """Clicks per keyword and valid item: ``key_word, item, n_clicks``."""
@@ -113,11 +116,11 @@ def spread_labels(
 
     from_keywords, from_items = weighted_means(shares), weighted_means(mixed)
     keywords = graph.groupBy("key_word").agg(*weighted_means(own))
-    for _ in range(iterations - 1):
-        items = join_groups(graph, keywords, ["key_word"]).groupBy("item").agg(*from_keywords)
-        keywords = materialize(
-            join_groups(graph, items, ["item"]).groupBy("key_word").agg(*from_items)
-        )
+    for done in range(1, iterations):
+        if done % _ITERATIONS_PER_PLAN == 0:
+            keywords = materialize(keywords)
+        items = join_groups(keywords, graph, ["key_word"]).groupBy("item").agg(*from_keywords)
+        keywords = join_groups(items, graph, ["item"]).groupBy("key_word").agg(*from_items)
     per_root = ", ".join(f"{root}L, {share}" for root, share in zip(roots, shares))
     return keywords.selectExpr(
         "key_word", f"stack({len(roots)}, {per_root}) AS (cate1_id, share)"

@@ -54,8 +54,7 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     after the first value, so the text is parsed inside an array that must end in the text's own
     hash. And they convert between strings and numbers, so members are first read as variants.
     """
-    entry = ", ".join(f"{member}: variant" for member in ENTRY_TYPES)
-    lists = ", ".join(f"{level}: array<struct<{entry}>>" for level in LEVELS)
+    as_variants = _document_type(dict.fromkeys(ENTRY_TYPES, "variant"))
     well_typed = " AND ".join(
         f"coalesce(to_json(e.{member}), 'null') RLIKE '{_OPENINGS[kind]}'"
         for member, kind in ENTRY_TYPES.items()
@@ -70,14 +69,26 @@ def parse_documents(documents: DataFrame) -> DataFrame:
         ],
     ]
     wrapped = "try_parse_json(concat('[', cate_info, ',', xxhash64(cate_info), ']'))"
+    values = f"try_cast({wrapped} AS array<variant>)"
+    document = f"try_cast(get(_values, 0) AS {as_variants})"
     return (
-        # Generating the parsed value keeps later filters from inlining a parse per use of it.
-        documents.selectExpr("*", f"explode(array(try_cast({wrapped} AS array<variant>))) AS _values")
-        .selectExpr("*", f"explode(array(try_cast(get(_values, 0) AS struct<{lists}>))) AS document")
-        .selectExpr(*documents.columns, "document", f"({' AND '.join(checks)}) IS TRUE AS is_valid")
+        # Generating the parsed values keeps later filters from inlining a parse per use of them.
+        documents.selectExpr("*", f"explode(array({values})) AS _values")
+        .selectExpr("*", f"explode(array({document})) AS document")
+        .selectExpr(
+            *documents.columns,
+            f"try_cast(get(_values, 0) AS {_document_type(ENTRY_TYPES)}) AS document",
+            f"({' AND '.join(checks)}) IS TRUE AS is_valid",
+        )
     )
 
 
+def _document_type(member_types: dict[str, str]) -> str:
+    entry = ", ".join(f"{member}: {kind}" for member, kind in member_types.items())
+    lists = ", ".join(f"{level}: array<struct<{entry}>>" for level in LEVELS)
+    return f"struct<{lists}>"
+
+
 def broken_documents(parsed: DataFrame) -> DataFrame:
     """The documents that are not valid: ``rowkey, cate_info, pt``."""
     return parsed.where("NOT is_valid").select("rowkey", "cate_info", "pt")
@@ -86,11 +97,10 @@ def broken_documents(parsed: DataFrame) -> DataFrame:
 def document_entries(parsed: DataFrame) -> DataFrame:
     """One typed row per list entry of every valid document."""
     per_level = ", ".join(f"'{level}', document.{level}" for level in LEVELS)
-    members = [f"try_cast(e.{name} AS {kind}) AS {name}" for name, kind in ENTRY_TYPES.items()]
     return (
         parsed.where("is_valid")
         .selectExpr("rowkey", "pt", f"stack({len(LEVELS)}, {per_level}) AS (level, entries)")
         .selectExpr("rowkey", "pt", "level", "posexplode(entries) AS (place, e)")
-        .selectExpr("rowkey", "pt", "level", "place + 1 AS rank", *members)
+        .selectExpr("rowkey", "pt", "level", "place + 1 AS rank", "e.*")
         .withColumnsRenamed({"id": "cate_id", "name": "cate_name"})
     )

@@ -34,7 +34,7 @@ def surface_events(
     null_safe_visitors: bool = False,
 ) -> DataFrame:
     """The log rows of one search surface, with ``key_word`` and the visitor ``raw_uid`` added."""
-    events = log.where((F.col("event_type") == surface.event_type) & surface.matches())
+    events = log.where(surface.is_event & surface.matches)
     return extract_keyword(events, keep_blank).withColumn("raw_uid", visitor_id(null_safe_visitors))
 
 
@@ -47,10 +47,11 @@ def search_clicks(
     null_safe_visitors: bool = False,
 ) -> DataFrame:
     """Item clicks on search results: ``pt, ts, key_word, item_id, raw_uid``, repeats kept."""
-    trusted = filter_client_version(log, numeric_versions).where("kv['item_id'] != ''")
+    # Filters run in the order written, so the tests on plain columns come before map lookups.
+    trusted = filter_client_version(log.where(surface.is_event), numeric_versions)
     clicks = surface_events(
         trusted, surface, keep_blank=keep_blank, null_safe_visitors=null_safe_visitors
-    )
+    ).where("kv['item_id'] != ''")
     return clicks.selectExpr("pt", "ts", "key_word", "trim(kv['item_id']) AS item_id", "raw_uid")
 
 
@@ -89,13 +90,13 @@ def search_activity(log: DataFrame) -> DataFrame:
     impression's ``ids``.
     """
     is_click = (
-        (F.col("event_type") == CLICK_SURFACE.event_type)
-        & CLICK_SURFACE.matches()
+        CLICK_SURFACE.is_event
+        & CLICK_SURFACE.matches
         & passes_version_gate()
         & F.expr("kv['item_id'] != ''")
     )
-    is_view = F.col("event_type") == IMPRESSION_SURFACE.event_type
-    return extract_keyword(log.where(is_click | (is_view & IMPRESSION_SURFACE.matches()))).select(
+    is_view = IMPRESSION_SURFACE.is_event
+    return extract_keyword(log.where(is_click | (is_view & IMPRESSION_SURFACE.matches))).select(
         "pt",
         "ts",
         "key_word",

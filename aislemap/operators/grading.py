@@ -108,11 +108,14 @@ def threshold_tiers(
     thresholds: Thresholds = Thresholds(),
 ) -> DataFrame:
     """Grade by fixed thresholds on an entry's share and min-max score."""
-    top = minmax_scores(score_shares(top_categories(scores, lists, k), lists), lists)
+    return _grade_by_thresholds(top_categories(scores, lists, k), lists, thresholds)
+
+
+def _grade_by_thresholds(top: DataFrame, lists: ScoreLists, thresholds: Thresholds) -> DataFrame:
     is_peak = F.col("share") >= thresholds.peak - TOLERANCE
     is_promoted = F.col("nm_wt_clk") >= thresholds.promote - TOLERANCE
     is_mid = F.col("share") >= thresholds.mid - TOLERANCE
-    return top.withColumns(
+    return minmax_scores(score_shares(top, lists), lists).withColumns(
         {
             "cat_lv": F.when(is_peak | is_promoted, "A").when(is_mid, "B").otherwise("C"),
             "is_peak": F.when(is_peak, "Y").otherwise("N"),
@@ -136,12 +139,13 @@ def click_entropy(level_scores: DataFrame) -> DataFrame:
 
 def grader_agreement(level_scores: DataFrame) -> DataFrame:
     """How often each entropy grade meets each threshold grade; 'none' is below the latter's cut."""
-    entry = ["term_query", "level", "rank"]
-    by_entropy = entropy_tiers(level_scores).selectExpr(*entry, "cat_lv AS entropy_grade")
-    by_threshold = threshold_tiers(level_scores).selectExpr(*entry, "cat_lv AS threshold_grade")
+    is_kept = f"rank <= {THRESHOLD_TOP_K}"
+    by_entropy = entropy_tiers(level_scores).withColumns(
+        {"entropy_grade": F.col("cat_lv"), "wt_clk": F.expr(f"if({is_kept}, wt_clk, NULL)")}
+    )
     return (
-        by_entropy.join(by_threshold, entry, "left")
-        .fillna({"threshold_grade": "none"})
+        _grade_by_thresholds(by_entropy, QUERY_LISTS, Thresholds())
+        .withColumn("threshold_grade", F.expr(f"if({is_kept}, cat_lv, 'none')"))
         .groupBy("level", "entropy_grade", "threshold_grade")
         .agg(F.count("*").alias("n_entries"), F.count_distinct("term_query").alias("n_queries"))
     )

@@ -30,6 +30,15 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) ->
     return join_groups(rows, groups, keys)
 
 
+def partition_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by ``keys`` ahead of work that multiplies the rows.
+
+    The number of partitions is fixed, because adaptive execution would merge them by their size
+    before that work.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int
 ) -> DataFrame:

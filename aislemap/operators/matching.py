@@ -13,7 +13,7 @@ from aislemap.functions import text
 from aislemap.functions.log_fields import IMPRESSION_SURFACE, SearchSurface
 from aislemap.operators.catalog import active_products, on_leaves
 from aislemap.operators.events import surface_events
-from aislemap.operators.groups import join_groups, top_per_group, with_group_totals
+from aislemap.operators.groups import join_groups, partition_by, top_per_group, with_group_totals
 from aislemap.operators.terms import filter_usable_text, with_term_query
 from aislemap.sources.scratch import materialize
 
@@ -108,7 +108,7 @@ def category_name_matches(queries: DataFrame, category: DataFrame, k: int = 3) -
         .agg(F.expr("collect_list(struct(cate_id, name_size)) AS holders"))
     )
     similar = (
-        join_groups(_query_tokens(queries), holders, ["term"], "left")
+        _look_up_tokens(queries, holders)
         .withColumn("square", squared_idf)
         .withColumn("query_size", F.expr("sum(square) OVER (PARTITION BY term_query)"))
         .selectExpr("term_query", "query_size", "square", "inline(holders)")
@@ -143,8 +143,10 @@ def term_category_affinity(product: DataFrame, levels: DataFrame) -> DataFrame:
 
 def affinity_categories(queries: DataFrame, affinity: DataFrame, k: int = 3) -> DataFrame:
     """Each query's ``k`` best leaves by the mean affinity share of its distinct tokens."""
+    leaves = affinity.groupBy("term").agg(F.expr("collect_list(struct(cid, share)) AS leaves"))
     scores = (
-        join_groups(_query_tokens(queries), affinity.select("term", "cid", "share"), ["term"])
+        _look_up_tokens(queries, leaves.withColumn("leaves", F.map_from_entries("leaves")))
+        .selectExpr("term_query", "n_terms", "explode(leaves) AS (cid, share)")
         .groupBy("term_query", "cid")
         .agg(
             F.expr("round(sum(share) / max(n_terms), 8) AS score"), F.count("*").alias("n_matched")
@@ -154,11 +156,11 @@ def affinity_categories(queries: DataFrame, affinity: DataFrame, k: int = 3) ->
     return best.select("term_query", "rank", "cid", "score", "n_matched")
 
 
-def _query_tokens(queries: DataFrame) -> DataFrame:
-    with_tokens = queries.withColumn("tokens", F.expr("array_distinct(split(term_query, ' '))"))
-    return with_tokens.selectExpr(
-        "term_query", "size(tokens) AS n_terms", "explode(tokens) AS term"
-    )
+def _look_up_tokens(queries: DataFrame, per_term: DataFrame) -> DataFrame:
+    """A row per query and distinct token with what is known of the token, partitioned by query."""
+    tokens = queries.withColumn("tokens", F.expr("array_distinct(split(term_query, ' '))"))
+    tokens = tokens.selectExpr("term_query", "size(tokens) AS n_terms", "explode(tokens) AS term")
+    return partition_by(join_groups(tokens, per_term, ["term"], "left"), "term_query")
 
 
 def failed_searches(log: DataFrame, surface: SearchSurface = IMPRESSION_SURFACE) -> DataFrame:

@@ -11,8 +11,9 @@ from aislemap.operators.grading import SCORE_DECIMALS
 
 LIST_COLUMNS = {level: f"{level}_score" for level in LEVELS}
 
+# Three parts, the last a decimal number that ASCII white space may surround.
+_WELL_FORMED_ENTRY = r"\A[^:]*+:[^:]*+:\s*+[+-]?(\d++(\.\d*+)?|\.\d++)([eE][+-]?\d++)?\s*+\z"
 _ASCII_WHITE_SPACE = " \t\n\r\f\v"
-_DECIMAL_NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def pack_scores(scores: DataFrame, key: str, score: Column) -> DataFrame:
@@ -55,24 +56,18 @@ def unpack_profiles(profiles: DataFrame, key: str = "term_query") -> DataFrame:
     An entry is skipped unless it has three parts and the last is a finite number. Skipped entries
     keep their place in the numbering, and no input raises an error.
     """
-    white_space = F.lit(_ASCII_WHITE_SPACE)
     per_level = ", ".join(f"'{level}', {column}" for level, column in LIST_COLUMNS.items())
-    entries = (
+    return (
         profiles.selectExpr(key, f"stack({len(LEVELS)}, {per_level}) AS (level, packed)")
         .selectExpr(key, "level", "posexplode(split(packed, ',')) AS (place, entry)")
-        .withColumn("parts", F.split(F.btrim("entry", white_space), ":"))
-        .where("size(parts) = 3")
-    )
-    number = F.btrim(F.get("parts", 2), white_space)
-    return (
-        entries.withColumn("score", F.when(number.rlike(_DECIMAL_NUMBER), number.cast("double")))
-        .where("abs(score) < double('Infinity')")
-        .selectExpr(
+        .where(F.col("entry").rlike(_WELL_FORMED_ENTRY))
+        .select(
             key,
             "level",
-            "place + 1 AS position",
-            "parts[0] AS cate_id",
-            "parts[1] AS cate_name",
-            "score",
+            F.expr("place + 1 AS position"),
+            F.ltrim(F.substring_index("entry", ":", 1), F.lit(_ASCII_WHITE_SPACE)).alias("cate_id"),
+            F.expr("substring_index(substring_index(entry, ':', 2), ':', -1) AS cate_name"),
+            F.expr("try_cast(substring_index(entry, ':', -1) AS double) AS score"),
         )
+        .where("abs(score) < double('Infinity')")
     )

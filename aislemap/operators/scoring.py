@@ -188,10 +188,15 @@ def click_time_category_scores(
 
     ``n_moved`` counts the clicks whose item is no longer filed there on ``day``.
     """
+    # Filtering the sums, not the weights, lets base and bonus rows keep sharing one scan.
     daily = (
-        time_decay(weights.where("ts IS NOT NULL"), as_of_ms)
+        time_decay(weights, as_of_ms)
         .groupBy("pt", "key_word", text.item_number("item_id").alias("item"))
-        .agg(F.sum("n_clicks").alias("n_clicks"), F.expr("sum(weight * decay) AS click_score"))
+        .agg(
+            F.expr("sum(n_clicks) FILTER (WHERE ts IS NOT NULL) AS n_clicks"),
+            F.expr("sum(weight * decay) AS click_score"),
+        )
+        .where("n_clicks > 0")
     )
     filings = catalog.valid_items(item_history).selectExpr("id AS item", "cid", "pt")
     today = filings.where(f"pt = {day:d}").selectExpr("item", "cid", "true AS stayed").distinct()

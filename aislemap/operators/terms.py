@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislemap.functions import text
-from aislemap.operators.groups import join_groups
+from aislemap.operators.groups import join_groups, partition_by
 
 Tokenizer = Callable[[Column], Column]
 
@@ -71,15 +71,9 @@ def weight_terms(segmented: DataFrame) -> DataFrame:
 
     A text without tokens keeps its row, with an empty list.
     """
-    pair = "struct(first_place, concat(term, ':', CAST(weight AS decimal(5, 4))) AS pair)"
-    return (
-        _tf_idf(segmented)
-        .groupBy("text_id", "pt", "raw_type")
-        .agg(
-            F.expr("first(text, true) AS text"),
-            F.expr(f"array_join(sort_array(collect_list({pair})).pair, ' ') AS term_weights"),
-        )
-        .select("raw_type", "text.*", "term_weights", "pt")
+    pairs = "transform(entries, e -> concat(e.term, ':', CAST(e.score / total AS decimal(5, 4))))"
+    return _with_tf_idf(segmented).selectExpr(
+        *CORPUS_FIELDS, "terms", f"concat_ws(' ', {pairs}) AS term_weights", "pt"
     )
 
 
@@ -90,57 +84,47 @@ def term_dictionary(corpus: DataFrame, tokenizer: Tokenizer = text.tokens) -> Da
 
 def term_weight_rows(segmented: DataFrame) -> DataFrame:
     """A row per text and distinct term, with its ``position, tf, df`` and unrounded ``weight``."""
-    in_text = "OVER (PARTITION BY text_id ORDER BY first_place)"
-    return (
-        _tf_idf(segmented)
-        .where("term IS NOT NULL")
-        .selectExpr(
-            f"first(text.raw_info) {in_text} AS raw_info",
-            f"first(text.raw_text) {in_text} AS raw_text",
-            "term",
-            f"row_number() {in_text} AS position",
-            "tf",
-            "df",
-            "weight",
-        )
+    entries = _with_tf_idf(segmented).selectExpr("*", "posexplode(entries) AS (place, e)")
+    return entries.selectExpr(
+        "raw_info",
+        "raw_text",
+        "e.term",
+        "place + 1 AS position",
+        "e.tf",
+        "e.df",
+        "e.score / total AS weight",
     )
 
 
-def _tf_idf(segmented: DataFrame) -> DataFrame:
-    """Smoothed TF-IDF within each day and corpus, scaled to sum to 1 per text.
+def _with_tf_idf(segmented: DataFrame) -> DataFrame:
+    """Add each text's distinct terms as ``entries``, and the ``total`` of their scores.
 
-    Tokens travel under a digest of their text, and only a text's first token carries the text
-    itself, so the shuffles grow with the length of a text and not with its square.
+    The score is smoothed TF-IDF within the text's day and corpus. Tokens travel under a digest of
+    their text, so the shuffles grow with the length of a text and not with its square.
     """
-    texts = segmented.select(
-        "pt",
-        "raw_type",
-        text.digest("pt", *CORPUS_FIELDS).alias("text_id"),
-        F.expr("struct(raw_info, raw_text, terms) AS text"),
-        F.expr("array_remove(split(terms, ' '), '') AS tokens"),
-    )
-    sizes = segmented.groupBy("pt", "raw_type").agg(F.count("*").alias("n_texts"))
+    day = ["pt", "raw_type"]
+    texts = segmented.withColumn("text_id", text.digest("pt", *CORPUS_FIELDS))
+    tokens = "array_remove(split(terms, ' '), '')"
+    sizes = segmented.groupBy(*day).agg(F.count("*").alias("n_texts"))
     rarity = (
-        texts.selectExpr("pt", "raw_type", "explode_outer(array_distinct(tokens)) AS term")
-        .groupBy("pt", "raw_type", "term")
+        segmented.selectExpr(*day, f"explode(array_distinct({tokens})) AS term")
+        .groupBy(*day, "term")
         .agg(F.count("*").alias("df"))
-        .join(sizes, ["pt", "raw_type"])
-        .selectExpr("pt", "raw_type", "term", "df", "ln((n_texts + 1) / (df + 1)) + 1 AS idf")
+        .join(sizes, day, "left")
+        .selectExpr(*day, "term", "df", "ln((n_texts + 1) / (df + 1)) + 1 AS idf")
     )
-    occurrences = texts.selectExpr(
-        "pt", "raw_type", "text_id", "text", "posexplode_outer(tokens) AS (place, term)"
-    ).withColumn("text", F.expr("if(place > 0, NULL, text)"))
-    return (
-        join_groups(occurrences, rarity, ["pt", "raw_type", "term"], "left")
-        .repartition("text_id")
-        .groupBy("text_id", "pt", "raw_type", "term", "df", "idf")
+    occurrences = texts.selectExpr(*day, "text_id", f"posexplode({tokens}) AS (place, term)")
+    entries = (
+        partition_by(join_groups(occurrences, rarity, [*day, "term"], "left"), "text_id")
+        .groupBy("text_id", "term", "df")
+        .agg(F.expr("min(place) AS place"), F.expr("count(*) AS tf"), F.expr("sum(idf) AS score"))
+        .groupBy("text_id")
         .agg(
-            F.count("*").alias("tf"),
-            F.min("place").alias("first_place"),
-            F.expr("first(text, true) AS text"),
+            F.expr("sort_array(collect_list(struct(place, term, tf, df, score))) AS entries"),
+            F.sum("score").alias("total"),
         )
-        .withColumn("weight", F.expr("tf * idf / sum(tf * idf) OVER (PARTITION BY text_id)"))
     )
+    return partition_by(texts, "text_id").join(entries.hint("merge"), "text_id", "left")
 
 
 def usable_query_entries(dictionary: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from aislemap.operators import brands, scoring
+from aislemap.parallel import for_each
 from aislemap.plans import catalog, dictionaries, predictions, publishing, traffic
 from aislemap.plans.business_day import DEFAULT_DAY, BusinessDay
 from aislemap.sources.inputs import RAW_TABLES, InputError, check_schemas
@@ -51,22 +52,25 @@ def _profile_brands(facts: BusinessDay, out: Warehouse) -> DataFrame:
     return catalog.store_brand_profiles(out, counts)
 
 
-# Every step comes after the steps whose tables it reads.
-STEPS: dict[str, Step] = {
-    "category_levels": _on_inputs(catalog.category_levels),
-    "query_term_dictionary": _on_inputs(dictionaries.query_term_dictionary),
-    "title_term_dictionary": _on_inputs(dictionaries.title_term_dictionary),
-    "category_term_dictionary": _on_inputs(dictionaries.category_term_dictionary),
-    "brand_term_dictionary": _on_inputs(dictionaries.brand_term_dictionary),
-    "daily_click_context": _on_inputs(traffic.daily_click_context),
-    "query_category_scores": _score_categories,
-    "query_level_scores": _score_levels,
-    "query_profiles": _on_level_scores(predictions.store_query_profiles),
-    "publish_predictions": _publish,
-    "top_leaf_categories": _on_level_scores(predictions.store_top_leaves),
-    "demo_query_sample": _on_level_scores(publishing.publish_sample),
-    "brand_category_profiles": _profile_brands,
-}
+# A step reads only the inputs and the tables of earlier phases.
+PHASES: list[dict[str, Step]] = [
+    {
+        "category_levels": _on_inputs(catalog.category_levels),
+        "query_term_dictionary": _on_inputs(dictionaries.query_term_dictionary),
+        "title_term_dictionary": _on_inputs(dictionaries.title_term_dictionary),
+        "category_term_dictionary": _on_inputs(dictionaries.category_term_dictionary),
+        "brand_term_dictionary": _on_inputs(dictionaries.brand_term_dictionary),
+        "daily_click_context": _on_inputs(traffic.daily_click_context),
+    },
+    {"query_category_scores": _score_categories, "brand_category_profiles": _profile_brands},
+    {"query_level_scores": _score_levels},
+    {
+        "query_profiles": _on_level_scores(predictions.store_query_profiles),
+        "publish_predictions": _publish,
+        "top_leaf_categories": _on_level_scores(predictions.store_top_leaves),
+        "demo_query_sample": _on_level_scores(publishing.publish_sample),
+    },
+]
 
 
 def daily_run(
@@ -76,6 +80,7 @@ def daily_run(
     out_dir: str | None = None,
     options: scoring.ScoringOptions = scoring.STANDARD,
     require_inputs: bool = False,
+    jobs_at_once: int = 4,
 ) -> DataFrame:
     """Run a business day's jobs in order, and report ``job, pt, n_rows``.
 
@@ -92,15 +97,20 @@ def daily_run(
             raise InputError(message)
         logger.warning(message)
 
-    report = []
-    for name, step in STEPS.items():
+    steps = {name: step for phase in PHASES for name, step in phase.items()}
+
+    def run_once(name: str) -> dict:
         mark = out.root / "done" / str(day) / f"{name}.json"
         if mark.exists():
             logger.info("%s is done for %s", name, day)
-            report.append(json.loads(mark.read_text()))
-            continue
+            return json.loads(mark.read_text())
         logger.info("running %s for %s", name, day)
-        report.append({"job": name, "pt": day, "n_rows": step(facts, out).count()})
+        outcome = {"job": name, "pt": day, "n_rows": steps[name](facts, out).count()}
         if not lacking:
-            mark.create_text(json.dumps(report[-1]))
+            mark.create_text(json.dumps(outcome))
+        return outcome
+
+    report = []
+    for phase in PHASES:
+        report += for_each(spark, phase, run_once, jobs_at_once).values()
     return spark.createDataFrame(pa.Table.from_pylist(report))

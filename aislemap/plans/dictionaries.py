@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,11 +64,16 @@ def _fill_window(facts: BusinessDay, out: Warehouse, corpus: str) -> DataFrame:
     source, table = facts.table(source_name), dictionary_table(out, corpus)
     window = trailing_days(facts.day)
     ready = days_present(scan_days(source, set(window) - set(table.done_days())))
-    table.backfill(ready, lambda days: terms.term_dictionary(to_corpus(scan_days(source, days))))
+    table.backfill(ready, partial(_build_days, to_corpus(source)))
     table.expire(facts.day, WINDOW_DAYS)
     return table.read(window)
 
 
+def _build_days(corpus: DataFrame, days: list[int]) -> DataFrame:
+    """Laying rows out by day samples them first, which would weight every text twice."""
+    return materialize(terms.term_dictionary(scan_days(corpus, days)))
+
+
 def _rebuild_day(facts: BusinessDay, out: Warehouse, corpus: str) -> DataFrame:
     """Replace the business day. Nothing is written or marked while its snapshot is missing."""
     source_name, to_corpus = CORPORA[corpus]
@@ -117,9 +123,7 @@ def dictionary_backfill(
     table = Warehouse(spark, out_dir).dated_copy("query_segments", facts.table("query_segments"))
     kept = table.done_days()
     corpus = materialize(terms.query_corpus(facts.impressions))
-    built = table.backfill(
-        days_present(corpus), lambda days: terms.term_dictionary(scan_days(corpus, days))
-    )
+    built = table.backfill(days_present(corpus), partial(_build_days, corpus))
     action = F.when(is_one_of_days(kept), "kept").when(is_one_of_days(built), "built")
     return (
         audits.calendar(spark, day)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aislemap.operators import documents, grading, profiles
-from aislemap.sources.inputs import read_table
+from aislemap.sources.inputs import on_all_cores, read_table
 from aislemap.sources.scratch import materialize
 from aislemap.sources.warehouse import Warehouse
 
@@ -15,7 +15,7 @@ _ENTRY = ["cate_id", "cate_name", "wt_clk", "share", "nm_wt_clk", "cat_lv", "is_
 
 def unpack_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the imported lists into typed rows, skipping damaged entries."""
-    return profiles.unpack_profiles(read_table(spark, data_dir, "imported_profiles"))
+    return profiles.unpack_profiles(on_all_cores(read_table(spark, data_dir, "imported_profiles")))
 
 
 def entropy_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def entropy_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 def threshold_tiers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Grade the imported lists by fixed thresholds, and store a document for every query."""
     imported = read_table(spark, data_dir, "imported_profiles")
-    graded = grading.threshold_tiers(profiles.unpack_profiles(imported), grading.UNPACKED_LISTS)
+    graded = grading.threshold_tiers(unpack_profiles(spark, data_dir), grading.UNPACKED_LISTS)
     tiers = materialize(graded.select(*_PLACE, *_ENTRY))
     every_query = tiers.unionByName(imported.select("term_query"), allowMissingColumns=True)
     stored = Warehouse(spark, out_dir).table("threshold_documents")

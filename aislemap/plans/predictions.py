@@ -10,6 +10,7 @@ from aislemap.functions.days import end_of_day_ms
 from aislemap.operators import grading, profiles, ranking, scoring, serving
 from aislemap.operators.catalog import LEVELS
 from aislemap.operators.scoring import ScoringOptions
+from aislemap.parallel import for_each
 from aislemap.plans.business_day import DEFAULT_DAY, BusinessDay
 from aislemap.sources.scratch import materialize
 from aislemap.sources.warehouse import Warehouse
@@ -85,9 +86,13 @@ def query_level_scores(
 
 def store_level_scores(out: Warehouse, level_scores: DataFrame) -> DataFrame:
     """Replace one table per level; each file lists a query's rows together, best first."""
-    clustered = materialize(ranking.cluster_scores(level_scores))
-    for level in LEVELS:
-        out.table(f"query_{level}_scores").replace(clustered.where(f"level = '{level}'"))
+    scores = materialize(level_scores)
+
+    def store(level: str) -> None:
+        own_scores = scores.where(f"level = '{level}'")
+        out.table(f"query_{level}_scores").replace(ranking.cluster_scores(own_scores))
+
+    for_each(out.spark, LEVELS, store)
     return stored_level_scores(out)
 
 

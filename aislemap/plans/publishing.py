@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aislemap.operators import documents, events, grading, ranking, serving
 from aislemap.plans.business_day import DEFAULT_DAY, BusinessDay
-from aislemap.sources.inputs import read_table
+from aislemap.sources.inputs import on_all_cores, read_table
 from aislemap.sources.tables import KeyedTable
 from aislemap.sources.warehouse import Warehouse
 
@@ -65,15 +65,18 @@ def served_document_entries(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Read the archived documents into typed rows, and set the broken ones aside."""
-    parsed = documents.parse_documents(read_table(spark, data_dir, "serving_history"))
+    parsed = _parsed_history(spark, data_dir)
     Warehouse(spark, out_dir).table("broken_documents").replace(documents.broken_documents(parsed))
     return documents.document_entries(parsed)
 
 
 def prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track how each query's published leaves change from one version to the next."""
-    parsed = documents.parse_documents(read_table(spark, data_dir, "serving_history"))
-    return serving.prediction_drift(documents.document_entries(parsed))
+    return serving.prediction_drift(documents.document_entries(_parsed_history(spark, data_dir)))
+
+
+def _parsed_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return documents.parse_documents(on_all_cores(read_table(spark, data_dir, "serving_history")))
 
 
 def serving_coverage(spark: SparkSession, data_dir: str, day: int = DEFAULT_DAY) -> DataFrame:

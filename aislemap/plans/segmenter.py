@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislemap.operators.terms import CORPUS_FIELDS, DICTIONARY_FIELDS
+from aislemap.parallel import for_each
 from aislemap.plans.business_day import DEFAULT_DAY, BusinessDay
 from aislemap.plans.dictionaries import CORPORA
 from aislemap.sources.inputs import days_present, read_table
@@ -34,11 +35,12 @@ def corpus_export(
     out = Warehouse(spark, out_dir)
     lines, set_aside = format_tsv(materialize(text_corpora(spark, data_dir, day)), CORPUS_FIELDS)
     out.table("unexportable_texts").replace(set_aside)
-    exports = {}
-    for name in CORPORA:
+
+    def export(name: str) -> DataFrame:
         own_lines = lines.where(f"corpus = '{name}'").select("line")
-        exports[name] = out.text(f"{name}_export").replace(own_lines).read()
-    return _by_corpus(exports)
+        return out.text(f"{name}_export").replace(own_lines).read()
+
+    return _by_corpus(for_each(spark, CORPORA, export))
 
 
 def segmenter_output_load(
@@ -69,12 +71,13 @@ def load_delivery(out: Warehouse, lines: DataFrame) -> DataFrame:
     unknown = {row.corpus for row in delivered} - set(CORPORA)
     if unknown:
         raise ValueError(f"the delivery holds unknown corpora: {unknown}")
-    loaded = {}
-    for name in CORPORA:
+
+    def load(name: str) -> DataFrame:
         days = [row.pt for row in delivered if row.corpus == name]
         own_rows = rows.where(f"corpus = '{name}'").select(*DICTIONARY_FIELDS, "pt")
-        loaded[name] = out.dated(f"{name}_segments").replace_days(own_rows, days).read(days)
-    return _by_corpus(loaded).select("corpus", "pt", *DICTIONARY_FIELDS)
+        return out.dated(f"{name}_segments").replace_days(own_rows, days).read(days)
+
+    return _by_corpus(for_each(out.spark, CORPORA, load)).select("corpus", "pt", *DICTIONARY_FIELDS)
 
 
 def dictionary_day_replace(

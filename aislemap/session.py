@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site costs a dozen calls into the JVM for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A dated table has hundreds of small folders, which need not be listed by a task each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # A day's jobs share most of their generated code, more than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

@@ -62,6 +62,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def on_all_cores(table: DataFrame) -> DataFrame:
+    """Spread a table of few files before costly parsing. A large table is left as it is."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores) if len(table.inputFiles()) < cores else table
+
+
 def scan_snapshot(table: DataFrame, day: int) -> DataFrame:
     """The rows filed under one day."""
     return table.where(f"pt = {day:d}")

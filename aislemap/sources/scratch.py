@@ -26,6 +26,11 @@ def scratch_folder(spark: SparkSession) -> Location:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into shared storage, for reuse and to cut a growing lineage."""
-    checkpoint_dir(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into shared storage, for reuse and to cut a growing lineage.
+
+    Unlike a checkpoint, written Parquet has a true size, so later joins are planned on facts and
+    not on estimates that multiply with every iteration.
+    """
+    path = scratch_folder(rows.sparkSession).path
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

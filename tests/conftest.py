@@ -31,6 +31,7 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.sql.maxMetadataStringLength": "1000",
         # Far from UTC, to show that no result depends on the time zone.
         "spark.sql.session.timeZone": "Pacific/Kiritimati",
     }

@@ -185,18 +185,28 @@ def test_the_daily_run_resumes_after_a_failure(spark, shop, out, monkeypatch):
     def fail(*_):
         raise RuntimeError("stopped")
 
-    names = list(daily.STEPS)
-    stop = names.index("query_profiles")
+    *earlier, last = daily.PHASES
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
-        patch.setitem(daily.STEPS, names[stop], fail)
-        daily.daily_run(spark, shop, DAY, out.root.path)
+        patch.setitem(last, "query_profiles", fail)
+        daily.daily_run(spark, shop, DAY, out.root.path, jobs_at_once=1)
     assert not publishing.serving_table(out).exists()
 
-    for finished in names[:stop]:
-        monkeypatch.setitem(daily.STEPS, finished, fail)
-    report = daily.daily_run(spark, shop, DAY, out.root.path)
-    counts = [5, 12, 2, 11, 1, 78, 23, 58, 12, 12, 12, 1, 1]
-    assert_rows(report, [(name, DAY, count) for name, count in zip(names, counts)])
+    monkeypatch.setattr(daily, "PHASES", [*(dict.fromkeys(done, fail) for done in earlier), last])
+    assert dict(rows_of(daily.daily_run(spark, shop, DAY, out.root.path), "job", "n_rows")) == {
+        "category_levels": 5,
+        "query_term_dictionary": 12,
+        "title_term_dictionary": 2,
+        "category_term_dictionary": 11,
+        "brand_term_dictionary": 1,
+        "daily_click_context": 78,
+        "query_category_scores": 23,
+        "brand_category_profiles": 1,
+        "query_level_scores": 58,
+        "query_profiles": 12,
+        "publish_predictions": 12,
+        "top_leaf_categories": 12,
+        "demo_query_sample": 1,
+    }
 
 
 def test_the_daily_run_checks_column_types_before_writing(spark, tmp_path, out):
@@ -213,7 +223,7 @@ def test_the_daily_run_reports_inputs_that_lack_the_day(spark, tmp_path, out, mo
         daily.daily_run(spark, data_dir, DAY, out.root.path, require_inputs=True)
     assert not out.root.exists()
 
-    monkeypatch.setattr(daily, "STEPS", {"category_levels": daily.STEPS["category_levels"]})
+    monkeypatch.setattr(daily, "PHASES", [{"levels": daily.PHASES[0]["category_levels"]}])
     daily.daily_run(spark, data_dir, DAY, out.root.path)
     assert "brand_snapshot" in caplog.text
     assert not (out.root / "done").exists()
