@@ -15,6 +15,8 @@ from aislemap import plans
 from aislemap.functions.days import to_date
 from aislemap.operators.scoring import STANDARD, ScoringOptions
 from aislemap.session import build_session
+from aislemap.sources.scratch import scratch_scope
+from aislemap.sources.tables import DatedTable
 from aislemap.sources.warehouse import Warehouse
 from aislemap.streaming import jobs as streaming_jobs
 
@@ -49,9 +51,14 @@ def main(argv: Sequence[str] | None = None) -> None:
         for folder in Warehouse(build_session(), args.out).retired_folders():
             print(folder)
     else:
-        job = jobs[args.job]
-        arguments = _job_arguments(job, args, parser)
-        spark = build_session(f"aislemap {args.job}")
+        _run(jobs[args.job], _job_arguments(jobs[args.job], args, parser), args)
+
+
+def _run(job: Job, arguments: dict, args: argparse.Namespace) -> None:
+    spark = build_session(f"aislemap {args.job}")
+    if args.dictionary:
+        arguments["dictionary"] = DatedTable(spark, args.dictionary).read()
+    with scratch_scope():
         result = job(spark, args.data, **arguments)
         if args.save_as:
             Warehouse(spark, args.out).table(args.save_as).replace(result)
@@ -71,6 +78,8 @@ def _job_arguments(job: Job, args: argparse.Namespace, parser: argparse.Argument
         "out_dir": args.out if "out_dir" in accepted else None,
         "options": None if options == STANDARD else options,
         "require_inputs": args.require_inputs or None,
+        "dictionary": args.dictionary,
+        "delivery_dir": args.delivery,
     }
     arguments = {name: value for name, value in given.items() if value is not None}
     for name in arguments.keys() - accepted.keys():
@@ -97,6 +106,8 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     run.add_argument("--day", type=_day, help="the business day, as yyyyMMdd")
     run.add_argument("--out", help="the folder of the stored tables")
     run.add_argument("--save-as", metavar="TABLE", help="store the result instead of showing it")
+    run.add_argument("--dictionary", metavar="PATH", help="score with this stored query dictionary")
+    run.add_argument("--delivery", metavar="PATH", help="the outside segmenter's text files")
     flags = {
         "--require-inputs": "stop the daily run if an input lacks the day",
         "--numeric-versions": "compare app versions as numbers",

@@ -13,7 +13,7 @@ from aislemap.functions.days import DAY_MS, WINDOW_DAYS, epoch_day, time_bucket,
 from aislemap.functions.text import digest
 from aislemap.operators import catalog
 from aislemap.operators.events import surface_events
-from aislemap.operators.groups import join_groups
+from aislemap.operators.groups import join_groups, with_group_totals
 from aislemap.operators.terms import usable_query_entries
 from aislemap.sources.inputs import scan_trailing_window
 
@@ -134,6 +134,51 @@ def late_log_report(log: DataFrame) -> DataFrame:
     )
 
 
+def dominant_visitors(
+    clicks: DataFrame, item: DataFrame, min_clicks: int = 5, min_share: float = 0.5
+) -> DataFrame:
+    """The keywords and categories in which one visitor made more than ``min_share`` of the clicks.
+
+    The visitor must have made ``min_clicks`` of them. Unknown visitors count only in the total.
+    """
+    per_item = clicks.groupBy("key_word", "item_id", "raw_uid").count()
+    leader = "min(struct(-clicks, raw_uid, clicks)) FILTER (WHERE raw_uid IS NOT NULL) AS leader"
+    return (
+        catalog.join_items(per_item, catalog.item_categories(item))
+        .groupBy("key_word", "cid", "raw_uid")
+        .agg(F.sum("count").alias("clicks"))
+        .groupBy("key_word", "cid")
+        .agg(F.sum("clicks").alias("n_clicks"), F.expr(leader))
+        .selectExpr(
+            "key_word",
+            "cid",
+            "n_clicks",
+            "leader.raw_uid",
+            "leader.clicks AS visitor_clicks",
+            "leader.clicks / n_clicks AS share",
+        )
+        .where(f"visitor_clicks >= {min_clicks:d} AND share > {min_share}")
+    )
+
+
+def segmentation_conflicts(dictionary: DataFrame) -> DataFrame:
+    """The keywords that a dictionary cuts in several ways, and each way's share of their score."""
+    ways = (
+        usable_query_entries(dictionary)
+        .where("raw_text IS NOT NULL")
+        .groupBy(F.col("raw_text").alias("key_word"), F.col("terms").alias("term_query"))
+        .agg(
+            F.min("pt").alias("first_pt"),
+            F.max("pt").alias("last_pt"),
+            F.count("*").alias("n_entries"),
+        )
+    )
+    totalled = with_group_totals(ways, ["key_word"], total=F.sum("n_entries"))
+    return totalled.where("n_entries < total").selectExpr(
+        *ways.columns, "n_entries / total AS share"
+    )
+
+
 def catalog_integrity_audit(
     item: DataFrame, product: DataFrame, brand: DataFrame, category: DataFrame
 ) -> DataFrame:

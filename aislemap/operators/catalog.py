@@ -81,10 +81,9 @@ def join_items(events: DataFrame, items: DataFrame, how: str = "inner") -> DataF
     return events.join(items, item_number("item_id").eqNullSafe(F.col("item")), how)
 
 
-def known_items(events: DataFrame, item: DataFrame) -> DataFrame:
-    """The events on valid items of a snapshot, with ``item_id`` replaced by the number ``item``."""
-    known = join_items(events, valid_items(item).selectExpr("id AS item"), "left_semi")
-    return known.withColumn("item", item_number("item_id")).drop("item_id")
+def on_valid_items(rows: DataFrame, item: DataFrame) -> DataFrame:
+    """The rows whose ``item`` is the number of a valid item in a snapshot."""
+    return join_groups(rows, valid_items(item).selectExpr("id AS item"), ["item"], "left_semi")
 
 
 def item_category_history(item: DataFrame) -> DataFrame:
@@ -92,6 +91,7 @@ def item_category_history(item: DataFrame) -> DataFrame:
 
     ``valid_to`` is the first snapshot day after the run, or null while the run lasts.
     """
+    # The only unpartitioned window sees one row per snapshot day.
     snapshot_days = (
         item.select("pt")
         .distinct()

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from aislemap.operators.catalog import known_items, valid_items
+from aislemap.functions.text import item_number
+from aislemap.operators.catalog import on_valid_items, valid_items
+from aislemap.operators.events import explode_impressions
 from aislemap.operators.groups import join_groups, with_group_totals
 from aislemap.sources.scratch import materialize
 
@@ -17,19 +19,23 @@ _ITERATIONS_PER_PLAN = 4
 
 def click_edges(clicks: DataFrame, item: DataFrame) -> DataFrame:
     """Clicks per keyword and valid item: ``key_word, item, n_clicks``."""
-    pairs = known_items(clicks, item).groupBy("key_word", "item")
-    return pairs.agg(F.count("*").alias("n_clicks"))
+    return on_valid_items(_by_pair(clicks).agg(F.count("*").alias("n_clicks")), item)
+
+
+def shown_items(impressions: DataFrame, item: DataFrame) -> DataFrame:
+    """Showings per keyword and valid item: ``key_word, item, show_pv``."""
+    showings = explode_impressions(impressions)
+    return on_valid_items(_by_pair(showings).agg(F.count("*").alias("show_pv")), item)
 
 
 def confirmed_links(clicks: DataFrame, item: DataFrame, min_visitors: int = 2) -> DataFrame:
     """The ``key_word, item`` pairs that at least ``min_visitors`` different visitors clicked."""
-    return (
-        known_items(clicks, item)
-        .groupBy("key_word", "item")
-        .agg(F.count_distinct("raw_uid").alias("n_visitors"))
-        .where(f"n_visitors >= {min_visitors:d}")
-        .drop("n_visitors")
-    )
+    pairs = _by_pair(clicks).agg(F.count_distinct("raw_uid").alias("n_visitors"))
+    return on_valid_items(pairs.where(f"n_visitors >= {min_visitors:d}"), item).drop("n_visitors")
+
+
+def _by_pair(events: DataFrame) -> GroupedData:
+    return events.groupBy("key_word", item_number("item_id").alias("item"))
 
 
 def keyword_components(links: DataFrame) -> DataFrame:

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislemap.functions import text
-from aislemap.operators import catalog
+from aislemap.operators import catalog, scoring
+from aislemap.operators.grading import SCORE_DECIMALS
 from aislemap.operators.groups import join_groups
 
+_SETTING = ("horizon_days", "last_click_bonus")
+
 _HIT_COUNTS = {
     "n_clicks": "true",
     "n_predicted": "listed IS NOT NULL",
@@ -20,22 +25,13 @@ _HIT_COUNTS = {
 
 def hit_rates(clicks: DataFrame, tiers: DataFrame, item: DataFrame, levels: DataFrame) -> DataFrame:
     """Per level, how many ``clicks`` fell in a category that ``tiers`` names for their query."""
-    actual = (
-        catalog.valid_items(item)
-        .join(_real_ancestors(levels), "cid")
-        .groupBy(F.col("id").alias("item"), "level")
-        .agg(F.collect_set("cate_id").alias("actual"))
-    )
     predicted = tiers.groupBy("term_query", "level").agg(
         F.collect_list("cate_id").alias("listed"),
         F.expr("collect_list(if(cat_lv = 'A', cate_id, NULL)) AS grade_a"),
         F.min_by("cate_id", "rank").alias("best"),
     )
-    searches = clicks.groupBy("key_word", "item_id").count()
-    searches = searches.withColumn("term_query", text.terms("key_word"))
-    outcomes = join_groups(
-        catalog.join_items(searches, actual), predicted, ["term_query", "level"], "left"
-    )
+    searches = _clicked_categories(clicks, item, levels)
+    outcomes = join_groups(searches, predicted, ["term_query", "level"], "left")
     every_level = clicks.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(list(catalog.LEVELS))).alias("level"), F.lit(0).alias("count")
     )
@@ -47,6 +43,73 @@ def hit_rates(clicks: DataFrame, tiers: DataFrame, item: DataFrame, levels: Data
     )
 
 
+def best_leaf_per_setting(
+    clicks: DataFrame,
+    keyword_terms: DataFrame,
+    item: DataFrame,
+    levels: DataFrame,
+    as_of_ms: int,
+    settings: Sequence[tuple[int, int]],
+) -> DataFrame:
+    """Each query's best leaf ``cid`` under each ``horizon_days, last_click_bonus``.
+
+    The settings are scored side by side as columns, so all of them cost one pass over the log.
+    """
+    names = [f"score_{horizon}_{bonus}" for horizon, bonus in settings]
+    weights = scoring.last_click_weights(clicks, base=0, bonus=1)
+    for horizon in {horizon for horizon, _ in settings}:
+        decayed = scoring.time_decay(weights, as_of_ms, horizon)
+        weights = decayed.withColumnRenamed("decay", f"decay_{horizon}")
+    scores = [f"({scoring.CLICK_WEIGHT} * n_clicks + {b} * weight) * decay_{h}" for h, b in settings]
+    per_item = weights.groupBy("key_word", "item_id").agg(
+        *[F.expr(f"sum({score}) AS {name}") for score, name in zip(scores, names)]
+    )
+    chains = levels.groupBy(F.col("leaf_cate_id").alias("cid")).agg(F.count("*").alias("n_chains"))
+    filed = catalog.join_items(per_item, catalog.item_categories(item).join(chains, "cid"))
+    per_setting = ", ".join(f"{h}, {b}, {name}" for (h, b), name in zip(settings, names))
+    leaves = (
+        join_groups(filed, keyword_terms, ["key_word"])
+        .groupBy("term_query", "cid")
+        .agg(*[F.expr(f"sum({name} * n_listings * n_chains * n_days) AS {name}") for name in names])
+        .selectExpr(
+            "term_query",
+            "cid",
+            f"stack({len(settings)}, {per_setting}) AS ({', '.join(_SETTING)}, score)",
+        )
+        .where("score IS NOT NULL")
+    )
+    best = F.expr(f"min(struct(-round(score, {SCORE_DECIMALS}), cid)).cid AS cid")
+    return leaves.groupBy("term_query", *_SETTING).agg(best)
+
+
+def first_leaf_hit_rates(
+    clicks: DataFrame, best_leaves: DataFrame, item: DataFrame, levels: DataFrame
+) -> DataFrame:
+    """Per setting, how many ``clicks`` had a prediction, and how many fell in its best leaf."""
+    searches = _clicked_categories(clicks, item, levels).where("level = 'leaf_cate'")
+    return (
+        join_groups(searches, best_leaves, ["term_query"])
+        .groupBy(*_SETTING)
+        .agg(
+            F.sum("count").alias("n_predicted"),
+            F.expr("sum(if(array_contains(actual, cid), count, 0)) AS n_first"),
+        )
+        .withColumn("hit_rate", F.expr("n_first / n_predicted"))
+    )
+
+
+def _clicked_categories(clicks: DataFrame, item: DataFrame, levels: DataFrame) -> DataFrame:
+    """Click counts per query, item and level, with the item's ``actual`` categories there."""
+    actual = (
+        catalog.valid_items(item)
+        .join(_real_ancestors(levels), "cid")
+        .groupBy(F.col("id").alias("item"), "level")
+        .agg(F.collect_set("cate_id").alias("actual"))
+    )
+    searches = clicks.groupBy("key_word", "item_id").count()
+    return catalog.join_items(searches.withColumn("term_query", text.terms("key_word")), actual)
+
+
 def category_demand_supply(clicks: DataFrame, item: DataFrame, levels: DataFrame) -> DataFrame:
     """Products on sale and search demand for every category, and in total at level 'all'."""
     category = ["level", "cate_id"]
@@ -64,13 +127,21 @@ def category_demand_supply(clicks: DataFrame, item: DataFrame, levels: DataFrame
         .groupBy(*category)
         .agg(F.count_distinct("product_id").alias("n_products"))
     )
+    # Each item's keywords and visitors are counted before they fan out to the item's categories.
+    askers = (
+        clicks.selectExpr("item_id", "stack(2, true, key_word, false, raw_uid) AS (is_query, who)")
+        .groupBy("item_id", "is_query", "who")
+        .count()
+    )
     demand = (
-        catalog.join_items(clicks, members.selectExpr("id AS item", *category).distinct())
+        catalog.join_items(askers, members.selectExpr("id AS item", *category).distinct())
+        .groupBy(*category, "is_query", "who")
+        .agg(F.sum("count").alias("count"))
         .groupBy(*category)
         .agg(
-            F.count("*").alias("n_clicks"),
-            F.count_distinct("key_word").alias("n_queries"),
-            F.count_distinct("raw_uid").alias("n_visitors"),
+            F.expr("sum(count) FILTER (WHERE is_query) AS n_clicks"),
+            F.expr("count_if(is_query) AS n_queries"),
+            F.expr("count(who) FILTER (WHERE NOT is_query) AS n_visitors"),
         )
     )
     return (

@@ -6,6 +6,8 @@ which looks each query up by its rarest token only.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -156,6 +158,24 @@ def affinity_categories(queries: DataFrame, affinity: DataFrame, k: int = 3) ->
     return best.select("term_query", "rank", "cid", "score", "n_matched")
 
 
+def first_answers(queries: DataFrame, sources: Mapping[str, DataFrame]) -> DataFrame:
+    """Each query's ``cid`` from the first of the named sources that has one, with that ``source``.
+
+    A source has ``term_query, cid``. A query that none answers keeps its row, with two nulls.
+    """
+    answers = queries.select("term_query")
+    for place, (name, source) in enumerate(sources.items()):
+        answer = f"struct({place} AS place, cid, '{name}' AS source) AS answer"
+        answered = source.selectExpr("term_query", answer)
+        answers = answers.unionByName(answered, allowMissingColumns=True)
+    return (
+        answers.groupBy("term_query")
+        .agg(F.min("answer").alias("first"), F.expr("bool_or(answer IS NULL) AS is_asked"))
+        .where("is_asked")
+        .select("term_query", "first.cid", "first.source")
+    )
+
+
 def _look_up_tokens(queries: DataFrame, per_term: DataFrame) -> DataFrame:
     """A row per query and distinct token with what is known of the token, partitioned by query."""
     tokens = queries.withColumn("tokens", F.expr("array_distinct(split(term_query, ' '))"))

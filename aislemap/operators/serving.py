@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislemap.functions.days import epoch_day
-from aislemap.functions.text import row_key
+from aislemap.functions.text import item_number, row_key
+from aislemap.operators.catalog import flatten_categories, valid_items
 from aislemap.operators.groups import join_as_of_day, join_groups, top_per_group
 from aislemap.operators.terms import usable_query_entries
 from aislemap.sources.inputs import scan_trailing_window
@@ -68,6 +71,33 @@ def prediction_drift(entries: DataFrame) -> DataFrame:
     )
 
 
+def stale_entries(entries: DataFrame, category: DataFrame, item: DataFrame) -> DataFrame:
+    """The served leaf entries that one day's catalogue no longer bears out, with their ``issue``.
+
+    The first that applies of 'removed', 'not_leaf', 'inactive', 'sold_out' and 'renamed'.
+    """
+    facts = [
+        category.where("id > 0")
+        .groupBy(F.col("id").alias("cid"))
+        .agg(F.expr("bool_or(status = 1) AS is_active"), F.collect_set("name").alias("names")),
+        flatten_categories(category).selectExpr("leaf_cate_id AS cid", "true AS is_leaf").distinct(),
+        valid_items(item).where("status = 1").selectExpr("cid", "true AS has_offers").distinct(),
+    ]
+    today = reduce(lambda known, more: known.join(more, "cid", "left"), facts)
+    issue = """CASE WHEN names IS NULL THEN 'removed'
+                    WHEN is_leaf IS NULL THEN 'not_leaf'
+                    WHEN is_active IS NOT TRUE THEN 'inactive'
+                    WHEN has_offers IS NULL THEN 'sold_out'
+                    WHEN size(names) > 0 AND NOT array_contains(names, cate_name) THEN 'renamed'
+               END AS issue"""
+    leaves = entries.where("level = 'leaf_cate'").withColumn("cid", item_number("cate_id"))
+    return (
+        join_groups(leaves, today, ["cid"], "left")
+        .selectExpr("rowkey", "pt", "rank", "cate_id", "cate_name", "cat_lv", issue)
+        .where("issue IS NOT NULL")
+    )
+
+
 def serving_coverage(
     impressions: DataFrame,
     dictionary: DataFrame,

@@ -7,7 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislemap.functions.days import WINDOW_DAYS, end_of_day_ms
+from aislemap.functions.days import WINDOW_DAYS, add_days, end_of_day_ms
 from aislemap.operators import brands, catalog, click_graph, events, scoring
 from aislemap.sources.inputs import read_table, scan_snapshot, scan_trailing_window
 
@@ -36,6 +36,11 @@ class BusinessDay:
         """An input table's rows of the ``days`` days that end on the business day."""
         return scan_trailing_window(self.table(name), self.day, days)
 
+    @cached_property
+    def next_day_log(self) -> DataFrame:
+        """The following day's log, on which predictions are tested."""
+        return scan_snapshot(self.table("search_log"), add_days(self.day, 1))
+
     @cached_property
     def item(self) -> DataFrame:
         """The day's item snapshot."""

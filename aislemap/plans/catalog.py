@@ -29,6 +29,11 @@ def item_category_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.item_category_history(read_table(spark, data_dir, "item_snapshot"))
 
 
+def brand_alias_counts(spark: SparkSession, data_dir: str, day: int = DEFAULT_DAY) -> DataFrame:
+    """Count each brand alias's products on sale in every category, leaf or not."""
+    return BusinessDay(spark, data_dir, day).alias_counts
+
+
 def brand_level_counts(spark: SparkSession, data_dir: str, day: int = DEFAULT_DAY) -> DataFrame:
     """Count each brand alias's products on sale by leaf, second level and first level."""
     facts = BusinessDay(spark, data_dir, day)

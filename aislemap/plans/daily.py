@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,43 +14,58 @@ from aislemap.operators import brands, scoring
 from aislemap.parallel import for_each
 from aislemap.plans import catalog, dictionaries, predictions, publishing, traffic
 from aislemap.plans.business_day import DEFAULT_DAY, BusinessDay
+from aislemap.sources.files import Location
 from aislemap.sources.inputs import RAW_TABLES, InputError, check_schemas
 from aislemap.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+
+@dataclass(frozen=True)
+class Run:
+    """What every step is given."""
+
+    facts: BusinessDay
+    out: Warehouse
+    dictionary: DataFrame | None
+
+
 # A step stores its tables and returns the rows that the run's report counts.
-Step = Callable[[BusinessDay, Warehouse], DataFrame]
+Step = Callable[[Run], DataFrame]
 
 
 def _on_inputs(job: Callable[..., DataFrame]) -> Step:
-    return lambda facts, out: job(facts.spark, facts.data_dir, facts.day, out.root.path)
+    return lambda run: job(run.facts.spark, run.facts.data_dir, run.facts.day, run.out.root.path)
 
 
 def _on_level_scores(store: Callable[[Warehouse, DataFrame], DataFrame]) -> Step:
-    return lambda _, out: store(out, predictions.stored_level_scores(out))
+    return lambda run: store(run.out, predictions.stored_level_scores(run.out))
 
 
-def _score_categories(facts: BusinessDay, out: Warehouse) -> DataFrame:
+def _score_categories(run: Run) -> DataFrame:
     """Built term weights vary from day to day, so the report counts keywords and categories."""
-    scores = facts.category_scores(dictionaries.dictionary_table(out, "query").read())
-    stored = predictions.archive_category_scores(out, scores, facts.day, rebuild=True)
+    dictionary = run.dictionary
+    if dictionary is None:
+        dictionary = dictionaries.dictionary_table(run.out, "query").read()
+    scores = run.facts.category_scores(dictionary)
+    stored = predictions.archive_category_scores(run.out, scores, run.facts.day, rebuild=True)
     return stored.select("key_word", "cid").distinct()
 
 
-def _score_levels(facts: BusinessDay, out: Warehouse) -> DataFrame:
-    category_scores = out.dated("query_category_scores").read([facts.day])
-    scores = scoring.query_level_scores(category_scores, out.table("category_levels").read())
-    return predictions.store_level_scores(out, scores)
+def _score_levels(run: Run) -> DataFrame:
+    scores = run.out.dated("query_category_scores").read([run.facts.day])
+    levels = run.out.table("category_levels").read()
+    return predictions.store_level_scores(run.out, scoring.query_level_scores(scores, levels))
 
 
-def _publish(facts: BusinessDay, out: Warehouse) -> DataFrame:
-    return publishing.publish(out, predictions.stored_level_scores(out), facts.day)
+def _publish(run: Run) -> DataFrame:
+    return publishing.publish(run.out, predictions.stored_level_scores(run.out), run.facts.day)
 
 
-def _profile_brands(facts: BusinessDay, out: Warehouse) -> DataFrame:
-    counts = brands.brand_level_counts(facts.alias_counts, out.table("category_levels").read())
-    return catalog.store_brand_profiles(out, counts)
+def _profile_brands(run: Run) -> DataFrame:
+    levels = run.out.table("category_levels").read()
+    counts = brands.brand_level_counts(run.facts.alias_counts, levels)
+    return catalog.store_brand_profiles(run.out, counts)
 
 
 # A step reads only the inputs and the tables of earlier phases.
@@ -78,12 +94,15 @@ def daily_run(
     data_dir: str,
     day: int = DEFAULT_DAY,
     out_dir: str | None = None,
+    dictionary: DataFrame | None = None,
     options: scoring.ScoringOptions = scoring.STANDARD,
     require_inputs: bool = False,
     jobs_at_once: int = 4,
 ) -> DataFrame:
     """Run a business day's jobs in order, and report ``job, pt, n_rows``.
 
+    Scoring reads the query dictionary that the run stores, unless a ``dictionary`` is given.
+
     The run stops at the first failure. Started again, it skips the jobs that are marked as done.
     Inputs that lack the day are logged, and then no job is marked, so that a later run does the
     day again; with ``require_inputs`` they stop the run before it writes anything.
@@ -98,14 +117,15 @@ def daily_run(
         logger.warning(message)
 
     steps = {name: step for phase in PHASES for name, step in phase.items()}
+    run, marks = Run(facts, out, dictionary), _marks_folder(out, day)
 
     def run_once(name: str) -> dict:
-        mark = out.root / "done" / str(day) / f"{name}.json"
+        mark = marks / f"{name}.json"
         if mark.exists():
             logger.info("%s is done for %s", name, day)
             return json.loads(mark.read_text())
         logger.info("running %s for %s", name, day)
-        outcome = {"job": name, "pt": day, "n_rows": steps[name](facts, out).count()}
+        outcome = {"job": name, "pt": day, "n_rows": steps[name](run).count()}
         if not lacking:
             mark.create_text(json.dumps(outcome))
         return outcome
@@ -114,3 +134,10 @@ def daily_run(
     for phase in PHASES:
         report += for_each(spark, phase, run_once, jobs_at_once).values()
     return spark.createDataFrame(pa.Table.from_pylist(report))
+
+
+def _marks_folder(out: Warehouse, day: int) -> Location:
+    """The latest attempt if it was for ``day``; another day's run has replaced that day's tables."""
+    attempts = (out.root / "done").children()
+    resumes = attempts and attempts[-1].endswith(f"-{day}")
+    return out.root / "done" / (attempts[-1] if resumes else f"{len(attempts):06d}-{day}")

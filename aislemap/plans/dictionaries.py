@@ -98,7 +98,7 @@ def title_dictionary_merge(
     """Merge what changed since yesterday into the table of current titles; return the changes.
 
     Only changed titles are segmented and written. The day serves as the merge's batch number, so
-    merging it again changes nothing.
+    merging it again changes nothing, and after a pause the changes since the last merge apply.
     """
     yesterday = add_days(day, -1)
     corpus = terms.title_corpus(BusinessDay(spark, data_dir, day).table("product_snapshot"))
@@ -106,7 +106,7 @@ def title_dictionary_merge(
     if not current.exists():
         entries = scan_snapshot(corpus, yesterday).select("raw_info", "raw_text")
         current.upsert(terms.segment_corpus(entries), batch_id=yesterday)
-    changes = materialize(terms.corpus_changes(corpus, yesterday, day))
+    changes = materialize(terms.corpus_changes(corpus, min(current.last_batch(), yesterday), day))
     current.upsert(
         changes.where("action = 'insert'").drop("action"),
         delete=changes.where("action = 'delete'").drop("action"),

@@ -59,6 +59,17 @@ def late_log_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.late_log_report(read_table(spark, data_dir, "search_log"))
 
 
+def dominant_visitors(spark: SparkSession, data_dir: str, day: int = DEFAULT_DAY) -> DataFrame:
+    """Find the scores that rest mostly on one visitor, who may be a crawler or gaming the shop."""
+    facts = BusinessDay(spark, data_dir, day)
+    return audits.dominant_visitors(facts.clicks, facts.item)
+
+
+def segmentation_conflicts(spark: SparkSession, data_dir: str, day: int = DEFAULT_DAY) -> DataFrame:
+    """Find the keywords whose clicks are split because the segmenter cut them in several ways."""
+    return audits.segmentation_conflicts(BusinessDay(spark, data_dir, day).window("query_segments"))
+
+
 def catalog_integrity_audit(
     spark: SparkSession, data_dir: str, day: int = DEFAULT_DAY
 ) -> DataFrame:

@@ -18,18 +18,23 @@ from aislemap.sources.warehouse import Warehouse
 
 
 def advance(state: DatedTable, log: DataFrame, day: int) -> list[int]:
-    """Move the window on to ``day``, and return the days of ``log`` that had to be read."""
+    """Move the window on to ``day``, and return the days of ``log`` that had to be read.
 
-    def weights_of(days: list[int]) -> DataFrame:
-        return scoring.last_click_weights(events.search_clicks(scan_days(log, days)))
-
-    added = state.backfill(trailing_days(day), weights_of)
+    A day whose clicks have not landed yet is not marked as done, so the next advance reads it.
+    """
+    finished = max(state.done_days(), default=0)
+    new_days = [new for new in trailing_days(day) if new > finished]
+    if new_days:
+        clicks = events.search_clicks(scan_days(log, new_days))
+        state.replace_days(scoring.last_click_weights(clicks))
     state.expire(day, WINDOW_DAYS)
-    return added
+    return new_days
 
 
 def current_item_scores(state: DatedTable, day: int) -> DataFrame:
     """The item scores as of the end of ``day``, to which ``state`` has been advanced."""
+    if max(state.done_days(), default=day) > day:
+        raise ValueError(f"the state has moved past {day} and has dropped days of its window")
     return scoring.query_item_scores(state.read(trailing_days(day)), end_of_day_ms(day))
 
 
@@ -46,8 +51,6 @@ def incremental_item_scores(
     """
     state = Warehouse(spark, out_dir).dated("click_weights")
     log = read_table(spark, data_dir, "search_log")
-    finished = max(state.done_days(), default=0)
     for business_day in trailing_days(day, catch_up_days):
-        if business_day > finished or business_day == day:
-            advance(state, log, business_day)
+        advance(state, log, business_day)
     return current_item_scores(state, day)

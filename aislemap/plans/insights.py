@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 
-from aislemap.functions.days import add_days
-from aislemap.operators import demand, events, grading, ranking, sketches
+from aislemap.functions.days import WINDOW_DAYS, end_of_day_ms
+from aislemap.operators import demand, events, grading, ranking, scoring, sketches
 from aislemap.plans.business_day import DEFAULT_DAY, BusinessDay
-from aislemap.sources.inputs import scan_snapshot
 
 
 def query_click_entropy(spark: SparkSession, data_dir: str, day: int = DEFAULT_DAY) -> DataFrame:
@@ -23,11 +25,32 @@ def grader_agreement(spark: SparkSession, data_dir: str, day: int = DEFAULT_DAY)
 def next_day_hit_rate(spark: SparkSession, data_dir: str, day: int = DEFAULT_DAY) -> DataFrame:
     """Measure how often the day's predictions name the categories clicked on the next day."""
     facts = BusinessDay(spark, data_dir, day)
-    clicks = events.search_clicks(scan_snapshot(facts.table("search_log"), add_days(day, 1)))
+    clicks = events.search_clicks(facts.next_day_log)
     tiers = grading.entropy_tiers(facts.level_scores())
     return demand.hit_rates(clicks, tiers, facts.item, facts.levels)
 
 
+def scoring_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    day: int = DEFAULT_DAY,
+    horizons: Sequence[int] = (30, WINDOW_DAYS, 720),
+    bonuses: Sequence[int] = (0, scoring.LAST_CLICK_BONUS, 200),
+) -> DataFrame:
+    """Compare decay horizons and last-click bonuses by how well they predict the next day."""
+    facts = BusinessDay(spark, data_dir, day)
+    best_leaves = demand.best_leaf_per_setting(
+        facts.clicks,
+        scoring.viewed_terms(facts.impressions),
+        facts.item,
+        facts.levels,
+        as_of_ms=end_of_day_ms(day),
+        settings=list(product(horizons, bonuses)),
+    )
+    clicks = events.search_clicks(facts.next_day_log)
+    return demand.first_leaf_hit_rates(clicks, best_leaves, facts.item, facts.levels)
+
+
 def category_top_queries(spark: SparkSession, data_dir: str, day: int = DEFAULT_DAY) -> DataFrame:
     """List the 20 queries that lead most to each category."""
     return ranking.category_top_queries(BusinessDay(spark, data_dir, day).segmented_level_scores)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislemap.functions import text
-from aislemap.functions.days import add_days
 from aislemap.learning import (
     classifier,
     click_model,
@@ -21,7 +20,6 @@ from aislemap.learning import (
 from aislemap.operators import attribution, catalog, events, grading, matching, scoring, sessions
 from aislemap.operators.terms import RAW_TYPES, with_term_query
 from aislemap.plans.business_day import DEFAULT_DAY, BusinessDay
-from aislemap.sources.inputs import scan_snapshot
 from aislemap.sources.scratch import materialize
 from aislemap.sources.warehouse import Warehouse
 
@@ -113,7 +111,7 @@ def click_probability_model(
         facts.item,
         keep=lambda name, part: out.table(f"click_model_{name}").replace(part).read(),
     )
-    log = scan_snapshot(facts.table("search_log"), add_days(day, 1))
+    log = facts.next_day_log
     slots = attribution.result_slots(events.search_impressions(log), events.search_clicks(log))
     scored = click_model.predict(slots.distinct(), facts.item, model)
     predictions = out.table("click_probabilities").replace(scored).read()

@@ -75,6 +75,16 @@ def prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.prediction_drift(documents.document_entries(_parsed_history(spark, data_dir)))
 
 
+def stale_served_categories(
+    spark: SparkSession, data_dir: str, day: int = DEFAULT_DAY
+) -> DataFrame:
+    """List the leaves that the store still serves although the catalogue has moved on."""
+    facts = BusinessDay(spark, data_dir, day)
+    served = serving.serving_snapshot(facts.table("serving_history"), day, versions=1)
+    entries = documents.document_entries(documents.parse_documents(served))
+    return serving.stale_entries(entries, facts.snapshot("category_snapshot"), facts.item)
+
+
 def _parsed_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.parse_documents(on_all_cores(read_table(spark, data_dir, "serving_history")))
 

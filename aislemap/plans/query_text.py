@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislemap.operators import brands, matching, scoring
+from aislemap.functions import text
+from aislemap.operators import brands, grading, matching, scoring
 from aislemap.plans.business_day import DEFAULT_DAY, BusinessDay
+from aislemap.sources.scratch import materialize
 
 
 def spelling_variants(spark: SparkSession, data_dir: str, day: int = DEFAULT_DAY) -> DataFrame:
@@ -46,6 +48,25 @@ def unclicked_query_categories(
     return matching.affinity_categories(queries, affinity)
 
 
+def best_query_leaves(spark: SparkSession, data_dir: str, day: int = DEFAULT_DAY) -> DataFrame:
+    """Give every viewed query one leaf: by clicks, else as a brand's name, else by title terms."""
+    facts = BusinessDay(spark, data_dir, day)
+    queries = materialize(matching.viewed_queries(facts.impressions))
+    best_scores = grading.top_categories(scoring.scored_leaves(facts.level_scores()), k=1)
+    by_clicks = materialize(best_scores.selectExpr("term_query", "cate_id AS cid"))
+    by_brand = (
+        brands.brand_tiers(facts.alias_counts, facts.levels)
+        .where("level = 'leaf_cate' AND rank = 1")
+        .select(text.terms("brand_name"), "cate_id")
+        .toDF("term_query", "cid")
+    )
+    unclicked = queries.join(by_clicks, "term_query", "left_anti")
+    affinity = matching.term_category_affinity(facts.snapshot("product_snapshot"), facts.levels)
+    by_titles = matching.affinity_categories(unclicked, affinity, k=1)
+    sources = {"clicks": by_clicks, "brand": by_brand, "titles": by_titles}
+    return matching.first_answers(queries, sources)
+
+
 def zero_result_queries(spark: SparkSession, data_dir: str, day: int = DEFAULT_DAY) -> DataFrame:
     """Find the keywords that returned nothing, and count the products that they should match."""
     facts = BusinessDay(spark, data_dir, day)

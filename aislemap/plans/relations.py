@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislemap.operators import catalog, click_graph, events, sessions, similarity
+from aislemap.operators import click_graph, sessions, similarity
 from aislemap.plans.business_day import DEFAULT_DAY, BusinessDay
 
 
@@ -21,8 +21,7 @@ def related_queries(spark: SparkSession, data_dir: str, day: int = DEFAULT_DAY)
 def approx_similar_queries(spark: SparkSession, data_dir: str, day: int = DEFAULT_DAY) -> DataFrame:
     """Find the pairs of keywords that are shown nearly the same items, to share predictions."""
     facts = BusinessDay(spark, data_dir, day)
-    showings = events.explode_impressions(facts.impressions.select("key_word", "ids"))
-    return similarity.similar_sets(catalog.known_items(showings, facts.item))
+    return similarity.similar_sets(click_graph.shown_items(facts.impressions, facts.item))
 
 
 def query_click_components(spark: SparkSession, data_dir: str, day: int = DEFAULT_DAY) -> DataFrame:

@@ -11,7 +11,7 @@ from aislemap.operators.terms import CORPUS_FIELDS, DICTIONARY_FIELDS
 from aislemap.parallel import for_each
 from aislemap.plans.business_day import DEFAULT_DAY, BusinessDay
 from aislemap.plans.dictionaries import CORPORA
-from aislemap.sources.inputs import days_present, read_table
+from aislemap.sources.inputs import SCHEMAS, days_present, read_table
 from aislemap.sources.scratch import materialize
 from aislemap.sources.tsv import format_tsv, parse_tsv
 from aislemap.sources.warehouse import Warehouse
@@ -44,13 +44,18 @@ def corpus_export(
 
 
 def segmenter_output_load(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, delivery_dir: str | None = None
 ) -> DataFrame:
-    """Lay out ``segmenter_lines`` as the text files that they stand for, and load those."""
+    """Load the well-formed lines of the segmenter's text files into dated dictionary tables.
+
+    The files lie in ``<delivery_dir>/corpus=<name>/pt=<day>/``. Without a ``delivery_dir``, the
+    table ``segmenter_lines`` is first laid out that way.
+    """
     out = Warehouse(spark, out_dir)
-    delivery = out.text("segmenter_delivery")
-    delivery.replace(read_table(spark, data_dir, "segmenter_lines"))
-    return load_delivery(out, delivery.read())
+    if delivery_dir is None:
+        lines = read_table(spark, data_dir, "segmenter_lines")
+        (delivery_dir,) = out.text("segmenter_delivery").replace(lines).live_folders()
+    return load_delivery(out, spark.read.schema(SCHEMAS["segmenter_lines"]).text(delivery_dir))
 
 
 def load_delivery(out: Warehouse, lines: DataFrame) -> DataFrame:

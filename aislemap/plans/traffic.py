@@ -35,6 +35,11 @@ def daily_click_context(
     return Warehouse(spark, out_dir).table("daily_click_context").replace(context).read()
 
 
+def window_click_context(spark: SparkSession, data_dir: str, day: int = DEFAULT_DAY) -> DataFrame:
+    """Give all the window's clicks that context, to trace a score back to the clicks behind it."""
+    return scoring.click_context(BusinessDay(spark, data_dir, day).clicks)
+
+
 def query_impression_stats(
     spark: SparkSession, data_dir: str, day: int = DEFAULT_DAY, out_dir: str | None = None
 ) -> DataFrame:

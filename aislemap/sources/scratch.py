@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from aislemap.sources.files import Location
 
+_scratch_folders: list[Location] = []
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's shared working folder. Only a local session gets one made for it."""
@@ -22,7 +26,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> Location:
     """A new folder in the shared working storage."""
-    return Location(spark, checkpoint_dir(spark)).new_folder("aislemap-")
+    folder = Location(spark, checkpoint_dir(spark)).new_folder("aislemap-")
+    _scratch_folders.append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Delete the working folders made inside the block, whose results must be used up by then."""
+    n_before = len(_scratch_folders)
+    try:
+        yield
+    finally:
+        while len(_scratch_folders) > n_before:
+            _scratch_folders.pop().discard_if_own()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

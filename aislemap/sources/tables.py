@@ -25,8 +25,8 @@ from pyspark.sql.types import StructType
 from aislemap.functions.days import add_days
 from aislemap.sources.files import Location
 
-# Appends and upserts merge a table's folders into one when there are this many.
-COMPACT_AT = 32
+# Appends and upserts merge folders of like age into one when there are this many.
+COMPACT_AT = 16
 
 
 @dataclass(frozen=True)
@@ -40,6 +40,18 @@ class _Version:
     def holds_batch(self, batch_id: int | None) -> bool:
         return batch_id is not None and batch_id <= self.last_batch
 
+    def split_for_compaction(self) -> tuple[list[str], list[str]]:
+        """The folders that the next write keeps, and the newer ones that it absorbs.
+
+        Folders merge as the digits of a counter carry, so a row is rewritten only a logarithmic
+        number of times however long a stream runs.
+        """
+        number, absorbed = self.number + 1, 0
+        while number % COMPACT_AT == 0:
+            number, absorbed = number // COMPACT_AT, absorbed + COMPACT_AT - 1
+        cut = max(len(self.folders) - absorbed, 0)
+        return self.folders[:cut], self.folders[cut:]
+
 
 class StoredTable:
     """What all stored tables share: versions, and the folders that they list."""
@@ -60,9 +72,9 @@ class StoredTable:
         if version.number == 0:
             self._commit(version, schema=schema.jsonValue())
 
-    def holds_batch(self, batch_id: int) -> bool:
-        """Whether this stream batch, or a later one, has been written."""
-        return self._current().holds_batch(batch_id)
+    def last_batch(self) -> int:
+        """The number of the latest batch that was written, or -1."""
+        return self._current().last_batch
 
     def live_folders(self) -> list[str]:
         """The folders that hold the table's rows now."""
@@ -133,9 +145,9 @@ class Table(StoredTable):
         version, write = self._current(), self._new_write()
         if version.holds_batch(batch_id):
             return self
-        keep = version.folders
-        if len(keep) >= COMPACT_AT:
-            rows, keep = self._load(version, keep).unionByName(rows), []
+        keep, absorb = version.split_for_compaction()
+        if absorb:
+            rows = self._load(version, absorb).unionByName(rows)
         rows.write.parquet(write.path)
         self._commit(version, batch_id, schema=rows.schema.jsonValue(), folders=[*keep, write.name])
         return self
@@ -158,10 +170,8 @@ class KeyedTable(StoredTable):
     def read(self) -> DataFrame:
         """The current row of every key."""
         version = self._current()
-        changes = self._load(version, version.folders)
-        if version.folders:
-            changes = self._winners(changes)
-        return changes.drop("_version", "_deleted")
+        winners = self._winners(self._load(version, version.folders))
+        return winners.where("NOT _deleted").drop("_version", "_deleted")
 
     def upsert(
         self, rows: DataFrame, batch_id: int | None = None, delete: DataFrame | None = None
@@ -178,10 +188,11 @@ class KeyedTable(StoredTable):
             deletions = delete.withColumn("_deleted", F.lit(True))
             changes = changes.unionByName(deletions, allowMissingColumns=True)
         changes = changes.withColumn("_version", F.lit(version.number + 1))
-        keep = version.folders
-        if len(keep) >= COMPACT_AT:
-            merged = self._winners(self._load(version, keep).unionByName(changes))
-            changes, keep = merged.orderBy(*self.key), []
+        keep, absorb = version.split_for_compaction()
+        if absorb:
+            merged = self._winners(self._load(version, absorb).unionByName(changes))
+            # A deletion has to stay for as long as an older folder may hold its key.
+            changes = (merged if keep else merged.where("NOT _deleted")).orderBy(*self.key)
         write = self._new_write()
         changes.write.parquet(write.path)
         schema = changes.schema.jsonValue()
@@ -192,7 +203,7 @@ class KeyedTable(StoredTable):
         newest_first = [F.desc(column) for column in self._precedence]
         history = Window.partitionBy(*self.key).orderBy(*newest_first, "_deleted")
         numbered = changes.withColumn("_age", F.row_number().over(history))
-        return numbered.where("_age = 1 AND NOT _deleted").drop("_age")
+        return numbered.where("_age = 1").drop("_age")
 
 
 class DatedTable(StoredTable):

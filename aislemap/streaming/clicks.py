@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislemap.operators import events
+from aislemap.operators import catalog, events
 from aislemap.operators.groups import join_groups, with_group_totals
 from aislemap.operators.scoring import CLICK_WEIGHT, LAST_CLICK_BONUS
 from aislemap.sources.inputs import days_present, scan_days
+from aislemap.sources.scratch import materialize
+from aislemap.sources.tables import Table
 from aislemap.sources.warehouse import Warehouse
 from aislemap.streaming.runner import TableStream, cached
 
-_SEARCH = ["pt", "key_word", "raw_uid"]
-_PAIR = ["pt", "key_word", "item_id"]
+_QUERY_DAY = ["pt", "key_word"]
+_SEARCH = [*_QUERY_DAY, "raw_uid"]
+_PAIR = [*_QUERY_DAY, "item_id"]
 
 
 def click_ingest(log: DataFrame, out: Warehouse) -> TableStream:
@@ -36,11 +39,8 @@ def last_click_scores(log: DataFrame, out: Warehouse) -> TableStream:
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = batch.groupBy(*_SEARCH, "item_id", "ts").count()
-        stored = history.append(arrived.withColumn("batch", F.lit(batch_id)), batch_id).read()
-        stored = stored.withColumn("is_new", F.expr(f"batch = {batch_id}"))
-        days = days_present(stored.where("is_new"))
-        searches = stored.where("is_new").select(*_SEARCH).distinct()
-        changes = _count_changes(join_groups(scan_days(stored, days), searches, _SEARCH))
+        searches, days = _record(history, arrived, _SEARCH, batch_id)
+        changes = _count_changes(searches)
         if totals.exists():
             before = scan_days(totals.read(), days).drop("weight")
             before = before.toDF(*_PAIR, "old_clicks", "old_last")
@@ -69,3 +69,41 @@ def _count_changes(clicks: DataFrame) -> DataFrame:
         )
         .where("n_clicks != 0 OR n_last != 0")
     )
+
+
+def top_category(log: DataFrame, item: DataFrame, levels: DataFrame, out: Warehouse) -> TableStream:
+    """Each keyword's most clicked leaf of the day, under a fixed catalogue."""
+    history, leaders = out.table("category_click_counts"), out.keyed("top_category", _QUERY_DAY)
+    leaf_items = materialize(catalog.on_leaves(catalog.item_categories(item), levels))
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        arrived = catalog.join_items(batch.groupBy(*_PAIR).count(), leaf_items)
+        counts, _ = _record(history, arrived.select(*_QUERY_DAY, "cid", "count"), _QUERY_DAY, batch_id)
+        changed = (
+            counts.groupBy(*_QUERY_DAY, "cid")
+            .agg(F.sum("count").alias("n_clicks"))
+            .groupBy(*_QUERY_DAY)
+            .agg(
+                F.expr("min(struct(-n_clicks, cid)).cid AS cid"),
+                F.max("n_clicks").alias("n_clicks"),
+                F.sum("n_clicks").alias("total_clicks"),
+                F.count("*").alias("n_categories"),
+            )
+        )
+        leaders.upsert(changed, batch_id)
+
+    return TableStream(events.search_clicks(log), apply_batch, leaders)
+
+
+def _record(
+    history: Table, rows: DataFrame, group: list[str], batch_id: int
+) -> tuple[DataFrame, list[int]]:
+    """Append a batch's rows to a history.
+
+    Returns all rows, old and ``is_new``, of the groups that the batch touches, and its days.
+    """
+    filed = rows.withColumn("batch", F.expr(f"{batch_id}L")).sortWithinPartitions("pt")
+    stored = history.append(filed, batch_id).read().withColumn("is_new", F.col("batch") == batch_id)
+    touched = stored.where("is_new").select(*group).distinct()
+    days = days_present(touched)
+    return join_groups(scan_days(stored, days), touched, group, "left_semi"), days

@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 
 from aislemap.functions import text
 from aislemap.functions.days import HOUR_MS
-from aislemap.operators import catalog, events
+from aislemap.operators import events
 from aislemap.operators.terms import filter_usable_text
-from aislemap.sources.inputs import days_present, scan_days
-from aislemap.sources.scratch import materialize
 from aislemap.sources.warehouse import Warehouse
-from aislemap.streaming.runner import TableStream, cached
+from aislemap.streaming.runner import TableStream
 
 
 def hourly_query_traffic(log: DataFrame, out: Warehouse) -> TableStream:
@@ -44,32 +42,3 @@ def running_query_dictionary(log: DataFrame, out: Warehouse) -> TableStream:
         )
     )
     return TableStream(entries, table.upsert, table, output_mode="update")
-
-
-def top_category(log: DataFrame, item: DataFrame, levels: DataFrame, out: Warehouse) -> TableStream:
-    """Each keyword's most clicked leaf of the day, under a fixed catalogue."""
-    search = ["pt", "key_word"]
-    counts = out.keyed("category_click_counts", [*search, "cid"])
-    leaders = out.keyed("top_category", search)
-    leaf_items = materialize(catalog.on_leaves(catalog.item_categories(item), levels))
-    changes = (
-        catalog.join_items(events.search_clicks(log), leaf_items)
-        .groupBy(*search, "cid")
-        .agg(F.count("*").alias("n_clicks"))
-    )
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            current = scan_days(counts.upsert(batch, batch_id).read(), days_present(batch))
-            touched = current.join(batch, search, "left_semi")
-            leaders.upsert(
-                touched.groupBy(*search).agg(
-                    F.expr("min(struct(-n_clicks, cid)).cid AS cid"),
-                    F.max("n_clicks").alias("n_clicks"),
-                    F.sum("n_clicks").alias("total_clicks"),
-                    F.count("*").alias("n_categories"),
-                ),
-                batch_id,
-            )
-
-    return TableStream(changes, apply_batch, leaders, output_mode="update")

@@ -52,7 +52,7 @@ def stream_top_category(
     """Keep each keyword's most clicked leaf of the day current, under the catalogue of ``day``."""
     facts, out = BusinessDay(spark, data_dir, day), Warehouse(spark, out_dir)
     log = stream_table(data_dir, "search_log", out)
-    return counters.top_category(log, facts.item, facts.levels, out).catch_up()
+    return clicks.top_category(log, facts.item, facts.levels, out).catch_up()
 
 
 def stream_click_attribution(

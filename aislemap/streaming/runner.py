@@ -48,7 +48,7 @@ class TableStream:
         return self.table.read()
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.table.holds_batch(batch_id):
+        if batch_id > self.table.last_batch():
             self.apply_batch(batch, batch_id)
         else:
             # The stop came after the table was written. Spark's own state has yet to see the batch.

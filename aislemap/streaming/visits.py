@@ -11,15 +11,14 @@ from pyspark.sql import functions as F
 
 from aislemap.functions.days import time_bucket
 from aislemap.operators import attribution, events, sessions
-from aislemap.operators.groups import join_groups
 from aislemap.sources.tables import Table
 from aislemap.sources.warehouse import Warehouse
 from aislemap.streaming.runner import TableStream, cached
 
-# Buckets are filed in periods of about a day. A batch names its periods in a filter, which skips
-# the Parquet row groups of all others, unless it touches more periods than this.
-_PERIOD = "bucket div 48"
-_MAX_PERIODS = 1000
+# Rows are filed under a period of about a day, and a batch names its periods in a filter that
+# skips the Parquet row groups of all others. Periods wrap around, so that the filter stays short
+# however wrong the device clocks are.
+_PERIOD = "pmod(bucket div 48, 1024)"
 
 
 def click_attribution(log: DataFrame, out: Warehouse) -> TableStream:
@@ -29,16 +28,18 @@ def click_attribution(log: DataFrame, out: Warehouse) -> TableStream:
     bucket = time_bucket("ts", attribution.ATTRIBUTION_MS)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        stored, arrived = _record(history, batch.withColumn("bucket", bucket), batch_id)
+        stored, arrived = _record(history, batch.distinct().withColumn("bucket", bucket), batch_id)
 
         def buckets(first: int, last: int) -> DataFrame:
             nearby = f"explode(sequence(bucket + {first}, bucket + {last})) AS bucket"
-            return arrived.selectExpr("raw_uid", "key_word", nearby).distinct()
+            return arrived.selectExpr("raw_uid", "key_word", nearby)
 
         # An event bears on the clicks of its bucket and the next, and those look one bucket back.
         attributed = attribution.attribute_clicks(_in_buckets(stored, buckets(-1, 1)))
         affected = buckets(0, 1)
-        revised = join_groups(attributed.withColumn("bucket", bucket), affected, affected.columns)
+        revised = attributed.withColumn("bucket", bucket).join(
+            affected, affected.columns, "left_semi"
+        )
         table.upsert(revised.drop("bucket"), batch_id)
 
     return TableStream(events.traceable(events.search_activity(log)), apply_batch, table)
@@ -46,19 +47,25 @@ def click_attribution(log: DataFrame, out: Warehouse) -> TableStream:
 
 def search_sessions(log: DataFrame, out: Warehouse) -> TableStream:
     """Each visitor's search sessions. When a late event joins two, both give way to the new one."""
-    history = out.table("session_fragments")
+    history, spans = out.table("session_fragments"), out.table("session_spans")
     table = out.keyed("search_sessions", ["raw_uid", "start_ts"])
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         stored, arrived = _record(history, sessions.session_fragments(batch), batch_id)
-        if not table.exists():
-            table.upsert(sessions.merge_sessions(arrived), batch_id)
+        if not spans.exists():
+            publish(arrived, batch_id)
             return
-        touched = arrived.select("raw_uid", "bucket")
-        reached = _session_buckets(table.read(), margin=1).join(touched, touched.columns, "left_semi")
-        with cached(reached.drop("bucket").distinct()) as outdated:
-            affected = _session_buckets(outdated).select(*touched.columns).unionByName(touched)
-            revised = sessions.merge_sessions(_in_buckets(stored, affected.distinct()))
+        # ``spans`` has every session there ever was. One that has since been merged lies within
+        # its successor, so meeting it again does no harm.
+        nearby = arrived.selectExpr("raw_uid", "explode(sequence(bucket - 1, bucket + 1)) AS bucket")
+        reached = _in_buckets(spans.read(), nearby).select("raw_uid", "start_ts", "end_ts")
+        with cached(reached.distinct()) as outdated:
+            affected = _session_buckets(outdated).unionByName(arrived, allowMissingColumns=True)
+            publish(_in_buckets(stored, affected.select("raw_uid", "bucket")), batch_id, outdated)
+
+    def publish(fragments: DataFrame, batch_id: int, outdated: DataFrame | None = None) -> None:
+        with cached(sessions.merge_sessions(fragments)) as revised:
+            _record(spans, _session_buckets(revised), batch_id)
             table.upsert(revised, batch_id, delete=outdated)
 
     return TableStream(events.search_activity(log), apply_batch, table)
@@ -72,16 +79,14 @@ def _record(history: Table, rows: DataFrame, batch_id: int) -> tuple[DataFrame,
 
 
 def _in_buckets(stored: DataFrame, buckets: DataFrame) -> DataFrame:
-    """The stored rows that match a row of the distinct ``buckets``."""
-    periods = buckets.selectExpr(_PERIOD).distinct().take(_MAX_PERIODS + 1)
-    if 0 < len(periods) <= _MAX_PERIODS:
-        stored = stored.where(f"period IN ({', '.join(str(period) for (period,) in periods)})")
-    return join_groups(stored, buckets, buckets.columns, "left_semi")
+    """The stored rows that match a row of ``buckets``."""
+    periods = [str(period) for (period,) in buckets.selectExpr(_PERIOD).distinct().collect()]
+    nearby = stored.where(f"period IN ({', '.join(periods)})" if periods else "false")
+    return nearby.join(buckets, buckets.columns, "left_semi")
 
 
-def _session_buckets(stored: DataFrame, margin: int = 0) -> DataFrame:
-    """A row for each bucket of each session, and for ``margin`` more on either side."""
-    first = time_bucket("start_ts", sessions.SESSION_GAP_MS) - margin
-    last = time_bucket("end_ts", sessions.SESSION_GAP_MS) + margin
+def _session_buckets(spans: DataFrame) -> DataFrame:
+    """A row for each bucket of each session."""
+    first, last = (time_bucket(ts, sessions.SESSION_GAP_MS) for ts in ("start_ts", "end_ts"))
     buckets = F.explode(F.sequence(first, last)).alias("bucket")
-    return stored.select("raw_uid", "start_ts", "end_ts", buckets)
+    return spans.select("raw_uid", "start_ts", "end_ts", buckets)

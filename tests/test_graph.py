@@ -36,7 +36,7 @@ def test_pruning_popular_items_loses_no_neighbour(spark, seed, rare_limit, k):
 @pytest.mark.parametrize(("seed", "rare_limit", "threshold"), [(3, 0, 0.3), (4, 6, 0.5)])
 def test_pruning_popular_items_loses_no_similar_set(spark, seed, rare_limit, threshold):
     members = [edge[:2] for edge in skewed_edges(seed)]
-    found = similarity.similar_sets(frame(spark, LINKS, members * 2), threshold, rare_limit)
+    found = similarity.similar_sets(frame(spark, LINKS, members), threshold, rare_limit)
     assert_rows(found, brute_force.similar_sets(members, threshold))
 
 

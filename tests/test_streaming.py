@@ -97,7 +97,7 @@ def test_the_leading_category_can_be_overtaken(spark, run):
     items = frame(spark, "item_snapshot", [item(1, 100), item(1, 100), item(2, 101), item(3, 10)])
     levels = flatten_categories(frame(spark, "category_snapshot", categories()))
     leaders = run(
-        lambda log, out: counters.top_category(log, items, levels, out),
+        lambda log, out: clicks.top_category(log, items, levels, out),
         [click(item="1"), click("other", item="1")],
         [click(item="2"), click(item="2"), click(item="3")],
     )

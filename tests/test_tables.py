@@ -5,6 +5,7 @@ from __future__ import annotations
 import shutil
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -114,6 +115,23 @@ def test_batches_are_applied_once_also_across_compactions(out, rows, monkeypatch
     assert all(len(table.live_folders()) <= 2 for table in (plain, dated, keyed))
 
 
+def test_a_deletion_outlives_the_compaction_of_newer_folders(out, rows, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACT_AT", 3)
+    table = out.keyed("t", ["key"])
+    for n, key in enumerate("abcdef"):
+        table.upsert(rows((key, n)), delete=rows(("a", 0)) if key == "d" else None)
+    assert len(table.live_folders()) == 2
+    assert rows_of(table.read(), "key") == list(zip("bcdef"))
+
+
+def test_working_folders_go_at_the_end_of_their_scope(rows):
+    outer = scratch.materialize(rows(("a", 1)))
+    with scratch.scratch_scope():
+        inner = scratch.materialize(outer).inputFiles()
+    assert not any(Path(urlparse(uri).path).exists() for uri in inner)
+    assert rows_of(outer) == [("a", 1)]
+
+
 def test_a_cluster_never_gets_a_machine_local_working_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
