@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislemap.functions.text import digest
-from aislemap.operators.groups import join_groups
+from aislemap.operators.groups import join_groups, partition_by
 
 # A feature says nothing about a label that it has for less than this share of its texts.
 MIN_SHARE = 0.05
@@ -45,9 +45,9 @@ def predict(texts: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def predict_held_out(texts: DataFrame, model: DataFrame) -> DataFrame:
-    """Like ``predict``, as if the model had not seen each row's ``trained_terms, trained_label``."""
+    """Like ``predict``, as if the model had not seen a row's ``trained_terms, trained_label``."""
     kept = [name for name in texts.columns if name not in ("trained_terms", "trained_label")]
-    texts = texts.withColumn("text_id", digest(*texts.columns))
+    texts = partition_by(texts.withColumn("text_id", digest(*texts.columns)), "text_id")
     features = (
         texts.withColumns({"asked": _features("terms"), "trained": _features("trained_terms")})
         .withColumn("own", F.expr("if(trained_label IS NULL, array(), trained)"))
@@ -104,7 +104,7 @@ def accuracy(predictions: DataFrame) -> DataFrame:
 
 
 def _features(terms: str) -> Column:
-    """Distinct tokens and neighbouring pairs. Han tokens are characters, so pairs stand for words."""
+    """Distinct tokens and neighbouring pairs. Pairs of Han characters stand for words."""
     pairs = f"regexp_extract_all({terms}, '(?<![^ ])(?=([^ ]+ [^ ]+))', 1)"
     return F.expr(f"array_union(split({terms}, ' '), {pairs})")
 
@@ -116,11 +116,8 @@ def _most_frequent_label(model: DataFrame) -> Column:
     nothing = F.expr("CAST(NULL AS struct<predicted: bigint, confidence: double>)")
     if not leaders:
         return nothing
-    others = [
-        f"struct(int(trained_label <=> {row.label}) - {row.n_label}L AS lack, {row.label}L AS label)"
-        for row in leaders
-    ]
-    best = f"array_min(array({', '.join(others)}))"
+    without_own = "struct(int(trained_label <=> {0}) - {1}L AS lack, {0}L AS label)".format
+    best = f"array_min(array({', '.join(without_own(row.label, row.n_label) for row in leaders)}))"
     total = f"{leaders[0].n_texts} - int(trained_label IS NOT NULL)"
     answer = F.expr(f"struct({best}.label AS predicted, -{best}.lack / ({total}) AS confidence)")
     return F.when(F.expr(f"{best}.lack < 0"), answer)

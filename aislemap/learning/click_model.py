@@ -46,24 +46,35 @@ def train(
     keep: Callable[[str, DataFrame], DataFrame] = lambda _, part: materialize(part),
 ) -> dict[str, DataFrame]:
     """Fit the ``PARTS`` in order. ``keep`` stores each, since the later ones are fitted on it."""
-    cells = materialize(_with_category(count_slots(slots, "key_word", "item_id", "position"), item))
+    cells = materialize(count_slots(slots, "key_word", "item_id", "position"))
     base_rate = "coalesce((1 + sum(n_clicked)) / (2 + sum(n_slots)), 0.5D) AS rate"
     model = {"base": keep("base", cells.selectExpr(base_rate))}
-    cells = cells.withColumn("rate", F.lit(model["base"].first().rate))
-    for factor in FACTORS:
+
+    def fit(rows: DataFrame, factor: Factor) -> DataFrame:
         prior = factor.prior_clicks
-        lift = F.expr(f"({prior} + sum(n_clicked)) / ({prior} + sum(n_slots * rate)) AS lift")
-        model[factor.name] = keep(factor.name, cells.groupBy(*factor.keys).agg(lift))
-        cells = _apply(cells, factor, model[factor.name])
+        lift = F.expr(f"({prior} + sum(n_clicked)) / ({prior} + sum(expected)) AS lift")
+        model[factor.name] = keep(factor.name, rows.groupBy(*factor.keys).agg(lift))
+        return _apply(rows, factor, model[factor.name])
+
+    by_position, *by_pair = FACTORS
+    cells = cells.withColumn("expected", F.col("n_slots") * model["base"].scalar())
+    pairs = (
+        fit(cells, by_position)
+        .groupBy("key_word", "item_id")
+        .agg(F.sum("n_clicked").alias("n_clicked"), F.sum("expected").alias("expected"))
+    )
+    pairs = materialize(_with_category(pairs, item))
+    for factor in by_pair:
+        pairs = fit(pairs, factor)
     return model
 
 
 def predict(slots: DataFrame, item: DataFrame, model: Mapping[str, DataFrame]) -> DataFrame:
     """Add ``probability``, strictly between 0 and 1."""
-    scored = _with_category(slots, item).withColumn("rate", model["base"].scalar())
+    scored = _with_category(slots, item).withColumn("expected", model["base"].scalar())
     for factor in FACTORS:
         scored = _apply(scored, factor, model[factor.name])
-    bounded = f"least(greatest(rate, {_LOWEST}D), {_HIGHEST}D) AS probability"
+    bounded = f"least(greatest(expected, {_LOWEST}D), {_HIGHEST}D) AS probability"
     return scored.selectExpr(*slots.columns, bounded)
 
 
@@ -83,4 +94,4 @@ def _with_category(rows: DataFrame, item: DataFrame) -> DataFrame:
 
 def _apply(rows: DataFrame, factor: Factor, lifts: DataFrame) -> DataFrame:
     lifted = join_groups(rows, lifts, factor.keys, "left")
-    return lifted.withColumn("rate", F.expr("rate * coalesce(lift, 1)")).drop("lift")
+    return lifted.withColumn("expected", F.expr("expected * coalesce(lift, 1)")).drop("lift")

@@ -37,19 +37,20 @@ def fit_position_bias(slots: DataFrame, iterations: int = 20) -> tuple[DataFrame
         .agg(
             F.sum("n_slots").alias("n_slots"),
             F.sum("n_clicked").alias("n_clicked"),
-            F.expr("collect_list(struct(position, n_slots, n_clicked)) AS cells"),
+            F.expr("sort_array(collect_list(struct(position, n_slots, n_clicked))) AS cells"),
         )
     )
-    deepest = pairs.selectExpr("coalesce(max(array_max(cells.position)), 0)").first()[0]
+    # Most pairs were shown once or twice, so there are far fewer distinct patterns than pairs.
+    patterns = materialize(pairs.groupBy("cells").count())
+    deepest = patterns.selectExpr("coalesce(max(array_max(cells.position)), 0)").first()[0]
     history = [np.full(deepest + 1, _START)]
     filled = np.zeros(0, dtype=np.int32)
     for _ in range(iterations):
         expect_examinations, _ = _batch_mappers(history)
         updated = (
-            pairs.select("cells")
-            .mapInArrow(expect_examinations, "position int, examined double, n_slots double")
+            patterns.mapInArrow(expect_examinations, "position int, seen double, n_slots double")
             .groupBy("position")
-            .agg(F.expr("(1 + sum(examined)) / (2 + sum(n_slots)) AS examination"))
+            .agg(F.expr("(1 + sum(seen)) / (2 + sum(n_slots)) AS examination"))
             .collect()
         )
         filled = np.array([row.position for row in updated], dtype=np.int32)
@@ -78,19 +79,18 @@ def _batch_mappers(history: list[np.ndarray]) -> tuple[BatchMapper, BatchMapper]
             attracted = clicked + missed * a * (1 - e) / (1 - e * a)
             appeal = (1 + np.bincount(pair, attracted)) / (2 + pair_slots)
         e, a = history[-1][position], appeal[pair]
-        return appeal, position, shown, clicked + missed * e * (1 - a) / (1 - e * a)
+        return appeal, pair, position, shown, clicked + missed * e * (1 - a) / (1 - e * a)
 
     def expect_examinations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         depth = len(history[0])
-        examined, n_slots = np.zeros(depth), np.zeros(depth)
+        seen, n_slots = np.zeros(depth), np.zeros(depth)
         for batch in batches:
-            _, position, shown, seen = replay(batch)
-            examined += np.bincount(position, seen, depth)
-            n_slots += np.bincount(position, shown, depth)
+            _, pair, position, shown, examined = replay(batch)
+            copies = batch.column("count").to_numpy()[pair]
+            seen += np.bincount(position, copies * examined, depth)
+            n_slots += np.bincount(position, copies * shown, depth)
         used = np.flatnonzero(n_slots).astype(np.int32)
-        yield pa.record_batch(
-            {"position": used, "examined": examined[used], "n_slots": n_slots[used]}
-        )
+        yield pa.record_batch({"position": used, "seen": seen[used], "n_slots": n_slots[used]})
 
     def add_appeal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislemap.operators.groups import join_groups, top_per_group, total_rank
+from aislemap.operators.groups import join_groups, partition_by, top_per_group, total_rank
 from aislemap.sources.scratch import materialize
 
 NEIGHBOURHOOD = 20
@@ -62,7 +62,7 @@ def recommend(
 
 def _strongest(edges: DataFrame, source: str, target: str, size: int) -> DataFrame:
     """Each source's most clicked targets, with the chance ``step`` of walking to each."""
-    kept = top_per_group(edges, [source], [F.desc("n_clicks"), target], size)
+    kept = partition_by(top_per_group(edges, [source], [F.desc("n_clicks"), target], size), source)
     step = f"n_clicks / sum(n_clicks) OVER (PARTITION BY {source}) AS step"
     return kept.selectExpr(source, target, step)
 

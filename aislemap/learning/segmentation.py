@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislemap.functions import text
-from aislemap.operators.groups import join_groups
+from aislemap.operators.groups import join_groups, partition_by
 
 # The most tokens that the model puts in one word.
 LONGEST_WORD = 6
@@ -70,7 +70,7 @@ def segment_held_out(examples: DataFrame, model: DataFrame) -> DataFrame:
         join_groups(spans, shapes, ["shape"], "left")
         .withColumn("n_words", n_words)
         .withColumn("log_p", F.expr(f"ln(({known} + {unknown}) / (n_words - own_words + 1))"))
-        .repartition("text_id")
+        .transform(partition_by, "text_id")
         .groupBy("text_id", "stop")
         .agg(F.expr("collect_list(struct(length(shape) AS size, word, log_p)) AS endings"))
         .groupBy("text_id")
@@ -97,7 +97,7 @@ def _shape(terms: Column) -> Column:
 def _candidate_words(examples: DataFrame) -> DataFrame:
     """Every short run of tokens, with how often the text's own label has that word and shape."""
     own = F.coalesce(F.split("label", " "), F.array())
-    texts = examples.select(
+    texts = partition_by(examples, "terms").select(
         text.digest("terms").alias("text_id"),
         F.split("terms", " ").alias("tokens"),
         _shape(F.col("terms")).alias("pattern"),

@@ -38,7 +38,10 @@ def result_slots(
     )
     lists = traceable(impressions).where("version_ok").withColumn("bucket", bucket)
     slots = explode_impressions(lists).where("item_id != ''")
-    return join_groups(slots, click_times, [*_TARGET, "bucket"], "left").selectExpr(
+    # With a hash as the first key, sorting the slots hardly ever has to compare their texts.
+    keys = [*_TARGET, "bucket"]
+    hashed = [side.withColumn("hash", F.xxhash64(*keys)) for side in (slots, click_times)]
+    return join_groups(*hashed, ["hash", *keys], "left").selectExpr(
         "raw_uid",
         "ts",
         "key_word",

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from aislemap.functions.text import item_number
 from aislemap.operators.catalog import on_valid_items, valid_items
+from aislemap.operators.components import connected_components
 from aislemap.operators.events import explode_impressions
 from aislemap.operators.groups import join_groups, with_group_totals
 from aislemap.sources.scratch import materialize
@@ -57,38 +56,6 @@ def keyword_components(links: DataFrame) -> DataFrame:
     return join_groups(keywords, families, ["root"]).drop("root")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """A common ``root`` for all the nodes that edges ``a, b`` connect: ``node, root``.
-
-    Randomised contraction, after Bögeholz, Brand and Todor (2020): every node merges into the
-    first of itself and its neighbours in a fresh hashed order. The graph shrinks by a constant
-    factor in each pass whatever its diameter, and a hub's neighbours are never gathered. Nodes
-    that have only a loop get no row.
-    """
-    merges = []
-    edges = edges.where("a != b")
-    for attempt in count():
-        neighbours = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
-        place = "struct(xxhash64({0}, {1}) AS place, {1} AS id)".format
-        first = f"min(least({place(attempt, 'node')}, {place(attempt, 'other')})).id AS root"
-        merge = materialize(neighbours.groupBy("node").agg(F.expr(first)))
-        merges.append(merge)
-        moved = join_groups(edges, merge.toDF("a", "root_a"), ["a"])
-        edges = materialize(
-            join_groups(moved, merge.toDF("b", "root_b"), ["b"])
-            .where("root_a != root_b")
-            .selectExpr("least(root_a, root_b) AS a", "greatest(root_a, root_b) AS b")
-            .distinct()
-        )
-        if edges.isEmpty():
-            break
-    roots = merges.pop()
-    for merge in reversed(merges):
-        followed = join_groups(merge, roots.toDF("root", "final"), ["root"], "left")
-        roots = followed.selectExpr("node", "coalesce(final, root) AS root")
-    return roots
-
-
 def first_level_labels(item: DataFrame, levels: DataFrame) -> DataFrame:
     """The least first-level category of every item on a leaf: ``item, cate1_id``."""
     return (

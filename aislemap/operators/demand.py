@@ -60,7 +60,10 @@ def best_leaf_per_setting(
     for horizon in {horizon for horizon, _ in settings}:
         decayed = scoring.time_decay(weights, as_of_ms, horizon)
         weights = decayed.withColumnRenamed("decay", f"decay_{horizon}")
-    scores = [f"({scoring.CLICK_WEIGHT} * n_clicks + {b} * weight) * decay_{h}" for h, b in settings]
+    scores = [
+        f"({scoring.CLICK_WEIGHT} * n_clicks + {bonus} * weight) * decay_{horizon}"
+        for horizon, bonus in settings
+    ]
     per_item = weights.groupBy("key_word", "item_id").agg(
         *[F.expr(f"sum({score}) AS {name}") for score, name in zip(scores, names)]
     )

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,14 +74,15 @@ def stale_entries(entries: DataFrame, category: DataFrame, item: DataFrame) -> D
 
     The first that applies of 'removed', 'not_leaf', 'inactive', 'sold_out' and 'renamed'.
     """
-    facts = [
+    leaf_ids = flatten_categories(category).selectExpr("leaf_cate_id AS cid", "true AS is_leaf")
+    on_sale = valid_items(item).where("status = 1").selectExpr("cid", "true AS has_offers")
+    today = (
         category.where("id > 0")
         .groupBy(F.col("id").alias("cid"))
-        .agg(F.expr("bool_or(status = 1) AS is_active"), F.collect_set("name").alias("names")),
-        flatten_categories(category).selectExpr("leaf_cate_id AS cid", "true AS is_leaf").distinct(),
-        valid_items(item).where("status = 1").selectExpr("cid", "true AS has_offers").distinct(),
-    ]
-    today = reduce(lambda known, more: known.join(more, "cid", "left"), facts)
+        .agg(F.expr("bool_or(status = 1) AS is_active"), F.collect_set("name").alias("names"))
+        .join(leaf_ids.distinct(), "cid", "left")
+        .join(on_sale.distinct(), "cid", "left")
+    )
     issue = """CASE WHEN names IS NULL THEN 'removed'
                     WHEN is_leaf IS NULL THEN 'not_leaf'
                     WHEN is_active IS NOT TRUE THEN 'inactive'

@@ -56,12 +56,12 @@ def similar_sets(
 ) -> DataFrame:
     """All pairs of keywords whose sets of ``item`` reach a Jaccard index of ``threshold``.
 
-    Takes distinct ``key_word, item`` and returns ``word_a, word_b, jaccard`` with ``word_a < word_b``.
+    Takes distinct ``key_word, item`` and returns ``word_a, word_b, jaccard``, the words in order.
     """
     vectors = members.selectExpr("key_word AS word", "item", "1D AS value")
     rare, popular = _split_by_popularity(vectors, rare_limit)
     lenient = threshold - 1e-9
-    comparable = f"word_a < word_b AND least(size_a, size_b) >= {lenient} * greatest(size_a, size_b)"
+    comparable = f"word_a < word_b AND size_a / size_b BETWEEN {lenient}D AND {1 / lenient}D"
     pairs = _sum_overlaps(_meetings(rare, rare).where(comparable))
     if not popular.isEmpty():
         proposed = _jaccard_candidates(materialize(_with_tails(popular)), lenient)

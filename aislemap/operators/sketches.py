@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislemap.functions.days import add_days
+from aislemap.sources.scratch import materialize
 
 # A visitor sketch has 2^14 registers: at most 16 KB, with a standard error below 1%.
 HLL_PRECISION = 14
 
-# The per-task summaries of frequent keywords are merged in this many groups before the last merge.
+# The per-task summaries of frequent keywords are merged in this many groups.
 _MERGE_GROUPS = 256
 
 
@@ -47,25 +48,23 @@ def period_visitors(sketches: DataFrame, day: int, periods: Sequence[int]) -> Da
 def heavy_keywords(impressions: DataFrame, one_in: int = 1000) -> DataFrame:
     """The keywords with at least one in ``one_in`` views: ``key_word, show_pv, total_pv``.
 
-    One pass fills a frequent-items summary of fixed size in each task. Its counts are never too
-    low, and too high by less than half the threshold, so no heavy keyword is missed.
+    One pass fills a frequent-items summary of fixed size in each task. The summed counts are off
+    by less than a quarter of the threshold, so cutting at three quarters of it keeps every heavy
+    keyword, and none with fewer than half as many views.
     """
-    tracked = 10 * one_in
-    return (
-        impressions.groupBy(F.pmod(F.spark_partition_id(), _MERGE_GROUPS))
-        .agg(
-            F.expr(f"approx_top_k_accumulate(key_word, {tracked}) AS summary"),
+    tracked = 20 * one_in
+    summaries = materialize(
+        impressions.groupBy(F.pmod(F.spark_partition_id(), _MERGE_GROUPS).alias("group")).agg(
+            F.expr(f"approx_top_k(key_word, {tracked}, {tracked}) AS frequent"),
             F.count("*").alias("views"),
         )
-        .agg(
-            F.expr(f"approx_top_k_combine(summary, {tracked}) AS summary"),
-            F.sum("views").alias("total_pv"),
-        )
-        .selectExpr(
-            f"inline(approx_top_k_estimate(summary, {2 * one_in})) AS (key_word, show_pv)",
-            "total_pv",
-        )
-        .where(f"show_pv * {one_in:d} >= total_pv")
+    )
+    return (
+        summaries.selectExpr("inline(frequent) AS (key_word, show_pv)")
+        .groupBy("key_word")
+        .agg(F.sum("show_pv").alias("show_pv"))
+        .withColumn("total_pv", summaries.agg(F.sum("views")).scalar())
+        .where(f"4 * show_pv * {one_in:d} >= 3 * total_pv")
     )
 
 

@@ -137,7 +137,7 @@ def daily_run(
 
 
 def _marks_folder(out: Warehouse, day: int) -> Location:
-    """The latest attempt if it was for ``day``; another day's run has replaced that day's tables."""
+    """Resume only the latest attempt, since a run for another day replaces this day's tables."""
     attempts = (out.root / "done").children()
     resumes = attempts and attempts[-1].endswith(f"-{day}")
     return out.root / "done" / (attempts[-1] if resumes else f"{len(attempts):06d}-{day}")

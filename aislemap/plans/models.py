@@ -133,7 +133,8 @@ def query_item_recommendations(
     spark: SparkSession, data_dir: str, day: int = DEFAULT_DAY, out_dir: str | None = None
 ) -> DataFrame:
     """Recommend ten further items for each clicked keyword, to fill thin result lists."""
-    edges, out = materialize(BusinessDay(spark, data_dir, day).click_edges), Warehouse(spark, out_dir)
+    out = Warehouse(spark, out_dir)
+    edges = materialize(BusinessDay(spark, data_dir, day).click_edges)
     neighbours = out.table("item_neighbours").replace(recommendation.item_neighbours(edges))
     popularity = out.table("item_popularity").replace(recommendation.item_popularity(edges))
     return recommendation.recommend(edges, neighbours.read(), popularity.read())

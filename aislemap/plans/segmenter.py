@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from aislemap.operators.terms import CORPUS_FIELDS, DICTIONARY_FIELDS
 from aislemap.parallel import for_each
@@ -13,7 +14,7 @@ from aislemap.plans.business_day import DEFAULT_DAY, BusinessDay
 from aislemap.plans.dictionaries import CORPORA
 from aislemap.sources.inputs import SCHEMAS, days_present, read_table
 from aislemap.sources.scratch import materialize
-from aislemap.sources.tsv import format_tsv, parse_tsv
+from aislemap.sources.tsv import format_tsv, parse_tsv, read_lines
 from aislemap.sources.warehouse import Warehouse
 
 
@@ -55,7 +56,8 @@ def segmenter_output_load(
     if delivery_dir is None:
         lines = read_table(spark, data_dir, "segmenter_lines")
         (delivery_dir,) = out.text("segmenter_delivery").replace(lines).live_folders()
-    return load_delivery(out, spark.read.schema(SCHEMAS["segmenter_lines"]).text(delivery_dir))
+    schema = StructType.fromDDL(SCHEMAS["segmenter_lines"])
+    return load_delivery(out, read_lines(spark, delivery_dir, schema))
 
 
 def load_delivery(out: Warehouse, lines: DataFrame) -> DataFrame:

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from aislemap.sources.tables import StoredTable
 
@@ -25,8 +25,20 @@ class TextFolder(StoredTable):
 
     def read(self) -> DataFrame:
         """One row per line, with the values of the subfolders that it lies in."""
-        schema = StructType.fromJson(self._current().schema)
-        return self.spark.read.schema(schema).text(self.live_folders())
+        (folder,) = self.live_folders()
+        return read_lines(self.spark, folder, StructType.fromJson(self._current().schema))
+
+
+def read_lines(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Text files as ``line``, with the schema's other columns from ``name=value`` subfolders."""
+    lines = spark.read.schema("line string").text(str(folder))
+
+    def column(field: StructField) -> Column:
+        # A folder without files has no subfolders to take the other columns from.
+        found = F.col(field.name) if field.name in lines.columns else F.lit(None)
+        return found.cast(field.dataType).alias(field.name)
+
+    return lines.select(*map(column, schema))
 
 
 def format_tsv(rows: DataFrame, fields: Sequence[str]) -> tuple[DataFrame, DataFrame]:

@@ -77,8 +77,9 @@ def top_category(log: DataFrame, item: DataFrame, levels: DataFrame, out: Wareho
     leaf_items = materialize(catalog.on_leaves(catalog.item_categories(item), levels))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        arrived = catalog.join_items(batch.groupBy(*_PAIR).count(), leaf_items)
-        counts, _ = _record(history, arrived.select(*_QUERY_DAY, "cid", "count"), _QUERY_DAY, batch_id)
+        filed = catalog.join_items(batch.groupBy(*_PAIR).count(), leaf_items)
+        arrived = filed.select(*_QUERY_DAY, "cid", "count")
+        counts, _ = _record(history, arrived, _QUERY_DAY, batch_id)
         changed = (
             counts.groupBy(*_QUERY_DAY, "cid")
             .agg(F.sum("count").alias("n_clicks"))

@@ -6,7 +6,7 @@ it can affect, runs the batch operator again on just those, and upserts the outc
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislemap.functions.days import time_bucket
@@ -22,21 +22,17 @@ _PERIOD = "pmod(bucket div 48, 1024)"
 
 
 def click_attribution(log: DataFrame, out: Warehouse) -> TableStream:
-    """Every click with the list and place in which its item was last shown, whichever came first."""
+    """Every click with the list and place in which its item was last shown before it."""
     history = out.table("attribution_events")
     table = out.keyed("attributed_clicks", ["raw_uid", "key_word", "item_id", "ts"])
     bucket = time_bucket("ts", attribution.ATTRIBUTION_MS)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         stored, arrived = _record(history, batch.distinct().withColumn("bucket", bucket), batch_id)
-
-        def buckets(first: int, last: int) -> DataFrame:
-            nearby = f"explode(sequence(bucket + {first}, bucket + {last})) AS bucket"
-            return arrived.selectExpr("raw_uid", "key_word", nearby)
-
         # An event bears on the clicks of its bucket and the next, and those look one bucket back.
-        attributed = attribution.attribute_clicks(_in_buckets(stored, buckets(-1, 1)))
-        affected = buckets(0, 1)
+        affected = arrived.select("raw_uid", "key_word", _buckets_around(0, 1))
+        needed = arrived.select("raw_uid", "key_word", _buckets_around(-1, 1))
+        attributed = attribution.attribute_clicks(_in_buckets(stored, needed))
         revised = attributed.withColumn("bucket", bucket).join(
             affected, affected.columns, "left_semi"
         )
@@ -57,7 +53,7 @@ def search_sessions(log: DataFrame, out: Warehouse) -> TableStream:
             return
         # ``spans`` has every session there ever was. One that has since been merged lies within
         # its successor, so meeting it again does no harm.
-        nearby = arrived.selectExpr("raw_uid", "explode(sequence(bucket - 1, bucket + 1)) AS bucket")
+        nearby = arrived.select("raw_uid", _buckets_around(-1, 1))
         reached = _in_buckets(spans.read(), nearby).select("raw_uid", "start_ts", "end_ts")
         with cached(reached.distinct()) as outdated:
             affected = _session_buckets(outdated).unionByName(arrived, allowMissingColumns=True)
@@ -78,6 +74,10 @@ def _record(history: Table, rows: DataFrame, batch_id: int) -> tuple[DataFrame,
     return stored, stored.where(f"batch = {batch_id}")
 
 
+def _buckets_around(first: int, last: int) -> Column:
+    return F.expr(f"explode(sequence(bucket + {first}, bucket + {last})) AS bucket")
+
+
 def _in_buckets(stored: DataFrame, buckets: DataFrame) -> DataFrame:
     """The stored rows that match a row of ``buckets``."""
     periods = [str(period) for (period,) in buckets.selectExpr(_PERIOD).distinct().collect()]

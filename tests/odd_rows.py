@@ -79,7 +79,7 @@ ODD_ROWS = {
         ("only a message", "query", 20240601),
     ],
     "imported_profiles": [
-        ("odd", "1:a:.5,2:b:5.,3:c:1e999,4:d:1d,5:e:0x1p3, ::+1E+1\t,7:g:1.00005", "1:a:0.00004", ","),
+        ("odd", "1:a:.5,2:b:5.,3:c:1e999,4:d:1d,5:e:0x1p3, ::+1E+1\t,7:g:1.00005", "1:a:4e-5", ","),
         ("", None, "\\N", "1:a:1e-999"),
     ],
     "serving_history": [

@@ -1,4 +1,4 @@
-"""Writing and validating prediction documents. The documents are made up, many broken on purpose."""
+"""Writing and validating prediction documents. All are made up, and many broken on purpose."""
 
 from __future__ import annotations
 

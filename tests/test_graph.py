@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from aislemap.operators import click_graph, similarity
+from aislemap.operators import click_graph, components, similarity
 from tests import brute_force
 from tests.support import assert_rows, frame
 
@@ -40,11 +40,14 @@ def test_pruning_popular_items_loses_no_similar_set(spark, seed, rare_limit, thr
     assert_rows(found, brute_force.similar_sets(members, threshold))
 
 
-def test_components_follow_long_chains_and_hubs(spark):
+def test_components_follow_long_chains_and_hubs_across_chunks(spark, monkeypatch):
+    monkeypatch.setattr(components, "BATCHES_PER_CHUNK", 1)
+    small_batches = spark.newSession()
+    small_batches.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
     chain = [(f"chain {n}", item) for n in range(300) for item in (n, n + 1)]
     hubs = [(f"fan {n}", 1000) for n in range(50)] + [("wide", 2000 + n) for n in range(50)]
     links = [*chain, *hubs, ("1000", 3000)]
-    found = click_graph.keyword_components(frame(spark, LINKS, links))
+    found = click_graph.keyword_components(frame(small_batches, LINKS, links))
     assert_rows(found, brute_force.components(links))
 
 

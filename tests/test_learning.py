@@ -74,7 +74,8 @@ def test_click_chances_follow_position_and_item_and_cover_the_unseen(spark):
     items = frame(spark, "item_snapshot", [item(1, 5), item(2, 6)])
     model = click_model.train(frame(spark, SLOTS, history), items)
     asked = frame(spark, SLOTS, [*history[:3], ("x", "junk", 99, False)])
-    liked, ignored, low, unseen = [row[-1] for row in rows_of(click_model.predict(asked, items, model))]
+    scored = rows_of(click_model.predict(asked, items, model))
+    liked, ignored, low, unseen = [row[-1] for row in scored]
     assert 1 > liked > unseen > ignored > low > 0
     assert unseen == pytest.approx(201 / 602)
 
