@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from aislemap.functions import text
 from aislemap.operators.catalog import valid_items
+from aislemap.operators.components import connected_components
 from aislemap.operators.groups import join_groups, top_per_group, with_group_totals
 from aislemap.operators.matching import find_phrases
-from aislemap.operators.terms import filter_usable_text
+from aislemap.operators.terms import RAW_TYPES, filter_usable_text
+from aislemap.sources.scratch import materialize
 
 # The weight, in clicks, of a word's overall necessity against its evidence in one query.
 PRIOR_CLICKS = 5
@@ -98,6 +100,22 @@ def learn_term_weights(queries: DataFrame, clicked: DataFrame) -> DataFrame:
     )
 
 
+def weighted_dictionary(queries: DataFrame, weights: DataFrame, day: int) -> DataFrame:
+    """Learned weights as one day of a query dictionary, in the outside segmenter's format."""
+    pair = "struct(position, concat(term, ':', CAST(weight AS decimal(5, 4))) AS pair)"
+    packed = weights.groupBy("term_query").agg(
+        F.expr(f"array_join(sort_array(collect_list({pair})).pair, ' ') AS term_weights")
+    )
+    return join_groups(queries, packed, ["term_query"]).selectExpr(
+        f"'{RAW_TYPES['query']}' AS raw_type",
+        "'1' AS raw_info",
+        "key_word AS raw_text",
+        "term_query AS terms",
+        "term_weights",
+        f"{day:d}L AS pt",
+    )
+
+
 def brand_names(titles: DataFrame, item: DataFrame, min_products: int = 2) -> DataFrame:
     """The words that title one brand's products: ``term, brand, n_products, purity``."""
     brands = valid_items(item).where("brand > 0").select("product_id", "brand").distinct()
@@ -120,20 +138,28 @@ def brand_names(titles: DataFrame, item: DataFrame, min_products: int = 2) -> Da
 def brand_synonyms(names: DataFrame, titles: DataFrame) -> DataFrame:
     """Map a brand's other names to its most used: ``term, synonym, score, n_products``.
 
-    Names stand in for each other. A word that shares titles with the main name is a product line.
+    Names stand in for each other, so a word that shares a title with a more used name of its brand
+    is no name but a product line.
     """
+    in_titles = titles.selectExpr("product_id", "explode(title_words) AS term")
+    place = "row_number() OVER (PARTITION BY product_id, brand ORDER BY n_products DESC, term)"
+    product_lines = (
+        join_groups(in_titles, names, ["term"])
+        .selectExpr("term", f"{place} AS place")
+        .where("place > 1")
+    )
     main = F.expr("min(struct(-n_products, term, purity))")
-    others = with_group_totals(names, ["brand"], main=main).where("term != main.term")
-    pairs = others.selectExpr(
-        "term",
-        "main.term AS synonym",
-        "purity * main.purity * n_products / (n_products + 1) AS score",
-        "n_products",
+    return (
+        with_group_totals(names, ["brand"], main=main)
+        .where("term != main.term")
+        .join(product_lines.select("term").distinct(), "term", "left_anti")
+        .selectExpr(
+            "term",
+            "main.term AS synonym",
+            "purity * main.purity * n_products / (n_products + 1) AS score",
+            "n_products",
+        )
     )
-    product_lines = join_groups(
-        titles.withColumn("term", F.explode("title_words")), pairs, ["term"]
-    ).where("array_contains(title_words, synonym)")
-    return pairs.join(product_lines.select("term"), "term", "left_anti")
 
 
 def word_swaps(reformulations: DataFrame, queries: DataFrame) -> DataFrame:
@@ -182,3 +208,15 @@ def click_synonyms(
         "term", "synonym", "n_both / sqrt((n_term + 1) * (n_synonym + 1)) AS score", "n_products"
     ).where(f"score >= {min_score}")
     return top_per_group(scored, ["term"], [F.desc("score"), "synonym"], 1).drop("rank")
+
+
+def with_canonical(synonyms: DataFrame) -> DataFrame:
+    """Add ``canonical``: the one word under which a chain or ring of synonyms pools its clicks.
+
+    It is the synonym that the most products stand behind.
+    """
+    links = materialize(synonyms.withColumns({"a": F.xxhash64("term"), "b": F.xxhash64("synonym")}))
+    grouped = links.join(connected_components(links).withColumnRenamed("node", "a"), "a")
+    canonical = F.expr("min(struct(-n_products, synonym)).synonym")
+    named = with_group_totals(grouped, ["root"], canonical=canonical)
+    return named.select(*synonyms.columns, "canonical")

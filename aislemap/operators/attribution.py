@@ -11,7 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislemap.functions.days import time_bucket
-from aislemap.operators.events import explode_impressions, traceable
+from aislemap.operators.events import (
+    explode_impressions,
+    filter_client_version,
+    search_activity,
+    traceable,
+)
 from aislemap.operators.groups import join_groups
 
 ATTRIBUTION_MS = 1_800_000
@@ -19,42 +24,46 @@ ATTRIBUTION_MS = 1_800_000
 _TARGET = ["raw_uid", "key_word", "item_id"]
 
 
-def result_slots(
-    impressions: DataFrame, clicks: DataFrame, within_ms: int = ATTRIBUTION_MS
-) -> DataFrame:
-    """Every filled place of a trusted list: ``raw_uid, ts, key_word, position, item_id, clicked``.
+def result_slots(log: DataFrame, within_ms: int = ATTRIBUTION_MS) -> DataFrame:
+    """The filled places of the lists that trusted app versions showed, from one log scan.
 
-    Two times per bucket settle whether a slot was clicked: the last click in the slot's bucket,
-    and the first in the next.
+    Columns are ``raw_uid, ts, key_word, position, item_id, clicked``, and ``n_slots``, how often
+    the list was logged. Two times per bucket settle whether a slot was clicked: the last click in
+    the slot's bucket, and the first in the next.
     """
-    bucket = time_bucket("ts", within_ms)
+    events = (
+        traceable(search_activity(filter_client_version(log)))
+        .groupBy(*_TARGET, "ts", "ids")
+        .agg(F.expr("count_if(NOT is_click) AS n_slots"))
+        .withColumn("bucket", time_bucket("ts", within_ms))
+    )
+    # With a hash as the first key, sorting the slots hardly ever has to compare their texts.
+    keys, key_hash = ["hash", *_TARGET, "bucket"], F.xxhash64(*_TARGET, "bucket")
     both_buckets = "stack(2, bucket, ts, NULL, bucket - 1, NULL, ts) AS (bucket, here, next)"
     click_times = (
-        traceable(clicks)
-        .withColumn("bucket", bucket)
+        events.where("n_slots = 0")
         .selectExpr(*_TARGET, both_buckets)
         .groupBy(*_TARGET, "bucket")
         .agg(F.max("here").alias("last_here"), F.min("next").alias("first_next"))
+        .withColumn("hash", key_hash)
     )
-    lists = traceable(impressions).where("version_ok").withColumn("bucket", bucket)
-    slots = explode_impressions(lists).where("item_id != ''")
-    # With a hash as the first key, sorting the slots hardly ever has to compare their texts.
-    keys = [*_TARGET, "bucket"]
-    hashed = [side.withColumn("hash", F.xxhash64(*keys)) for side in (slots, click_times)]
-    return join_groups(*hashed, ["hash", *keys], "left").selectExpr(
+    lists = events.where("n_slots > 0").drop("item_id")
+    slots = explode_impressions(lists).where("item_id != ''").withColumn("hash", key_hash)
+    return join_groups(slots, click_times, keys, "left").selectExpr(
         "raw_uid",
         "ts",
         "key_word",
         "position",
         "item_id",
         f"(last_here >= ts OR first_next - ts <= {within_ms:d}) IS TRUE AS clicked",
+        "n_slots",
     )
 
 
 def count_slots(slots: DataFrame, *keys: str) -> DataFrame:
     """``n_slots`` and ``n_clicked`` per key."""
     return slots.groupBy(*keys).agg(
-        F.count("*").alias("n_slots"), F.count_if("clicked").alias("n_clicked")
+        F.sum("n_slots").alias("n_slots"), F.expr("sum(if(clicked, n_slots, 0)) AS n_clicked")
     )
 
 

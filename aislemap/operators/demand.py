@@ -44,8 +44,7 @@ def hit_rates(clicks: DataFrame, tiers: DataFrame, item: DataFrame, levels: Data
 
 
 def best_leaf_per_setting(
-    clicks: DataFrame,
-    keyword_terms: DataFrame,
+    activity: DataFrame,
     item: DataFrame,
     levels: DataFrame,
     as_of_ms: int,
@@ -56,7 +55,7 @@ def best_leaf_per_setting(
     The settings are scored side by side as columns, so all of them cost one pass over the log.
     """
     names = [f"score_{horizon}_{bonus}" for horizon, bonus in settings]
-    weights = scoring.last_click_weights(clicks, base=0, bonus=1)
+    weights, viewed_days = scoring.weights_and_viewed_days(activity, base=0, bonus=1)
     for horizon in {horizon for horizon, _ in settings}:
         decayed = scoring.time_decay(weights, as_of_ms, horizon)
         weights = decayed.withColumnRenamed("decay", f"decay_{horizon}")
@@ -71,7 +70,7 @@ def best_leaf_per_setting(
     filed = catalog.join_items(per_item, catalog.item_categories(item).join(chains, "cid"))
     per_setting = ", ".join(f"{h}, {b}, {name}" for (h, b), name in zip(settings, names))
     leaves = (
-        join_groups(filed, keyword_terms, ["key_word"])
+        join_groups(filed, scoring.viewed_terms(viewed_days), ["key_word"])
         .groupBy("term_query", "cid")
         .agg(*[F.expr(f"sum({name} * n_listings * n_chains * n_days) AS {name}") for name in names])
         .selectExpr(

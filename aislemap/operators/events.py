@@ -83,7 +83,9 @@ def explode_impressions(impressions: DataFrame) -> DataFrame:
     return pieces.selectExpr(*kept, "place + 1 AS position", "trim(piece) AS item_id")
 
 
-def search_activity(log: DataFrame) -> DataFrame:
+def search_activity(
+    log: DataFrame, *, numeric_versions: bool = False, null_safe_visitors: bool = False
+) -> DataFrame:
     """Clicks and impressions together, from one pass over the log.
 
     Columns are ``pt, ts, key_word, raw_uid, is_click``, with a click's ``item_id`` or an
@@ -91,16 +93,19 @@ def search_activity(log: DataFrame) -> DataFrame:
     """
     is_click = (
         CLICK_SURFACE.is_event
+        & passes_version_gate(numeric_versions)
         & CLICK_SURFACE.matches
-        & passes_version_gate()
         & F.expr("kv['item_id'] != ''")
     )
     is_view = IMPRESSION_SURFACE.is_event
-    return extract_keyword(log.where(is_click | (is_view & IMPRESSION_SURFACE.matches))).select(
+    # Stated on its own, the test on the event type reaches the Parquet reader.
+    of_either_kind = log.where(CLICK_SURFACE.is_event | is_view)
+    events = of_either_kind.where(is_click | (is_view & IMPRESSION_SURFACE.matches))
+    return extract_keyword(events).select(
         "pt",
         "ts",
         "key_word",
-        visitor_id().alias("raw_uid"),
+        visitor_id(null_safe_visitors).alias("raw_uid"),
         (~is_view).alias("is_click"),
         F.when(~is_view, F.expr("trim(kv['item_id'])")).alias("item_id"),
         F.when(is_view, F.expr("kv['ids']")).alias("ids"),

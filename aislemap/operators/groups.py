@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aislemap.session import task_count
 from aislemap.sources.scratch import materialize
 
 
@@ -34,9 +35,10 @@ def partition_by(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle by ``keys`` ahead of work that multiplies the rows.
 
     The number of partitions is fixed, because adaptive execution would merge them by their size
-    before that work.
+    before that work. It differs from the usual number, or Spark might drop this shuffle in favour
+    of an earlier one that it does merge.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(2 * task_count(rows.sparkSession), *keys)
 
 
 def top_per_group(

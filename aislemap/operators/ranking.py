@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislemap.operators.grading import SCORE_DECIMALS
-from aislemap.operators.groups import top_per_group, total_rank
+from aislemap.operators.groups import join_groups, top_per_group, total_rank
 from aislemap.operators.scoring import scored_leaves
 
 # The serving key of the row that lists the sampled queries.
@@ -90,7 +90,7 @@ def category_top_queries(level_scores: DataFrame, k: int = 20) -> DataFrame:
     )
     category_totals = scores.groupBy(*category).agg(F.sum("click_score").alias("category_total"))
     best = top_per_group(candidates, category, [F.desc("rounded"), "term_query"], k)
-    return best.join(category_totals, category).selectExpr(
+    return join_groups(best, category_totals, category).selectExpr(
         *category,
         "rank",
         "term_query",

@@ -17,6 +17,7 @@ from aislemap.functions.days import DAY_MS, WINDOW_DAYS
 from aislemap.operators import catalog
 from aislemap.operators.groups import join_as_of_day, join_groups, with_group_totals
 from aislemap.operators.terms import usable_query_entries, with_term_query
+from aislemap.sources.scratch import materialize
 
 # The weight of every click, and what a last click earns on top.
 CLICK_WEIGHT = 10
@@ -49,7 +50,7 @@ def click_context(clicks: DataFrame) -> DataFrame:
     ``raw_pv_cnt`` and ``min_ts`` cover the clicks on the same item, ``max_ts`` those on any item.
     All null visitors form one visitor, which can be very large.
     """
-    search = ["pt", "key_word", "raw_uid"]
+    clicks, search = materialize(clicks), ["pt", "key_word", "raw_uid"]
     per_item = clicks.groupBy(*search, "item_id").agg(
         F.count("*").alias("raw_pv_cnt"), F.min("ts").alias("min_ts"), F.max("ts").alias("latest")
     )
@@ -67,6 +68,26 @@ def last_click_weights(
     neither a crawler nor the null visitor is ever gathered in one task.
     """
     moments = clicks.groupBy("pt", "key_word", "raw_uid", "item_id", "ts").count()
+    return _weigh_moments(moments, base, bonus)
+
+
+def weights_and_viewed_days(
+    activity: DataFrame, base: int = CLICK_WEIGHT, bonus: int = LAST_CLICK_BONUS
+) -> tuple[DataFrame, DataFrame]:
+    """``last_click_weights``, and the distinct ``pt, key_word`` of the views, from one log scan.
+
+    Both read the same shuffle. They are told apart by its count, because Spark would push a filter
+    on any other column down to the log and then scan it twice.
+    """
+    of_clicks = [F.expr(f"if(is_click, {name}, NULL) AS {name}") for name in ("raw_uid", "ts")]
+    moments = activity.groupBy("pt", "key_word", "item_id", *of_clicks).agg(
+        F.expr("count_if(is_click) AS count")
+    )
+    viewed_days = moments.where("count = 0").select("pt", "key_word")
+    return _weigh_moments(moments.where("count > 0"), base, bonus), viewed_days
+
+
+def _weigh_moments(moments: DataFrame, base: int, bonus: int) -> DataFrame:
     recency = F.expr("rank() OVER (PARTITION BY pt, key_word, raw_uid ORDER BY ts DESC)")
     last = moments.withColumn("recency", recency).where("recency = 1")
     kept = ["pt", "key_word", "item_id", "ts"]
@@ -116,13 +137,13 @@ def dictionary_terms(dictionary: DataFrame, weight_by_days: bool = True) -> Data
     )
 
 
-def viewed_terms(impressions: DataFrame, weight_by_days: bool = True) -> DataFrame:
+def viewed_terms(viewed_days: DataFrame, weight_by_days: bool = True) -> DataFrame:
     """``key_word, term_query, n_days`` as the built-in query dictionary would give them.
 
     Level scores need no term weights, so this skips the dictionary and tokenises each keyword once.
     """
-    n_days = F.count_distinct("pt") if weight_by_days else F.lit(1)
-    return with_term_query(impressions.groupBy("key_word").agg(n_days.alias("n_days")))
+    n_days = F.count("*") if weight_by_days else F.lit(1)
+    return with_term_query(viewed_days.groupBy("key_word").agg(n_days.alias("n_days")))
 
 
 def attach_query_terms(scores: DataFrame, keyword_terms: DataFrame) -> DataFrame:

@@ -30,9 +30,9 @@ def filter_usable_text(rows: DataFrame, column: str) -> DataFrame:
 
 def with_term_query(keywords: DataFrame) -> DataFrame:
     """Add each ``key_word``'s terms as ``term_query``, and drop the keywords that have none."""
-    # A filter on the terms would be pushed down to the scan, and tokenise every log row there.
-    if_any = F.explode(F.array_remove(F.array(text.terms("key_word")), ""))
-    return filter_usable_text(keywords, "key_word").withColumn("term_query", if_any)
+    # A filter would be pushed down to the scan, and tokenise every log row there.
+    terms = F.when(text.is_usable_text("key_word"), text.terms("key_word")).otherwise("")
+    return keywords.withColumn("term_query", F.explode(F.array_remove(F.array(terms), "")))
 
 
 def query_corpus(impressions: DataFrame) -> DataFrame:

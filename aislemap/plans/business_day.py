@@ -81,20 +81,39 @@ class BusinessDay:
         weights = scoring.last_click_weights(self.clicks)
         return scoring.query_item_scores(weights, end_of_day_ms(self.day))
 
+    @cached_property
+    def activity(self) -> DataFrame:
+        """The window's clicks and views together, for jobs that need both."""
+        return events.search_activity(
+            self.window("search_log"),
+            numeric_versions=self.options.numeric_versions,
+            null_safe_visitors=self.options.null_safe_visitors,
+        )
+
+    @cached_property
+    def viewed_terms(self) -> DataFrame:
+        """The built-in terms of the viewed keywords, from the scan that ``level_scores`` makes."""
+        return scoring.viewed_terms(self._weights_and_viewed_days[1], self.options.weight_by_days)
+
     @cached_property
     def segmented_level_scores(self) -> DataFrame:
         """The level scores under the outside segmenter's dictionary, ``query_segments``."""
         return self.level_scores(self.table("query_segments"))
 
     def category_scores(self, dictionary: DataFrame | None = None) -> DataFrame:
-        """Scores per keyword and category, under a dated dictionary or the built-in tokens."""
+        """Scores per keyword and category, under a dated dictionary or the built-in terms."""
         if dictionary is None:
-            terms = scoring.viewed_terms(self.impressions, self.options.weight_by_days)
-        else:
-            entries = scan_trailing_window(dictionary, self.day)
-            terms = scoring.dictionary_terms(entries, self.options.weight_by_days)
+            weights, _ = self._weights_and_viewed_days
+            item_scores = scoring.query_item_scores(weights, end_of_day_ms(self.day))
+            return scoring.query_category_scores(item_scores, self.item, self.viewed_terms)
+        entries = scan_trailing_window(dictionary, self.day)
+        terms = scoring.dictionary_terms(entries, self.options.weight_by_days)
         return scoring.query_category_scores(self.item_scores, self.item, terms)
 
     def level_scores(self, dictionary: DataFrame | None = None) -> DataFrame:
         """``category_scores`` rolled up to the three levels of the tree."""
         return scoring.query_level_scores(self.category_scores(dictionary), self.levels)
+
+    @cached_property
+    def _weights_and_viewed_days(self) -> tuple[DataFrame, DataFrame]:
+        return scoring.weights_and_viewed_days(self.activity)

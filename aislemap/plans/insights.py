@@ -40,8 +40,7 @@ def scoring_backtest(
     """Compare decay horizons and last-click bonuses by how well they predict the next day."""
     facts = BusinessDay(spark, data_dir, day)
     best_leaves = demand.best_leaf_per_setting(
-        facts.clicks,
-        scoring.viewed_terms(facts.impressions),
+        facts.activity,
         facts.item,
         facts.levels,
         as_of_ms=end_of_day_ms(day),

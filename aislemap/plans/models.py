@@ -17,7 +17,7 @@ from aislemap.learning import (
     segmentation,
     vocabulary,
 )
-from aislemap.operators import attribution, catalog, events, grading, matching, scoring, sessions
+from aislemap.operators import attribution, catalog, grading, scoring, sessions
 from aislemap.operators.terms import RAW_TYPES, with_term_query
 from aislemap.plans.business_day import DEFAULT_DAY, BusinessDay
 from aislemap.sources.scratch import materialize
@@ -33,7 +33,8 @@ def query_category_classifier(
     facts, out = BusinessDay(spark, data_dir, day), Warehouse(spark, out_dir)
     best = grading.top_categories(facts.level_scores().where("level = 'cate1'"), k=1)
     examples = (
-        matching.viewed_queries(facts.impressions)
+        facts.viewed_terms.select("term_query")
+        .distinct()
         .join(best, "term_query", "left")
         .selectExpr("term_query", "term_query AS terms", "cate_id AS label")
     )
@@ -94,8 +95,7 @@ def position_bias_model(
     spark: SparkSession, data_dir: str, day: int = DEFAULT_DAY, out_dir: str | None = None
 ) -> DataFrame:
     """Estimate each item's appeal for a keyword, freed from the effect of its place in the list."""
-    facts = BusinessDay(spark, data_dir, day)
-    slots = attribution.result_slots(facts.impressions, facts.clicks)
+    slots = attribution.result_slots(BusinessDay(spark, data_dir, day).window("search_log"))
     appeal, examination = position_bias.fit_position_bias(slots)
     Warehouse(spark, out_dir).table("position_examination").replace(examination)
     return appeal
@@ -107,13 +107,12 @@ def click_probability_model(
     """Learn how likely a shown item is to be clicked, and score the next day's result lists."""
     facts, out = BusinessDay(spark, data_dir, day), Warehouse(spark, out_dir)
     model = click_model.train(
-        attribution.result_slots(facts.impressions, facts.clicks),
+        attribution.result_slots(facts.window("search_log")),
         facts.item,
         keep=lambda name, part: out.table(f"click_model_{name}").replace(part).read(),
     )
-    log = facts.next_day_log
-    slots = attribution.result_slots(events.search_impressions(log), events.search_clicks(log))
-    scored = click_model.predict(slots.distinct(), facts.item, model)
+    slots = attribution.result_slots(facts.next_day_log).drop("n_slots").distinct()
+    scored = click_model.predict(slots, facts.item, model)
     predictions = out.table("click_probabilities").replace(scored).read()
     _report(out, "click_model_log_loss", click_model.log_loss(predictions, model))
     return predictions
@@ -140,19 +139,27 @@ def query_item_recommendations(
     return recommendation.recommend(edges, neighbours.read(), popularity.read())
 
 
-def learned_term_weights(spark: SparkSession, data_dir: str, day: int = DEFAULT_DAY) -> DataFrame:
-    """Weight each word of each segmented query by how surely the clicked titles hold it."""
-    facts = BusinessDay(spark, data_dir, day)
+def learned_term_weights(
+    spark: SparkSession, data_dir: str, day: int = DEFAULT_DAY, out_dir: str | None = None
+) -> DataFrame:
+    """Weight each word of each segmented query by how surely the clicked titles hold it.
+
+    The weights are also stored as a query dictionary, to be served in place of the segmenter's.
+    """
+    facts, out = BusinessDay(spark, data_dir, day), Warehouse(spark, out_dir)
     queries, titles = _query_and_title_words(facts)
     clicked = vocabulary.clicked_titles(facts.click_edges, queries, facts.item, titles)
-    return vocabulary.learn_term_weights(queries, clicked)
+    learned = vocabulary.learn_term_weights(queries, clicked)
+    weights = out.table("learned_term_weights").replace(learned).read()
+    out.table("learned_dictionary").replace(vocabulary.weighted_dictionary(queries, weights, day))
+    return weights
 
 
 def term_synonyms(spark: SparkSession, data_dir: str, day: int = DEFAULT_DAY) -> DataFrame:
     """Map query words and brand names to a word that means the same, so that clicks can be pooled.
 
     Returns one row per ``term``, with its ``synonym``, a ``score`` up to 1, the ``n_products``
-    behind it, and its ``kind``, 'brand' or 'word'.
+    behind it, its ``kind``, 'brand' or 'word', and the ``canonical`` word of its whole group.
     """
     facts = BusinessDay(spark, data_dir, day)
     queries, titles = _query_and_title_words(facts)
@@ -161,7 +168,7 @@ def term_synonyms(spark: SparkSession, data_dir: str, day: int = DEFAULT_DAY) ->
     names = materialize(vocabulary.brand_names(titles, facts.item))
     brands = vocabulary.brand_synonyms(names, titles).withColumn("kind", F.lit("brand"))
     words = vocabulary.click_synonyms(clicked, swaps).join(names, "term", "left_anti")
-    return brands.unionByName(words.withColumn("kind", F.lit("word")))
+    return vocabulary.with_canonical(brands.unionByName(words.withColumn("kind", F.lit("word"))))
 
 
 def _query_and_title_words(facts: BusinessDay) -> tuple[DataFrame, DataFrame]:

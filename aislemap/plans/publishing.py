@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aislemap.operators import documents, events, grading, ranking, serving
 from aislemap.plans.business_day import DEFAULT_DAY, BusinessDay
@@ -16,7 +17,7 @@ ARCHIVE_RETENTION_DAYS = 30
 
 def serving_table(out: Warehouse) -> KeyedTable:
     """The documents by ``rowkey``. The newest day wins, so an old day can be republished safely."""
-    return out.keyed("serving", ["rowkey"], newest_by="pt")
+    return out.keyed("serving", ["rowkey"], prefer=[F.desc("pt")])
 
 
 def publish_predictions(

@@ -43,7 +43,8 @@ def unclicked_query_categories(
     """Give three fallback leaves, through title terms, to queries without a click prediction."""
     facts = BusinessDay(spark, data_dir, day)
     predicted = scoring.scored_leaves(facts.level_scores())
-    queries = matching.viewed_queries(facts.impressions).join(predicted, "term_query", "left_anti")
+    viewed = facts.viewed_terms.select("term_query").distinct()
+    queries = viewed.join(predicted, "term_query", "left_anti")
     affinity = matching.term_category_affinity(facts.snapshot("product_snapshot"), facts.levels)
     return matching.affinity_categories(queries, affinity)
 
@@ -51,20 +52,21 @@ def unclicked_query_categories(
 def best_query_leaves(spark: SparkSession, data_dir: str, day: int = DEFAULT_DAY) -> DataFrame:
     """Give every viewed query one leaf: by clicks, else as a brand's name, else by title terms."""
     facts = BusinessDay(spark, data_dir, day)
-    queries = materialize(matching.viewed_queries(facts.impressions))
+    queries = facts.viewed_terms.select("term_query").distinct()
     best_scores = grading.top_categories(scoring.scored_leaves(facts.level_scores()), k=1)
-    by_clicks = materialize(best_scores.selectExpr("term_query", "cate_id AS cid"))
+    known = materialize(
+        queries.join(best_scores, "term_query", "left").selectExpr("term_query", "cate_id AS cid")
+    )
     by_brand = (
         brands.brand_tiers(facts.alias_counts, facts.levels)
         .where("level = 'leaf_cate' AND rank = 1")
         .select(text.terms("brand_name"), "cate_id")
         .toDF("term_query", "cid")
     )
-    unclicked = queries.join(by_clicks, "term_query", "left_anti")
     affinity = matching.term_category_affinity(facts.snapshot("product_snapshot"), facts.levels)
-    by_titles = matching.affinity_categories(unclicked, affinity, k=1)
-    sources = {"clicks": by_clicks, "brand": by_brand, "titles": by_titles}
-    return matching.first_answers(queries, sources)
+    by_titles = matching.affinity_categories(known.where("cid IS NULL"), affinity, k=1)
+    sources = {"clicks": known.where("cid IS NOT NULL"), "brand": by_brand, "titles": by_titles}
+    return matching.first_answers(known, sources)
 
 
 def zero_result_queries(spark: SparkSession, data_dir: str, day: int = DEFAULT_DAY) -> DataFrame:

@@ -87,8 +87,7 @@ def query_category_ctr(spark: SparkSession, data_dir: str, day: int = DEFAULT_DA
 
 def click_position_rates(spark: SparkSession, data_dir: str, day: int = DEFAULT_DAY) -> DataFrame:
     """Measure how the chance of a click falls with an item's place in the list."""
-    facts = BusinessDay(spark, data_dir, day)
-    slots = attribution.result_slots(facts.impressions, facts.clicks)
+    slots = attribution.result_slots(BusinessDay(spark, data_dir, day).window("search_log"))
     return attribution.click_position_rates(slots)
 
 

@@ -20,6 +20,12 @@ SETTINGS = {
 }
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks a wide step should have: the configured number, or else one per core."""
+    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(configured or spark.sparkContext.defaultParallelism)
+
+
 def build_session(
     app_name: str = "aislemap", settings: Mapping[str, str] | None = None
 ) -> SparkSession:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aislemap.functions.days import add_days
+from aislemap.session import task_count
 from aislemap.sources.files import Location
 
 # Appends and upserts merge folders of like age into one when there are this many.
@@ -156,16 +157,15 @@ class Table(StoredTable):
 class KeyedTable(StoredTable):
     """A table with one row per key. An upsert writes only the changed rows.
 
-    The row written last wins, or with ``newest_by`` the row with the greatest value in that
-    column, whenever it was written.
+    Of a key's rows the first in the order ``prefer`` wins, and among equals the one written last.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], newest_by: str | None = None
+        self, spark: SparkSession, path: str, key: Sequence[str], prefer: Sequence[Column] = ()
     ):
         super().__init__(spark, path)
         self.key = list(key)
-        self._precedence = [newest_by, "_version"] if newest_by else ["_version"]
+        self.prefer = list(prefer)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -200,10 +200,9 @@ class KeyedTable(StoredTable):
         return self
 
     def _winners(self, changes: DataFrame) -> DataFrame:
-        newest_first = [F.desc(column) for column in self._precedence]
-        history = Window.partitionBy(*self.key).orderBy(*newest_first, "_deleted")
-        numbered = changes.withColumn("_age", F.row_number().over(history))
-        return numbered.where("_age = 1").drop("_age")
+        rivals = Window.partitionBy(*self.key).orderBy(*self.prefer, F.desc("_version"), "_deleted")
+        numbered = changes.withColumn("_place", F.row_number().over(rivals))
+        return numbered.where("_place = 1").drop("_place")
 
 
 class DatedTable(StoredTable):
@@ -294,7 +293,6 @@ def _day_of(folder: str) -> int:
 
 def _by_day(rows: DataFrame, order_by: Sequence[Column | str] = ()) -> DataFrame:
     """Cut rows into even ranges of days: a small day gets one file, a sale day many tasks."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = F.xxhash64(*[name for name, kind in rows.dtypes if "map<" not in kind])
-    ranges = rows.repartitionByRange(tasks, "pt", *order_by, spread)
+    ranges = rows.repartitionByRange(task_count(rows.sparkSession), "pt", *order_by, spread)
     return ranges.sortWithinPartitions("pt", *order_by)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from aislemap.sources.files import Location
 from aislemap.sources.scratch import scratch_folder
@@ -36,9 +36,9 @@ class Warehouse:
         table = self.dated(name)
         return table if table.exists() else table.replace_days(rows)
 
-    def keyed(self, name: str, key: Sequence[str], newest_by: str | None = None) -> KeyedTable:
+    def keyed(self, name: str, key: Sequence[str], prefer: Sequence[Column] = ()) -> KeyedTable:
         """A table with one row per key."""
-        return KeyedTable(self.spark, self.path(name), key, newest_by)
+        return KeyedTable(self.spark, self.path(name), key, prefer)
 
     def text(self, name: str) -> TextFolder:
         """A folder of text files."""

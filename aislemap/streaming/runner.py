@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -10,14 +11,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from aislemap.session import task_count
 from aislemap.sources.inputs import SCHEMAS, read_table, table_path
 from aislemap.sources.tables import DatedTable, KeyedTable
 from aislemap.sources.warehouse import Warehouse
 
 MAX_FILES_PER_BATCH = 10_000
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_starting = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -39,7 +41,7 @@ class TableStream:
             .outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.table.path}/checkpoint")
         )
-        with _state_on_disk(self.changes.sparkSession):
+        with _state_defaults(self.changes.sparkSession):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:
@@ -56,16 +58,25 @@ class TableStream:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State without a watermark outgrows the heap, so use RocksDB unless a store was chosen."""
-    if spark.conf.get(_STATE_STORE, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that a stream copies when it starts, where the session has none.
+
+    State without a watermark outgrows the heap, so it is kept in RocksDB.
+    """
+    defaults = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.shuffle.partitions": str(task_count(spark)),
+    }
+    with _starting:
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, defaults[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 @contextmanager

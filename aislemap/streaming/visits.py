@@ -6,11 +6,12 @@ it can affect, runs the batch operator again on just those, and upserts the outc
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislemap.functions.days import time_bucket
 from aislemap.operators import attribution, events, sessions
+from aislemap.operators.groups import join_groups
 from aislemap.sources.tables import Table
 from aislemap.sources.warehouse import Warehouse
 from aislemap.streaming.runner import TableStream, cached
@@ -20,23 +21,27 @@ from aislemap.streaming.runner import TableStream, cached
 # however wrong the device clocks are.
 _PERIOD = "pmod(bucket div 48, 1024)"
 
+_NEARBY_BUCKETS = "explode(sequence(bucket - 1, bucket + 1)) AS bucket"
+
 
 def click_attribution(log: DataFrame, out: Warehouse) -> TableStream:
-    """Every click with the list and place in which its item was last shown before it."""
+    """Every click with the list and place in which its item was last shown before it.
+
+    A click and a showing meet in the batch that brings the later of them. The table keeps the best
+    showing that any batch has found for a click.
+    """
     history = out.table("attribution_events")
-    table = out.keyed("attributed_clicks", ["raw_uid", "key_word", "item_id", "ts"])
+    table = out.keyed(
+        "attributed_clicks",
+        key=["raw_uid", "key_word", "item_id", "ts"],
+        prefer=[F.desc_nulls_last("show_ts"), F.asc("position")],
+    )
     bucket = time_bucket("ts", attribution.ATTRIBUTION_MS)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        stored, arrived = _record(history, batch.distinct().withColumn("bucket", bucket), batch_id)
-        # An event bears on the clicks of its bucket and the next, and those look one bucket back.
-        affected = arrived.select("raw_uid", "key_word", _buckets_around(0, 1))
-        needed = arrived.select("raw_uid", "key_word", _buckets_around(-1, 1))
-        attributed = attribution.attribute_clicks(_in_buckets(stored, needed))
-        revised = attributed.withColumn("bucket", bucket).join(
-            affected, affected.columns, "left_semi"
-        )
-        table.upsert(revised.drop("bucket"), batch_id)
+        earlier, arrived = _record(history, batch.withColumn("bucket", bucket), batch_id)
+        partners = _in_buckets(earlier, arrived.selectExpr("raw_uid", "key_word", _NEARBY_BUCKETS))
+        table.upsert(attribution.attribute_clicks(arrived.unionByName(partners)), batch_id)
 
     return TableStream(events.traceable(events.search_activity(log)), apply_batch, table)
 
@@ -47,17 +52,16 @@ def search_sessions(log: DataFrame, out: Warehouse) -> TableStream:
     table = out.keyed("search_sessions", ["raw_uid", "start_ts"])
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        stored, arrived = _record(history, sessions.session_fragments(batch), batch_id)
+        earlier, arrived = _record(history, sessions.session_fragments(batch), batch_id)
         if not spans.exists():
             publish(arrived, batch_id)
             return
         # ``spans`` has every session there ever was. One that has since been merged lies within
         # its successor, so meeting it again does no harm.
-        nearby = arrived.select("raw_uid", _buckets_around(-1, 1))
-        reached = _in_buckets(spans.read(), nearby).select("raw_uid", "start_ts", "end_ts")
-        with cached(reached.distinct()) as outdated:
-            affected = _session_buckets(outdated).unionByName(arrived, allowMissingColumns=True)
-            publish(_in_buckets(stored, affected.select("raw_uid", "bucket")), batch_id, outdated)
+        reached = _in_buckets(spans.read(), arrived.selectExpr("raw_uid", _NEARBY_BUCKETS))
+        with cached(reached.select("raw_uid", "start_ts", "end_ts").distinct()) as outdated:
+            reopened = _in_buckets(earlier, _session_buckets(outdated).select("raw_uid", "bucket"))
+            publish(arrived.unionByName(reopened), batch_id, outdated)
 
     def publish(fragments: DataFrame, batch_id: int, outdated: DataFrame | None = None) -> None:
         with cached(sessions.merge_sessions(fragments)) as revised:
@@ -68,21 +72,17 @@ def search_sessions(log: DataFrame, out: Warehouse) -> TableStream:
 
 
 def _record(history: Table, rows: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-    """Append a batch's rows, and return the whole history and the batch's part of it."""
+    """Append a batch's rows, and return the earlier batches' rows and its own."""
     filed = rows.selectExpr("*", f"{_PERIOD} AS period", f"{batch_id}L AS batch")
     stored = history.append(filed.sortWithinPartitions("period"), batch_id).read()
-    return stored, stored.where(f"batch = {batch_id}")
-
-
-def _buckets_around(first: int, last: int) -> Column:
-    return F.expr(f"explode(sequence(bucket + {first}, bucket + {last})) AS bucket")
+    return stored.where(f"batch < {batch_id}"), stored.where(f"batch = {batch_id}")
 
 
 def _in_buckets(stored: DataFrame, buckets: DataFrame) -> DataFrame:
     """The stored rows that match a row of ``buckets``."""
     periods = [str(period) for (period,) in buckets.selectExpr(_PERIOD).distinct().collect()]
     nearby = stored.where(f"period IN ({', '.join(periods)})" if periods else "false")
-    return nearby.join(buckets, buckets.columns, "left_semi")
+    return join_groups(nearby, buckets.distinct(), buckets.columns, "left_semi")
 
 
 def _session_buckets(spans: DataFrame) -> DataFrame:

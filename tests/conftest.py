@@ -5,14 +5,12 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-import duckdb
 import pytest
 
 from aislemap.session import build_session
-from aislemap.sources.inputs import SCHEMAS, table_path
 from aislemap.sources.warehouse import Warehouse
 from tests.odd_rows import ODD_ROWS
-from tests.support import write_tables
+from tests.support import connect, write_tables
 
 
 def pytest_addoption(parser):
@@ -49,10 +47,7 @@ def data_dir(spark, request, tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def database(data_dir):
-    """An in-process DuckDB with a view of each table in ``data_dir``."""
-    with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.sql(f"CREATE VIEW {name} AS FROM '{table_path(data_dir, name)}'")
+    with connect(data_dir) as connection:
         yield connection
 
 

@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from functools import cache
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -94,6 +95,14 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_order)
 
 
+def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
+    """An in-process DuckDB with a view of each input table."""
+    database = duckdb.connect()
+    for name in SCHEMAS:
+        database.sql(f"CREATE VIEW {name} AS FROM '{table_path(data_dir, name)}'")
+    return database
+
+
 def spec_rows(database, name: str, columns: str = "*") -> list[tuple]:
     """What the named SQL statement returns."""
     return database.sql(f"SELECT {columns} FROM ({specs.statement(name)})").fetchall()

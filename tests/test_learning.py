@@ -21,6 +21,10 @@ SLOTS = "key_word string, item_id string, position int, clicked boolean"
 EDGES = "key_word string, item bigint, n_clicks bigint"
 
 
+def slot_frame(spark, slots):
+    return frame(spark, SLOTS, slots).selectExpr("*", "1L AS n_slots")
+
+
 def fit_classifier(examples):
     return classifier.train(classifier.one_per_group(examples, "product"))
 
@@ -64,7 +68,7 @@ def test_a_lexicon_segments_new_texts_and_forgets_a_held_out_one(spark):
 @pytest.mark.parametrize("n_slots", [0, 60])
 def test_position_bias_follows_the_update_rule(spark, n_slots):
     slots = [(f"w{n % 2}", f" {n % 5}", 1 + n % 3 * 200, n % 7 == 0) for n in range(n_slots)]
-    found = position_bias.fit_position_bias(frame(spark, SLOTS, slots), iterations=3)
+    found = position_bias.fit_position_bias(slot_frame(spark, slots), iterations=3)
     for actual, expected in zip(found, brute_force.position_bias(slots, iterations=3)):
         assert_rows(actual, expected)
 
@@ -72,8 +76,8 @@ def test_position_bias_follows_the_update_rule(spark, n_slots):
 def test_click_chances_follow_position_and_item_and_cover_the_unseen(spark):
     history = [("w", "1", 1, True), ("w", "2", 1, False), ("w", "2", 2, False)] * 200
     items = frame(spark, "item_snapshot", [item(1, 5), item(2, 6)])
-    model = click_model.train(frame(spark, SLOTS, history), items)
-    asked = frame(spark, SLOTS, [*history[:3], ("x", "junk", 99, False)])
+    model = click_model.train(slot_frame(spark, history), items)
+    asked = slot_frame(spark, [*history[:3], ("x", "junk", 99, False)])
     scored = rows_of(click_model.predict(asked, items, model))
     liked, ignored, low, unseen = [row[-1] for row in scored]
     assert 1 > liked > unseen > ignored > low > 0
@@ -127,3 +131,11 @@ def test_a_synonym_replaces_a_word_and_is_not_typed_with_it(spark, couch_shop):
     no_swaps = frame(spark, "term string, synonym string, n_swaps bigint", [])
     found = vocabulary.click_synonyms(couch_shop[1], no_swaps)
     assert rows_of(found, "term", "synonym") == [("couch", "sofa")]
+
+
+def test_a_product_line_is_not_a_name_of_its_brand(spark):
+    words = [["acme"]] * 4 + [["艾美"], ["艾美", "turbo"], ["艾美", "turbo"]]
+    titles = frame(spark, "product_id bigint, title_words array<string>", enumerate(words, start=1))
+    items = frame(spark, "item_snapshot", [item(n, 5, product=n) for n in range(1, 8)])
+    found = vocabulary.brand_synonyms(vocabulary.brand_names(titles, items), titles)
+    assert rows_of(found, "term", "synonym") == [("艾美", "acme")]

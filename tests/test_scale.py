@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from aislemap.operators import groups, sketches
-from aislemap.plans.predictions import predict_query_categories
-from aislemap.plans.traffic import search_click_events
+from aislemap.operators import groups, scoring, sketches
+from aislemap.plans.predictions import click_time_category_scores, predict_query_categories
+from aislemap.plans.traffic import click_position_rates, search_click_events
 from aislemap.sources.inputs import check_schemas, table_path
 from tests import brute_force
 from tests.support import DAY, arrow_table, click, rows_of
@@ -32,14 +33,22 @@ def cluster_like(spark):
     return session
 
 
-def test_the_main_job_stays_in_the_jvm_and_reads_clicks_once(spark, data_dir):
-    plan = final_plan(predict_query_categories(spark, data_dir))
+@pytest.mark.parametrize(
+    "job", [predict_query_categories, click_time_category_scores, click_position_rates]
+)
+def test_a_job_stays_in_the_jvm_and_scans_the_log_once(spark, data_dir, job):
+    plan = final_plan(job(spark, data_dir))
     for slow in ("Python", "Cartesian", "NestedLoop", "SinglePartition"):
         assert slow not in plan
     scans = [line for line in plan.splitlines() if "FileScan" in line and "kv#" in line]
-    assert len(scans) == 2
+    assert len(scans) == 1
     assert all("EqualTo(event_type" in scan for scan in scans)
-    assert "ReusedExchange" in plan and "Partial" in plan
+    assert "ReusedExchange" in plan
+
+
+def test_last_clicks_are_pruned_before_they_are_shuffled(spark, data_dir):
+    plan = final_plan(scoring.last_click_weights(search_click_events(spark, data_dir)))
+    assert re.search("WindowGroupLimit .* Partial", plan)
 
 
 def test_a_log_split_by_day_is_pruned(spark, tmp_path):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from dataclasses import replace
 
 import pyarrow.parquet as pq
@@ -9,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from aislemap.operators.catalog import flatten_categories
-from aislemap.streaming import clicks, counters, documents, visits
+from aislemap.streaming import clicks, counters, documents, jobs, visits
 from aislemap.streaming.runner import stream_table
 from tests.support import (
     DAY,
@@ -19,8 +20,10 @@ from tests.support import (
     assert_rows,
     categories,
     click,
+    connect,
     frame,
     item,
+    spec_rows,
     view,
     write_tables,
 )
@@ -58,6 +61,24 @@ def test_a_single_file_is_streamed_in_several_batches(tmp_path, out):
     assert len(sizes) == 3 and sum(sizes) == 10
 
 
+@pytest.mark.parametrize(
+    "job",
+    [jobs.stream_last_click_scores, jobs.stream_click_attribution, jobs.stream_search_sessions],
+)
+def test_the_order_of_arrival_does_not_matter(spark, tmp_path, job):
+    rng = random.Random(7)
+    log = [
+        make(rng.choice("ab"), rng.choice(items), rng.randrange(-300, 300) * 10 * MINUTE, user)
+        for make, items in [(click, ["1", "2"]), (view, ["1,2", "2,1,1", "3"])]
+        for user in ("u1", "u2", None)
+        for _ in range(250)
+    ]
+    rng.shuffle(log)
+    data_dir = write_tables(tmp_path, search_log=log)
+    with connect(data_dir) as database:
+        assert_rows(job(spark, data_dir), spec_rows(database, job.__name__))
+
+
 def test_a_repeated_click_is_dropped_in_a_later_batch(run):
     early = [click(ts=1), click(ts=1), click(ts=None, user=None)]
     late = [*early, click(ts=1, pt=DAY - 1)]

@@ -98,7 +98,8 @@ def test_an_upsert_keeps_other_keys_and_can_delete(out, rows):
 
 
 def test_the_newest_value_wins_whenever_it_was_written(out, rows):
-    table = out.keyed("t", ["key"], newest_by="pt").upsert(rows(("a", 5), ("a", 4), ("b", 1)))
+    table = out.keyed("t", ["key"], prefer=[F.desc("pt")])
+    table.upsert(rows(("a", 5), ("a", 4), ("b", 1)))
     assert rows_of(table.read()) == [("a", 5), ("b", 1)]
     assert rows_of(table.upsert(rows(("a", 3), ("b", 3))).read()) == [("a", 5), ("b", 3)]
 
