@@ -31,7 +31,7 @@ def train(examples: DataFrame) -> DataFrame:
         .groupBy("feature", "label")
         .agg(F.count("*").alias("n_label"))
         .withColumn("n_texts", F.expr("sum(n_label) OVER (PARTITION BY feature)"))
-        .where(f"feature = '{_ANY_TEXT}' OR n_label >= {MIN_SHARE} * (n_texts - 1)")
+        .where(f"feature = '{_ANY_TEXT}' OR n_label >= {MIN_SHARE}D * (n_texts - 1)")
     )
 
 
@@ -48,35 +48,9 @@ def predict_held_out(texts: DataFrame, model: DataFrame) -> DataFrame:
     """Like ``predict``, as if the model had not seen a row's ``trained_terms, trained_label``."""
     kept = [name for name in texts.columns if name not in ("trained_terms", "trained_label")]
     texts = partition_by(texts.withColumn("text_id", digest(*texts.columns)), "text_id")
-    features = (
-        texts.withColumns({"asked": _features("terms"), "trained": _features("trained_terms")})
-        .withColumn("own", F.expr("if(trained_label IS NULL, array(), trained)"))
-        .selectExpr(
-            "text_id",
-            "trained_label",
-            "stack(2, 1, array_intersect(asked, own), 0, array_except(asked, own)) AS (own, some)",
-        )
-        .selectExpr("text_id", "trained_label", "own", "explode(some) AS feature")
-    )
-    winners = (
-        join_groups(features, model, ["feature"])
-        .selectExpr(
-            "text_id",
-            "label",
-            "n_label - if(label = trained_label, own, 0) AS n_label",
-            "n_texts - own AS n_texts",
-        )
-        .where(f"n_label > 0 AND n_label >= {MIN_SHARE} * n_texts")
-        .groupBy("text_id", "label")
-        .agg(F.expr(f"round(sum(pow(n_label / (n_texts + {SMOOTHING}), 2)), 9) AS votes"))
-        .groupBy("text_id")
-        .agg(
-            F.expr(
-                """struct(min(struct(-votes, label)).label AS predicted,
-                          max(votes) / sum(votes) AS confidence) AS winner"""
-            )
-        )
-    )
+    winner = """struct(min(struct(-votes, label)).label AS predicted,
+                       max(votes) / sum(votes) AS confidence) AS winner"""
+    winners = _votes(texts, model).groupBy("text_id").agg(F.expr(winner))
     answer = F.coalesce("winner", _most_frequent_label(model))
     answered = texts.join(winners, "text_id", "left").withColumn("answer", answer)
     return answered.select(*kept, "answer.*")
@@ -109,15 +83,36 @@ def _features(terms: str) -> Column:
     return F.expr(f"array_union(split({terms}, ' '), {pairs})")
 
 
+def _votes(texts: DataFrame, model: DataFrame) -> DataFrame:
+    """Each feature votes with the square of a label's share. ``own`` is what the text added."""
+    trained = F.when(F.isnotnull("trained_label"), _features("trained_terms")).otherwise(F.array())
+    by_own = "stack(2, 1, array_intersect(asked, trained), 0, array_except(asked, trained))"
+    features = (
+        texts.withColumns({"asked": _features("terms"), "trained": trained})
+        .selectExpr("text_id", "trained_label", f"{by_own} AS (own, features)")
+        .selectExpr("text_id", "trained_label", "own", "explode(features) AS feature")
+    )
+    return (
+        join_groups(features, model, ["feature"])
+        .selectExpr(
+            "text_id",
+            "label",
+            "n_label - if(label = trained_label, own, 0) AS n_label",
+            "n_texts - own AS n_texts",
+        )
+        .where(f"n_label > 0 AND n_label >= {MIN_SHARE}D * n_texts")
+        .groupBy("text_id", "label")
+        .agg(F.expr(f"round(sum(pow(n_label / (n_texts + {SMOOTHING}), 2)), 9) AS votes"))
+    )
+
+
 def _most_frequent_label(model: DataFrame) -> Column:
-    """Without one example the most frequent label is still one of the first two."""
+    """With one example taken out, the most frequent label is still one of the first two."""
     frequencies = model.where(f"feature = '{_ANY_TEXT}'")
-    leaders = frequencies.orderBy(F.desc("n_label"), "label").limit(2).collect()
-    nothing = F.expr("CAST(NULL AS struct<predicted: bigint, confidence: double>)")
-    if not leaders:
-        return nothing
-    without_own = "struct(int(trained_label <=> {0}) - {1}L AS lack, {0}L AS label)".format
-    best = f"array_min(array({', '.join(without_own(row.label, row.n_label) for row in leaders)}))"
-    total = f"{leaders[0].n_texts} - int(trained_label IS NOT NULL)"
-    answer = F.expr(f"struct({best}.label AS predicted, -{best}.lack / ({total}) AS confidence)")
-    return F.when(F.expr(f"{best}.lack < 0"), answer)
+    answer = F.expr("CAST(NULL AS struct<predicted: bigint, confidence: double>)")
+    for row in sorted(frequencies.orderBy(F.desc("n_label"), "label").take(2)):
+        n_label = row.n_label - F.expr(f"int(trained_label <=> {row.label})")
+        share = F.try_divide(n_label, row.n_texts - F.expr("int(trained_label IS NOT NULL)"))
+        rival = F.struct(F.expr(f"{row.label}L AS predicted"), share.alias("confidence"))
+        answer = F.when(share > F.coalesce(answer.confidence, F.lit(0)), rival).otherwise(answer)
+    return answer

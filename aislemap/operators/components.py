@@ -59,9 +59,10 @@ def _roots_within_chunks(edges: DataFrame, seed: int) -> DataFrame:
     def find_roots(batches):
         while chunk := list(islice(batches, BATCHES_PER_CHUNK)):
             ends = np.concatenate([end.to_numpy() for end in pa.Table.from_batches(chunk).columns])
-            places, seen_at, slots = np.unique(ends * scramble, True, True)
-            nodes, slots, parent = ends[seen_at], slots.reshape(2, -1), np.arange(len(places))
-            while np.not_equal(*(roots := parent[slots])).any():
+            places, seen, ranks = np.unique(ends * scramble, return_index=True, return_inverse=True)
+            nodes, links, parent = ends[seen], ranks.reshape(2, -1), np.arange(len(places))
+            # Hang the later root of every link under the earlier, then flatten the trees.
+            while np.not_equal(*(roots := parent[links])).any():
                 np.minimum.at(parent, roots.max(axis=0), roots.min(axis=0))
                 while (parent != parent[parent]).any():
                     parent = parent[parent]

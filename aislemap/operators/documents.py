@@ -50,39 +50,39 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     """Add ``is_valid`` and the parsed ``document`` of each ``cate_info``.
 
     A valid document is exactly one JSON object whose levels are absent, null or lists of objects
-    with members of the right types. Spark's JSON readers are more lenient on two points. They stop
-    after the first value, so the text is parsed inside an array that must end in the text's own
-    hash. And they convert between strings and numbers, so members are first read as variants.
+    with members of the right types. Spark's JSON readers are more lenient than that.
     """
-    as_variants = _document_type(dict.fromkeys(ENTRY_TYPES, "variant"))
-    well_typed = " AND ".join(
-        f"coalesce(to_json(e.{member}), 'null') RLIKE '{_OPENINGS[kind]}'"
-        for member, kind in ENTRY_TYPES.items()
-    )
-    checks = [
-        "size(_values) = 2 AND to_json(get(_values, 1)) = string(xxhash64(cate_info))",
-        "document IS NOT NULL",
-        *[
-            f"""coalesce(forall(document.{level}, e -> e IS NOT NULL AND {well_typed}),
-                         to_json(variant_get(get(_values, 0), '$.{level}')) = 'null', true)"""
-            for level in LEVELS
-        ],
-    ]
-    wrapped = "try_parse_json(concat('[', cate_info, ',', xxhash64(cate_info), ']'))"
-    values = f"try_cast({wrapped} AS array<variant>)"
-    document = f"try_cast(get(_values, 0) AS {as_variants})"
+    # The readers stop after the first value. Inside an array that has to end in the text's own
+    # hash, anything that follows the document shows.
+    seal = "xxhash64(cate_info)"
+    values = f"try_cast(try_parse_json(concat('[', cate_info, ',', {seal}, ']')) AS array<variant>)"
+    is_one_value = f"size(values) = 2 AND to_json(values[1]) = string({seal})"
+    untyped = f"try_cast(json AS {_document_type(dict.fromkeys(ENTRY_TYPES, 'variant'))})"
+    is_valid = " AND ".join(["untyped IS NOT NULL", *map(_is_valid_list, LEVELS)])
     return (
-        # Generating the parsed values keeps later filters from inlining a parse per use of them.
-        documents.selectExpr("*", f"explode(array({values})) AS _values")
-        .selectExpr("*", f"explode(array({document})) AS document")
+        # A generated value is parsed once; a projected one would be inlined into every filter.
+        documents.selectExpr("*", f"explode(array({values})) AS values")
+        .selectExpr("*", f"if({is_one_value}, values[0], NULL) AS json")
+        .selectExpr("*", f"explode(array({untyped})) AS untyped")
         .selectExpr(
             *documents.columns,
-            f"try_cast(get(_values, 0) AS {_document_type(ENTRY_TYPES)}) AS document",
-            f"({' AND '.join(checks)}) IS TRUE AS is_valid",
+            f"try_cast(json AS {_document_type(ENTRY_TYPES)}) AS document",
+            f"({is_valid}) IS TRUE AS is_valid",
         )
     )
 
 
+def _is_valid_list(level: str) -> str:
+    """A cast converts between strings and numbers, so types are told from the members' JSON."""
+    well_typed = " AND ".join(
+        f"coalesce(to_json(e.{member}), 'null') RLIKE '{_OPENINGS[kind]}'"
+        for member, kind in ENTRY_TYPES.items()
+    )
+    return f"""if(untyped.{level} IS NULL,
+                  coalesce(to_json(variant_get(json, '$.{level}')), 'null') = 'null',
+                  forall(untyped.{level}, e -> e IS NOT NULL AND {well_typed}))"""
+
+
 def _document_type(member_types: dict[str, str]) -> str:
     entry = ", ".join(f"{member}: {kind}" for member, kind in member_types.items())
     lists = ", ".join(f"{level}: array<struct<{entry}>>" for level in LEVELS)

@@ -132,6 +132,7 @@ def term_category_affinity(product: DataFrame, levels: DataFrame) -> DataFrame:
         .agg(F.count_distinct("id").alias("n_products"))
         .withColumn("share", F.expr("n_products / sum(n_products) OVER (PARTITION BY term)"))
     )
+    # Both windows see at most one row per leaf.
     leaf_fractions = (
         listings.where("size(tokens) > 0")
         .groupBy("cid")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import re
 import uuid
 from dataclasses import dataclass
 
@@ -39,6 +40,13 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
+    def last_child(self, pattern: str) -> Location | None:
+        """The last by name of the entries that match a glob, without fetching the others."""
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
+        file_system, path = (Location(self.spark, literal) / pattern)._resolve()
+        matches = file_system.globStatus(path)
+        return self / matches[-1].getPath().getName() if matches else None
+
     def read_text(self) -> str:
         """The content of this small UTF-8 file."""
         file_system, path = self._resolve()

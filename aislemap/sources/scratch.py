@@ -33,7 +33,7 @@ def scratch_folder(spark: SparkSession) -> Location:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Delete the working folders made inside the block, whose results must be used up by then."""
+    """Delete the working folders that any thread makes during the block, once it ends."""
     n_before = len(_scratch_folders)
     try:
         yield

@@ -1,4 +1,4 @@
-"""Stored Parquet tables that change in single steps.
+"""Stored Parquet tables that change in single steps, on a Spark without any table-format plug-in.
 
 A write goes to a new folder and then adds a small version file that lists the table's live
 folders. Readers follow the newest version file, so a job that stops halfway leaves the table as
@@ -7,8 +7,8 @@ it was, and no data file is ever rewritten in place. A table has one writer at a
     <table>/versions/0000000007.json
     <table>/data/write=w<id>/[pt=<day>/]part-*.parquet
 
-A folder that drops out of a table is deleted at once if this run wrote it. What earlier runs
-wrote is never deleted here; ``retired_folders`` lists it for the storage's own clean-up.
+A folder that drops out of a table is deleted only if this run wrote it. ``retired_folders`` lists
+the others for the storage's own clean-up.
 """
 
 from __future__ import annotations
@@ -62,6 +62,7 @@ class StoredTable:
         self.path = str(path)
         self._data = Location(spark, self.path) / "data"
         self._versions = Location(spark, self.path) / "versions"
+        self._superseded: set[str] = set()
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -94,18 +95,21 @@ class StoredTable:
         return [(self._data / folder).path for folder in retired]
 
     def _current(self) -> _Version:
-        names = [name for name in self._versions.children() if name.endswith(".json")]
-        if not names:
-            return _Version()
-        return _Version(**json.loads((self._versions / names[-1]).read_text()))
+        newest = self._versions.last_child("*.json")
+        return _Version(**json.loads(newest.read_text())) if newest else _Version()
 
     def _commit(self, previous: _Version, batch_id: int | None = None, **changes) -> None:
         if batch_id is not None:
             changes["last_batch"] = batch_id
         version = replace(previous, number=previous.number + 1, **changes)
         (self._versions / f"{version.number:010d}.json").create_text(json.dumps(asdict(version)))
-        for folder in set(previous.folders) - set(version.folders):
-            (self._data / folder).discard_if_own()
+        # Plans that are still running may read the previous version, so it stays for one more step.
+        self._discard_superseded()
+        self._superseded = set(previous.folders) - set(version.folders)
+
+    def _discard_superseded(self) -> None:
+        while self._superseded:
+            (self._data / self._superseded.pop()).discard_if_own()
 
     def _new_write(self) -> Location:
         return self._data.new_folder("write=w")
@@ -279,6 +283,7 @@ class DatedTable(StoredTable):
                 folders=[name for name in version.folders if _day_of(name) >= first_kept],
                 done_days=[done for done in version.done_days if done >= first_kept],
             )
+            self._discard_superseded()
         return expired
 
     def _write(self, rows: DataFrame) -> list[str]:
