@@ -1,8 +1,7 @@
 """Further items for a keyword, from the items that other keywords' visitors click together.
 
-This is an item-based nearest-neighbour model. Similarity is the chance of a two-step random walk
-from an item through a keyword to another item, along each node's strongest edges. The size of
-those neighbourhoods is the model's one setting, and keeps its cost linear in the clicks.
+This is an item-based nearest-neighbour model. The similarity of one item to another is the chance
+of the likeliest two-step random walk between them, through a keyword that both were clicked for.
 """
 
 from __future__ import annotations
@@ -10,25 +9,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislemap.operators.groups import join_groups, partition_by, top_per_group, total_rank
+from aislemap.operators.groups import (
+    join_groups,
+    partition_by,
+    top_per_group,
+    total_rank,
+    with_group_totals,
+)
 from aislemap.sources.scratch import materialize
 
-NEIGHBOURHOOD = 20
-
 _CHUNK = 1024
 
 
-def item_neighbours(edges: DataFrame, size: int = NEIGHBOURHOOD) -> DataFrame:
-    """Learn ``item, neighbour, similarity`` from ``key_word, item, n_clicks``."""
-    outward = _strongest(edges, "item", "key_word", size).toDF("item", "key_word", "first_step")
-    onward = _strongest(edges, "key_word", "item", size).toDF("key_word", "neighbour", "next_step")
+def item_neighbours(edges: DataFrame, k: int = 20) -> DataFrame:
+    """Each item's exact ``k`` nearest, ``item, neighbour, similarity``, from all the click edges.
+
+    A walk through a keyword can only end among the nearest if it ends in one of that keyword's
+    ``k + 1`` most clicked items, so a keyword's items are never paired with each other.
+    """
+    shares = with_group_totals(edges, ["key_word"], total=F.sum("n_clicks"))
+    onward = top_per_group(shares, ["key_word"], [F.desc("n_clicks"), "item"], k + 1).selectExpr(
+        "key_word", "item AS neighbour", "n_clicks / total AS next_step"
+    )
+    outward = with_group_totals(edges, ["item"], total=F.sum("n_clicks"))
     walks = (
-        join_groups(outward, onward, ["key_word"])
-        .where("item != neighbour")
+        join_groups(partition_by(outward, "item", "key_word"), onward, ["key_word"], "left")
         .groupBy("item", "neighbour")
-        .agg(F.expr("round(sum(first_step * next_step), 12) AS similarity"))
+        .agg(F.expr("max(n_clicks / total * next_step) AS similarity"))
+        .where("item IS DISTINCT FROM neighbour")
     )
-    return top_per_group(walks, ["item"], [F.desc("similarity"), "neighbour"], size).drop("rank")
+    return top_per_group(walks, ["item"], [F.desc("similarity"), "neighbour"], k).drop("rank")
 
 
 def item_popularity(edges: DataFrame) -> DataFrame:
@@ -48,9 +58,9 @@ def recommend(
     pair = ["key_word", "item"]
     order = [F.desc("score"), "item"]
     reached = (
-        join_groups(_strongest(edges, "key_word", "item", NEIGHBOURHOOD), neighbours, ["item"])
+        join_groups(partition_by(edges, *pair), neighbours, ["item"])
         .groupBy("key_word", F.col("neighbour").alias("item"))
-        .agg(F.expr("round(sum(step * similarity), 12) AS score"))
+        .agg(F.expr("round(sum(n_clicks * similarity), 9) AS score"))
         .join(edges, pair, "left_anti")
     )
     learned = materialize(top_per_group(reached, ["key_word"], order, k).drop("rank"))
@@ -60,13 +70,6 @@ def recommend(
     return best.selectExpr("key_word", "rank", "item AS item_id", "score")
 
 
-def _strongest(edges: DataFrame, source: str, target: str, size: int) -> DataFrame:
-    """Each source's most clicked targets, with the chance ``step`` of walking to each."""
-    kept = partition_by(top_per_group(edges, [source], [F.desc("n_clicks"), target], size), source)
-    step = f"n_clicks / sum(n_clicks) OVER (PARTITION BY {source}) AS step"
-    return kept.selectExpr(source, target, step)
-
-
 def _popular_items(
     edges: DataFrame, learned: DataFrame, popularity: DataFrame, k: int
 ) -> DataFrame:

@@ -48,6 +48,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, written Parquet has a true size, so later joins are planned on facts and
     not on estimates that multiply with every iteration.
     """
-    path = scratch_folder(rows.sparkSession).path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _round_trip(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def temporarily(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for one block only, so that a long-running stream leaves nothing."""
+    spark = rows.sparkSession
+    folder = Location(spark, checkpoint_dir(spark)).new_folder("aislemap-")
+    try:
+        yield _round_trip(rows, folder)
+    finally:
+        folder.discard_if_own()
+
+
+def _round_trip(rows: DataFrame, folder: Location) -> DataFrame:
+    rows.write.parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from aislemap.functions.days import time_bucket
 from aislemap.operators import attribution, events, sessions
 from aislemap.operators.groups import join_groups
+from aislemap.sources.scratch import temporarily
 from aislemap.sources.tables import Table
 from aislemap.sources.warehouse import Warehouse
-from aislemap.streaming.runner import TableStream, cached
+from aislemap.streaming.runner import TableStream
 
 # Rows are filed under a period of about a day, and a batch names its periods in a filter that
 # skips the Parquet row groups of all others. Periods wrap around, so that the filter stays short
@@ -59,14 +60,15 @@ def search_sessions(log: DataFrame, out: Warehouse) -> TableStream:
         # ``spans`` has every session there ever was. One that has since been merged lies within
         # its successor, so meeting it again does no harm.
         reached = _in_buckets(spans.read(), arrived.selectExpr("raw_uid", _NEARBY_BUCKETS))
-        with cached(reached.select("raw_uid", "start_ts", "end_ts").distinct()) as outdated:
+        with temporarily(reached.select("raw_uid", "start_ts", "end_ts").distinct()) as outdated:
             reopened = _in_buckets(earlier, _session_buckets(outdated).select("raw_uid", "bucket"))
             publish(arrived.unionByName(reopened), batch_id, outdated)
 
     def publish(fragments: DataFrame, batch_id: int, outdated: DataFrame | None = None) -> None:
-        with cached(sessions.merge_sessions(fragments)) as revised:
-            _record(spans, _session_buckets(revised), batch_id)
-            table.upsert(revised, batch_id, delete=outdated)
+        merged = sessions.merge_sessions(fragments)
+        _, written = _record(spans, _session_buckets(merged), batch_id)
+        revised = written.where(F.col("bucket") == time_bucket("start_ts", sessions.SESSION_GAP_MS))
+        table.upsert(revised.select(merged.columns), batch_id, delete=outdated)
 
     return TableStream(events.search_activity(log), apply_batch, table)
 
@@ -88,5 +90,4 @@ def _in_buckets(stored: DataFrame, buckets: DataFrame) -> DataFrame:
 def _session_buckets(spans: DataFrame) -> DataFrame:
     """A row for each bucket of each session."""
     first, last = (time_bucket(ts, sessions.SESSION_GAP_MS) for ts in ("start_ts", "end_ts"))
-    buckets = F.explode(F.sequence(first, last)).alias("bucket")
-    return spans.select("raw_uid", "start_ts", "end_ts", buckets)
+    return spans.withColumn("bucket", F.explode(F.sequence(first, last)))

@@ -33,6 +33,20 @@ def nearest(edges, k=10):
     return rows
 
 
+def item_neighbours(edges, k):
+    items_of, words_of = vectors_of(edges), vectors_of((i, w, n) for w, i, n in edges)
+    rows = []
+    for item, words in words_of.items():
+        best = Counter()
+        for word, n in words.items():
+            for other, m in items_of[word].items():
+                chance = n / words.total() * (m / items_of[word].total())
+                best[other] = max(best[other], chance)
+        del best[item]
+        rows += [(item, *entry) for entry in sorted(best.items(), key=lambda e: (-e[1], e[0]))[:k]]
+    return rows
+
+
 def similar_sets(members, threshold=0.5):
     sets = vectors_of((word, item, 1) for word, item in members)
     pairs = [

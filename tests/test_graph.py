@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from aislemap.learning import recommendation
 from aislemap.operators import click_graph, components, similarity
 from tests import brute_force
 from tests.support import assert_rows, frame
@@ -40,6 +41,12 @@ def test_pruning_popular_items_loses_no_similar_set(spark, seed, rare_limit, thr
     assert_rows(found, brute_force.similar_sets(members, threshold))
 
 
+def test_item_neighbours_are_exact(spark):
+    edges = skewed_edges(seed=5)
+    found = recommendation.item_neighbours(frame(spark, EDGES, edges), k=3)
+    assert_rows(found, brute_force.item_neighbours(edges, k=3))
+
+
 def test_components_follow_long_chains_and_hubs_across_chunks(spark, monkeypatch):
     monkeypatch.setattr(components, "BATCHES_PER_CHUNK", 1)
     small_batches = spark.newSession()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from dataclasses import replace
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -31,7 +32,7 @@ from tests.support import (
 
 @pytest.fixture
 def run(tmp_path, out):
-    """Stream ``early`` rows, then ``late`` ones, which are applied twice because of a crash."""
+    """Stream ``early`` rows, then ``late`` ones, whose batch crashes twice before it succeeds."""
 
     def deliver(build, early, late, name="search_log"):
         folder = tmp_path / f"{name}.parquet"
@@ -40,13 +41,18 @@ def run(tmp_path, out):
         stream = build(stream_table(tmp_path, name, out), out)
         stream.catch_up()
 
-        def apply_and_crash(batch, batch_id):
+        def crash_before_the_last_commit(batch, batch_id):
+            with patch.object(stream.table, "_commit", side_effect=RuntimeError("stopped")):
+                stream.apply_batch(batch, batch_id)
+
+        def crash_before_the_checkpoint(batch, batch_id):
             stream.apply_batch(batch, batch_id)
-            raise RuntimeError("stopped before the checkpoint")
+            raise RuntimeError("stopped")
 
         pq.write_table(arrow_table(name, late), folder / "late.parquet")
-        with pytest.raises(StreamingQueryException, match="stopped before the checkpoint"):
-            replace(stream, apply_batch=apply_and_crash).catch_up()
+        for crash in (crash_before_the_last_commit, crash_before_the_checkpoint):
+            with pytest.raises(StreamingQueryException, match="RuntimeError: stopped"):
+                replace(stream, apply_batch=crash).catch_up()
         return stream.catch_up()
 
     return deliver
