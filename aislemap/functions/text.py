@@ -24,6 +24,11 @@ def terms(text: Column | str) -> Column:
     return F.array_join(tokens(text), " ")
 
 
+def has_tokens(text: str) -> Column:
+    """Whether the named column holds any token; far cheaper than finding them all."""
+    return F.col(text).rlike(TOKEN_PATTERN)
+
+
 def is_usable_text(text: str) -> Column:
     """Whether the named column holds text: not empty, and not a stringified ``null``."""
     return F.expr(rf"{text} NOT RLIKE r'(?i)\A(null)?\z'")

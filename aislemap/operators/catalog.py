@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislemap.functions.text import is_usable_text, item_number
+from aislemap.functions.text import has_tokens, is_usable_text, item_number
 from aislemap.operators.groups import join_groups
 from aislemap.sources.scratch import materialize
 
@@ -63,8 +63,9 @@ def valid_items(item: DataFrame, active: bool = False) -> DataFrame:
 
 
 def active_products(product: DataFrame) -> DataFrame:
-    """Product rows that are on sale and have an id and a title."""
-    return product.where("id > 0 AND status = 1").where(is_usable_text("title"))
+    """Product rows that are on sale and have an id and a title with tokens."""
+    on_sale = product.where("id > 0 AND status = 1")
+    return on_sale.where(is_usable_text("title") & has_tokens("title"))
 
 
 def item_categories(item: DataFrame) -> DataFrame:

@@ -123,19 +123,16 @@ def category_name_matches(queries: DataFrame, category: DataFrame, k: int = 3) -
 
 def term_category_affinity(product: DataFrame, levels: DataFrame) -> DataFrame:
     """How strongly each title term points to each leaf: ``term, cid, n_products, share, lift``."""
-    listings = on_leaves(active_products(product), levels).withColumn(
-        "tokens", text.token_set("title")
-    )
+    listings = on_leaves(active_products(product), levels)
     pairs = (
-        listings.selectExpr("id", "cid", "explode(tokens) AS term")
+        listings.select("id", "cid", F.explode(text.token_set("title")).alias("term"))
         .groupBy("term", "cid")
         .agg(F.count_distinct("id").alias("n_products"))
         .withColumn("share", F.expr("n_products / sum(n_products) OVER (PARTITION BY term)"))
     )
     # Both windows see at most one row per leaf.
     leaf_fractions = (
-        listings.where("size(tokens) > 0")
-        .groupBy("cid")
+        listings.groupBy("cid")
         .agg(F.count_distinct("id").alias("size"))
         .selectExpr("cid", "size / sum(size) OVER () AS fraction")
     )
@@ -218,11 +215,12 @@ def count_title_matches(keywords: DataFrame, product: DataFrame) -> DataFrame:
         .groupBy("wanted")
         .agg(F.expr("min(struct(df, term)).term AS term"))
     )
+    # Spark underestimates exploded rows. An outer join keeps it from broadcasting the postings.
+    is_match = "forall(wanted, token -> array_contains(held, token))"
     matches = (
-        join_groups(postings, lookups, ["term"])
-        .where("forall(wanted, token -> array_contains(held, token))")
+        join_groups(postings, lookups, ["term"], "left")
         .groupBy("wanted")
-        .agg(F.count_distinct("id").alias("n_products"))
+        .agg(F.expr(f"count(DISTINCT if({is_match}, id, NULL)) AS n_products"))
     )
     return join_groups(asked, matches, ["wanted"], "left").selectExpr(
         *keywords.columns, "coalesce(n_products, 0) AS n_products"

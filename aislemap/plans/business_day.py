@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aislemap.functions.days import WINDOW_DAYS, add_days, end_of_day_ms
 from aislemap.operators import brands, catalog, click_graph, events, scoring
-from aislemap.sources.inputs import read_table, scan_snapshot, scan_trailing_window
+from aislemap.sources.inputs import on_all_cores, read_table, scan_snapshot, scan_trailing_window
 
 # The business day of a job that is given none. No job ever looks at the clock.
 DEFAULT_DAY = 20240722
@@ -46,6 +46,11 @@ class BusinessDay:
         """The day's item snapshot."""
         return self.snapshot("item_snapshot")
 
+    @cached_property
+    def product(self) -> DataFrame:
+        """The day's product snapshot, spread out for the work on its titles."""
+        return on_all_cores(self.snapshot("product_snapshot"))
+
     @cached_property
     def levels(self) -> DataFrame:
         """The day's flattened category tree."""

@@ -49,11 +49,10 @@ def title_category_classifier(
     """Predict each product's leaf from its title, to find misfiled products."""
     facts, out = BusinessDay(spark, data_dir, day), Warehouse(spark, out_dir)
     examples = (
-        catalog.on_leaves(catalog.active_products(facts.snapshot("product_snapshot")), facts.levels)
+        catalog.on_leaves(catalog.active_products(facts.product), facts.levels)
         .selectExpr("id AS product_id", "cid AS label", "title")
         .distinct()
         .withColumn("terms", text.terms("title"))
-        .where("terms != ''")
     )
     return _classify(out, "title_classifier", examples, group="product_id").selectExpr(
         "product_id", "label AS cid", "title", "predicted AS predicted_cid", "confidence"
@@ -175,4 +174,4 @@ def _query_and_title_words(facts: BusinessDay) -> tuple[DataFrame, DataFrame]:
     """Each keyword's newest segmentation, and the words of these that each title holds."""
     newest = scoring.dictionary_terms(facts.window("query_segments"), weight_by_days=False)
     queries = materialize(newest.select("key_word", "term_query"))
-    return queries, materialize(vocabulary.title_words(facts.snapshot("product_snapshot"), queries))
+    return queries, materialize(vocabulary.title_words(facts.product, queries))

@@ -34,7 +34,7 @@ def query_category_name_matches(
 def term_category_affinity(spark: SparkSession, data_dir: str, day: int = DEFAULT_DAY) -> DataFrame:
     """Measure from product titles how strongly each term points to each leaf."""
     facts = BusinessDay(spark, data_dir, day)
-    return matching.term_category_affinity(facts.snapshot("product_snapshot"), facts.levels)
+    return matching.term_category_affinity(facts.product, facts.levels)
 
 
 def unclicked_query_categories(
@@ -45,7 +45,7 @@ def unclicked_query_categories(
     predicted = scoring.scored_leaves(facts.level_scores())
     viewed = facts.viewed_terms.select("term_query").distinct()
     queries = viewed.join(predicted, "term_query", "left_anti")
-    affinity = matching.term_category_affinity(facts.snapshot("product_snapshot"), facts.levels)
+    affinity = matching.term_category_affinity(facts.product, facts.levels)
     return matching.affinity_categories(queries, affinity)
 
 
@@ -63,7 +63,7 @@ def best_query_leaves(spark: SparkSession, data_dir: str, day: int = DEFAULT_DAY
         .select(text.terms("brand_name"), "cate_id")
         .toDF("term_query", "cid")
     )
-    affinity = matching.term_category_affinity(facts.snapshot("product_snapshot"), facts.levels)
+    affinity = matching.term_category_affinity(facts.product, facts.levels)
     by_titles = matching.affinity_categories(known.where("cid IS NULL"), affinity, k=1)
     sources = {"clicks": known.where("cid IS NOT NULL"), "brand": by_brand, "titles": by_titles}
     return matching.first_answers(known, sources)
@@ -73,4 +73,4 @@ def zero_result_queries(spark: SparkSession, data_dir: str, day: int = DEFAULT_D
     """Find the keywords that returned nothing, and count the products that they should match."""
     facts = BusinessDay(spark, data_dir, day)
     failed = matching.failed_searches(facts.window("search_log"))
-    return matching.count_title_matches(failed, facts.snapshot("product_snapshot"))
+    return matching.count_title_matches(failed, facts.product)

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from aislemap.session import build_session
+from aislemap.sources.scratch import scratch_scope
 from aislemap.sources.warehouse import Warehouse
 from tests.odd_rows import ODD_ROWS
 from tests.support import connect, write_tables
@@ -27,7 +28,6 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.maxMetadataStringLength": "1000",
         # Far from UTC, to show that no result depends on the time zone.
@@ -35,7 +35,8 @@ def spark(tmp_path_factory):
     }
     session = build_session("aislemap tests", settings)
     session.sparkContext.setLogLevel("OFF")
-    yield session
+    with scratch_scope():
+        yield session
     session.stop()
 
 
