@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from aislemap import cli
-from tests.support import DAY, click, rows_of, write_tables
+from tests.support import DAY, categories, click, item, rows_of, write_tables
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -30,6 +30,24 @@ def test_a_job_takes_its_day_and_options_and_can_be_saved(spark, tmp_path, out):
     assert rows_of(out.table("scores").read(), "key_word") == [("new app",)]
 
 
+def test_an_outside_segmenter_can_supply_the_dictionary(spark, tmp_path, out):
+    day_folder = tmp_path / "delivery" / "corpus=query" / f"pt={DAY}"
+    day_folder.mkdir(parents=True)
+    (day_folder / "out.txt").write_text("loading\n1\t1\t奶粉\t奶粉\t奶粉:1.0\n", encoding="utf-8")
+    data_dir = write_tables(
+        tmp_path / "in",
+        search_log=[click("奶粉")],
+        item_snapshot=[item(1, 100)],
+        category_snapshot=categories(),
+    )
+    places = ["--data", data_dir, "--out", out.root.path]
+    cli.main(["run", "segmenter_output_load", *places, "--delivery", str(tmp_path / "delivery")])
+    scoring = ["--day", str(DAY), "--dictionary", out.path("query_segments"), "--save-as", "result"]
+    cli.main(["run", "predict_query_categories", *places, *scoring])
+    predicted = rows_of(out.table("result").read(), "term_query", "cate_id")
+    assert predicted == [("奶粉", 1), ("奶粉", 10), ("奶粉", 100)]
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [

@@ -19,7 +19,7 @@ from aislemap.plans import (
     segmenter,
     traffic,
 )
-from aislemap.sources.inputs import InputError, table_path
+from aislemap.sources.inputs import RAW_TABLES, InputError, table_path
 from tests.support import (
     DAY,
     arrow_table,
@@ -96,6 +96,29 @@ def test_merging_titles_gives_the_later_day_and_can_be_repeated(spark, tmp_path,
     assert data_files(out.root.path) == files
 
 
+def test_merging_titles_after_a_pause_applies_all_changes_since(spark, tmp_path, out):
+    titles = [("kept", 20), ("gone", 20), ("kept", 21), ("kept", 22)]
+    products = [(1, 5, title, 1, 20240700 + day) for title, day in titles]
+    data_dir = write_tables(tmp_path / "in", product_snapshot=products)
+    dictionaries.title_dictionary_merge(spark, data_dir, DAY - 2, out.root.path)
+    changes = dictionaries.title_dictionary_merge(spark, data_dir, DAY, out.root.path)
+    assert rows_of(changes, "raw_text", "action") == [("gone", "delete")]
+
+
+def test_a_restarted_backfill_keeps_what_it_built(spark, tmp_path, out):
+    log = [view("late"), view("missed", pt=DAY - 1)]
+    data_dir = write_tables(tmp_path / "in", search_log=log, query_segments=[{"pt": DAY}])
+
+    def backfill():
+        report = dictionaries.dictionary_backfill(spark, data_dir, DAY, out.root.path)
+        return rows_of(report.where("action != 'empty'"))
+
+    assert backfill() == [(DAY - 1, "built", 1, 0), (DAY, "kept", 1, 1)]
+    files = data_files(out.root.path)
+    assert backfill() == [(DAY - 1, "kept", 1, 0), (DAY, "kept", 1, 1)]
+    assert data_files(out.root.path) == files
+
+
 def test_an_archived_score_day_is_skipped_and_five_days_are_kept(spark, shop, out):
     scores = predictions.query_category_scores(spark, shop, DAY, out.root.path)
     files = data_files(out.root.path)
@@ -209,6 +232,22 @@ def test_the_daily_run_resumes_after_a_failure(spark, shop, out, monkeypatch):
     }
 
 
+def test_a_day_is_done_again_after_another_day_has_replaced_its_tables(
+    spark, tmp_path, out, monkeypatch
+):
+    both_days = dict.fromkeys(RAW_TABLES, [{"pt": DAY}, {"pt": DAY + 1}])
+    data_dir, days_run = write_tables(tmp_path / "in", **both_days), []
+
+    def step(run):
+        days_run.append(run.facts.day)
+        return run.facts.item
+
+    monkeypatch.setattr(daily, "PHASES", [{"step": step}])
+    for day in (DAY, DAY, DAY + 1, DAY):
+        daily.daily_run(spark, data_dir, day, out.root.path)
+    assert days_run == [DAY, DAY + 1, DAY]
+
+
 def test_the_daily_run_checks_column_types_before_writing(spark, tmp_path, out):
     data_dir = write_tables(tmp_path / "in")
     pq.write_table(arrow_table("id string, pt bigint", []), table_path(data_dir, "brand_snapshot"))
