@@ -81,16 +81,16 @@ def attribute_clicks(activity: DataFrame, within_ms: int = ATTRIBUTION_MS) -> Da
     both_buckets = "explode(if(is_click, array(bucket - 1, bucket), array(bucket)))"
     events = (
         traceable(activity)
-        .select(*_TARGET, "ts", "is_click", "ids")
-        .distinct()
         .withColumn("bucket", time_bucket("ts", within_ms))
         .withColumn("bucket", F.expr(both_buckets))
         .selectExpr("*", "posexplode(if(is_click, array(item_id), split(ids, ','))) AS (place, id)")
         .withColumn("item_id", F.trim("id"))
         .where("is_click OR item_id != ''")
+        .groupBy(*_TARGET, "bucket", "ts", "is_click")
+        .agg(F.min("place").alias("place"))
     )
-    so_far = f"""OVER (PARTITION BY {", ".join(_TARGET)}, bucket
-                       ORDER BY ts, is_click, place DESC ROWS UNBOUNDED PRECEDING)"""
+    so_far = f"""OVER (PARTITION BY bucket, {", ".join(_TARGET)}
+                       ORDER BY ts, is_click ROWS UNBOUNDED PRECEDING)"""
     fitting_ts = f"if(ts - shown_at <= {within_ms:d}, shown_at, NULL)"
     return (
         events.selectExpr(

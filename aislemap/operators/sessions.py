@@ -1,7 +1,7 @@
 """What a visitor does in sequence: search sessions, and steps from one query to the next.
 
-A crawler can hold a large part of the log, so no window here spans a visitor's raw events. Time
-is cut into buckets as long as the session gap, within which all events belong together.
+A crawler can hold a large part of the log, so no window here spans a visitor's raw events. For
+sessions, time is cut into buckets as long as the gap, within which all events belong together.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from aislemap.functions.days import time_bucket
 from aislemap.operators.events import traceable
-from aislemap.operators.groups import join_groups, with_group_totals
+from aislemap.operators.groups import join_groups, total_rank, with_group_totals
 
 SESSION_GAP_MS = 1_800_000
 
@@ -58,22 +58,18 @@ def merge_sessions(fragments: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFr
 def query_steps(impressions: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Each change of keyword within a session: ``raw_uid, from_word, to_word``.
 
-    Every search is also filed in the bucket before its own, where it serves only as a successor.
+    All searches are numbered in one order and joined to the next number, so a visitor's searches
+    may span many tasks, even if a stopped clock gives them all the same time.
     """
-    searches = (
-        traceable(impressions)
-        .select("raw_uid", "ts", "key_word")
-        .distinct()
-        .withColumn("own", time_bucket("ts", gap_ms))
-        .withColumn("bucket", F.expr("explode(array(own - 1, own))"))
-    )
-    successor = F.expr(
-        "lead(struct(ts, key_word)) OVER (PARTITION BY raw_uid, bucket ORDER BY ts, key_word)"
+    order = ["raw_uid", "ts", "key_word"]
+    searches = total_rank(traceable(impressions).select(*order).distinct(), order)
+    successors = searches.selectExpr(
+        "rank - 1 AS rank", "raw_uid", "ts AS next_ts", "key_word AS to_word"
     )
     return (
-        searches.withColumn("next", successor)
-        .where(f"bucket = own AND next.key_word != key_word AND next.ts - ts <= {gap_ms:d}")
-        .selectExpr("raw_uid", "key_word AS from_word", "next.key_word AS to_word")
+        searches.join(successors, ["rank", "raw_uid"])
+        .where(f"to_word != key_word AND try_subtract(next_ts, ts) <= {gap_ms:d}")
+        .selectExpr("raw_uid", "key_word AS from_word", "to_word")
     )
 
 

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from aislemap.operators import groups, scoring, sketches
+from aislemap.operators import groups, scoring, sessions, sketches
 from aislemap.plans.predictions import click_time_category_scores, predict_query_categories
 from aislemap.plans.traffic import click_position_rates, search_click_events
 from aislemap.sources.inputs import check_schemas, table_path
@@ -72,6 +72,14 @@ def test_a_total_rank_is_computed_in_many_slices(cluster_like):
     assert rows_of(ranked) == [(value, 30_000 - value) for value in range(30_000)]
 
 
+def test_steps_of_a_visitor_with_a_stopped_clock_cross_slices(cluster_like):
+    views = cluster_like.range(20_000).selectExpr(
+        "'crawler' AS raw_uid", "0L AS ts", "lpad(string(id), 5, '0') AS key_word"
+    )
+    steps = rows_of(sessions.query_steps(views), "from_word", "to_word")
+    assert steps == [(f"{n:05d}", f"{n + 1:05d}") for n in range(19_999)]
+
+
 def test_heavy_keywords_are_found_when_the_summary_overflows(spark):
     views = spark.range(60_000).selectExpr("string(if(id % 3 = 0, id % 10, id)) AS key_word")
     counts = Counter(keyword for (keyword,) in rows_of(views))
