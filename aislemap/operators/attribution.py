@@ -78,16 +78,21 @@ def attribute_clicks(activity: DataFrame, within_ms: int = ATTRIBUTION_MS) -> Da
     A click is also filed in the bucket before its own, and each bucket's events are read in time
     order. So this is an as-of join whose groups are bounded by the length of a bucket.
     """
-    both_buckets = "explode(if(is_click, array(bucket - 1, bucket), array(bucket)))"
+    timed = traceable(activity).withColumn("bucket", time_bucket("ts", within_ms))
+    key_hash = F.xxhash64(*_TARGET, "bucket")
+    clicks = (
+        timed.where("is_click")
+        .withColumn("bucket", F.expr("explode(array(bucket - 1, bucket))"))
+        .withColumn("hash", key_hash)
+    )
+    lists = timed.where("NOT is_click").drop("item_id")
+    showings = explode_impressions(lists).where("item_id != ''").withColumn("hash", key_hash)
+    # Most shown items are never clicked, and the hashes are enough to drop those.
+    showings = join_groups(showings, clicks.select("hash").distinct(), ["hash"], "left_semi")
     events = (
-        traceable(activity)
-        .withColumn("bucket", time_bucket("ts", within_ms))
-        .withColumn("bucket", F.expr(both_buckets))
-        .selectExpr("*", "posexplode(if(is_click, array(item_id), split(ids, ','))) AS (place, id)")
-        .withColumn("item_id", F.trim("id"))
-        .where("is_click OR item_id != ''")
+        showings.unionByName(clicks, allowMissingColumns=True)
         .groupBy(*_TARGET, "bucket", "ts", "is_click")
-        .agg(F.min("place").alias("place"))
+        .agg(F.min("position").alias("position"))
     )
     so_far = f"""OVER (PARTITION BY bucket, {", ".join(_TARGET)}
                        ORDER BY ts, is_click ROWS UNBOUNDED PRECEDING)"""
@@ -96,12 +101,12 @@ def attribute_clicks(activity: DataFrame, within_ms: int = ATTRIBUTION_MS) -> Da
         events.selectExpr(
             "*",
             f"last(if(is_click, NULL, ts), true) {so_far} AS shown_at",
-            f"last(if(is_click, NULL, place), true) {so_far} AS shown_in",
+            f"last(if(is_click, NULL, position), true) {so_far} AS shown_in",
         )
         .where("is_click")
         .groupBy(*_TARGET, "ts")
         .agg(
             F.expr(f"max({fitting_ts}) AS show_ts"),
-            F.expr(f"max_by(shown_in, {fitting_ts}) + 1 AS position"),
+            F.expr(f"max_by(shown_in, {fitting_ts}) AS position"),
         )
     )

@@ -17,6 +17,7 @@ from aislemap.sources.tables import DatedTable, KeyedTable
 from aislemap.sources.warehouse import Warehouse
 
 MAX_FILES_PER_BATCH = 10_000
+_SMALLEST_PIECE_ROWS = 15_000
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _starting = threading.Lock()
@@ -100,8 +101,10 @@ def stream_table(data_dir: str, name: str, out: Warehouse, batches: int = 3) ->
     if len(files) == 1 and files[0].endswith(f"/{name}.parquet"):
         pieces = out.table(f"{name}_pieces")
         if not pieces.exists():
-            pieces.replace(table, max_rows_per_file=math.ceil(table.count() / batches))
+            batch_rows = math.ceil(table.count() / batches)
+            task_rows = max(batch_rows // task_count(out.spark), _SMALLEST_PIECE_ROWS)
+            pieces.replace(table, max_rows_per_file=min(batch_rows, task_rows))
         (path,), files = pieces.live_folders(), pieces.read().inputFiles()
-    per_batch = min(max(len(files) // batches, 1), MAX_FILES_PER_BATCH)
+    per_batch = min(max(math.ceil(len(files) / batches), 1), MAX_FILES_PER_BATCH)
     reader = out.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", per_batch)
     return reader.parquet(path)
