@@ -33,6 +33,11 @@ class Location:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
+    def is_file(self) -> bool:
+        """Whether there is a file here, and not a folder."""
+        file_system, path = self._resolve()
+        return file_system.isFile(path)
+
     def children(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         file_system, path = self._resolve()
@@ -47,29 +52,52 @@ class Location:
         matches = file_system.globStatus(path)
         return self / matches[-1].getPath().getName() if matches else None
 
-    def read_text(self) -> str:
-        """The content of this small UTF-8 file."""
+    def size(self) -> int:
+        """The bytes of this file, or of all the files below this folder."""
+        file_system, path = self._resolve()
+        return file_system.getContentSummary(path).getLength()
+
+    def modified_ms(self) -> int:
+        """When this file was last changed, in epoch milliseconds."""
+        file_system, path = self._resolve()
+        return file_system.getFileStatus(path).getModificationTime()
+
+    def uri(self) -> str:
+        """This path with its scheme and authority, so that it means the same on any machine."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toUri().toASCIIString()
+
+    def read_bytes(self) -> bytes:
+        """The content of this small file."""
         file_system, path = self._resolve()
         stream = file_system.open(path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
-        """Create this file, so that readers see all of the text or no file at all."""
+    def read_text(self) -> str:
+        """The content of this small UTF-8 file."""
+        return self.read_bytes().decode()
+
+    def create_bytes(self, content: bytes) -> None:
+        """Create this file, so that readers see all of the content or no file at all."""
         file_system, path = self._resolve()
         if file_system.exists(path):
             raise FileExistsError(self.path)
         draft = path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = file_system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not file_system.rename(draft, path):
             raise OSError(f"could not create {self.path}")
 
+    def create_text(self, text: str) -> None:
+        """Create this file with UTF-8 text, all at once."""
+        self.create_bytes(text.encode())
+
     def new_folder(self, prefix: str) -> Location:
         """Reserve a uniquely named folder below this one, which this process may discard."""
         folder = self / f"{prefix}{uuid.uuid4().hex}"

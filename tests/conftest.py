@@ -41,8 +41,14 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dir(spark, request, tmp_path_factory):
-    samples = Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--tables")
+def samples(request):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--tables")
+
+
+@pytest.fixture(scope="session")
+def data_dir(spark, samples, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("tables"), base=samples, **ODD_ROWS)
 
 
