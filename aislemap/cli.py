@@ -5,18 +5,22 @@ from __future__ import annotations
 import argparse
 import importlib
 import inspect
+import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 from aislemap import plans
 from aislemap.functions.days import to_date
+from aislemap.functions.log_fields import LogRules
+from aislemap.operators.grading import GRADERS
 from aislemap.operators.scoring import STANDARD, ScoringOptions
 from aislemap.session import build_session
 from aislemap.sources.scratch import scratch_scope
-from aislemap.sources.tables import DatedTable
+from aislemap.sources.tables import DatedTable, Table
 from aislemap.sources.warehouse import Warehouse
 from aislemap.streaming import jobs as streaming_jobs
 
@@ -58,6 +62,8 @@ def _run(job: Job, arguments: dict, args: argparse.Namespace) -> None:
     spark = build_session(f"aislemap {args.job}")
     if args.dictionary:
         arguments["dictionary"] = DatedTable(spark, args.dictionary).read()
+    if args.lexicon:
+        arguments["lexicon"] = Table(spark, args.lexicon).read()
     with scratch_scope():
         result = job(spark, args.data, **arguments)
         if args.save_as:
@@ -80,6 +86,10 @@ def _job_arguments(job: Job, args: argparse.Namespace, parser: argparse.Argument
         "require_inputs": args.require_inputs or None,
         "dictionary": args.dictionary,
         "delivery_dir": args.delivery,
+        "rules": args.rules,
+        "grader": args.grader,
+        "lexicon": args.lexicon,
+        "database": args.database,
     }
     arguments = {name: value for name, value in given.items() if value is not None}
     for name in arguments.keys() - accepted.keys():
@@ -95,6 +105,10 @@ def _day(text: str) -> int:
     return int(text)
 
 
+def _rules(path: str) -> LogRules:
+    return LogRules.from_settings(json.loads(Path(path).read_text(encoding="utf-8")))
+
+
 def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="aislemap", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -108,6 +122,10 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     run.add_argument("--save-as", metavar="TABLE", help="store the result instead of showing it")
     run.add_argument("--dictionary", metavar="PATH", help="score with this stored query dictionary")
     run.add_argument("--delivery", metavar="PATH", help="the outside segmenter's text files")
+    run.add_argument("--rules", type=_rules, metavar="FILE", help="the shop's log rules, as JSON")
+    run.add_argument("--grader", choices=GRADERS, help="how published categories are graded")
+    run.add_argument("--lexicon", metavar="PATH", help="cut texts into this lexicon's words")
+    run.add_argument("--database", help="name the stored tables in this database of the catalogue")
     flags = {
         "--require-inputs": "stop the daily run if an input lacks the day",
         "--numeric-versions": "compare app versions as numbers",

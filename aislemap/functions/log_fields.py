@@ -5,6 +5,7 @@ Nearly every job uses these expressions, so each is built once.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cache, cached_property, reduce
 from operator import or_
@@ -27,9 +28,9 @@ class SearchSurface:
     """One kind of event, and the screens and lists on which it belongs to a search."""
 
     event_type: str
-    pages: tuple[str, ...]
-    names: tuple[str, ...]
-    result_lists: tuple[str, ...]
+    pages: tuple[str, ...] = ()
+    names: tuple[str, ...] = ()
+    result_lists: tuple[str, ...] = ()
     zero_result_lists: tuple[str, ...] = ()
     few_result_lists: tuple[str, ...] = ()
 
@@ -69,22 +70,49 @@ IMPRESSION_SURFACE = SearchSurface(
 )
 
 
+@dataclass(frozen=True)
+class LogRules:
+    """How one shop's log is read. The defaults are the standard app's."""
+
+    keyword_keys: tuple[str, ...] = KEYWORD_KEYS
+    visitor_columns: tuple[str, ...] = VISITOR_COLUMNS
+    minimum_versions: tuple[tuple[str, str], ...] = MINIMUM_VERSIONS
+    clicks: SearchSurface = CLICK_SURFACE
+    impressions: SearchSurface = IMPRESSION_SURFACE
+
+    @classmethod
+    def from_settings(cls, settings: Mapping) -> LogRules:
+        """Rules from parsed JSON, in which the versions and the two surfaces are objects."""
+
+        def convert(name: str, value):
+            if name in ("clicks", "impressions"):
+                return SearchSurface(**{key: convert(key, inner) for key, inner in value.items()})
+            if isinstance(value, Mapping):
+                return tuple(value.items())
+            return tuple(value) if isinstance(value, list) else value
+
+        return cls(**{name: convert(name, value) for name, value in settings.items()})
+
+
+STANDARD_RULES = LogRules()
+
+
 @cache
 def keyword(keys: tuple[str, ...] = KEYWORD_KEYS) -> Column:
     """The typed query, trimmed. A blank value under an earlier key hides the later keys."""
-    return F.trim(F.coalesce(*[F.expr(f"kv['{key}']") for key in keys]))
+    return F.trim(F.coalesce(*[F.col("kv")[key] for key in keys]))
 
 
 @cache
-def visitor_id(null_safe: bool = False) -> Column:
+def visitor_id(null_safe: bool = False, columns: tuple[str, ...] = VISITOR_COLUMNS) -> Column:
     """The visitor: the identifying columns run together, null if any of them is.
 
     With ``null_safe`` a null part counts as empty and the parts stay apart, so that visitors
     with a missing device field are not all taken for one person.
     """
     if null_safe:
-        return F.to_json(F.array(*[F.coalesce(name, F.lit("")) for name in VISITOR_COLUMNS]))
-    return F.concat(*VISITOR_COLUMNS)
+        return F.to_json(F.array(*[F.coalesce(name, F.lit("")) for name in columns]))
+    return F.concat(*columns)
 
 
 @cache

@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 from aislemap.functions.text import digest
 from aislemap.operators.groups import join_groups, partition_by
 
-# A feature says nothing about a label that it has for less than this share of its texts.
-MIN_SHARE = 0.05
-
 # Unseen texts added to every feature's total, so that a feature seen once is not taken as certain.
 SMOOTHING = 2
 
@@ -23,49 +20,25 @@ _ANY_TEXT = ""
 
 
 def train(examples: DataFrame) -> DataFrame:
-    """Learn from ``terms, label``. The model has ``feature, label, n_label, n_texts``."""
-    features = F.array_append(_features("terms"), _ANY_TEXT)
-    return (
-        examples.where("label IS NOT NULL")
-        .select("label", F.explode(features).alias("feature"))
-        .groupBy("feature", "label")
-        .agg(F.count("*").alias("n_label"))
-        .withColumn("n_texts", F.expr("sum(n_label) OVER (PARTITION BY feature)"))
-        .where(f"feature = '{_ANY_TEXT}' OR n_label >= {MIN_SHARE}D * (n_texts - 1)")
-    )
+    """Learn from ``terms, label``: each ``feature``, its ``counts`` by label, and their ``total``."""
+    return _label_counts(examples)
 
 
 def predict(texts: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``predicted`` and ``confidence``, its share of the votes, to distinct rows of ``terms``.
 
-    A text without a telling feature gets the most frequent label.
+    A text without a telling feature gets the most frequent label, which also settles ties.
     """
-    unseen = texts.selectExpr("*", "string(NULL) AS trained_terms", "bigint(NULL) AS trained_label")
-    return predict_held_out(unseen, model)
-
-
-def predict_held_out(texts: DataFrame, model: DataFrame) -> DataFrame:
-    """Like ``predict``, as if the model had not seen a row's ``trained_terms, trained_label``."""
-    kept = [name for name in texts.columns if name not in ("trained_terms", "trained_label")]
-    texts = partition_by(texts.withColumn("text_id", digest(*texts.columns)), "text_id")
-    winner = """struct(min(struct(-votes, label)).label AS predicted,
-                       max(votes) / sum(votes) AS confidence) AS winner"""
-    winners = _votes(texts, model).groupBy("text_id").agg(F.expr(winner))
-    answer = F.coalesce("winner", _most_frequent_label(model))
-    answered = texts.join(winners, "text_id", "left").withColumn("answer", answer)
-    return answered.select(*kept, "answer.*")
+    nothing = F.create_map().cast("map<bigint, bigint>")
+    asked = _asked_features(texts).withColumns({"own_counts": nothing, "own_total": F.lit(0)})
+    return _with_winners(texts, asked, model)
 
 
 def cross_predict(examples: DataFrame, group: str, model: DataFrame) -> DataFrame:
-    """Predict every example by ``model`` without its ``group``; see ``one_per_group``."""
-    trained = one_per_group(examples, group).toDF(group, "trained_label", "trained_terms")
-    return predict_held_out(join_groups(examples, trained, [group], "left"), model)
-
-
-def one_per_group(examples: DataFrame, group: str) -> DataFrame:
-    """One training example per group, such as a product that is listed under several titles."""
-    least = examples.groupBy(group).agg(F.expr("min(struct(label, terms)) AS example"))
-    return least.select(group, "example.*")
+    """Predict the examples that ``model`` learned from, each without all those of its ``group``."""
+    own = _label_counts(examples, group).toDF(group, "feature", "own_counts", "own_total")
+    asked = join_groups(_asked_features(examples, group), own, [group, "feature"], "left")
+    return _with_winners(examples, asked, model)
 
 
 def accuracy(predictions: DataFrame) -> DataFrame:
@@ -77,42 +50,56 @@ def accuracy(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _features(terms: str) -> Column:
-    """Distinct tokens and neighbouring pairs. Pairs of Han characters stand for words."""
-    pairs = f"regexp_extract_all({terms}, '(?<![^ ])(?=([^ ]+ [^ ]+))', 1)"
-    return F.expr(f"array_union(split({terms}, ' '), {pairs})")
+def _features() -> Column:
+    """A row per distinct token and neighbouring pair. Pairs of Han characters stand for words."""
+    pairs = "regexp_extract_all(terms, '(?<![^ ])(?=([^ ]+ [^ ]+))', 1)"
+    features = f"array_union(split(terms, ' '), array_append({pairs}, '{_ANY_TEXT}'))"
+    return F.explode(F.expr(features)).alias("feature")
 
 
-def _votes(texts: DataFrame, model: DataFrame) -> DataFrame:
-    """Each feature votes with the square of a label's share. ``own`` is what the text added."""
-    trained = F.when(F.isnotnull("trained_label"), _features("trained_terms")).otherwise(F.array())
-    by_own = "stack(2, 1, array_intersect(asked, trained), 0, array_except(asked, trained))"
-    features = (
-        texts.withColumns({"asked": _features("terms"), "trained": trained})
-        .selectExpr("text_id", "trained_label", f"{by_own} AS (own, features)")
-        .selectExpr("text_id", "trained_label", "own", "explode(features) AS feature")
-    )
+def _label_counts(examples: DataFrame, *within: str) -> DataFrame:
+    """A feature's map has at most one entry per label."""
     return (
-        join_groups(features, model, ["feature"])
+        examples.where("label IS NOT NULL")
+        .select(*within, "label", _features())
+        .groupBy(*within, "feature", "label")
+        .count()
+        .groupBy(*within, "feature")
+        .agg(
+            F.expr("map_from_entries(collect_list(struct(label, count))) AS counts"),
+            F.sum("count").alias("total"),
+        )
+    )
+
+
+def _asked_features(texts: DataFrame, *kept: str) -> DataFrame:
+    return texts.withColumn("text_id", digest(*texts.columns)).select("text_id", *kept, _features())
+
+
+def _with_winners(texts: DataFrame, asked: DataFrame, model: DataFrame) -> DataFrame:
+    """Each feature votes with the square of a label's share, once its own counts are taken out."""
+    is_prior = f"feature = '{_ANY_TEXT}'"
+    winners = (
+        partition_by(join_groups(asked, model, ["feature"]), "text_id")
         .selectExpr(
             "text_id",
-            "label",
-            "n_label - if(label = trained_label, own, 0) AS n_label",
-            "n_texts - own AS n_texts",
+            "feature",
+            "own_counts",
+            "total - coalesce(own_total, 0) AS total",
+            "explode(counts) AS (label, n)",
         )
-        .where(f"n_label > 0 AND n_label >= {MIN_SHARE}D * n_texts")
+        .withColumn("n", F.expr("n - coalesce(own_counts[label], 0)"))
+        .where("n > 0")
         .groupBy("text_id", "label")
-        .agg(F.expr(f"round(sum(pow(n_label / (n_texts + {SMOOTHING}), 2)), 9) AS votes"))
+        .agg(
+            F.expr(f"sum(if({is_prior}, 0, pow(n / (total + {SMOOTHING}), 2))) AS votes"),
+            F.expr(f"max(if({is_prior}, n / total, 0)) AS prior"),
+        )
+        .groupBy("text_id")
+        .agg(
+            F.expr("min(struct(-rint(votes * 1e9), -prior, label)).label AS predicted"),
+            F.expr("coalesce(try_divide(max(votes), sum(votes)), max(prior)) AS confidence"),
+        )
     )
-
-
-def _most_frequent_label(model: DataFrame) -> Column:
-    """With one example taken out, the most frequent label is still one of the first two."""
-    frequencies = model.where(f"feature = '{_ANY_TEXT}'")
-    answer = F.expr("CAST(NULL AS struct<predicted: bigint, confidence: double>)")
-    for row in sorted(frequencies.orderBy(F.desc("n_label"), "label").take(2)):
-        n_label = row.n_label - F.expr(f"int(trained_label <=> {row.label})")
-        share = F.try_divide(n_label, row.n_texts - F.expr("int(trained_label IS NOT NULL)"))
-        rival = F.struct(F.expr(f"{row.label}L AS predicted"), share.alias("confidence"))
-        answer = F.when(share > F.coalesce(answer.confidence, F.lit(0)), rival).otherwise(answer)
-    return answer
+    named = texts.withColumn("text_id", digest(*texts.columns))
+    return named.join(winners, "text_id", "left").drop("text_id")

@@ -1,11 +1,12 @@
-"""The chance that a shown item is clicked, as a base rate times a chain of lifts.
+"""The chance that a shown item is clicked, as base odds times a chain of lifts.
 
-Each lift is a group's clicks over the clicks that the earlier factors expect of it, shrunk towards
-1 for groups with little evidence. An unseen keyword, item or position simply has a lift of 1.
+Each lift is a group's odds of a click over the odds that the earlier factors expect of it, shrunk
+towards 1 for groups with little evidence. An unseen keyword, item or position has a lift of 1.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -37,7 +38,8 @@ FACTORS = (
 # The tables of a model: the base rate, then the lifts.
 PARTS = ("base", *(factor.name for factor in FACTORS))
 
-_LOWEST, _HIGHEST = 1e-4, 0.95
+# Odds above 2 ** 53 would round to a certain click.
+_BELOW_ONE = math.nextafter(1, 0)
 
 
 def train(
@@ -52,16 +54,20 @@ def train(
 
     def fit(rows: DataFrame, factor: Factor) -> DataFrame:
         prior = factor.prior_clicks
-        lift = F.expr(f"({prior} + sum(n_clicked)) / ({prior} + sum(expected)) AS lift")
+        odds = f"(({prior} + sum({{0}})) / ({prior} + sum(n_slots - {{0}})))".format
+        lift = F.expr(f"{odds('n_clicked')} / {odds('n_slots * chance')} AS lift")
         model[factor.name] = keep(factor.name, rows.groupBy(*factor.keys).agg(lift))
         return _apply(rows, factor, model[factor.name])
 
     by_position, *by_pair = FACTORS
-    cells = cells.withColumn("expected", F.col("n_slots") * model["base"].scalar())
+    cells = cells.withColumn("chance", model["base"].scalar())
     pairs = (
         fit(cells, by_position)
         .groupBy("key_word", "item_id")
-        .agg(F.sum("n_clicked").alias("n_clicked"), F.sum("expected").alias("expected"))
+        .agg(
+            F.expr("sum(n_slots * chance) / sum(n_slots) AS chance"),
+            *[F.sum(name).alias(name) for name in ("n_clicked", "n_slots")],
+        )
     )
     pairs = materialize(_with_category(pairs, item))
     for factor in by_pair:
@@ -71,11 +77,10 @@ def train(
 
 def predict(slots: DataFrame, item: DataFrame, model: Mapping[str, DataFrame]) -> DataFrame:
     """Add ``probability``, strictly between 0 and 1."""
-    scored = _with_category(slots, item).withColumn("expected", model["base"].scalar())
+    scored = _with_category(slots, item).withColumn("chance", model["base"].scalar())
     for factor in FACTORS:
         scored = _apply(scored, factor, model[factor.name])
-    bounded = f"least(greatest(expected, {_LOWEST}D), {_HIGHEST}D) AS probability"
-    return scored.selectExpr(*slots.columns, bounded)
+    return scored.select(*slots.columns, F.least("chance", F.lit(_BELOW_ONE)).alias("probability"))
 
 
 def log_loss(predictions: DataFrame, model: Mapping[str, DataFrame]) -> DataFrame:
@@ -93,5 +98,6 @@ def _with_category(rows: DataFrame, item: DataFrame) -> DataFrame:
 
 
 def _apply(rows: DataFrame, factor: Factor, lifts: DataFrame) -> DataFrame:
-    lifted = join_groups(rows, lifts, factor.keys, "left")
-    return lifted.withColumn("expected", F.expr("expected * coalesce(lift, 1)")).drop("lift")
+    lifted = join_groups(rows, lifts, factor.keys, "left").fillna({"lift": 1.0})
+    chance = F.expr("chance * lift / (chance * lift + 1 - chance)")
+    return lifted.withColumn("chance", chance).drop("lift")

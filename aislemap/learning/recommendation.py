@@ -20,18 +20,23 @@ from aislemap.sources.scratch import materialize
 
 _CHUNK = 1024
 
+# How many times longer a list of neighbours is made when a keyword has used all of it up.
+_WIDENING = 8
 
-def item_neighbours(edges: DataFrame, k: int = 20) -> DataFrame:
+
+def item_neighbours(edges: DataFrame, k: int = 20, of: DataFrame | None = None) -> DataFrame:
     """Each item's exact ``k`` nearest, ``item, neighbour, similarity``, from all the click edges.
 
     A walk through a keyword can only end among the nearest if it ends in one of that keyword's
-    ``k + 1`` most clicked items, so a keyword's items are never paired with each other.
+    ``k + 1`` most clicked items, so a keyword's items are never paired with each other. If
+    ``of`` is given, only its items get neighbours.
     """
     shares = with_group_totals(edges, ["key_word"], total=F.sum("n_clicks"))
     onward = top_per_group(shares, ["key_word"], [F.desc("n_clicks"), "item"], k + 1).selectExpr(
         "key_word", "item AS neighbour", "n_clicks / total AS next_step"
     )
-    outward = with_group_totals(edges, ["item"], total=F.sum("n_clicks"))
+    starts = edges if of is None else join_groups(edges, of.select("item"), ["item"], "left_semi")
+    outward = with_group_totals(starts, ["item"], total=F.sum("n_clicks"))
     walks = (
         join_groups(partition_by(outward, "item", "key_word"), onward, ["key_word"], "left")
         .groupBy("item", "neighbour")
@@ -52,24 +57,57 @@ def recommend(
 ) -> DataFrame:
     """Each keyword's ``k`` best items that it has no click on: ``key_word, rank, item_id, score``.
 
-    Neighbours of its own items score above 0. Where there are too few, the most clicked items
-    fill the list, with scores below 0.
+    Items that walks lead to from its own score 0 or more. Only where fewer than ``k`` can be
+    reached at all do the most clicked items fill the list, with scores below 0.
     """
     pair = ["key_word", "item"]
     order = [F.desc("score"), "item"]
-    reached = (
-        join_groups(partition_by(edges, *pair), neighbours, ["item"])
-        .groupBy("key_word", F.col("neighbour").alias("item"))
-        .agg(F.expr("round(sum(n_clicks * similarity), 9) AS score"))
-        .join(edges, pair, "left_anti")
-    )
-    learned = materialize(top_per_group(reached, ["key_word"], order, k).drop("rank"))
+    learned = _reachable_items(edges, neighbours, k)
     fill = _popular_items(edges, learned, popularity, k)
     fill = fill.join(edges.select(*pair).unionByName(learned.select(*pair)), pair, "left_anti")
     best = top_per_group(learned.unionByName(fill), ["key_word"], order, k)
     return best.selectExpr("key_word", "rank", "item AS item_id", "score")
 
 
+def _reachable_items(edges: DataFrame, neighbours: DataFrame, k: int) -> DataFrame:
+    """At least ``k`` further items for each keyword, or else all that are connected to it.
+
+    A keyword with a short list walks on from what it has found. Once no list grows that way, the
+    items whose neighbours may have been cut off get more of them.
+    """
+    own = edges.selectExpr("key_word", "item", "double(n_clicks) AS score", "0 AS is_found")
+    found = _step(own, neighbours, k)
+    seeds = own.unionByName(found)
+    width = first_width = neighbours.groupBy("item").count().agg(F.max("count")).first()[0] or 1
+    while True:
+        seeds = with_group_totals(seeds, ["key_word"], n_found=F.sum("is_found"))
+        seeds = materialize(seeds.where(f"n_found < {k:d}").drop("n_found"))
+        items = seeds.select("item").distinct()
+        if width > first_width:
+            neighbours = materialize(item_neighbours(edges, width, of=items))
+        more = _step(seeds, neighbours, k)
+        if not more.isEmpty():
+            found, seeds = found.unionByName(more), seeds.unionByName(more)
+            continue
+        full_lists = neighbours.groupBy("item").count().where(f"count >= {width:d}")
+        if full_lists.join(items, "item").isEmpty():
+            return found.drop("is_found")
+        width *= _WIDENING
+
+
+def _step(seeds: DataFrame, neighbours: DataFrame, k: int) -> DataFrame:
+    """Each keyword's ``k`` best neighbours of its seeds that are not among them."""
+    pair = ["key_word", "item"]
+    reached = (
+        join_groups(partition_by(seeds, *pair), neighbours, ["item"])
+        .groupBy("key_word", F.col("neighbour").alias("item"))
+        .agg(F.expr("round(sum(score * similarity), 9) AS score"))
+        .join(seeds, pair, "left_anti")
+    )
+    best = top_per_group(reached, ["key_word"], [F.desc("score"), "item"], k)
+    return materialize(best.selectExpr(*pair, "score", "1 AS is_found"))
+
+
 def _popular_items(
     edges: DataFrame, learned: DataFrame, popularity: DataFrame, k: int
 ) -> DataFrame:

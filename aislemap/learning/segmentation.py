@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from aislemap.functions import text
 from aislemap.operators.groups import join_groups, partition_by
+from aislemap.sources.scratch import materialize
 
-# The most tokens that the model puts in one word.
-LONGEST_WORD = 6
+# Every run of up to this many tokens is tried as a word. Longer words come from the lexicon.
+SHORT_WORD = 6
 
 # The share of words expected to be new, and the number of tokens that they are spelled from.
 UNKNOWN_WORD_RATE = 0.2
@@ -36,6 +37,19 @@ def attach_labels(texts: DataFrame, dictionary: DataFrame) -> DataFrame:
     return labelled.withColumn("label", F.expr(f"if({regroups}, label, NULL)"))
 
 
+def labelled_texts(dictionary: DataFrame) -> DataFrame:
+    """The texts that a segmenter's dictionary gives a label: ``raw_text, terms, label``."""
+    texts = dictionary.select("raw_text").distinct().withColumn("terms", text.terms("raw_text"))
+    return attach_labels(texts, dictionary).where("label IS NOT NULL")
+
+
+def whole_words(names: DataFrame) -> DataFrame:
+    """Examples ``terms, label`` from names, in which every unbroken run of letters is a word."""
+    runs = F.regexp_extract_all(F.lower("raw_text"), F.lit(r"[\p{L}\p{N}]+"), 0)
+    words = names.select(F.explode(runs).alias("label")).distinct()
+    return words.select(text.terms("label").alias("terms"), "label")
+
+
 def one_label_per_text(labelled: DataFrame) -> DataFrame:
     """Distinct ``terms`` with a ``label`` each, so that spellings of one text count once."""
     return labelled.groupBy("terms").agg(F.min("label").alias("label"))
@@ -57,6 +71,38 @@ def segment(texts: DataFrame, model: DataFrame) -> DataFrame:
     return segment_held_out(texts.selectExpr("terms", "string(NULL) AS label"), model)
 
 
+def in_words(rows: DataFrame, model: DataFrame) -> DataFrame:
+    """Regroup the tokens in ``terms`` into words. Equal texts are cut once, and so alike."""
+    rows = materialize(rows)
+    words = segment(rows.select("terms").where("terms != ''").distinct(), model)
+    cut = join_groups(rows, words, ["terms"], "left")
+    return materialize(cut.withColumn("terms", F.coalesce("words", "terms")).drop("words"))
+
+
+def agreement(dictionary: DataFrame, labelled: DataFrame) -> DataFrame:
+    """One row: at what share of the gaps between tokens a dictionary's texts break as labelled."""
+
+    def breaks(words: str) -> str:
+        ends = "(ends, word) -> array_append(ends, element_at(ends, -1) + length(word))"
+        return f"aggregate(split({words}, ' '), array(0), {ends})"
+
+    cut = dictionary.selectExpr("raw_text", "terms AS words").distinct()
+    n_wrong = "size(array_except(found, wanted)) + size(array_except(wanted, found))"
+    return (
+        cut.join(labelled, "raw_text")
+        .selectExpr(
+            "size(split(terms, ' ')) - 1 AS n_gaps",
+            f"{breaks('words')} AS found",
+            f"{breaks('label')} AS wanted",
+        )
+        .selectExpr(
+            "count(*) AS n_texts",
+            "sum(n_gaps) AS n_gaps",
+            f"1 - try_divide(sum({n_wrong}), sum(n_gaps)) AS agreement",
+        )
+    )
+
+
 def segment_held_out(examples: DataFrame, model: DataFrame) -> DataFrame:
     """Like ``segment``, as if the model had not been trained on each example's own ``label``."""
     words = model.where("kind = 'word'").selectExpr("entry AS word", "n AS n_word")
@@ -65,24 +111,28 @@ def segment_held_out(examples: DataFrame, model: DataFrame) -> DataFrame:
     known = f"{1 - UNKNOWN_WORD_RATE}D * (coalesce(n_word, 0) - own_word)"
     unknown = f"""{UNKNOWN_WORD_RATE}D * (coalesce(n_shape, 0) - own_shape + 0.01D)
                   / pow({ALPHABET_SIZE}, length(shape))"""
-    spans = join_groups(_candidate_words(examples), words, ["word"], "left")
+    spans = join_groups(_candidate_words(examples, words), words, ["word"], "left")
     lattices = (
         join_groups(spans, shapes, ["shape"], "left")
         .withColumn("n_words", n_words)
         .withColumn("log_p", F.expr(f"ln(({known} + {unknown}) / (n_words - own_words + 1))"))
+        .where("log_p IS NOT NULL")
         .transform(partition_by, "text_id")
         .groupBy("text_id", "stop")
         .agg(F.expr("collect_list(struct(length(shape) AS size, word, log_p)) AS endings"))
         .groupBy("text_id")
-        .agg(F.expr("sort_array(collect_list(struct(stop, endings))).endings AS lattice"))
+        .agg(
+            F.expr("sort_array(collect_list(struct(stop, endings))).endings AS lattice"),
+            F.expr("max(array_max(endings.size)) AS longest"),
+        )
     )
     # Viterbi: ``paths`` holds the best cut up to each of the last few tokens, the latest first.
-    best_path = f"""aggregate(
+    best_path = """aggregate(
         lattice,
         array(struct(0D AS log_p, '' AS words)),
         (paths, endings) -> slice(array_prepend(paths, array_max(transform(endings, e -> struct(
             paths[e.size - 1].log_p + e.log_p AS log_p,
-            concat(paths[e.size - 1].words, ' ', e.word) AS words)))), 1, {LONGEST_WORD}),
+            concat(paths[e.size - 1].words, ' ', e.word) AS words)))), 1, longest),
         paths -> ltrim(paths[0].words))"""
     tokens = "transform(lattice, endings -> array_min(endings).word)"
     return lattices.selectExpr(f"array_join({tokens}, ' ') AS terms", f"{best_path} AS words")
@@ -94,21 +144,25 @@ def _shape(terms: Column) -> Column:
     return F.replace(F.regexp_replace(others_marked, r"\p{IsHan}", "H"), F.lit(" "))
 
 
-def _candidate_words(examples: DataFrame) -> DataFrame:
-    """Every short run of tokens, with how often the text's own label has that word and shape."""
+def _candidate_words(examples: DataFrame, words: DataFrame) -> DataFrame:
+    """Runs of tokens that may be words, with how often the text's label has that word and shape."""
     own = F.coalesce(F.split("label", " "), F.array())
-    texts = partition_by(examples, "terms").select(
-        text.digest("terms").alias("text_id"),
+    texts = examples.withColumn("text_id", text.digest("terms"))
+    texts = partition_by(texts, "text_id").join(_long_runs(texts, words), "text_id", "left")
+    texts = texts.select(
+        "text_id",
+        F.coalesce("long_runs", F.array()).alias("long_runs"),
         F.split("terms", " ").alias("tokens"),
         _shape(F.col("terms")).alias("pattern"),
         own.alias("own"),
         F.transform(own, _shape).alias("own_shapes"),
     )
-    runs = f"""flatten(transform(sequence(1, size(tokens)), stop ->
-        transform(sequence(1, least(stop, {LONGEST_WORD})), n -> named_struct(
-            'stop', stop,
-            'word', array_join(slice(tokens, stop - n + 1, n), ''),
-            'shape', substring(pattern, stop - n + 1, n)))))"""
+    short_runs = f"""flatten(transform(sequence(1, size(tokens)), stop ->
+        transform(sequence(1, least(stop, {SHORT_WORD})), n -> named_struct('stop', stop, 'n', n))))"""
+    runs = f"""transform(concat({short_runs}, long_runs), run -> named_struct(
+        'stop', run.stop,
+        'word', array_join(slice(tokens, run.stop - run.n + 1, run.n), ''),
+        'shape', substring(pattern, run.stop - run.n + 1, run.n)))"""
     counted = f"""transform({runs}, run -> struct(
         run.stop, run.word, run.shape,
         size(own) - size(array_remove(own, run.word)),
@@ -118,3 +172,30 @@ def _candidate_words(examples: DataFrame) -> DataFrame:
         "size(own) AS own_words",
         f"inline({counted}) AS (stop, word, shape, own_word, own_shape)",
     )
+
+
+def _long_runs(texts: DataFrame, words: DataFrame) -> DataFrame:
+    """Per text, the ``long_runs`` of tokens that open like a known word and are just as long."""
+    opening_length = SHORT_WORD + 1
+    openings = (
+        words.where(f"length(word) >= {opening_length}")
+        .selectExpr(f"left(word, {opening_length}) AS opening", "length(word) AS length")
+        .distinct()
+    )
+    # A token's span is the characters that it takes up once the spaces are left out.
+    spans = (
+        texts.selectExpr("text_id", "posexplode(split(terms, ' ')) AS (place, token)")
+        .withColumn("end", F.expr("sum(length(token)) OVER (PARTITION BY text_id ORDER BY place)"))
+        .withColumn("start", F.expr("end - length(token)"))
+    )
+    ahead = f"""collect_list(token) OVER (
+        PARTITION BY text_id ORDER BY place ROWS BETWEEN CURRENT ROW AND {SHORT_WORD} FOLLOWING)"""
+    starts = spans.withColumn("opening", F.expr(f"left(concat_ws('', {ahead}), {opening_length})"))
+    return (
+        join_groups(starts, openings, ["opening"])
+        .selectExpr("text_id", "place AS first", "start + length AS end")
+        .join(spans.selectExpr("text_id", "end", "place + 1 AS stop"), ["text_id", "end"])
+        .where(f"stop - first > {SHORT_WORD}")
+        .groupBy("text_id")
+        .agg(F.expr("collect_list(struct(stop, stop - first AS n)) AS long_runs"))
+    )

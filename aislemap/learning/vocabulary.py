@@ -36,12 +36,13 @@ def query_words(queries: DataFrame) -> DataFrame:
 
 
 def title_words(product: DataFrame, queries: DataFrame) -> DataFrame:
-    """The query words that each product's title holds: ``product_id, title_words``."""
+    """The query words that any of a product's titles holds: ``product_id, title_words``."""
     vocabulary = query_words(queries).select("term").distinct()
     titles = (
         filter_usable_text(product.where("id > 0"), "title")
-        .groupBy(F.col("id").alias("product_id"))
-        .agg(text.tokens(F.min("title")).alias("tokens"))
+        .selectExpr("id AS product_id", "title")
+        .distinct()
+        .select("product_id", text.tokens("title").alias("tokens"))
     )
     found = find_phrases(titles, vocabulary.withColumn("phrase", text.terms("term")))
     return (

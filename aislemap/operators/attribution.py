@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aislemap.functions import text
 from aislemap.functions.days import time_bucket
+from aislemap.operators import catalog
 from aislemap.operators.events import (
     explode_impressions,
     filter_client_version,
@@ -18,18 +20,22 @@ from aislemap.operators.events import (
     traceable,
 )
 from aislemap.operators.groups import join_groups
+from aislemap.sources.scratch import materialize
 
 ATTRIBUTION_MS = 1_800_000
 
 _TARGET = ["raw_uid", "key_word", "item_id"]
 
 
-def result_slots(log: DataFrame, within_ms: int = ATTRIBUTION_MS) -> DataFrame:
+def result_slots(
+    log: DataFrame, within_ms: int = ATTRIBUTION_MS, name_lists: bool = False
+) -> DataFrame:
     """The filled places of the lists that trusted app versions showed, from one log scan.
 
     Columns are ``raw_uid, ts, key_word, position, item_id, clicked``, and ``n_slots``, how often
     the list was logged. Two times per bucket settle whether a slot was clicked: the last click in
-    the slot's bucket, and the first in the next.
+    the slot's bucket, and the first in the next. With ``name_lists``, a digest ``shown`` tells
+    apart the lists that one search showed at one time.
     """
     events = (
         traceable(search_activity(filter_client_version(log)))
@@ -47,7 +53,7 @@ def result_slots(log: DataFrame, within_ms: int = ATTRIBUTION_MS) -> DataFrame:
         .agg(F.max("here").alias("last_here"), F.min("next").alias("first_next"))
         .withColumn("hash", key_hash)
     )
-    lists = events.where("n_slots > 0").drop("item_id")
+    lists = events.where("n_slots > 0").drop("item_id").withColumn("shown", text.digest("ids"))
     slots = explode_impressions(lists).where("item_id != ''").withColumn("hash", key_hash)
     return join_groups(slots, click_times, keys, "left").selectExpr(
         "raw_uid",
@@ -57,6 +63,7 @@ def result_slots(log: DataFrame, within_ms: int = ATTRIBUTION_MS) -> DataFrame:
         "item_id",
         f"(last_here >= ts OR first_next - ts <= {within_ms:d}) IS TRUE AS clicked",
         "n_slots",
+        *(["shown"] if name_lists else []),
     )
 
 
@@ -72,6 +79,41 @@ def click_position_rates(slots: DataFrame) -> DataFrame:
     return count_slots(slots, "position").withColumn("click_rate", F.expr("n_clicked / n_slots"))
 
 
+def boost_replay(slots: DataFrame, tiers: DataFrame, item: DataFrame) -> DataFrame:
+    """Per query, how the first clicked slot of its lists moves if they are sorted by leaf grade.
+
+    ``slots`` have named lists. A slot has the best grade of its item's categories, and ungraded
+    slots come last. Returns the mean reciprocal ranks, and how many lists gain and lose.
+    """
+    one_list = ["raw_uid", "ts", "key_word", "shown"]
+    slots = materialize(slots)
+    clicked_lists = slots.where("clicked").select(*one_list).distinct()
+    clicked_lists = clicked_lists.withColumn("term_query", text.terms("key_word"))
+    grades = tiers.where("level = 'leaf_cate'").selectExpr("term_query", "cate_id AS cid", "cat_lv")
+    filed = catalog.join_items(
+        join_groups(slots, clicked_lists, one_list), catalog.item_categories(item), "left"
+    )
+    place = "array_position(sort_array(collect_list(struct({}, clicked))).clicked, true)".format
+    return (
+        join_groups(filed, grades, ["term_query", "cid"], "left")
+        .groupBy(*one_list, "term_query", "n_slots", "position", "clicked")
+        .agg(F.expr("coalesce(min(cat_lv), 'ungraded') AS grade"))
+        .groupBy(*one_list, "term_query", "n_slots")
+        .agg(
+            F.expr(place("position")).alias("before"),
+            F.expr(place("grade, position")).alias("after"),
+        )
+        .groupBy("term_query")
+        .agg(
+            F.expr("sum(n_slots) AS n_lists"),
+            F.expr("sum(n_slots / before) / sum(n_slots) AS mrr_before"),
+            F.expr("sum(n_slots / after) / sum(n_slots) AS mrr_after"),
+            F.expr("sum(if(after < before, n_slots, 0)) AS n_better"),
+            F.expr("sum(if(after > before, n_slots, 0)) AS n_worse"),
+        )
+    )
+
+
 def attribute_clicks(activity: DataFrame, within_ms: int = ATTRIBUTION_MS) -> DataFrame:
     """Give each distinct click the latest fitting showing: ``show_ts, position``, null if none.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from aislemap.functions import log_fields
 from aislemap.functions.days import DAY_MS, WINDOW_DAYS, epoch_day, time_bucket, to_date
 from aislemap.functions.text import digest
-from aislemap.operators import catalog
+from aislemap.operators import catalog, scoring
 from aislemap.operators.events import surface_events
 from aislemap.operators.groups import join_groups, with_group_totals
 from aislemap.operators.terms import usable_query_entries
@@ -135,34 +135,47 @@ def late_log_report(log: DataFrame) -> DataFrame:
 
 
 def dominant_visitors(
-    clicks: DataFrame, item: DataFrame, min_clicks: int = 5, min_share: float = 0.5
+    clicks: DataFrame, item: DataFrame, as_of_ms: int, min_clicks: int = 5, min_share: float = 0.5
 ) -> DataFrame:
-    """The keywords and categories in which one visitor made more than ``min_share`` of the clicks.
+    """The keywords and categories that owe more than ``min_share`` of their score to one visitor.
 
-    The visitor must have made ``min_clicks`` of them. Unknown visitors count only in the total.
+    Scores have the last-click bonus and decay. The visitor must have made ``min_clicks`` of the
+    clicks. Unknown visitors count only in the total.
     """
-    per_item = clicks.groupBy("key_word", "item_id", "raw_uid").count()
-    leader = "min(struct(-clicks, raw_uid, clicks)) FILTER (WHERE raw_uid IS NOT NULL) AS leader"
+    per_item = (
+        scoring.time_decay(scoring.visitor_click_weights(clicks), as_of_ms)
+        .groupBy("key_word", "item_id", "raw_uid")
+        .agg(F.sum("n_clicks").alias("clicks"), F.expr("sum(weight * decay) AS score"))
+    )
+    leader = """min(struct(-score, raw_uid, clicks, score))
+                FILTER (WHERE raw_uid IS NOT NULL AND score IS NOT NULL) AS leader"""
     return (
         catalog.join_items(per_item, catalog.item_categories(item))
         .groupBy("key_word", "cid", "raw_uid")
-        .agg(F.sum("count").alias("clicks"))
+        .agg(F.sum("clicks").alias("clicks"), F.expr("sum(score * n_listings) AS score"))
         .groupBy("key_word", "cid")
-        .agg(F.sum("clicks").alias("n_clicks"), F.expr(leader))
+        .agg(F.sum("clicks").alias("n_clicks"), F.sum("score").alias("click_score"), F.expr(leader))
         .selectExpr(
             "key_word",
             "cid",
             "n_clicks",
+            "click_score",
             "leader.raw_uid",
             "leader.clicks AS visitor_clicks",
-            "leader.clicks / n_clicks AS share",
+            "leader.score / click_score AS share",
         )
-        .where(f"visitor_clicks >= {min_clicks:d} AND share > {min_share}")
+        .where(f"visitor_clicks >= {min_clicks:d} AND round(share, 9) > {min_share}")
     )
 
 
-def segmentation_conflicts(dictionary: DataFrame) -> DataFrame:
-    """The keywords that a dictionary cuts in several ways, and each way's share of their score."""
+def segmentation_conflicts(dictionary: DataFrame, item_scores: DataFrame) -> DataFrame:
+    """The clicked keywords that a dictionary cuts in several ways, with a row for each way.
+
+    ``n_clicks`` and ``click_score`` are the keyword's, and ``share`` is this way's part of them.
+    """
+    clicked = item_scores.groupBy("key_word").agg(
+        *[F.sum(name).alias(name) for name in ("n_clicks", "click_score")]
+    )
     ways = (
         usable_query_entries(dictionary)
         .where("raw_text IS NOT NULL")
@@ -174,8 +187,8 @@ def segmentation_conflicts(dictionary: DataFrame) -> DataFrame:
         )
     )
     totalled = with_group_totals(ways, ["key_word"], total=F.sum("n_entries"))
-    return totalled.where("n_entries < total").selectExpr(
-        *ways.columns, "n_entries / total AS share"
+    return join_groups(totalled.where("n_entries < total"), clicked, ["key_word"]).selectExpr(
+        *ways.columns, "n_entries / total AS share", "n_clicks", "click_score"
     )
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislemap.functions.log_fields import (
-    CLICK_SURFACE,
-    IMPRESSION_SURFACE,
+    STANDARD_RULES,
+    LogRules,
     SearchSurface,
     keyword,
     passes_version_gate,
@@ -15,32 +15,37 @@ from aislemap.functions.log_fields import (
 )
 
 
-def extract_keyword(log: DataFrame, keep_blank: bool = False) -> DataFrame:
+def extract_keyword(
+    log: DataFrame, rules: LogRules = STANDARD_RULES, keep_blank: bool = False
+) -> DataFrame:
     """Add ``key_word`` and drop the rows without one."""
-    typed = log.withColumn("key_word", keyword())
+    typed = log.withColumn("key_word", keyword(rules.keyword_keys))
     return typed.where("key_word IS NOT NULL" if keep_blank else "key_word != ''")
 
 
-def filter_client_version(log: DataFrame, numeric: bool = False) -> DataFrame:
+def filter_client_version(
+    log: DataFrame, rules: LogRules = STANDARD_RULES, numeric: bool = False
+) -> DataFrame:
     """Keep the rows of app versions whose item events can be trusted."""
-    return log.where(passes_version_gate(numeric))
+    return log.where(passes_version_gate(numeric, rules.minimum_versions))
 
 
 def surface_events(
     log: DataFrame,
     surface: SearchSurface,
+    rules: LogRules = STANDARD_RULES,
     *,
     keep_blank: bool = False,
     null_safe_visitors: bool = False,
 ) -> DataFrame:
     """The log rows of one search surface, with ``key_word`` and the visitor ``raw_uid`` added."""
-    events = log.where(surface.is_event & surface.matches)
-    return extract_keyword(events, keep_blank).withColumn("raw_uid", visitor_id(null_safe_visitors))
+    events = extract_keyword(log.where(surface.is_event & surface.matches), rules, keep_blank)
+    return events.withColumn("raw_uid", visitor_id(null_safe_visitors, rules.visitor_columns))
 
 
 def search_clicks(
     log: DataFrame,
-    surface: SearchSurface = CLICK_SURFACE,
+    rules: LogRules = STANDARD_RULES,
     *,
     keep_blank: bool = False,
     numeric_versions: bool = False,
@@ -48,26 +53,26 @@ def search_clicks(
 ) -> DataFrame:
     """Item clicks on search results: ``pt, ts, key_word, item_id, raw_uid``, repeats kept."""
     # Filters run in the order written, so the tests on plain columns come before map lookups.
-    trusted = filter_client_version(log.where(surface.is_event), numeric_versions)
+    trusted = filter_client_version(log.where(rules.clicks.is_event), rules, numeric_versions)
     clicks = surface_events(
-        trusted, surface, keep_blank=keep_blank, null_safe_visitors=null_safe_visitors
+        trusted, rules.clicks, rules, keep_blank=keep_blank, null_safe_visitors=null_safe_visitors
     ).where("kv['item_id'] != ''")
     return clicks.selectExpr("pt", "ts", "key_word", "trim(kv['item_id']) AS item_id", "raw_uid")
 
 
-def search_impressions(log: DataFrame, surface: SearchSurface = IMPRESSION_SURFACE) -> DataFrame:
+def search_impressions(log: DataFrame, rules: LogRules = STANDARD_RULES) -> DataFrame:
     """Views of result lists: ``pt, ts, key_word, raw_uid, ids, version_ok``, repeats kept.
 
     Every app version counts as a view, but only those with ``version_ok`` can be set against
     clicks.
     """
-    return surface_events(log, surface).select(
+    return surface_events(log, rules.impressions, rules).select(
         "pt",
         "ts",
         "key_word",
         "raw_uid",
         F.expr("kv['ids'] AS ids"),
-        passes_version_gate().alias("version_ok"),
+        passes_version_gate(minimums=rules.minimum_versions).alias("version_ok"),
     )
 
 
@@ -84,7 +89,11 @@ def explode_impressions(impressions: DataFrame) -> DataFrame:
 
 
 def search_activity(
-    log: DataFrame, *, numeric_versions: bool = False, null_safe_visitors: bool = False
+    log: DataFrame,
+    rules: LogRules = STANDARD_RULES,
+    *,
+    numeric_versions: bool = False,
+    null_safe_visitors: bool = False,
 ) -> DataFrame:
     """Clicks and impressions together, from one pass over the log.
 
@@ -92,20 +101,20 @@ def search_activity(
     impression's ``ids``.
     """
     is_click = (
-        CLICK_SURFACE.is_event
-        & passes_version_gate(numeric_versions)
-        & CLICK_SURFACE.matches
+        rules.clicks.is_event
+        & passes_version_gate(numeric_versions, rules.minimum_versions)
+        & rules.clicks.matches
         & F.expr("kv['item_id'] != ''")
     )
-    is_view = IMPRESSION_SURFACE.is_event
+    is_view = rules.impressions.is_event
     # Stated on its own, the test on the event type reaches the Parquet reader.
-    of_either_kind = log.where(CLICK_SURFACE.is_event | is_view)
-    events = of_either_kind.where(is_click | (is_view & IMPRESSION_SURFACE.matches))
-    return extract_keyword(events).select(
+    of_either_kind = log.where(rules.clicks.is_event | is_view)
+    events = of_either_kind.where(is_click | (is_view & rules.impressions.matches))
+    return extract_keyword(events, rules).select(
         "pt",
         "ts",
         "key_word",
-        visitor_id(null_safe_visitors).alias("raw_uid"),
+        visitor_id(null_safe_visitors, rules.visitor_columns).alias("raw_uid"),
         (~is_view).alias("is_click"),
         F.when(~is_view, F.expr("trim(kv['item_id'])")).alias("item_id"),
         F.when(is_view, F.expr("kv['ids']")).alias("ids"),

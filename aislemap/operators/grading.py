@@ -111,6 +111,10 @@ def threshold_tiers(
     return _grade_by_thresholds(top_categories(scores, lists, k), lists, thresholds)
 
 
+# The graders that predictions can be published with.
+GRADERS = {"entropy": entropy_tiers, "threshold": threshold_tiers}
+
+
 def _grade_by_thresholds(top: DataFrame, lists: ScoreLists, thresholds: Thresholds) -> DataFrame:
     is_peak = F.col("share") >= thresholds.peak - TOLERANCE
     is_promoted = F.col("nm_wt_clk") >= thresholds.promote - TOLERANCE

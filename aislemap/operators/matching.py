@@ -1,7 +1,7 @@
 """Matching queries to each other, to brands, to categories and to titles by their tokens.
 
 Joins on a token fan out by at most the number of categories, except in ``count_title_matches``,
-which looks each query up by its rarest token only.
+which looks each query up by its rarest token.
 """
 
 from __future__ import annotations
@@ -199,28 +199,37 @@ def failed_searches(log: DataFrame, surface: SearchSurface = IMPRESSION_SURFACE)
 def count_title_matches(keywords: DataFrame, product: DataFrame) -> DataFrame:
     """Add ``n_products``: the active products whose title holds every token of ``key_word``.
 
-    Keywords with the same tokens are looked up once, among the titles that hold their rarest
-    token. The rest of the tokens are checked on the spot.
+    Keywords with the same tokens are looked up once, among the titles that hold their two rarest
+    tokens. Only those titles' tokens are fetched, to check the rest.
     """
     asked = materialize(keywords.withColumn("wanted", F.sort_array(text.token_set("key_word"))))
     token_sets = asked.select("wanted").distinct().withColumn("term", F.explode("wanted"))
-    postings = (
-        active_products(product)
-        .select("id", text.token_set("title").alias("held"))
-        .withColumn("term", F.explode("held"))
+    titles = materialize(
+        active_products(product).select(
+            F.monotonically_increasing_id().alias("title_no"),
+            "id",
+            text.token_set("title").alias("held"),
+        )
     )
+    postings = titles.select("title_no", F.explode("held").alias("term"))
+    asked_terms = token_sets.select("term").distinct()
+    postings = materialize(join_groups(postings, asked_terms, ["term"], "left_semi"))
     frequencies = postings.groupBy("term").agg(F.count("*").alias("df"))
     lookups = (
         join_groups(token_sets, frequencies, ["term"], "left")
         .groupBy("wanted")
-        .agg(F.expr("min(struct(df, term)).term AS term"))
+        .agg(F.expr("sort_array(collect_list(struct(df, term))).term AS by_rarity"))
+        .selectExpr("wanted", "by_rarity[0] AS term", "get(by_rarity, 1) AS second")
+    )
+    with_rarest = join_groups(postings, lookups, ["term"]).selectExpr(
+        "wanted", "title_no", "coalesce(second, term) AS term"
     )
-    # Spark underestimates exploded rows. An outer join keeps it from broadcasting the postings.
-    is_match = "forall(wanted, token -> array_contains(held, token))"
+    with_both = join_groups(with_rarest, postings, ["title_no", "term"], "left_semi")
     matches = (
-        join_groups(postings, lookups, ["term"], "left")
+        join_groups(with_both, titles, ["title_no"])
+        .where("forall(wanted, token -> array_contains(held, token))")
         .groupBy("wanted")
-        .agg(F.expr(f"count(DISTINCT if({is_match}, id, NULL)) AS n_products"))
+        .agg(F.count_distinct("id").alias("n_products"))
     )
     return join_groups(asked, matches, ["wanted"], "left").selectExpr(
         *keywords.columns, "coalesce(n_products, 0) AS n_products"

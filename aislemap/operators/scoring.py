@@ -61,7 +61,14 @@ def click_context(clicks: DataFrame) -> DataFrame:
 def last_click_weights(
     clicks: DataFrame, base: int = CLICK_WEIGHT, bonus: int = LAST_CLICK_BONUS
 ) -> DataFrame:
-    """Click weights as rows to be summed: ``pt, key_word, item_id, ts, n_clicks, weight``.
+    """Click weights as rows to be summed: ``pt, key_word, item_id, ts, n_clicks, weight``."""
+    return visitor_click_weights(clicks, base, bonus).drop("raw_uid")
+
+
+def visitor_click_weights(
+    clicks: DataFrame, base: int = CLICK_WEIGHT, bonus: int = LAST_CLICK_BONUS
+) -> DataFrame:
+    """``last_click_weights`` with the visitor ``raw_uid`` who earned each.
 
     The bonus comes as rows of its own, with ``n_clicks`` 0; clicks that tie for last all earn it.
     That way last clicks are a top-1 per visitor, which each task prunes before the shuffle, and
@@ -84,13 +91,13 @@ def weights_and_viewed_days(
         F.expr("count_if(is_click) AS count")
     )
     viewed_days = moments.where("count = 0").select("pt", "key_word")
-    return _weigh_moments(moments.where("count > 0"), base, bonus), viewed_days
+    return _weigh_moments(moments.where("count > 0"), base, bonus).drop("raw_uid"), viewed_days
 
 
 def _weigh_moments(moments: DataFrame, base: int, bonus: int) -> DataFrame:
     recency = F.expr("rank() OVER (PARTITION BY pt, key_word, raw_uid ORDER BY ts DESC)")
     last = moments.withColumn("recency", recency).where("recency = 1")
-    kept = ["pt", "key_word", "item_id", "ts"]
+    kept = ["pt", "key_word", "raw_uid", "item_id", "ts"]
     return moments.selectExpr(*kept, "count AS n_clicks", f"count * {base} AS weight").unionByName(
         last.selectExpr(*kept, "0L AS n_clicks", f"if(ts IS NULL, 0, count * {bonus}) AS weight")
     )

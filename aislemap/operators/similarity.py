@@ -1,4 +1,4 @@
-"""Exact similarity joins between keywords, each seen as a vector over items.
+"""Similarity joins between keywords, each seen as a vector over items.
 
 Pairing up the keywords of every item is quadratic in a best seller's keywords. So items are split
 by popularity. A rare item pairs its few keywords directly. A popular item only proposes the pairs
@@ -8,10 +8,15 @@ Search" (2007), and every pair's overlap on popular items is then looked up exac
 The bounds order popular items into tiers, from the least popular up. A keyword's ``tail`` at an
 item is its squared length over that tier and all later ones: two keywords whose first shared item
 this is can overlap only there. Best sellers come last, where the tails are shortest.
+
+Exact joins stay quadratic at worst, when all keywords draw on the same few items. For sets there is
+also a join by MinHash, whose work follows the number of pairs that are in fact alike.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +26,13 @@ from aislemap.sources.scratch import materialize
 # An item with more keywords than this is popular. It changes the cost, never the result.
 RARE_ITEM_KEYWORDS = 128
 
+# MinHashes per band, and the chance that a pair right at the threshold agrees in no band.
+BAND_WIDTH = 3
+MISS_RATE = 0.015
+
+# About the most entries of one keyword that are packed into one row.
+PACK_SIZE = 256
+
 _PAIR = ["word_a", "word_b", "size_a", "size_b"]
 
 # Cosines are rounded to 6 decimals, so one this far below the k-th best may still tie with it.
@@ -38,9 +50,18 @@ def nearest_keywords(
     rare, popular = _split_by_popularity(vectors, rare_limit)
     pairs = _sum_overlaps(_meetings(rare, rare).where("word_a != word_b"))
     if not popular.isEmpty():
-        pairs = materialize(pairs)
-        proposed = _cosine_candidates(materialize(_with_tails(popular)), pairs, k)
-        pairs = _add_popular_overlap(pairs, proposed, popular)
+        unit = materialize(_with_tails(popular)).selectExpr(
+            "*",
+            "value / sqrt(size) AS here",
+            "sqrt(greatest(tail - value * value, 0) / size) AS rest",
+        )
+        packs = _packed(unit)
+        leaders = top_per_group(unit, ["item"], [F.desc("here"), "word"], k + 1)
+        led = _meetings(unit, leaders).where("word_a != word_b").select(*_PAIR)
+        known = materialize(_add_overlap(pairs, led, packs))
+        further = _cosine_candidates(unit, known, k).distinct()
+        further = further.join(known, ["word_a", "word_b"], "left_anti")
+        pairs = known.unionByName(_sum_overlaps(_overlap_in(packs, further)))
     cosines = pairs.selectExpr(
         "word_a AS key_word",
         "word_b AS related_word",
@@ -65,12 +86,54 @@ def similar_sets(
     pairs = _sum_overlaps(_meetings(rare, rare).where(comparable))
     if not popular.isEmpty():
         proposed = _jaccard_candidates(materialize(_with_tails(popular)), lenient)
-        pairs = _add_popular_overlap(pairs, proposed.where(comparable), popular)
+        pairs = _add_overlap(pairs, proposed.where(comparable), _packed(popular))
     return pairs.selectExpr(
         "word_a", "word_b", "n_shared / (size_a + size_b - n_shared) AS jaccard"
     ).where(F.col("jaccard") >= threshold)
 
 
+def likely_similar_sets(members: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Like ``similar_sets``, but a pair of unequal sets is missed with at most ``MISS_RATE``.
+
+    Equal sets are taken once. The others meet where a band of their MinHashes agrees (Broder,
+    1997), and what meets is measured exactly.
+    """
+    n_bands = math.ceil(math.log(MISS_RATE) / math.log1p(-min(threshold, 0.99) ** BAND_WIDTH))
+    entries = materialize(members.selectExpr("key_word AS word", "item", "1D AS value"))
+    least = [f"min(xxhash64(item, {seed}))" for seed in range(n_bands * BAND_WIDTH)]
+    bands = [f"xxhash64({', '.join(least[band::n_bands])})" for band in range(n_bands)]
+    sets = materialize(
+        entries.groupBy("word").agg(
+            F.count("*").alias("size"),
+            F.expr("struct(bit_xor(xxhash64(item, -1)), bit_xor(xxhash64(item, -2))) AS digest"),
+            F.expr(f"array({', '.join(bands)}) AS bands"),
+        )
+    )
+    firsts = sets.groupBy("digest").agg(F.min("word").alias("first"))
+    classed = materialize(join_groups(sets, firsts, ["digest"]))
+    distinct = classed.where("word = first")
+
+    packs = _packed(join_groups(entries, distinct.select("word"), ["word"], "left_semi"))
+    links = _sum_overlaps(_overlap_in(packs, band_candidates(distinct, threshold).distinct()))
+    links = links.selectExpr(
+        "word_a AS first_a", "word_b AS first_b", "n_shared / (size_a + size_b - n_shared) AS jaccard"
+    ).where(F.col("jaccard") >= threshold)
+    pairs = links.union(distinct.selectExpr("word", "word", "1D"))
+    for side in "ab":
+        pairs = join_groups(pairs, _side(classed.select("word", "first"), side), [f"first_{side}"])
+    return pairs.where("first_a != first_b OR word_a < word_b").selectExpr(
+        "least(word_a, word_b) AS word_a", "greatest(word_a, word_b) AS word_b", "jaccard"
+    )
+
+
+def band_candidates(sets: DataFrame, threshold: float) -> DataFrame:
+    """A row for each of the ``bands`` in which two sets of comparable ``size`` agree."""
+    banded = sets.select("word", "size", F.explode("bands").alias("band"))
+    comparable = f"least(size_a, size_b) / greatest(size_a, size_b) >= {threshold}D"
+    met = join_groups(_side(banded, "a", ("band",)), _side(banded, "b", ("band",)), ["band"])
+    return met.where(f"word_a < word_b AND {comparable}").select(*_PAIR)
+
+
 def _split_by_popularity(vectors: DataFrame, rare_limit: int) -> tuple[DataFrame, DataFrame]:
     """The entries on rare and on popular items, with their vector's squared length ``size``."""
     vectors = materialize(vectors)
@@ -131,22 +194,17 @@ def _jaccard_candidates(entries: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _cosine_candidates(entries: DataFrame, rare_pairs: DataFrame, k: int) -> DataFrame:
+def _cosine_candidates(unit: DataFrame, known: DataFrame, k: int) -> DataFrame:
     """Pairs that could be among a keyword's ``k`` nearest through popular items alone.
 
-    Partial cosines, with the keywords that lean most on each item, give every keyword a ``bar``
-    that its k-th nearest is known to reach. It then meets only the bands of an item's keywords
-    that could reach the bar. Keywords with equal tails are interchangeable here and tie by name,
-    so only the first ``k + 1`` of them can be anyone's nearest.
+    The ``known`` cosines, with the keywords that share a rare item or lean most on a popular one,
+    give every keyword a ``bar`` that its k-th nearest reaches. It then meets only the bands of an
+    item's keywords that could reach the bar. Keywords with equal tails are interchangeable here and
+    tie by name, so only the first ``k + 1`` of them can be anyone's nearest.
     """
-    unit = entries.selectExpr(
-        "*", "value / sqrt(size) AS here", "sqrt(greatest(tail - value * value, 0) / size) AS rest"
-    )
-    leaders = top_per_group(unit, ["item"], [F.desc("here"), "word"], k + 1)
-    known = _sum_overlaps(
-        _meetings(entries, leaders).where("word_a != word_b").unionByName(rare_pairs)
-    ).selectExpr("word_a AS word", f"dot / sqrt(size_a * size_b) - {_TIE_MARGIN} AS bar")
-    bars = top_per_group(known, ["word"], [F.desc("bar")], k).where(f"rank = {k}").drop("rank")
+    bar = f"dot / sqrt(size_a * size_b) - {_TIE_MARGIN} AS bar"
+    bars = top_per_group(known.selectExpr("word_a AS word", bar), ["word"], [F.desc("bar")], k)
+    bars = bars.where(f"rank = {k}").drop("rank")
     askers = _side(join_groups(unit, bars, ["word"], "left").fillna({"bar": 0.0}), "a")
 
     # Bands are even in the logit, and so finest among the keywords that lean most on the item.
@@ -162,17 +220,31 @@ def _cosine_candidates(entries: DataFrame, rare_pairs: DataFrame, k: int) -> Dat
     return meetings.where(f"word_a != word_b AND {reaches_bar}").select(*_PAIR)
 
 
-def _add_popular_overlap(pairs: DataFrame, proposed: DataFrame, popular: DataFrame) -> DataFrame:
-    """Complete all pairs by looking up the shorter keyword's popular items in the other."""
+def _packed(entries: DataFrame) -> DataFrame:
+    """Each keyword's entries as a map, or as one for each ``pack`` of items if any has too many."""
+    longest = entries.groupBy("word").count().agg(F.max("count")).first()[0] or 1
+    pack = F.pmod(F.xxhash64("item"), F.lit(math.ceil(longest / PACK_SIZE))).alias("pack")
+    values = F.expr("map_from_entries(collect_list(struct(item, value))) AS values")
+    return materialize(entries.groupBy("word", pack).agg(values))
+
+
+def _add_overlap(pairs: DataFrame, proposed: DataFrame, packs: DataFrame) -> DataFrame:
+    """Add to both kinds of pairs what they share among the packed entries."""
     candidates = materialize(_sum_overlaps(pairs.unionByName(proposed, allowMissingColumns=True)))
-    entries = popular.select("word", "item", "value")
-    walks = candidates.selectExpr(
+    return _sum_overlaps(candidates.unionByName(_overlap_in(packs, candidates)))
+
+
+def _overlap_in(packs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Compare each pack of a pair's shorter keyword with the same pack of the other."""
+    walks = pairs.selectExpr(
         *_PAIR,
         "if(size_a <= size_b, word_a, word_b) AS word_short",
         "if(size_a <= size_b, word_b, word_a) AS word_long",
     )
-    steps = join_groups(walks, _side(entries, "short"), ["word_short"])
-    shared = join_groups(steps, _side(entries, "long"), ["word_long", "item"]).selectExpr(
-        *_PAIR, "value_short * value_long AS dot", "1L AS n_shared"
+    steps = join_groups(walks, _side(packs, "short", ("pack",)), ["word_short"])
+    return (
+        join_groups(steps, _side(packs, "long", ("pack",)), ["word_long", "pack"])
+        .selectExpr(*_PAIR, "values_long", "explode(values_short) AS (item, value)")
+        .selectExpr(*_PAIR, "value * values_long[item] AS dot", "1L AS n_shared")
+        .where("dot IS NOT NULL")
     )
-    return _sum_overlaps(candidates.unionByName(shared))

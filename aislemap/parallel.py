@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from threading import Event
 from typing import TypeVar
 
@@ -30,6 +31,9 @@ def for_each(
             raise
 
     with ThreadPoolExecutor(at_once) as pool:
-        # Each call gets its own copy of the caller's job group and other local properties.
-        calls = {key: pool.submit(inheritable_thread_target(spark)(attempt), key) for key in keys}
+        # Each call gets the caller's scratch scope, and a copy of its job group and the like.
+        calls = {
+            key: pool.submit(copy_context().run, inheritable_thread_target(spark)(attempt), key)
+            for key in keys
+        }
     return {key: call.result() for key, call in calls.items()}

@@ -2,30 +2,46 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import logging
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from aislemap.functions.days import WINDOW_DAYS, add_days, end_of_day_ms
+from aislemap.functions.log_fields import STANDARD_RULES, LogRules
 from aislemap.operators import brands, catalog, click_graph, events, scoring
 from aislemap.sources.inputs import on_all_cores, read_table, scan_snapshot, scan_trailing_window
+from aislemap.sources.warehouse import Warehouse
+
+logger = logging.getLogger(__name__)
 
 # The business day of a job that is given none. No job ever looks at the clock.
 DEFAULT_DAY = 20240722
 
+# What ``segmented_level_scores`` reads.
+SCORE_INPUTS = ("search_log", "item_snapshot", "query_segments", "category_snapshot")
+
 
 @dataclass(frozen=True)
 class BusinessDay:
-    """Lazy DataFrames over the input tables in ``data_dir``; nothing is read until a job acts."""
+    """Lazy DataFrames over the input tables in ``data_dir``; nothing is read until a job acts.
+
+    ``given`` holds, by name, any inputs that come from elsewhere.
+    """
 
     spark: SparkSession
     data_dir: str
     day: int = DEFAULT_DAY
     options: scoring.ScoringOptions = scoring.STANDARD
+    rules: LogRules = STANDARD_RULES
+    given: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def table(self, name: str) -> DataFrame:
         """All days of an input table."""
+        if name in self.given:
+            return self.given[name]
         return read_table(self.spark, self.data_dir, name)
 
     def snapshot(self, name: str) -> DataFrame:
@@ -36,6 +52,21 @@ class BusinessDay:
         """An input table's rows of the ``days`` days that end on the business day."""
         return scan_trailing_window(self.table(name), self.day, days)
 
+    def lacking(self, *names: str) -> list[str]:
+        """Those of the named inputs that have no row of the business day yet. They are logged."""
+        late = [name for name in names if self.snapshot(name).isEmpty()]
+        if late:
+            logger.warning("no rows for %s in %s", self.day, ", ".join(late))
+        return late
+
+    def output(self, out_dir: str | None, *inputs: str) -> Warehouse:
+        """Where a job that reads ``inputs`` stores its tables.
+
+        While one of them lacks the day, that is working storage and not ``out_dir``. The job still
+        returns its rows, but replaces, marks and expires nothing, so a later run does the day.
+        """
+        return Warehouse(self.spark, out_dir if out_dir and not self.lacking(*inputs) else None)
+
     @cached_property
     def next_day_log(self) -> DataFrame:
         """The following day's log, on which predictions are tested."""
@@ -66,6 +97,7 @@ class BusinessDay:
         """The window's search clicks."""
         return events.search_clicks(
             self.window("search_log"),
+            self.rules,
             numeric_versions=self.options.numeric_versions,
             null_safe_visitors=self.options.null_safe_visitors,
         )
@@ -73,7 +105,7 @@ class BusinessDay:
     @cached_property
     def impressions(self) -> DataFrame:
         """The window's views of result lists."""
-        return events.search_impressions(self.window("search_log"))
+        return events.search_impressions(self.window("search_log"), self.rules)
 
     @cached_property
     def click_edges(self) -> DataFrame:
@@ -91,6 +123,7 @@ class BusinessDay:
         """The window's clicks and views together, for jobs that need both."""
         return events.search_activity(
             self.window("search_log"),
+            self.rules,
             numeric_versions=self.options.numeric_versions,
             null_safe_visitors=self.options.null_safe_visitors,
         )

@@ -14,8 +14,13 @@ def category_levels(
     spark: SparkSession, data_dir: str, day: int = DEFAULT_DAY, out_dir: str | None = None
 ) -> DataFrame:
     """Flatten the day's category tree into a row per leaf, with its ancestors."""
-    levels = BusinessDay(spark, data_dir, day).levels
-    return Warehouse(spark, out_dir).table("category_levels").replace(levels).read()
+    facts = BusinessDay(spark, data_dir, day)
+    return store_levels(facts.output(out_dir, "category_snapshot"), facts)
+
+
+def store_levels(out: Warehouse, facts: BusinessDay) -> DataFrame:
+    """Replace the table of leaves and their ancestors."""
+    return out.table("category_levels").replace(facts.levels).read()
 
 
 def category_ancestry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +49,9 @@ def brand_category_profiles(
     spark: SparkSession, data_dir: str, day: int = DEFAULT_DAY, out_dir: str | None = None
 ) -> DataFrame:
     """Pack each brand alias's product counts into three ordered lists, under a Base64 key."""
-    return store_brand_profiles(Warehouse(spark, out_dir), brand_level_counts(spark, data_dir, day))
+    inputs = "item_snapshot", "brand_snapshot", "category_snapshot"
+    out = BusinessDay(spark, data_dir, day).output(out_dir, *inputs)
+    return store_brand_profiles(out, brand_level_counts(spark, data_dir, day))
 
 
 def store_brand_profiles(out: Warehouse, level_counts: DataFrame) -> DataFrame:

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from aislemap.functions.days import WINDOW_DAYS, trailing_days
+from aislemap.functions.log_fields import STANDARD_RULES, LogRules
 from aislemap.operators import brands, scoring
 from aislemap.parallel import for_each
-from aislemap.plans import catalog, dictionaries, predictions, publishing, traffic
+from aislemap.plans import catalog, dictionaries, incremental, predictions, publishing, traffic
 from aislemap.plans.business_day import DEFAULT_DAY, BusinessDay
 from aislemap.sources.files import Location
 from aislemap.sources.inputs import RAW_TABLES, InputError, check_schemas
@@ -20,6 +22,16 @@ from aislemap.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+_STATUS = pa.schema(
+    {
+        "job": pa.string(),
+        "state": pa.string(),
+        "pt": pa.int64(),
+        "n_rows": pa.int64(),
+        "lacking": pa.list_(pa.string()),
+    }
+)
+
 
 @dataclass(frozen=True)
 class Run:
@@ -27,67 +39,147 @@ class Run:
 
     facts: BusinessDay
     out: Warehouse
-    dictionary: DataFrame | None
+    dictionary: DataFrame | None = None
+    grader: str = "entropy"
+    lexicon: DataFrame | None = None
+
+
+@dataclass(frozen=True)
+class Step:
+    """A job of the run.
+
+    Attributes:
+        inputs: The input tables that it reads, itself or through the tables of other steps.
+        store: Writes its tables for the run's day.
+        result: Reads back what it stored for a day.
+    """
 
+    inputs: tuple[str, ...]
+    store: Callable[[Run], object]
+    result: Callable[[Run, int], DataFrame]
 
-# A step stores its tables and returns the rows that the run's report counts.
-Step = Callable[[Run], DataFrame]
 
+def _table(name: str) -> Callable[[Run, int], DataFrame]:
+    return lambda run, _: run.out.table(name).read()
 
-def _on_inputs(job: Callable[..., DataFrame]) -> Step:
-    return lambda run: job(run.facts.spark, run.facts.data_dir, run.facts.day, run.out.root.path)
 
+def _dictionary(corpus: str, build: Callable[..., DataFrame], days: int) -> Step:
+    def result(run: Run, day: int) -> DataFrame:
+        table = dictionaries.dictionary_table(run.out, corpus, run.lexicon)
+        return table.read(trailing_days(day, days))
 
-def _on_level_scores(store: Callable[[Warehouse, DataFrame], DataFrame]) -> Step:
+    inputs = (dictionaries.CORPORA[corpus],)
+    return Step(inputs, lambda run: build(run.facts, run.out, corpus, run.lexicon), result)
+
+
+def _on_level_scores(store: Callable[[Warehouse, DataFrame], DataFrame]) -> Callable[[Run], object]:
     return lambda run: store(run.out, predictions.stored_level_scores(run.out))
 
 
-def _score_categories(run: Run) -> DataFrame:
-    """Built term weights vary from day to day, so the report counts keywords and categories."""
+def _score_categories(run: Run) -> None:
     dictionary = run.dictionary
     if dictionary is None:
-        dictionary = dictionaries.dictionary_table(run.out, "query").read()
+        dictionary = dictionaries.dictionary_table(run.out, "query", run.lexicon).read()
     scores = run.facts.category_scores(dictionary)
-    stored = predictions.archive_category_scores(run.out, scores, run.facts.day, rebuild=True)
-    return stored.select("key_word", "cid").distinct()
+    predictions.archive_category_scores(run.out, scores, run.facts.day, rebuild=True)
 
 
-def _score_levels(run: Run) -> DataFrame:
+def _scored_pairs(run: Run, day: int) -> DataFrame:
+    """Built term weights vary from day to day, so the report counts keywords and categories."""
+    return run.out.dated("query_category_scores").read([day]).select("key_word", "cid").distinct()
+
+
+def _score_levels(run: Run) -> None:
     scores = run.out.dated("query_category_scores").read([run.facts.day])
     levels = run.out.table("category_levels").read()
-    return predictions.store_level_scores(run.out, scoring.query_level_scores(scores, levels))
+    predictions.store_level_scores(run.out, scoring.query_level_scores(scores, levels))
 
 
-def _publish(run: Run) -> DataFrame:
-    return publishing.publish(run.out, predictions.stored_level_scores(run.out), run.facts.day)
+def _publish(run: Run) -> None:
+    publishing.publish(run.out, predictions.stored_level_scores(run.out), run.facts.day, run.grader)
 
 
-def _profile_brands(run: Run) -> DataFrame:
+def _profile_brands(run: Run) -> None:
     levels = run.out.table("category_levels").read()
-    counts = brands.brand_level_counts(run.facts.alias_counts, levels)
-    return catalog.store_brand_profiles(run.out, counts)
+    catalog.store_brand_profiles(run.out, brands.brand_level_counts(run.facts.alias_counts, levels))
+
 
+def _advance_item_scores(run: Run) -> None:
+    state, facts = incremental.state_table(run.out), run.facts
+    incremental.advance(state, facts.table("search_log"), facts.day, facts.rules)
+
+
+_LEVEL_INPUTS = ("search_log", "item_snapshot", "category_snapshot")
 
 # A step reads only the inputs and the tables of earlier phases.
 PHASES: list[dict[str, Step]] = [
     {
-        "category_levels": _on_inputs(catalog.category_levels),
-        "query_term_dictionary": _on_inputs(dictionaries.query_term_dictionary),
-        "title_term_dictionary": _on_inputs(dictionaries.title_term_dictionary),
-        "category_term_dictionary": _on_inputs(dictionaries.category_term_dictionary),
-        "brand_term_dictionary": _on_inputs(dictionaries.brand_term_dictionary),
-        "daily_click_context": _on_inputs(traffic.daily_click_context),
+        "category_levels": Step(
+            ("category_snapshot",),
+            lambda run: catalog.store_levels(run.out, run.facts),
+            _table("category_levels"),
+        ),
+        "query_term_dictionary": _dictionary("query", dictionaries.fill_window, WINDOW_DAYS),
+        "title_term_dictionary": _dictionary("title", dictionaries.fill_window, WINDOW_DAYS),
+        "category_term_dictionary": _dictionary("category", dictionaries.rebuild_day, 1),
+        "brand_term_dictionary": _dictionary("brand", dictionaries.rebuild_day, 1),
+        "daily_click_context": Step(
+            ("search_log",),
+            lambda run: traffic.store_click_context(run.out, run.facts),
+            _table("daily_click_context"),
+        ),
+    },
+    {
+        "query_category_scores": Step(
+            ("search_log", "item_snapshot"), _score_categories, _scored_pairs
+        ),
+        "brand_category_profiles": Step(
+            ("item_snapshot", "brand_snapshot", "category_snapshot"),
+            _profile_brands,
+            _table("brand_category_profiles"),
+        ),
     },
-    {"query_category_scores": _score_categories, "brand_category_profiles": _profile_brands},
-    {"query_level_scores": _score_levels},
     {
-        "query_profiles": _on_level_scores(predictions.store_query_profiles),
-        "publish_predictions": _publish,
-        "top_leaf_categories": _on_level_scores(predictions.store_top_leaves),
-        "demo_query_sample": _on_level_scores(publishing.publish_sample),
+        "query_level_scores": Step(
+            _LEVEL_INPUTS, _score_levels, lambda run, _: predictions.stored_level_scores(run.out)
+        )
+    },
+    {
+        "query_profiles": Step(
+            _LEVEL_INPUTS,
+            _on_level_scores(predictions.store_query_profiles),
+            _table("query_profiles_by_rowkey"),
+        ),
+        "publish_predictions": Step(
+            _LEVEL_INPUTS, _publish, lambda run, _: publishing.serving_table(run.out).read()
+        ),
+        "top_leaf_categories": Step(
+            _LEVEL_INPUTS,
+            _on_level_scores(predictions.store_top_leaves),
+            _table("top_leaf_categories"),
+        ),
+        "demo_query_sample": Step(
+            _LEVEL_INPUTS,
+            _on_level_scores(publishing.publish_sample),
+            lambda run, _: publishing.sample_table(run.out).read(),
+        ),
     },
 ]
 
+# A further phase, for shops that also keep the two incremental tables.
+INCREMENTAL_PHASE = {
+    "title_dictionary_merge": Step(
+        ("product_snapshot",),
+        lambda run: dictionaries.merge_titles(run.out, run.facts),
+        lambda run, _: dictionaries.current_titles(run.out).read(),
+    ),
+    "incremental_item_scores": Step(
+        ("search_log",),
+        _advance_item_scores,
+        lambda run, day: incremental.current_item_scores(incremental.state_table(run.out), day),
+    ),
+}
+
 
 def daily_run(
     spark: SparkSession,
@@ -98,42 +190,63 @@ def daily_run(
     options: scoring.ScoringOptions = scoring.STANDARD,
     require_inputs: bool = False,
     jobs_at_once: int = 4,
+    rules: LogRules = STANDARD_RULES,
+    grader: str = "entropy",
+    lexicon: DataFrame | None = None,
+    database: str | None = None,
 ) -> DataFrame:
     """Run a business day's jobs in order, and report ``job, pt, n_rows``.
 
-    Scoring reads the query dictionary that the run stores, unless a ``dictionary`` is given.
+    Scoring reads the query dictionary that the run stores, unless a ``dictionary`` is given. With a
+    ``lexicon``, the stored dictionaries hold its words in place of tokens. The log is read by
+    ``rules``, predictions are published with ``grader``, and with a ``database`` every table is
+    named in the catalogue.
 
-    The run stops at the first failure. Started again, it skips the jobs that are marked as done.
-    Inputs that lack the day are logged, and then no job is marked, so that a later run does the
-    day again; with ``require_inputs`` they stop the run before it writes anything.
+    A job whose inputs lack the day waits, as in ``run_steps``, and reports 0 rows. With
+    ``require_inputs``, such inputs stop the run before it writes anything.
     """
-    facts, out = BusinessDay(spark, data_dir, day, options), Warehouse(spark, out_dir)
+    facts = BusinessDay(spark, data_dir, day, options, rules)
     check_schemas(spark, data_dir, RAW_TABLES)
-    lacking = [name for name in RAW_TABLES if facts.snapshot(name).isEmpty()]
-    if lacking:
-        message = f"no rows for {day} in {', '.join(lacking)}"
-        if require_inputs:
-            raise InputError(message)
-        logger.warning(message)
-
-    steps = {name: step for phase in PHASES for name, step in phase.items()}
-    run, marks = Run(facts, out, dictionary), _marks_folder(out, day)
-
-    def run_once(name: str) -> dict:
-        mark = marks / f"{name}.json"
+    if require_inputs and (lacking := facts.lacking(*RAW_TABLES)):
+        raise InputError(f"no rows for {day} in {', '.join(lacking)}")
+    run = Run(facts, Warehouse(spark, out_dir, database), dictionary, grader, lexicon)
+    return run_steps(run, PHASES, jobs_at_once).selectExpr(
+        "job", f"{day:d}L AS pt", "if(state = 'done', n_rows, 0) AS n_rows"
+    )
+
+
+def run_steps(run: Run, phases: Sequence[dict[str, Step]], jobs_at_once: int = 4) -> DataFrame:
+    """Make one attempt at a business day, and report ``job, state, pt, n_rows, lacking``.
+
+    A job is 'waiting' while any of its inputs is ``lacking`` the day. It then changes nothing, and
+    its tables stay readable as of ``pt``, the day that it last finished. The other jobs run and are
+    marked 'done'. The attempt stops at the first failure; a later one skips what is done.
+    """
+    day, marks = run.facts.day, _marks_folder(run.out, run.facts.day)
+    steps = {name: step for phase in phases for name, step in phase.items()}
+    late = run.facts.lacking(*RAW_TABLES)
+
+    def attempt(name: str) -> dict:
+        step, mark, lacking = steps[name], marks / f"{name}.json", []
         if mark.exists():
             logger.info("%s is done for %s", name, day)
-            return json.loads(mark.read_text())
-        logger.info("running %s for %s", name, day)
-        outcome = {"job": name, "pt": day, "n_rows": steps[name](run).count()}
-        if not lacking:
-            mark.create_text(json.dumps(outcome))
-        return outcome
+        elif lacking := [table for table in step.inputs if table in late]:
+            logger.warning("%s waits for %s in %s", name, day, ", ".join(lacking))
+        else:
+            logger.info("running %s for %s", name, day)
+            step.store(run)
+            mark.create_text(json.dumps({"job": name, "pt": day}))
+        finished = _last_finished_day(run.out, name) if lacking else day
+        n_rows = step.result(run, finished).count() if finished else 0
+        state = "waiting" if lacking else "done"
+        return {"job": name, "state": state, "pt": finished, "n_rows": n_rows, "lacking": lacking}
 
     report = []
-    for phase in PHASES:
-        report += for_each(spark, phase, run_once, jobs_at_once).values()
-    return spark.createDataFrame(pa.Table.from_pylist(report))
+    for phase in phases:
+        report += for_each(run.facts.spark, phase, attempt, jobs_at_once).values()
+    if marks.exists():
+        run.out.record_retired_folders()
+    return run.facts.spark.createDataFrame(pa.Table.from_pylist(report, _STATUS))
 
 
 def _marks_folder(out: Warehouse, day: int) -> Location:
@@ -141,3 +254,10 @@ def _marks_folder(out: Warehouse, day: int) -> Location:
     attempts = (out.root / "done").children()
     resumes = attempts and attempts[-1].endswith(f"-{day}")
     return out.root / "done" / (attempts[-1] if resumes else f"{len(attempts):06d}-{day}")
+
+
+def _last_finished_day(out: Warehouse, job: str) -> int | None:
+    for attempt in reversed((out.root / "done").children()):
+        if (out.root / "done" / attempt / f"{job}.json").exists():
+            return int(attempt.partition("-")[2])
+    return None

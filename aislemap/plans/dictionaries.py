@@ -3,89 +3,144 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislemap.functions.days import WINDOW_DAYS, add_days, is_one_of_days, trailing_days
-from aislemap.operators import audits, events, terms
+from aislemap.learning import segmentation
+from aislemap.operators import audits, brands, events, terms
+from aislemap.parallel import for_each
 from aislemap.plans.business_day import DEFAULT_DAY, BusinessDay
 from aislemap.sources.inputs import days_present, scan_days, scan_snapshot
 from aislemap.sources.scratch import materialize
-from aislemap.sources.tables import DatedTable
+from aislemap.sources.tables import DatedTable, KeyedTable
+from aislemap.sources.tsv import parse_tsv
 from aislemap.sources.warehouse import Warehouse
 
-# Each corpus with the input table that it comes from, and the way from that table's rows to it.
-CORPORA: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
-    "query": ("search_log", lambda log: terms.query_corpus(events.search_impressions(log))),
-    "category": ("category_snapshot", terms.category_corpus),
-    "title": ("product_snapshot", terms.title_corpus),
-    "brand": ("brand_snapshot", terms.brand_corpus),
+# Each corpus with the input table that it comes from.
+CORPORA = {
+    "query": "search_log",
+    "category": "category_snapshot",
+    "title": "product_snapshot",
+    "brand": "brand_snapshot",
 }
 
 
-def dictionary_table(out: Warehouse, corpus: str) -> DatedTable:
-    """The built-in dictionary of a corpus."""
-    return out.dated(f"{corpus}_term_dictionary")
+def corpus_texts(facts: BusinessDay, corpus: str) -> DataFrame:
+    """The texts of a corpus, on all the days that its input has."""
+    extract: dict[str, Callable[[DataFrame], DataFrame]] = {
+        "query": lambda log: terms.query_corpus(events.search_impressions(log, facts.rules)),
+        "category": terms.category_corpus,
+        "title": terms.title_corpus,
+        "brand": terms.brand_corpus,
+    }
+    return extract[corpus](facts.table(CORPORA[corpus]))
+
+
+def dictionary_table(out: Warehouse, corpus: str, lexicon: DataFrame | None = None) -> DatedTable:
+    """A corpus's dictionary in built-in tokens, or the separate one in the words of a lexicon."""
+    return out.dated(f"{corpus}_{'term' if lexicon is None else 'word'}_dictionary")
 
 
 def query_term_dictionary(
     spark: SparkSession, data_dir: str, day: int = DEFAULT_DAY, out_dir: str | None = None
 ) -> DataFrame:
     """Bring the window's dictionary of viewed keywords up to date."""
-    return _fill_window(BusinessDay(spark, data_dir, day), Warehouse(spark, out_dir), "query")
+    return fill_window(BusinessDay(spark, data_dir, day), Warehouse(spark, out_dir), "query")
 
 
 def title_term_dictionary(
     spark: SparkSession, data_dir: str, day: int = DEFAULT_DAY, out_dir: str | None = None
 ) -> DataFrame:
     """Bring the window's dictionary of product titles up to date."""
-    return _fill_window(BusinessDay(spark, data_dir, day), Warehouse(spark, out_dir), "title")
+    return fill_window(BusinessDay(spark, data_dir, day), Warehouse(spark, out_dir), "title")
 
 
 def category_term_dictionary(
     spark: SparkSession, data_dir: str, day: int = DEFAULT_DAY, out_dir: str | None = None
 ) -> DataFrame:
     """Build the day's dictionary of category names."""
-    return _rebuild_day(BusinessDay(spark, data_dir, day), Warehouse(spark, out_dir), "category")
+    return rebuild_day(BusinessDay(spark, data_dir, day), Warehouse(spark, out_dir), "category")
 
 
 def brand_term_dictionary(
     spark: SparkSession, data_dir: str, day: int = DEFAULT_DAY, out_dir: str | None = None
 ) -> DataFrame:
     """Build the day's dictionary of brand names."""
-    return _rebuild_day(BusinessDay(spark, data_dir, day), Warehouse(spark, out_dir), "brand")
+    return rebuild_day(BusinessDay(spark, data_dir, day), Warehouse(spark, out_dir), "brand")
 
 
-def _fill_window(facts: BusinessDay, out: Warehouse, corpus: str) -> DataFrame:
+def fill_window(
+    facts: BusinessDay, out: Warehouse, corpus: str, lexicon: DataFrame | None = None
+) -> DataFrame:
     """Build the days that are not done. One that the input lacks stays open for a later run."""
-    source_name, to_corpus = CORPORA[corpus]
-    source, table = facts.table(source_name), dictionary_table(out, corpus)
-    window = trailing_days(facts.day)
-    ready = days_present(scan_days(source, set(window) - set(table.done_days())))
-    table.backfill(ready, partial(_build_days, to_corpus(source)))
+    table, window = dictionary_table(out, corpus, lexicon), trailing_days(facts.day)
+    unbuilt = scan_days(facts.table(CORPORA[corpus]), set(window) - set(table.done_days()))
+    build = partial(_build_days, corpus_texts(facts, corpus), lexicon=lexicon)
+    table.backfill(days_present(unbuilt), build)
     table.expire(facts.day, WINDOW_DAYS)
     return table.read(window)
 
 
-def _build_days(corpus: DataFrame, days: list[int]) -> DataFrame:
-    """Laying rows out by day samples them first, which would weight every text twice."""
-    return materialize(terms.term_dictionary(scan_days(corpus, days)))
+def _build_days(corpus: DataFrame, days: list[int], lexicon: DataFrame | None = None) -> DataFrame:
+    """Weighting reads the segmented texts four times, so they are stored first."""
+    return terms.weight_terms(materialize(_segmented(scan_days(corpus, days), lexicon)))
 
 
-def _rebuild_day(facts: BusinessDay, out: Warehouse, corpus: str) -> DataFrame:
-    """Replace the business day. Nothing is written or marked while its snapshot is missing."""
-    source_name, to_corpus = CORPORA[corpus]
-    snapshot = facts.snapshot(source_name)
-    dictionary = terms.term_dictionary(to_corpus(snapshot))
-    if snapshot.isEmpty():
-        return dictionary
-    table = dictionary_table(out, corpus).replace_days(dictionary, [facts.day])
-    table.expire(facts.day, WINDOW_DAYS)
+def _segmented(corpus: DataFrame, lexicon: DataFrame | None) -> DataFrame:
+    tokens = terms.segment_corpus(corpus)
+    return tokens if lexicon is None else segmentation.in_words(tokens, lexicon)
+
+
+def rebuild_day(
+    facts: BusinessDay, out: Warehouse, corpus: str, lexicon: DataFrame | None = None
+) -> DataFrame:
+    """Replace the business day. Nothing is written or marked while its input lacks the day."""
+    segmented = _segmented(scan_snapshot(corpus_texts(facts, corpus), facts.day), lexicon)
+    table = dictionary_table(out, corpus, lexicon)
+    return _store_day(facts, table, corpus, terms.weight_terms(segmented))
+
+
+def _store_day(facts: BusinessDay, table: DatedTable, corpus: str, entries: DataFrame) -> DataFrame:
+    if facts.lacking(CORPORA[corpus]):
+        return entries
+    table.replace_days(entries, [facts.day]).expire(facts.day, WINDOW_DAYS)
     return table.read([facts.day])
 
 
+def word_term_dictionaries(
+    spark: SparkSession, data_dir: str, day: int = DEFAULT_DAY, out_dir: str | None = None
+) -> DataFrame:
+    """Build the day's four dictionaries in whole words, without the outside segmenter.
+
+    The lexicon is learned from that segmenter's past queries and from the brands' names. Its
+    agreement with the titles that the segmenter delivered, which it never sees, is reported.
+    """
+    facts, out = BusinessDay(spark, data_dir, day), Warehouse(spark, out_dir)
+    so_far = f"pt <= {day:d}"
+    segments = terms.usable_query_entries(facts.table("query_segments").where(so_far))
+    names = brands.brand_aliases(facts.table("brand_snapshot").where(so_far))
+    examples = segmentation.one_label_per_text(segmentation.labelled_texts(segments)).unionByName(
+        segmentation.whole_words(names.selectExpr("brand_name AS raw_text"))
+    )
+    lexicon = out.table("dictionary_lexicon").replace(segmentation.train(examples)).read()
+
+    texts = reduce(DataFrame.unionByName, [corpus_texts(facts, corpus) for corpus in CORPORA])
+    entries = materialize(terms.weight_terms(_segmented(scan_snapshot(texts, day), lexicon)))
+
+    def store(corpus: str) -> DataFrame:
+        own = entries.where(F.col("raw_type") == terms.RAW_TYPES[corpus])
+        return _store_day(facts, dictionary_table(out, corpus, lexicon), corpus, own)
+
+    stored = for_each(spark, CORPORA, store)
+    delivered = facts.table("segmenter_lines").where("corpus = 'title'")
+    labelled = segmentation.labelled_texts(parse_tsv(delivered, terms.DICTIONARY_FIELDS)[0])
+    out.report("title_word_agreement", segmentation.agreement(stored["title"], labelled))
+    return reduce(DataFrame.unionByName, stored.values())
+
+
 def title_term_weights(spark: SparkSession, data_dir: str, day: int = DEFAULT_DAY) -> DataFrame:
     """Weight every term of the day's titles by smoothed TF-IDF, as rows for a search index."""
     corpus = terms.title_corpus(BusinessDay(spark, data_dir, day).snapshot("product_snapshot"))
@@ -98,15 +153,31 @@ def title_dictionary_merge(
     """Merge what changed since yesterday into the table of current titles; return the changes.
 
     Only changed titles are segmented and written. The day serves as the merge's batch number, so
-    merging it again changes nothing, and after a pause the changes since the last merge apply.
+    merging it again changes nothing, and after a pause the changes since the last merge apply. A
+    day without a snapshot returns every entry as a deletion, but is not merged.
     """
-    yesterday = add_days(day, -1)
-    corpus = terms.title_corpus(BusinessDay(spark, data_dir, day).table("product_snapshot"))
-    current = Warehouse(spark, out_dir).keyed("current_titles", ["raw_info", "raw_text"])
+    facts = BusinessDay(spark, data_dir, day)
+    return merge_titles(facts.output(out_dir, "product_snapshot"), facts)
+
+
+def current_titles(out: Warehouse) -> KeyedTable:
+    """The entries of the title dictionary on the day last merged."""
+    return out.keyed("current_titles", ["raw_info", "raw_text"])
+
+
+def merge_titles(out: Warehouse, facts: BusinessDay) -> DataFrame:
+    """Bring ``current_titles`` to the business day, and return the changes."""
+    day, yesterday = facts.day, add_days(facts.day, -1)
+    corpus = corpus_texts(facts, "title").select("raw_info", "raw_text", "pt")
+    current = current_titles(out)
     if not current.exists():
-        entries = scan_snapshot(corpus, yesterday).select("raw_info", "raw_text")
+        entries = scan_snapshot(corpus, yesterday).drop("pt")
         current.upsert(terms.segment_corpus(entries), batch_id=yesterday)
-    changes = materialize(terms.corpus_changes(corpus, min(current.last_batch(), yesterday), day))
+    elif current.last_batch() < day:
+        # The snapshot that was merged last may be gone by now, so the table stands in for it.
+        stored = current.read().selectExpr("raw_info", "raw_text", f"{yesterday:d}L AS pt")
+        corpus = scan_snapshot(corpus, day).unionByName(stored)
+    changes = materialize(terms.corpus_changes(corpus, yesterday, day))
     current.upsert(
         changes.where("action = 'insert'").drop("action"),
         delete=changes.where("action = 'delete'").drop("action"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislemap.functions.days import WINDOW_DAYS
+from aislemap.functions.days import WINDOW_DAYS, end_of_day_ms
 from aislemap.operators import audits
 from aislemap.plans.business_day import DEFAULT_DAY, BusinessDay
 from aislemap.plans.publishing import ARCHIVE_RETENTION_DAYS
@@ -24,7 +24,10 @@ def partition_readiness(spark: SparkSession, data_dir: str, day: int = DEFAULT_D
 def expire_dated_tables(
     spark: SparkSession, data_dir: str, day: int = DEFAULT_DAY, out_dir: str | None = None
 ) -> DataFrame:
-    """Drop aged days from the stored query dictionary and prediction archive, and report them."""
+    """Drop aged days from the stored query dictionary and prediction archive, and report them.
+
+    Folders that an earlier run wrote stay on storage, and are listed in ``retired_folders``.
+    """
     out = Warehouse(spark, out_dir)
     tables = {
         name: out.dated_copy(name, read_table(spark, data_dir, name)) for name in RETENTION_DAYS
@@ -37,6 +40,7 @@ def expire_dated_tables(
     before = materialize(row_counts("rows_before"))
     for name, table in tables.items():
         table.expire(day, RETENTION_DAYS[name])
+    out.record_retired_folders()
     return before.join(row_counts("remaining"), ["table_name", "pt"], "left").selectExpr(
         *before.columns, "coalesce(remaining, 0) AS rows_after", "remaining IS NULL AS expired"
     )
@@ -62,12 +66,13 @@ def late_log_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def dominant_visitors(spark: SparkSession, data_dir: str, day: int = DEFAULT_DAY) -> DataFrame:
     """Find the scores that rest mostly on one visitor, who may be a crawler or gaming the shop."""
     facts = BusinessDay(spark, data_dir, day)
-    return audits.dominant_visitors(facts.clicks, facts.item)
+    return audits.dominant_visitors(facts.clicks, facts.item, end_of_day_ms(day))
 
 
 def segmentation_conflicts(spark: SparkSession, data_dir: str, day: int = DEFAULT_DAY) -> DataFrame:
     """Find the keywords whose clicks are split because the segmenter cut them in several ways."""
-    return audits.segmentation_conflicts(BusinessDay(spark, data_dir, day).window("query_segments"))
+    facts = BusinessDay(spark, data_dir, day)
+    return audits.segmentation_conflicts(facts.window("query_segments"), facts.item_scores)
 
 
 def catalog_integrity_audit(

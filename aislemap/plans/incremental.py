@@ -10,23 +10,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aislemap.functions.days import WINDOW_DAYS, add_days, end_of_day_ms, trailing_days
+from aislemap.functions.log_fields import STANDARD_RULES, LogRules
 from aislemap.operators import events, scoring
 from aislemap.plans.business_day import DEFAULT_DAY
-from aislemap.sources.inputs import read_table, scan_days
+from aislemap.sources.inputs import days_present, read_table, scan_days
 from aislemap.sources.tables import DatedTable
 from aislemap.sources.warehouse import Warehouse
 
 
-def advance(state: DatedTable, log: DataFrame, day: int) -> list[int]:
+def state_table(out: Warehouse) -> DatedTable:
+    """The click weights of the window's days."""
+    return out.dated("click_weights")
+
+
+def advance(
+    state: DatedTable, log: DataFrame, day: int, rules: LogRules = STANDARD_RULES
+) -> list[int]:
     """Move the window on to ``day``, and return the days of ``log`` that had to be read.
 
-    A day whose clicks have not landed yet is not marked as done, so the next advance reads it.
+    A day that the log lacks stays open, and is read whenever it lands, even after later days. A
+    day that has landed is done, also if it has no clicks.
     """
-    finished = max(state.done_days(), default=0)
-    new_days = [new for new in trailing_days(day) if new > finished]
-    if new_days:
-        clicks = events.search_clicks(scan_days(log, new_days))
-        state.replace_days(scoring.last_click_weights(clicks))
+
+    def weigh(days: list[int]) -> DataFrame:
+        return scoring.last_click_weights(events.search_clicks(scan_days(log, days), rules))
+
+    done = state.done_days()
+    open_days = [new for new in trailing_days(max([day, *done])) if new <= day and new not in done]
+    new_days = state.backfill(days_present(scan_days(log, open_days)), weigh)
     state.expire(day, WINDOW_DAYS)
     return new_days
 
@@ -49,7 +60,7 @@ def incremental_item_scores(
 
     Only the very first run reads the whole window. After a stop, finished days are passed over.
     """
-    state = Warehouse(spark, out_dir).dated("click_weights")
+    state = state_table(Warehouse(spark, out_dir))
     log = read_table(spark, data_dir, "search_log")
     for business_day in trailing_days(day, catch_up_days):
         advance(state, log, business_day)

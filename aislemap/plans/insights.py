@@ -8,7 +8,7 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 
 from aislemap.functions.days import WINDOW_DAYS, end_of_day_ms
-from aislemap.operators import demand, events, grading, ranking, scoring, sketches
+from aislemap.operators import attribution, demand, events, grading, ranking, scoring, sketches
 from aislemap.plans.business_day import DEFAULT_DAY, BusinessDay
 
 
@@ -30,6 +30,13 @@ def next_day_hit_rate(spark: SparkSession, data_dir: str, day: int = DEFAULT_DAY
     return demand.hit_rates(clicks, tiers, facts.item, facts.levels)
 
 
+def category_boost_replay(spark: SparkSession, data_dir: str, day: int = DEFAULT_DAY) -> DataFrame:
+    """Replay the next day's lists with predicted categories first, to see where boosting helps."""
+    facts = BusinessDay(spark, data_dir, day)
+    slots = attribution.result_slots(facts.next_day_log, name_lists=True)
+    return attribution.boost_replay(slots, grading.entropy_tiers(facts.level_scores()), facts.item)
+
+
 def scoring_backtest(
     spark: SparkSession,
     data_dir: str,
@@ -37,7 +44,10 @@ def scoring_backtest(
     horizons: Sequence[int] = (30, WINDOW_DAYS, 720),
     bonuses: Sequence[int] = (0, scoring.LAST_CLICK_BONUS, 200),
 ) -> DataFrame:
-    """Compare decay horizons and last-click bonuses by how well they predict the next day."""
+    """Compare decay horizons and last-click bonuses by how well they predict the next day.
+
+    Clicks always come from the 180-day window; a longer horizon only makes them fade more slowly.
+    """
     facts = BusinessDay(spark, data_dir, day)
     best_leaves = demand.best_leaf_per_setting(
         facts.activity,

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +21,6 @@ from aislemap.plans.business_day import DEFAULT_DAY, BusinessDay
 from aislemap.sources.scratch import materialize
 from aislemap.sources.warehouse import Warehouse
 
-logger = logging.getLogger(__name__)
-
 
 def query_category_classifier(
     spark: SparkSession, data_dir: str, day: int = DEFAULT_DAY, out_dir: str | None = None
@@ -62,17 +58,13 @@ def title_category_classifier(
 def _classify(out: Warehouse, name: str, examples: DataFrame, group: str) -> DataFrame:
     """Store a model, its leave-one-group-out predictions and their accuracy."""
     examples = materialize(examples)
-    model = out.table(name).replace(classifier.train(classifier.one_per_group(examples, group)))
+    model = out.table(name).replace(classifier.train(examples))
     held_out = classifier.cross_predict(examples, group, model.read())
     predictions = out.table(f"{name}_predictions").replace(held_out).read()
-    _report(out, f"{name}_accuracy", classifier.accuracy(predictions))
+    out.report(f"{name}_accuracy", classifier.accuracy(predictions))
     return predictions
 
 
-def _report(out: Warehouse, name: str, metrics: DataFrame) -> None:
-    logger.info("%s: %s", name, out.table(name).replace(metrics).read().first().asDict())
-
-
 def learned_word_segmentation(
     spark: SparkSession, data_dir: str, day: int = DEFAULT_DAY, out_dir: str | None = None
 ) -> DataFrame:
@@ -113,7 +105,7 @@ def click_probability_model(
     slots = attribution.result_slots(facts.next_day_log).drop("n_slots").distinct()
     scored = click_model.predict(slots, facts.item, model)
     predictions = out.table("click_probabilities").replace(scored).read()
-    _report(out, "click_model_log_loss", click_model.log_loss(predictions, model))
+    out.report("click_model_log_loss", click_model.log_loss(predictions, model))
     return predictions
 
 

@@ -11,7 +11,7 @@ from aislemap.operators import grading, profiles, ranking, scoring, serving
 from aislemap.operators.catalog import LEVELS
 from aislemap.operators.scoring import ScoringOptions
 from aislemap.parallel import for_each
-from aislemap.plans.business_day import DEFAULT_DAY, BusinessDay
+from aislemap.plans.business_day import DEFAULT_DAY, SCORE_INPUTS, BusinessDay
 from aislemap.sources.scratch import materialize
 from aislemap.sources.warehouse import Warehouse
 
@@ -54,8 +54,10 @@ def query_category_scores(
 ) -> DataFrame:
     """Score each keyword against each category and archive the day, unless it is archived."""
     facts = BusinessDay(spark, data_dir, day, options)
-    scores = facts.category_scores(facts.table("query_segments"))
-    return archive_category_scores(Warehouse(spark, out_dir), scores, day)
+    out = Warehouse(spark, out_dir)
+    if day not in out.dated("query_category_scores").done_days():
+        out = facts.output(out_dir, "search_log", "item_snapshot", "query_segments")
+    return archive_category_scores(out, facts.category_scores(facts.table("query_segments")), day)
 
 
 def archive_category_scores(
@@ -80,8 +82,8 @@ def query_level_scores(
     options: ScoringOptions = scoring.STANDARD,
 ) -> DataFrame:
     """Roll each normalised query's scores up to leaves, second level and first level."""
-    scores = BusinessDay(spark, data_dir, day, options).segmented_level_scores
-    return store_level_scores(Warehouse(spark, out_dir), scores)
+    facts = BusinessDay(spark, data_dir, day, options)
+    return store_level_scores(facts.output(out_dir, *SCORE_INPUTS), facts.segmented_level_scores)
 
 
 def store_level_scores(out: Warehouse, level_scores: DataFrame) -> DataFrame:
@@ -106,8 +108,8 @@ def query_profiles(
     spark: SparkSession, data_dir: str, day: int = DEFAULT_DAY, out_dir: str | None = None
 ) -> DataFrame:
     """Pack each query's scores into three ordered lists, under its plain and its Base64 key."""
-    scores = BusinessDay(spark, data_dir, day).segmented_level_scores
-    return store_query_profiles(Warehouse(spark, out_dir), scores)
+    facts = BusinessDay(spark, data_dir, day)
+    return store_query_profiles(facts.output(out_dir, *SCORE_INPUTS), facts.segmented_level_scores)
 
 
 def store_query_profiles(out: Warehouse, level_scores: DataFrame) -> DataFrame:
@@ -121,8 +123,8 @@ def top_leaf_categories(
     spark: SparkSession, data_dir: str, day: int = DEFAULT_DAY, out_dir: str | None = None
 ) -> DataFrame:
     """List each query's grade-A leaves, for the search engine to filter or boost by."""
-    scores = BusinessDay(spark, data_dir, day).segmented_level_scores
-    return store_top_leaves(Warehouse(spark, out_dir), scores)
+    facts = BusinessDay(spark, data_dir, day)
+    return store_top_leaves(facts.output(out_dir, *SCORE_INPUTS), facts.segmented_level_scores)
 
 
 def store_top_leaves(out: Warehouse, level_scores: DataFrame) -> DataFrame:
@@ -135,9 +137,10 @@ def query_head_ranking(
     spark: SparkSession, data_dir: str, day: int = DEFAULT_DAY, out_dir: str | None = None
 ) -> DataFrame:
     """Rank all queries by their five best leaf scores, and store them in files in that order."""
-    scores = BusinessDay(spark, data_dir, day).segmented_level_scores
-    ranked = ranking.rank_queries(ranking.query_head_score(scores)).orderBy("rank")
-    return Warehouse(spark, out_dir).table("query_head_ranking").replace(ranked).read()
+    facts = BusinessDay(spark, data_dir, day)
+    ranked = ranking.rank_queries(ranking.query_head_score(facts.segmented_level_scores))
+    table = facts.output(out_dir, *SCORE_INPUTS).table("query_head_ranking")
+    return table.replace(ranked.orderBy("rank")).read()
 
 
 def corrected_leaf_scores(

@@ -2,22 +2,51 @@
 
 from __future__ import annotations
 
+from zlib import crc32
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from aislemap.functions.days import trailing_days
+from aislemap.functions.log_fields import LogRules, SearchSurface
 from aislemap.operators import documents, events, grading, ranking, serving
-from aislemap.plans.business_day import DEFAULT_DAY, BusinessDay
+from aislemap.plans import catalog, predictions
+from aislemap.plans.business_day import DEFAULT_DAY, SCORE_INPUTS, BusinessDay
 from aislemap.sources.inputs import on_all_cores, read_table
+from aislemap.sources.scratch import materialize
 from aislemap.sources.tables import KeyedTable
 from aislemap.sources.warehouse import Warehouse
 
 # Days for which published documents stay archived.
 ARCHIVE_RETENTION_DAYS = 30
 
+# The log of a shop that also has search boxes on its shop and campaign pages, and a web app.
+_STOREFRONT_PAGES = ("搜索结果页", "shop", "campaign")
+STOREFRONT_RULES = LogRules(
+    keyword_keys=("KEYWORD", "keyWord", "key_word", "keyword"),
+    visitor_columns=("device_id",),
+    minimum_versions=(("android", "4.2"), ("ios", "4.1"), ("h5", "3.9")),
+    clicks=SearchSurface("event_click", _STOREFRONT_PAGES, (), ("搜索结果页_商品list_点击",)),
+    impressions=SearchSurface("list_show", _STOREFRONT_PAGES, (), ("搜索结果页_商品list_曝光",)),
+)
+
+_SERVED_KEY_TRACE = """
+    WITH archived AS (SELECT rowkey, count(*) AS n FROM {0}.prediction_archive GROUP BY rowkey),
+    chains AS (SELECT leaf_cate_id, count(*) AS n FROM {0}.category_levels GROUP BY leaf_cate_id),
+    profiled AS (
+        SELECT rowkey, term_query, cate_ids, chains.n
+        FROM {0}.query_profiles_by_rowkey
+        LEFT JOIN {0}.top_leaf_categories USING (term_query)
+        LEFT JOIN chains ON leaf_cate_id <=> bigint(substring_index(cate_ids, ',', 1))
+    )
+    SELECT rowkey, pt, coalesce(archived.n, 0) AS n_archived, term_query, cate_ids,
+           coalesce(profiled.n, 0) AS n_chains
+    FROM {0}.serving LEFT JOIN archived USING (rowkey) LEFT JOIN profiled USING (rowkey)
+"""
+
 
 def serving_table(out: Warehouse) -> KeyedTable:
     """The documents by ``rowkey``. The newest day wins, so an old day can be republished safely."""
-    return out.keyed("serving", ["rowkey"], prefer=[F.desc("pt")])
+    return out.keyed("serving", ["rowkey"], prefer=["pt DESC"])
 
 
 def publish_predictions(
@@ -27,34 +56,84 @@ def publish_predictions(
 
     A new serving table starts from each key's newest document in ``serving_history``.
     """
-    facts, out = BusinessDay(spark, data_dir, day), Warehouse(spark, out_dir)
+    facts = BusinessDay(spark, data_dir, day)
+    out = facts.output(out_dir, *SCORE_INPUTS)
     if not serving_table(out).exists():
         earlier = facts.table("serving_history").where(f"pt < {day:d}")
-        serving_table(out).upsert(serving.newest_versions(earlier).drop("version"))
+        serving_table(out).merge(serving.newest_versions(earlier).drop("version"))
     return documents.with_leaf_grades(publish(out, facts.segmented_level_scores, day), day)
 
 
-def publish(out: Warehouse, level_scores: DataFrame, day: int) -> DataFrame:
+def publish(
+    out: Warehouse, level_scores: DataFrame, day: int, grader: str = "entropy"
+) -> DataFrame:
     """Grade, archive and serve one day's scores. Keys without scores keep their documents."""
-    graded = documents.prediction_documents(grading.entropy_tiers(level_scores))
+    graded = documents.prediction_documents(grading.GRADERS[grader](level_scores))
     archive = out.dated("prediction_archive")
     archive.replace_days(graded.selectExpr("*", f"{day:d}L AS pt"), [day])
     archive.expire(day, ARCHIVE_RETENTION_DAYS)
-    return serving_table(out).upsert(archive.read([day])).read()
+    return serving_table(out).merge(archive.read([day])).read()
+
+
+def configured_publishing(
+    spark: SparkSession,
+    data_dir: str,
+    day: int = DEFAULT_DAY,
+    out_dir: str | None = None,
+    rules: LogRules = STOREFRONT_RULES,
+    grader: str = "threshold",
+) -> DataFrame:
+    """Publish from a log with other rules, with a chosen grader, and list the served entries."""
+    facts = BusinessDay(spark, data_dir, day, rules=rules)
+    out = facts.output(out_dir, "search_log", "item_snapshot", "category_snapshot")
+    served = on_all_cores(publish(out, facts.level_scores(), day, grader))
+    return documents.document_entries(documents.parse_documents(served)).drop("pt")
+
+
+def named_output_tables(
+    spark: SparkSession,
+    data_dir: str,
+    day: int = DEFAULT_DAY,
+    out_dir: str | None = None,
+    database: str | None = None,
+    catch_up_days: int = 2,
+) -> DataFrame:
+    """Publish the last days into tables that SQL reads by name, and trace every served key.
+
+    The tables are named in ``database``, by default one that belongs to the output folder. A day
+    that an input lacks is passed over once there are tables to keep.
+    """
+    root = Warehouse(spark, out_dir).root
+    out = Warehouse(spark, root.path, database or f"aislemap_{crc32(root.path.encode()):08x}")
+    has_tables = serving_table(out).exists()
+    for business_day in trailing_days(day, catch_up_days):
+        facts = BusinessDay(spark, data_dir, business_day)
+        if not (has_tables and facts.lacking(*SCORE_INPUTS)):
+            scores = materialize(facts.segmented_level_scores)
+            catalog.store_levels(out, facts)
+            predictions.store_query_profiles(out, scores)
+            predictions.store_top_leaves(out, scores)
+            publish(out, scores, business_day)
+    return spark.sql(_SERVED_KEY_TRACE.format(out.database))
 
 
 def demo_query_sample(
     spark: SparkSession, data_dir: str, day: int = DEFAULT_DAY, out_dir: str | None = None
 ) -> DataFrame:
     """Publish a systematic sample of the scored queries as one row, for inspection by eye."""
-    scores = BusinessDay(spark, data_dir, day).segmented_level_scores
-    return publish_sample(Warehouse(spark, out_dir), scores)
+    facts = BusinessDay(spark, data_dir, day)
+    return publish_sample(facts.output(out_dir, *SCORE_INPUTS), facts.segmented_level_scores)
+
+
+def sample_table(out: Warehouse) -> KeyedTable:
+    """The key-value table that holds the sample."""
+    return out.keyed("query_sample", ["rowkey"])
 
 
 def publish_sample(out: Warehouse, level_scores: DataFrame) -> DataFrame:
     """Replace the sample row of the sample's key-value table."""
     sample = ranking.systematic_sample(ranking.query_head_score(level_scores))
-    return out.keyed("query_sample", ["rowkey"]).upsert(ranking.sample_list(sample)).read()
+    return sample_table(out).merge(ranking.sample_list(sample)).read()
 
 
 def serving_snapshot(spark: SparkSession, data_dir: str, day: int = DEFAULT_DAY) -> DataFrame:

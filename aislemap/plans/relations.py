@@ -18,10 +18,16 @@ def related_queries(spark: SparkSession, data_dir: str, day: int = DEFAULT_DAY)
     return similarity.nearest_keywords(BusinessDay(spark, data_dir, day).click_edges)
 
 
-def approx_similar_queries(spark: SparkSession, data_dir: str, day: int = DEFAULT_DAY) -> DataFrame:
-    """Find the pairs of keywords that are shown nearly the same items, to share predictions."""
+def approx_similar_queries(
+    spark: SparkSession, data_dir: str, day: int = DEFAULT_DAY, exact: bool = False
+) -> DataFrame:
+    """Find the pairs of keywords that are shown nearly the same items, to share predictions.
+
+    About one pair in a hundred is missed, unless the far dearer ``exact`` join is asked for.
+    """
     facts = BusinessDay(spark, data_dir, day)
-    return similarity.similar_sets(click_graph.shown_items(facts.impressions, facts.item))
+    join = similarity.similar_sets if exact else similarity.likely_similar_sets
+    return join(click_graph.shown_items(facts.impressions, facts.item))
 
 
 def query_click_components(spark: SparkSession, data_dir: str, day: int = DEFAULT_DAY) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql.types import StructType
 from aislemap.operators.terms import CORPUS_FIELDS, DICTIONARY_FIELDS
 from aislemap.parallel import for_each
 from aislemap.plans.business_day import DEFAULT_DAY, BusinessDay
-from aislemap.plans.dictionaries import CORPORA
-from aislemap.sources.inputs import SCHEMAS, days_present, read_table
+from aislemap.plans.dictionaries import CORPORA, corpus_texts
+from aislemap.sources.inputs import SCHEMAS, days_present, read_table, scan_snapshot
 from aislemap.sources.scratch import materialize
 from aislemap.sources.tsv import format_tsv, parse_tsv, read_lines
 from aislemap.sources.warehouse import Warehouse
@@ -21,9 +21,7 @@ from aislemap.sources.warehouse import Warehouse
 def text_corpora(spark: SparkSession, data_dir: str, day: int = DEFAULT_DAY) -> DataFrame:
     """Collect the day's distinct queries, category names, titles and brand names."""
     facts = BusinessDay(spark, data_dir, day)
-    return _by_corpus(
-        {name: to_corpus(facts.snapshot(source)) for name, (source, to_corpus) in CORPORA.items()}
-    )
+    return _by_corpus({name: scan_snapshot(corpus_texts(facts, name), day) for name in CORPORA})
 
 
 def corpus_export(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aislemap.functions.days import WINDOW_DAYS, trailing_days
 from aislemap.operators import attribution, events, scoring, sketches, traffic
 from aislemap.plans.business_day import DEFAULT_DAY, BusinessDay
-from aislemap.sources.inputs import scan_days
+from aislemap.sources.inputs import days_present, scan_days
 from aislemap.sources.warehouse import Warehouse
 
 
@@ -28,11 +28,17 @@ def daily_click_context(
     spark: SparkSession, data_dir: str, day: int = DEFAULT_DAY, out_dir: str | None = None
 ) -> DataFrame:
     """Store the day's clicks, each with its visitor's repeat count and first and last times."""
-    clicks = events.search_clicks(BusinessDay(spark, data_dir, day).snapshot("search_log"))
+    facts = BusinessDay(spark, data_dir, day)
+    return store_click_context(facts.output(out_dir, "search_log"), facts)
+
+
+def store_click_context(out: Warehouse, facts: BusinessDay) -> DataFrame:
+    """Replace the table of the day's clicks."""
+    clicks = events.search_clicks(facts.snapshot("search_log"), facts.rules)
     context = scoring.click_context(clicks).select(
         "key_word", "item_id", "raw_uid", "ts", "raw_pv_cnt", "min_ts", "max_ts"
     )
-    return Warehouse(spark, out_dir).table("daily_click_context").replace(context).read()
+    return out.table("daily_click_context").replace(context).read()
 
 
 def window_click_context(spark: SparkSession, data_dir: str, day: int = DEFAULT_DAY) -> DataFrame:
@@ -43,10 +49,19 @@ def window_click_context(spark: SparkSession, data_dir: str, day: int = DEFAULT_
 def query_impression_stats(
     spark: SparkSession, data_dir: str, day: int = DEFAULT_DAY, out_dir: str | None = None
 ) -> DataFrame:
-    """Store each keyword's daily views and visitors, the most viewed first."""
-    stats = traffic.query_impression_stats(BusinessDay(spark, data_dir, day).impressions)
+    """Store each keyword's daily views and visitors, the most viewed first.
+
+    Only the days that are not stored yet are counted, and days that leave the window are dropped.
+    """
     table, window = Warehouse(spark, out_dir).dated("query_impression_stats"), trailing_days(day)
-    return table.replace_days(stats, window, order_by=[F.desc("show_pv"), "key_word"]).read(window)
+    log = BusinessDay(spark, data_dir, day).table("search_log")
+    uncounted = scan_days(log, set(window) - set(table.done_days()))
+    stats = traffic.query_impression_stats(events.search_impressions(uncounted))
+    table.create(stats.schema)
+    if delivered := days_present(uncounted):
+        table.replace_days(stats, delivered, order_by=[F.desc("show_pv"), "key_word"])
+    table.expire(day, WINDOW_DAYS)
+    return table.read(window)
 
 
 def query_item_impression_stats(
@@ -64,7 +79,8 @@ def impression_candidate_categories(
     facts = BusinessDay(spark, data_dir, day)
     shown = query_item_impression_stats(spark, data_dir, day)
     found = traffic.query_category_impressions(shown, facts.item, facts.snapshot("query_segments"))
-    return Warehouse(spark, out_dir).table("candidate_categories").replace(found).read()
+    out = facts.output(out_dir, "search_log", "item_snapshot", "query_segments")
+    return out.table("candidate_categories").replace(found).read()
 
 
 def visitor_item_clicks(spark: SparkSession, data_dir: str, day: int = DEFAULT_DAY) -> DataFrame:

@@ -2,45 +2,52 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from aislemap.sources.files import Location
 
-_scratch_folders: list[Location] = []
+_scope: ContextVar[list[Location]] = ContextVar("scratch_scope")
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's shared working folder. Only a local session gets one made for it."""
+    """The session's shared working folder. A local session without one gets one until it ends."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="aislemap-"))
+    own_folder = tempfile.mkdtemp(prefix="aislemap-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession) -> Location:
     """A new folder in the shared working storage."""
     folder = Location(spark, checkpoint_dir(spark)).new_folder("aislemap-")
-    _scratch_folders.append(folder)
+    _scope.get([]).append(folder)
     return folder
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Delete the working folders that any thread makes during the block, once it ends."""
-    n_before = len(_scratch_folders)
+    """Delete the working folders that the block makes, once it ends. Other threads' are spared."""
+    folders: list[Location] = []
+    token = _scope.set(folders)
     try:
         yield
     finally:
-        while len(_scratch_folders) > n_before:
-            _scratch_folders.pop().discard_if_own()
+        _scope.reset(token)
+        for folder in folders:
+            folder.discard_if_own()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,6 +37,8 @@ class _Version:
     folders: list[str] = field(default_factory=list)
     done_days: list[int] = field(default_factory=list)
     last_batch: int = -1
+    # Whether a key may have several rows, or a deletion, among the folders.
+    has_rivals: bool = True
 
     def holds_batch(self, batch_id: int | None) -> bool:
         return batch_id is not None and batch_id <= self.last_batch
@@ -63,6 +65,8 @@ class StoredTable:
         self._data = Location(spark, self.path) / "data"
         self._versions = Location(spark, self.path) / "versions"
         self._superseded: set[str] = set()
+        # Called after every change, while the folders of the version before it are still there.
+        self.on_change: Callable[[], None] = lambda: None
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -78,6 +82,10 @@ class StoredTable:
         """The number of the latest batch that was written, or -1."""
         return self._current().last_batch
 
+    def file_schema(self) -> StructType:
+        """The columns of the table's files."""
+        return StructType.fromJson(self._current().schema)
+
     def live_folders(self) -> list[str]:
         """The folders that hold the table's rows now."""
         return [(self._data / folder).path for folder in self._current().folders]
@@ -103,6 +111,7 @@ class StoredTable:
             changes["last_batch"] = batch_id
         version = replace(previous, number=previous.number + 1, **changes)
         (self._versions / f"{version.number:010d}.json").create_text(json.dumps(asdict(version)))
+        self.on_change()
         # Plans that are still running may read the previous version, so it stays for one more step.
         self._discard_superseded()
         self._superseded = set(previous.folders) - set(version.folders)
@@ -159,23 +168,44 @@ class Table(StoredTable):
 
 
 class KeyedTable(StoredTable):
-    """A table with one row per key. An upsert writes only the changed rows.
+    """A table with one row per key. An upsert writes only the changed rows; a merge writes all.
 
-    Of a key's rows the first in the order ``prefer`` wins, and among equals the one written last.
+    Of a key's rows the first in the SQL order ``prefer`` wins, and among equals the last written.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], prefer: Sequence[Column] = ()
+        self, spark: SparkSession, path: str, key: Sequence[str], prefer: Sequence[str] = ()
     ):
         super().__init__(spark, path)
         self.key = list(key)
-        self.prefer = list(prefer)
+        order = ", ".join([*prefer, "_version DESC", "_deleted"])
+        self.place_in_key = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {order})"
+
+    def has_rivals(self) -> bool:
+        """Whether a reader has to choose among the rows of a key."""
+        return self._current().has_rivals
 
     def read(self) -> DataFrame:
         """The current row of every key."""
         version = self._current()
-        winners = self._winners(self._load(version, version.folders))
-        return winners.where("NOT _deleted").drop("_version", "_deleted")
+        rows = self._load(version, version.folders)
+        if version.has_rivals:
+            rows = self._winners(rows).where("NOT _deleted")
+        return rows.drop("_version", "_deleted")
+
+    def merge(self, rows: DataFrame) -> KeyedTable:
+        """Insert or replace ``rows`` by writing the table anew, so that reading it is a plain scan.
+
+        This suits a change to most of the keys, such as a day's predictions.
+        """
+        version, write = self._current(), self._new_write()
+        changes = rows.withColumns({"_deleted": F.lit(False), "_version": F.lit(version.number + 1)})
+        if version.folders:
+            changes = self._load(version, version.folders).unionByName(changes)
+        self._winners(changes).where("NOT _deleted").write.parquet(write.path)
+        schema = changes.schema.jsonValue()
+        self._commit(version, schema=schema, folders=[write.name], has_rivals=False)
+        return self
 
     def upsert(
         self, rows: DataFrame, batch_id: int | None = None, delete: DataFrame | None = None
@@ -199,13 +229,12 @@ class KeyedTable(StoredTable):
             changes = (merged if keep else merged.where("NOT _deleted")).orderBy(*self.key)
         write = self._new_write()
         changes.write.parquet(write.path)
-        schema = changes.schema.jsonValue()
-        self._commit(version, batch_id, schema=schema, folders=[*keep, write.name])
+        schema, folders = changes.schema.jsonValue(), [*keep, write.name]
+        self._commit(version, batch_id, schema=schema, folders=folders, has_rivals=True)
         return self
 
     def _winners(self, changes: DataFrame) -> DataFrame:
-        rivals = Window.partitionBy(*self.key).orderBy(*self.prefer, F.desc("_version"), "_deleted")
-        numbered = changes.withColumn("_place", F.row_number().over(rivals))
+        numbered = changes.withColumn("_place", F.expr(self.place_in_key))
         return numbered.where("_place = 1").drop("_place")
 
 
@@ -297,7 +326,12 @@ def _day_of(folder: str) -> int:
 
 
 def _by_day(rows: DataFrame, order_by: Sequence[Column | str] = ()) -> DataFrame:
-    """Cut rows into even ranges of days: a small day gets one file, a sale day many tasks."""
+    """Lay rows out by day: a small day gets one file, a sale day many tasks.
+
+    Only an order needs ranges, which compute the rows twice, once for a sample.
+    """
+    if not order_by:
+        return rows.hint("rebalance", "pt")
     spread = F.xxhash64(*[name for name, kind in rows.dtypes if "map<" not in kind])
     ranges = rows.repartitionByRange(task_count(rows.sparkSession), "pt", *order_by, spread)
     return ranges.sortWithinPartitions("pt", *order_by)

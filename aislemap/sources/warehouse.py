@@ -2,22 +2,40 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
+from functools import partial
+from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
+from aislemap.sources import naming
 from aislemap.sources.files import Location
 from aislemap.sources.scratch import scratch_folder
 from aislemap.sources.tables import DatedTable, KeyedTable, StoredTable, Table
 from aislemap.sources.tsv import TextFolder
 
+logger = logging.getLogger(__name__)
+
+SomeTable = TypeVar("SomeTable", bound=StoredTable)
+
 
 class Warehouse:
-    """Named tables under ``out_dir``, or under a new folder of the shared working storage."""
+    """Named tables under ``out_dir``, or under a new folder of the shared working storage.
+
+    With a ``database``, SQL can read every table that is opened here as ``<database>.<name>``.
+    """
 
-    def __init__(self, spark: SparkSession, out_dir: str | None = None):
+    def __init__(
+        self, spark: SparkSession, out_dir: str | None = None, database: str | None = None
+    ):
         self.spark = spark
         self.root = Location(spark, str(out_dir)) if out_dir else scratch_folder(spark)
+        self.database = database
+        self._named: set[str] = set()
+        if database:
+            naming.create_database(spark, database, self.path("_database"))
 
     def path(self, name: str) -> str:
         """Where the named table or folder lies."""
@@ -25,20 +43,20 @@ class Warehouse:
 
     def table(self, name: str) -> Table:
         """A table that is replaced as a whole or appended to."""
-        return Table(self.spark, self.path(name))
+        return self._with_name(name, Table(self.spark, self.path(name)))
 
     def dated(self, name: str) -> DatedTable:
         """A table split by day."""
-        return DatedTable(self.spark, self.path(name))
+        return self._with_name(name, DatedTable(self.spark, self.path(name)))
 
     def dated_copy(self, name: str, rows: DataFrame) -> DatedTable:
         """A table split by day that starts as a copy of ``rows``, if it does not exist yet."""
         table = self.dated(name)
         return table if table.exists() else table.replace_days(rows)
 
-    def keyed(self, name: str, key: Sequence[str], prefer: Sequence[Column] = ()) -> KeyedTable:
+    def keyed(self, name: str, key: Sequence[str], prefer: Sequence[str] = ()) -> KeyedTable:
         """A table with one row per key."""
-        return KeyedTable(self.spark, self.path(name), key, prefer)
+        return self._with_name(name, KeyedTable(self.spark, self.path(name), key, prefer))
 
     def text(self, name: str) -> TextFolder:
         """A folder of text files."""
@@ -48,3 +66,24 @@ class Warehouse:
         """The folders that no table uses any more."""
         tables = [StoredTable(self.spark, self.path(name)) for name in self.root.children()]
         return [folder for table in tables if table.exists() for folder in table.retired_folders()]
+
+    def record_retired_folders(self) -> None:
+        """Log the unused folders that earlier runs left, and list them in ``retired_folders``."""
+        folders, table = self.retired_folders(), self.table("retired_folders")
+        for folder in folders:
+            logger.info("no longer used, but left on storage: %s", folder)
+        if not table.exists() or {row.folder for row in table.read().collect()} != set(folders):
+            listed = pa.table({"folder": pa.array(folders, pa.string())})
+            table.replace(self.spark.createDataFrame(listed))
+
+    def report(self, name: str, metrics: DataFrame) -> None:
+        """Store one row of figures as a table, and log it."""
+        logger.info("%s: %s", name, self.table(name).replace(metrics).read().first().asDict())
+
+    def _with_name(self, name: str, table: SomeTable) -> SomeTable:
+        if self.database:
+            table.on_change = partial(naming.point_at, f"{self.database}.{name}", table)
+            if name not in self._named and table.exists():
+                table.on_change()
+            self._named.add(name)
+        return table

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from aislemap.learning import recommendation
 from aislemap.operators import click_graph, components, similarity
 from tests import brute_force
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, rows_of
 
 EDGES = "key_word string, item bigint, n_clicks bigint"
 LINKS = "key_word string, item bigint"
@@ -41,6 +42,31 @@ def test_pruning_popular_items_loses_no_similar_set(spark, seed, rare_limit, thr
     assert_rows(found, brute_force.similar_sets(members, threshold))
 
 
+def test_minhash_finds_nearly_all_similar_sets_among_few_candidates(spark, monkeypatch):
+    """Every item is popular, so pairing the keywords of each would take 7 million rows."""
+    rng = random.Random(0)
+    sets = [rng.sample(range(100), 10) for _ in range(3000)]
+    planted = [(n, kept) for n in range(300) for kept in (7, 10, 10)]
+    sets += [[*sets[n][:kept], *range(100, 110 - kept)] for n, kept in planted]
+    members = [(f"w{n:04d}", item) for n, items in enumerate(sets) for item in items]
+    candidates, propose = [], similarity.band_candidates
+    monkeypatch.setattr(similarity, "PACK_SIZE", 4)
+    monkeypatch.setattr(
+        similarity, "band_candidates", lambda *a: candidates.append(propose(*a)) or candidates[0]
+    )
+    found = rows_of(similarity.likely_similar_sets(frame(spark, LINKS, members)))
+
+    held = np.array([np.isin(range(103), items) for items in sets], np.float32)
+    shared = np.triu(held @ held.T, 1).astype(int)
+    exact = {
+        (f"w{a:04d}", f"w{b:04d}", shared[a, b] / (20 - shared[a, b]))
+        for a, b in np.argwhere(shared >= 7)
+    }
+    assert {pair for pair in exact if pair[2] == 1} <= set(found) <= exact
+    assert len(found) == len(set(found)) > 0.97 * len(exact)
+    assert candidates[0].count() < 400_000
+
+
 def test_item_neighbours_are_exact(spark):
     edges = skewed_edges(seed=5)
     found = recommendation.item_neighbours(frame(spark, EDGES, edges), k=3)

@@ -13,6 +13,7 @@ from aislemap.learning import (
     segmentation,
     vocabulary,
 )
+from aislemap.sources.scratch import materialize
 from tests import brute_force
 from tests.support import DAY, assert_rows, frame, item, rows_of
 
@@ -25,16 +26,12 @@ def slot_frame(spark, slots):
     return frame(spark, SLOTS, slots).selectExpr("*", "1L AS n_slots")
 
 
-def fit_classifier(examples):
-    return classifier.train(classifier.one_per_group(examples, "product"))
-
-
 def test_holding_a_group_out_equals_training_without_it(spark):
     own = [(1, "red cup lid", 10), (1, "cup only here", 20), (1, "lid", 30)]
     others = [(2, "red cup", 10), (3, "red sofa", 20), (4, "sofa", 20), (5, "cup", None)]
     examples = frame(spark, EXAMPLES, own + others)
-    held_out = classifier.cross_predict(examples, "product", fit_classifier(examples))
-    without = fit_classifier(frame(spark, EXAMPLES, others))
+    held_out = classifier.cross_predict(examples, "product", classifier.train(examples))
+    without = classifier.train(frame(spark, EXAMPLES, others))
     retrained = rows_of(classifier.predict(frame(spark, EXAMPLES, own), without))
     assert_rows(held_out.where("product = 1"), retrained)
     assert [row[3] for row in retrained] == [10, 20, 10]
@@ -42,10 +39,16 @@ def test_holding_a_group_out_equals_training_without_it(spark):
 
 def test_a_lone_example_has_nothing_to_learn_from(spark):
     examples = frame(spark, EXAMPLES, [(1, "cup", 10), (2, "new", None)])
-    found = classifier.cross_predict(examples, "product", fit_classifier(examples))
+    found = classifier.cross_predict(examples, "product", classifier.train(examples))
     assert rows_of(found, "product", "predicted", "confidence") == [(1, None, None), (2, 10, 1.0)]
 
 
+def test_a_rare_label_and_every_title_of_a_product_stay_in_the_model(spark):
+    examples = [*((n, "cup", 10) for n in range(49)), (49, "cup", 20), (49, "mug", 20)]
+    model = {row.feature: row.counts for row in classifier.train(frame(spark, EXAMPLES, examples)).collect()}
+    assert (model["cup"], model["mug"]) == ({10: 49, 20: 1}, {20: 1})
+
+
 def test_a_label_may_only_regroup_the_tokens(spark):
     labels = ["ab 奶粉", "ab奶 粉", "a b 奶粉", "ab  奶粉", "ab 奶粉 ", " ab 奶粉", "AB 奶粉", "ab 奶"]
     texts = frame(spark, "raw_text string, terms string", [(label, "ab 奶 粉") for label in labels])
@@ -65,6 +68,22 @@ def test_a_lexicon_segments_new_texts_and_forgets_a_held_out_one(spark):
     assert rows_of(held_out) == [(own[0], "甲乙丙 丁戊")]
 
 
+def test_known_words_of_any_length_come_out_whole(spark):
+    seven, mixed = "甲乙丙丁戊己庚", "pro一二三四五六七八九十max"
+    labels = frame(spark, "raw_text string", [(seven,), (mixed,), ("奶粉",)])
+    model = segmentation.train(segmentation.whole_words(labels))
+    texts = [" ".join(f"奶粉{seven}奶粉"), f"pro {' '.join(mixed[3:-3])} max 奶 粉", ""]
+    cut = segmentation.in_words(frame(spark, "terms string", zip(texts)), model)
+    assert rows_of(cut) == [("",), (f"{mixed} 奶粉",), (f"奶粉 {seven} 奶粉",)]
+
+
+def test_agreement_counts_the_gaps_between_tokens(spark):
+    found = frame(spark, "query_segments", [("3", "", "ab奶粉罐", "ab 奶 粉罐", "", DAY)])
+    delivered = frame(spark, "query_segments", [("3", "", "ab奶粉罐", "ab 奶粉 罐", "", DAY)])
+    measured = segmentation.agreement(found, segmentation.labelled_texts(delivered))
+    assert_rows(measured, [(1, 3, 1 / 3)])
+
+
 @pytest.mark.parametrize("n_slots", [0, 60])
 def test_position_bias_follows_the_update_rule(spark, n_slots):
     slots = [(f"w{n % 2}", f" {n % 5}", 1 + n % 3 * 200, n % 7 == 0) for n in range(n_slots)]
@@ -84,6 +103,15 @@ def test_click_chances_follow_position_and_item_and_cover_the_unseen(spark):
     assert unseen == pytest.approx(201 / 602)
 
 
+def test_very_likely_clicks_keep_different_chances(spark):
+    history = [("w", "1", 1, n > 1) for n in range(2000)] + [("w", "2", 1, n > 30) for n in range(2000)]
+    items = frame(spark, "item_snapshot", [item(1, 5), item(2, 6)])
+    model = click_model.train(slot_frame(spark, history + [("w", "3", 1, False)] * 2000), items)
+    scored = click_model.predict(slot_frame(spark, [history[0], history[-1]]), items, model)
+    (_, best), (_, next_best) = rows_of(scored, "item_id", "probability")
+    assert 1 > best > next_best > 0.95
+
+
 @pytest.mark.parametrize("n_categories", [0, 1, 3])
 def test_fewer_distinct_queries_than_clusters(spark, n_categories):
     scores = [(f"q{cid} {n}", "cate2", cid, n + 1.0) for cid in range(n_categories) for n in (0, 1)]
@@ -103,6 +131,22 @@ def test_recommendations_prefer_neighbours_and_fill_up_with_popular_items(spark)
     assert [row.item_id for row in sorted(rows)[:3]] == [2, 3, 10]
 
 
+def test_reachable_items_come_before_best_sellers(spark):
+    """The nearest 20 of each of the keyword's items are all its own, and item 101 is two steps off."""
+    edges = [("own", n, 50) for n in range(30)] + [("other", 999, 10_000)]
+    edges += [("near", 0, 1), ("near", 100, 1), ("far", 100, 1), ("far", 101, 1)]
+    clicks = frame(spark, EDGES, edges)
+    model = materialize(recommendation.item_neighbours(clicks)), recommendation.item_popularity(clicks)
+    found = recommendation.recommend(clicks, *model, k=3).where("key_word = 'own'")
+    assert rows_of(found, "rank", "item_id") == [(1, 100), (2, 101), (3, 999)]
+
+
+def test_all_titles_of_a_product_hold_words(spark):
+    products = frame(spark, "product_snapshot", [(1, 5, title, 1, DAY) for title in ("apple", "sofa")])
+    words = vocabulary.title_words(products, frame(spark, "term_query string", [("apple sofa",)]))
+    assert sorted(words.first().title_words) == ["apple", "sofa"]
+
+
 @pytest.fixture
 def couch_shop(spark):
     """Visitors type 'couch' or 'cheap sofa', and click the same three sofas."""

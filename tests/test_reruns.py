@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import json
+import logging
+import shutil
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from aislemap.functions.log_fields import LogRules
+from aislemap.learning import segmentation
 from aislemap.plans import (
     daily,
     dictionaries,
@@ -20,6 +25,7 @@ from aislemap.plans import (
     traffic,
 )
 from aislemap.sources.inputs import RAW_TABLES, InputError, table_path
+from aislemap.sources.warehouse import Warehouse
 from tests.support import (
     DAY,
     arrow_table,
@@ -105,6 +111,27 @@ def test_merging_titles_after_a_pause_applies_all_changes_since(spark, tmp_path,
     assert rows_of(changes, "raw_text", "action") == [("gone", "delete")]
 
 
+def test_titles_are_not_merged_before_their_snapshot_lands(spark, tmp_path, out):
+    products = [(1, 5, "same", 1, DAY - 1), (2, 5, "old", 1, DAY - 1), (1, 5, "same", 1, DAY)]
+    early = write_tables(tmp_path / "early", product_snapshot=products[:2])
+    dictionaries.title_dictionary_merge(spark, early, DAY - 1, out.root.path)
+    changes = dictionaries.title_dictionary_merge(spark, early, DAY, out.root.path)
+    assert rows_of(changes, "action") == [("delete",)] * 2
+    assert dictionaries.current_titles(out).read().count() == 2
+    landed = write_tables(tmp_path / "landed", product_snapshot=products[2:])
+    dictionaries.title_dictionary_merge(spark, landed, DAY, out.root.path)
+    assert rows_of(dictionaries.current_titles(out).read(), "raw_text") == [("same",)]
+
+
+def test_scores_are_not_stored_before_their_inputs_land(spark, shop, tmp_path, out):
+    early = write_tables(tmp_path / "early", **{**SHOP, "item_snapshot": []})
+    assert predictions.query_category_scores(spark, early, DAY, out.root.path).isEmpty()
+    assert predictions.query_category_scores(spark, shop, DAY, out.root.path).count() == 23
+    predictions.top_leaf_categories(spark, shop, DAY, out.root.path)
+    assert predictions.top_leaf_categories(spark, early, DAY, out.root.path).isEmpty()
+    assert out.table("top_leaf_categories").read().count() == 12
+
+
 def test_a_restarted_backfill_keeps_what_it_built(spark, tmp_path, out):
     log = [view("late"), view("missed", pt=DAY - 1)]
     data_dir = write_tables(tmp_path / "in", search_log=log, query_segments=[{"pt": DAY}])
@@ -157,6 +184,25 @@ def test_a_second_expiry_removes_nothing(spark, shop, out):
     assert data_files(out.root.path) == files
 
 
+def test_expiry_lists_the_folders_that_an_earlier_run_left(spark, shop, out, tmp_path, caplog):
+    out.dated("serving_history").replace_days(frame(spark, "serving_history", SHOP["serving_history"]))
+    inherited = Warehouse(spark, shutil.copytree(out.root.path, tmp_path / "inherited"))
+    aged = inherited.dated("serving_history").live_folders()[0]
+    with caplog.at_level(logging.INFO, "aislemap"):
+        health.expire_dated_tables(spark, shop, DAY, inherited.root.path)
+    assert rows_of(inherited.table("retired_folders").read()) == [(aged,)]
+    assert aged in caplog.text and data_files(aged)
+
+
+def test_an_advance_reads_a_day_that_lands_after_a_later_one(spark, out):
+    state, log = out.dated("click_weights"), [click("on time"), view(pt=DAY - 2)]
+    assert incremental.advance(state, frame(spark, "search_log", log), DAY) == [DAY - 2, DAY]
+    landed = frame(spark, "search_log", [*log, click("late", pt=DAY - 1)])
+    assert incremental.advance(state, landed, DAY) == [DAY - 1]
+    scores = incremental.current_item_scores(state, DAY)
+    assert rows_of(scores, "key_word") == [("late",), ("on time",)]
+
+
 def test_an_advance_reads_only_the_new_day(spark, out):
     state = out.dated("click_weights")
     log = [click("leaving", pt=20240125), click("staying"), click("new", pt=DAY + 1)]
@@ -210,11 +256,12 @@ def test_the_daily_run_resumes_after_a_failure(spark, shop, out, monkeypatch):
 
     *earlier, last = daily.PHASES
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
-        patch.setitem(last, "query_profiles", fail)
+        patch.setitem(last, "query_profiles", replace(last["query_profiles"], store=fail))
         daily.daily_run(spark, shop, DAY, out.root.path, jobs_at_once=1)
     assert not publishing.serving_table(out).exists()
 
-    monkeypatch.setattr(daily, "PHASES", [*(dict.fromkeys(done, fail) for done in earlier), last])
+    failing = [{name: replace(step, store=fail) for name, step in done.items()} for done in earlier]
+    monkeypatch.setattr(daily, "PHASES", [*failing, last])
     assert dict(rows_of(daily.daily_run(spark, shop, DAY, out.root.path), "job", "n_rows")) == {
         "category_levels": 5,
         "query_term_dictionary": 12,
@@ -231,6 +278,30 @@ def test_the_daily_run_resumes_after_a_failure(spark, shop, out, monkeypatch):
         "demo_query_sample": 1,
     }
 
+    files = data_files(out.root.path)
+    too_early = daily.daily_run(spark, shop, DAY + 1, out.root.path)
+    assert rows_of(too_early, "n_rows") == [(0,)] * 13 and data_files(out.root.path) == files
+
+
+def test_the_daily_run_takes_a_shops_own_settings(spark, tmp_path, out):
+    log = [
+        event(None, item_id, user=user, kv={"q": "奶粉罐"}, os="web")
+        for user, item_id in [("a", "1"), ("b", "1"), ("c", "2")]
+        for event in (view, click)
+    ]
+    data_dir = write_tables(tmp_path / "in", **{**SHOP, "search_log": log})
+    words = frame(spark, "raw_text string", [("奶粉",), ("罐",)])
+    settings = {
+        "rules": LogRules.from_settings({"keyword_keys": ["q"], "minimum_versions": {"web": "1"}}),
+        "lexicon": segmentation.train(segmentation.whole_words(words)),
+        "grader": "threshold",
+        "database": "own_settings",
+    }
+    daily.daily_run(spark, data_dir, DAY, out.root.path, **settings)
+    assert rows_of(spark.table("own_settings.query_profiles"), "term_query") == [("奶粉 罐",)]
+    document = json.loads(spark.table("own_settings.serving").first().cate_info)
+    assert [entry["cat_lv"] for entry in document["leaf_cate"]] == ["A", "C"]
+
 
 def test_a_day_is_done_again_after_another_day_has_replaced_its_tables(
     spark, tmp_path, out, monkeypatch
@@ -238,10 +309,7 @@ def test_a_day_is_done_again_after_another_day_has_replaced_its_tables(
     both_days = dict.fromkeys(RAW_TABLES, [{"pt": DAY}, {"pt": DAY + 1}])
     data_dir, days_run = write_tables(tmp_path / "in", **both_days), []
 
-    def step(run):
-        days_run.append(run.facts.day)
-        return run.facts.item
-
+    step = daily.Step((), lambda run: days_run.append(run.facts.day), lambda run, _: run.facts.item)
     monkeypatch.setattr(daily, "PHASES", [{"step": step}])
     for day in (DAY, DAY, DAY + 1, DAY):
         daily.daily_run(spark, data_dir, day, out.root.path)
@@ -262,7 +330,10 @@ def test_the_daily_run_reports_inputs_that_lack_the_day(spark, tmp_path, out, mo
         daily.daily_run(spark, data_dir, DAY, out.root.path, require_inputs=True)
     assert not out.root.exists()
 
-    monkeypatch.setattr(daily, "PHASES", [{"levels": daily.PHASES[0]["category_levels"]}])
-    daily.daily_run(spark, data_dir, DAY, out.root.path)
-    assert "brand_snapshot" in caplog.text
-    assert not (out.root / "done").exists()
+    steps = {name: daily.PHASES[0][name] for name in ("category_levels", "brand_term_dictionary")}
+    monkeypatch.setattr(daily, "PHASES", [steps])
+    early = daily.daily_run(spark, data_dir, DAY, out.root.path)
+    assert "brand_term_dictionary waits for 20240722 in brand_snapshot" in caplog.text
+    assert [mark.stem for mark in Path(out.path("done")).glob("*/*.json")] == ["category_levels"]
+    landed = daily.daily_run(spark, write_tables(tmp_path / "later", **SHOP), DAY, out.root.path)
+    assert (rows_of(early, "n_rows"), rows_of(landed, "n_rows")) == ([(0,), (5,)], [(1,), (5,)])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -98,12 +99,58 @@ def test_an_upsert_keeps_other_keys_and_can_delete(out, rows):
 
 
 def test_the_newest_value_wins_whenever_it_was_written(out, rows):
-    table = out.keyed("t", ["key"], prefer=[F.desc("pt")])
+    table = out.keyed("t", ["key"], prefer=["pt DESC"])
     table.upsert(rows(("a", 5), ("a", 4), ("b", 1)))
     assert rows_of(table.read()) == [("a", 5), ("b", 1)]
     assert rows_of(table.upsert(rows(("a", 3), ("b", 3))).read()) == [("a", 5), ("b", 3)]
 
 
+def test_a_merged_table_is_read_by_a_plain_scan(out, rows):
+    table = out.keyed("t", ["key"], prefer=["pt DESC"])
+    table.upsert(rows(("old", 1), ("gone", 1))).upsert(rows(), delete=rows(("gone", 1)))
+    for day in (2, 3, 6, 4, 5):
+        table.merge(rows(("daily", day)))
+    assert rows_of(table.read()) == [("daily", 6), ("old", 1)]
+    assert "Window" not in table.read()._jdf.queryExecution().optimizedPlan().toString()
+    assert rows_of(table.upsert(rows(("old", 7))).read()) == [("daily", 6), ("old", 7)]
+
+
+def test_names_show_the_current_rows_after_every_write(spark, tmp_path, rows):
+    out = Warehouse(spark, tmp_path / "the shop's", database="named")
+    writes = {
+        out.table("whole"): [
+            lambda table: table.replace(rows(("a", 1))),
+            lambda table: table.append(rows(("b", 1))),
+            lambda table: table.replace(rows(("c", 1))),
+        ],
+        out.dated("dated"): [
+            lambda table: table.replace_days(rows(("a", 20240101), ("b", 20240102), ("c", 20240103))),
+            lambda table: table.replace_days(rows(("new", 20240102)), [20240102, 20240103]),
+            lambda table: table.expire(20240102, keep_days=1),
+        ],
+        out.keyed("keyed", ["key"]): [
+            lambda table: table.merge(rows(("a", 1), ("b", 1))),
+            lambda table: table.upsert(rows(("a", 2)), delete=rows(("b", 1))),
+        ],
+    }
+    for table, steps in writes.items():
+        for write in steps:
+            write(table)
+            assert rows_of(spark.sql(f"FROM named.{Path(table.path).name}")) == rows_of(table.read())
+    assert rows_of(spark.sql("SHOW PARTITIONS named.dated")) == [("pt=20240102",)]
+
+    Warehouse(spark, out.root.path, database="reopened").table("whole")
+    assert rows_of(spark.table("reopened.whole")) == [("c", 1)]
+
+
+def test_a_table_that_owns_its_data_keeps_its_name(spark, tmp_path, rows):
+    out = Warehouse(spark, tmp_path, database="shared")
+    rows(("theirs", 1)).write.saveAsTable("shared.t")
+    with pytest.raises(ValueError, match="owns its data"):
+        out.table("t").replace(rows(("ours", 1)))
+    assert rows_of(spark.table("shared.t")) == [("theirs", 1)]
+
+
 def test_batches_are_applied_once_also_across_compactions(out, rows, monkeypatch):
     monkeypatch.setattr(tables, "COMPACT_AT", 2)
     plain, dated, keyed = out.table("plain"), out.dated("dated"), out.keyed("keyed", ["pt"])
@@ -133,6 +180,12 @@ def test_working_folders_go_at_the_end_of_their_scope(rows):
     assert rows_of(outer) == [("a", 1)]
 
 
+def test_a_scope_spares_the_working_folders_of_other_threads(rows):
+    with scratch.scratch_scope(), ThreadPoolExecutor() as pool:
+        theirs = pool.submit(scratch.materialize, rows(("a", 1))).result()
+    assert rows_of(theirs) == [("a", 1)]
+
+
 def test_a_cluster_never_gets_a_machine_local_working_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
