@@ -1,18 +1,18 @@
-"""Streams over clicks whose state is a stored table, of which a batch reads only its own days."""
+"""Streams over clicks. Their state is kept by key, so a batch costs the same all day long."""
 
 from __future__ import annotations
 
+from collections import Counter
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislemap.operators import catalog, events
-from aislemap.operators.groups import join_groups, with_group_totals
 from aislemap.operators.scoring import CLICK_WEIGHT, LAST_CLICK_BONUS
-from aislemap.sources.inputs import days_present, scan_days
 from aislemap.sources.scratch import materialize
-from aislemap.sources.tables import Table
 from aislemap.sources.warehouse import Warehouse
-from aislemap.streaming.runner import TableStream, cached
+from aislemap.streaming.runner import TableStream
 
 _QUERY_DAY = ["pt", "key_word"]
 _SEARCH = [*_QUERY_DAY, "raw_uid"]
@@ -23,88 +23,80 @@ def click_ingest(log: DataFrame, out: Warehouse) -> TableStream:
     """The distinct search clicks, by day. A repeat is dropped however late it comes."""
     clicks, table = events.search_clicks(log), out.dated("search_clicks")
     table.create(clicks.schema)
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            stored = table.read(days_present(batch))
-            unseen = join_groups(batch.distinct(), stored, batch.columns, "left_anti")
-            table.append(unseen, batch_id)
-
-    return TableStream(clicks, apply_batch, table)
+    return TableStream(clicks.dropDuplicates(), table.append, table)
 
 
 def last_click_scores(log: DataFrame, out: Warehouse) -> TableStream:
     """Daily click weights per keyword and item; a later click takes over its visitor's bonus."""
-    history, totals = out.table("last_click_history"), out.keyed("last_click_scores", _PAIR)
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.groupBy(*_SEARCH, "item_id", "ts").count()
-        searches, days = _record(history, arrived, _SEARCH, batch_id)
-        changes = _count_changes(searches)
-        if totals.exists():
-            before = scan_days(totals.read(), days).drop("weight")
-            before = before.toDF(*_PAIR, "old_clicks", "old_last")
-            changes = changes.join(before, _PAIR, "left").selectExpr(
-                *_PAIR,
-                "n_clicks + coalesce(old_clicks, 0) AS n_clicks",
-                "n_last + coalesce(old_last, 0) AS n_last",
-            )
-        weight = F.expr(f"{CLICK_WEIGHT} * n_clicks + {LAST_CLICK_BONUS} * n_last")
-        totals.upsert(changes.withColumn("weight", weight), batch_id)
-
-    return TableStream(events.search_clicks(log), apply_batch, totals)
-
-
-def _count_changes(clicks: DataFrame) -> DataFrame:
-    """What the new clicks add to each pair's counts, less the bonuses that they take away."""
-    timed = with_group_totals(
-        clicks, _SEARCH, last_now=F.max("ts"), last_before=F.expr("max(if(is_new, NULL, ts))")
+    clicks, table = events.search_clicks(log), out.keyed("last_click_scores", _PAIR)
+    totals = (
+        clicks.selectExpr(*_PAIR, "1L AS n_clicks", "0L AS n_last")
+        .unionByName(_bonus_moves(clicks).withColumn("n_clicks", F.lit(0)))
+        .groupBy(*_PAIR)
+        .agg(*[F.sum(name).alias(name) for name in ("n_clicks", "n_last")])
+        .withColumn("weight", F.expr(f"{CLICK_WEIGHT} * n_clicks + {LAST_CLICK_BONUS} * n_last"))
     )
-    gained, lost = "if(ts = last_now, count, 0)", "if(ts = last_before AND NOT is_new, count, 0)"
+    return TableStream(totals, table.upsert, table, output_mode="update")
+
+
+def _bonus_moves(clicks: DataFrame) -> DataFrame:
+    """How many last clicks each item gains or loses, in ``n_last``.
+
+    A search's state is its last time and the items clicked then. Each task passes on only its own
+    latest clicks of a search, so a crawler's are never gathered.
+    """
+
+    def keep_latest(batches):
+        for batch in batches:
+            latest = batch[batch.ts == batch.groupby(_SEARCH, dropna=False).ts.transform("max")]
+            yield latest.groupby(list(batch.columns), dropna=False, as_index=False).size()
+
+    def move_bonus(search, batches, state):
+        last_ts, items, counts = state.get if state.exists else (None, [], [])
+        before = Counter(dict(zip(items, counts)))
+        after = before.copy()
+        for batch in batches:
+            for ts, item, n in zip(*(batch[name].tolist() for name in ("ts", "item_id", "size"))):
+                if last_ts is None or ts > last_ts:
+                    last_ts, after = ts, Counter()
+                if ts == last_ts:
+                    after[item] += n
+        state.update((last_ts, list(after), list(after.values())))
+        after.subtract(before)
+        if moves := [(*search[:2], item, n) for item, n in after.items() if n]:
+            yield pd.DataFrame(moves, columns=[*_PAIR, "n_last"])
+
+    timed = clicks.where("ts IS NOT NULL").select(*_SEARCH, "ts", "item_id")
     return (
-        timed.groupBy(*_PAIR)
-        .agg(
-            F.expr("sum(if(is_new, count, 0)) AS n_clicks"),
-            F.expr(f"sum({gained} - {lost}) AS n_last"),
+        timed.mapInPandas(keep_latest, f"{timed.schema.toDDL()}, size bigint")
+        .groupBy(*_SEARCH)
+        .applyInPandasWithState(
+            move_bonus,
+            outputStructType="pt bigint, key_word string, item_id string, n_last bigint",
+            stateStructType="last_ts bigint, items array<string>, counts array<bigint>",
+            outputMode="append",
+            timeoutConf="NoTimeout",
         )
-        .where("n_clicks != 0 OR n_last != 0")
     )
 
 
 def top_category(log: DataFrame, item: DataFrame, levels: DataFrame, out: Warehouse) -> TableStream:
     """Each keyword's most clicked leaf of the day, under a fixed catalogue."""
-    history, leaders = out.table("category_click_counts"), out.keyed("top_category", _QUERY_DAY)
+    table = out.keyed("top_category", _QUERY_DAY)
     leaf_items = materialize(catalog.on_leaves(catalog.item_categories(item), levels))
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        filed = catalog.join_items(batch.groupBy(*_PAIR).count(), leaf_items)
-        arrived = filed.select(*_QUERY_DAY, "cid", "count")
-        counts, _ = _record(history, arrived, _QUERY_DAY, batch_id)
-        changed = (
-            counts.groupBy(*_QUERY_DAY, "cid")
-            .agg(F.sum("count").alias("n_clicks"))
-            .groupBy(*_QUERY_DAY)
-            .agg(
-                F.expr("min(struct(-n_clicks, cid)).cid AS cid"),
-                F.max("n_clicks").alias("n_clicks"),
-                F.sum("n_clicks").alias("total_clicks"),
-                F.count("*").alias("n_categories"),
-            )
+    # With room for every leaf, this summary never drops or estimates a count.
+    n_leaves = levels.count() + 1
+    counts = F.expr(f"approx_top_k(cid, {n_leaves}, {max(n_leaves, 8)}) AS counts")
+    leaders = (
+        catalog.join_items(events.search_clicks(log), leaf_items)
+        .groupBy(*_QUERY_DAY)
+        .agg(counts, F.count("*").alias("total_clicks"))
+        .selectExpr(
+            *_QUERY_DAY,
+            "array_min(transform(counts, c -> struct(-c.count, c.item))).item AS cid",
+            "array_max(counts.count) AS n_clicks",
+            "total_clicks",
+            "bigint(size(counts)) AS n_categories",
         )
-        leaders.upsert(changed, batch_id)
-
-    return TableStream(events.search_clicks(log), apply_batch, leaders)
-
-
-def _record(
-    history: Table, rows: DataFrame, group: list[str], batch_id: int
-) -> tuple[DataFrame, list[int]]:
-    """Append a batch's rows to a history.
-
-    Returns all rows, old and ``is_new``, of the groups that the batch touches, and its days.
-    """
-    filed = rows.withColumn("batch", F.expr(f"{batch_id}L")).sortWithinPartitions("pt")
-    stored = history.append(filed, batch_id).read().withColumn("is_new", F.col("batch") == batch_id)
-    touched = stored.where("is_new").select(*group).distinct()
-    days = days_present(stored.where("is_new"))
-    return join_groups(scan_days(stored, days), touched, group, "left_semi"), days
+    )
+    return TableStream(leaders, table.upsert, table, output_mode="update")

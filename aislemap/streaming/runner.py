@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from aislemap.session import task_count
-from aislemap.sources.inputs import SCHEMAS, read_table, table_path
+from aislemap.sources.files import Location
+from aislemap.sources.inputs import SCHEMAS, InputError, read_table, table_path
 from aislemap.sources.tables import DatedTable, KeyedTable
 from aislemap.sources.warehouse import Warehouse
 
@@ -62,11 +63,13 @@ class TableStream:
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the settings that a stream copies when it starts, where the session has none.
 
-    State without a watermark outgrows the heap, so it is kept in RocksDB.
+    State without a watermark outgrows the heap, so it is kept in RocksDB. Nor can a row be late
+    without one, so Spark need not refuse a chain of stateful operators for fear of that.
     """
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
         "spark.sql.shuffle.partitions": str(task_count(spark)),
     }
     with _starting:
@@ -94,12 +97,14 @@ def stream_table(data_dir: str, name: str, out: Warehouse, batches: int = 3) ->
     """An input table as a file stream that takes what is there now in about ``batches`` batches.
 
     A folder is streamed in place, and files that are added to it later are picked up. A table that
-    is a single file is first cut into pieces under ``out``, since a batch takes whole files.
+    is a single file is first cut into pieces under ``out``, since a batch takes whole files. If that
+    file has changed since, its new rows cannot be told from the old, and ``InputError`` is raised.
     """
     table = read_table(out.spark, data_dir, name)
     path, files = table_path(data_dir, name), table.inputFiles()
     if len(files) == 1 and files[0].endswith(f"/{name}.parquet"):
         pieces = out.table(f"{name}_pieces")
+        _refuse_if_changed(Location(out.spark, path), Location(out.spark, pieces.path) / "source")
         if not pieces.exists():
             batch_rows = math.ceil(table.count() / batches)
             task_rows = max(batch_rows // task_count(out.spark), _SMALLEST_PIECE_ROWS)
@@ -108,3 +113,14 @@ def stream_table(data_dir: str, name: str, out: Warehouse, batches: int = 3) ->
     per_batch = min(max(math.ceil(len(files) / batches), 1), MAX_FILES_PER_BATCH)
     reader = out.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", per_batch)
     return reader.parquet(path)
+
+
+def _refuse_if_changed(source: Location, record: Location) -> None:
+    seen = f"{source.size()} bytes, changed at {source.modified_ms()}"
+    if not record.exists():
+        record.create_text(seen)
+    elif record.read_text() != seen:
+        raise InputError(
+            f"{source.path} has changed since the stream began; "
+            "deliver new rows as new files in a folder, or use a new output folder"
+        )

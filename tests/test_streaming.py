@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import threading
 from dataclasses import replace
 from unittest.mock import patch
 
@@ -11,6 +12,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from aislemap.operators.catalog import flatten_categories
+from aislemap.sources.inputs import InputError
+from aislemap.sources.tables import StoredTable
 from aislemap.streaming import clicks, counters, documents, jobs, visits
 from aislemap.streaming.runner import stream_table
 from tests.support import (
@@ -67,6 +70,29 @@ def test_a_single_file_is_streamed_in_several_batches(tmp_path, out):
     assert len(sizes) == 3 and sum(sizes) == 10
 
 
+def test_a_single_file_that_has_changed_is_refused(tmp_path, out):
+    stream_table(write_tables(tmp_path / "in", search_log=[click()] * 3), "search_log", out)
+    with pytest.raises(InputError, match="has changed"):
+        stream_table(write_tables(tmp_path / "in", search_log=[click()] * 6), "search_log", out)
+
+
+@pytest.mark.parametrize(
+    "job", [jobs.stream_click_ingest, jobs.stream_last_click_scores, jobs.stream_top_category]
+)
+def test_no_batch_of_a_click_stream_reads_stored_rows(spark, tmp_path, job):
+    tables = {"item_snapshot": [item(1, 100)], "category_snapshot": categories()}
+    data_dir = write_tables(tmp_path, search_log=[click(ts=ts) for ts in range(9)], **tables)
+    readers, load = [], StoredTable._load
+
+    def watched_load(*arguments):
+        readers.append(threading.current_thread())
+        return load(*arguments)
+
+    with patch.object(StoredTable, "_load", watched_load):
+        assert not job(spark, data_dir).isEmpty()
+    assert set(readers) == {threading.current_thread()}
+
+
 @pytest.mark.parametrize(
     "job",
     [jobs.stream_last_click_scores, jobs.stream_click_attribution, jobs.stream_search_sessions],
