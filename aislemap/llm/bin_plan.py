@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 
 class Placement(NamedTuple):
-    """``per_bin`` items of ``length`` lie from ``offset`` on in ``n_bins`` bins from ``first_bin``."""
+    """``n_bins`` bins from ``first_bin`` on hold ``per_bin`` items of ``length`` at ``offset``."""
 
     length: int
     per_bin: int
@@ -71,7 +71,7 @@ def _dominant_partners(stock: _Stock, room: int) -> tuple[int, ...] | None:
     if len(smallest) == 3 and sum(smallest) <= room:
         return None
     second = stock.largest_within(room - best, beside=best)
-    # A rival pair is beaten if it fits in the place of the best, or its shorter item in the second's.
+    # A rival pair is beaten if it fits in the best's place, or its shorter item in the second's.
     for shorter in stock.lengths_between(second + 1, room // 2):
         longer = stock.largest_within(room - shorter, beside=shorter)
         if longer >= shorter and longer + shorter > best:

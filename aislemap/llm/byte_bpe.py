@@ -10,7 +10,7 @@ from __future__ import annotations
 import base64
 import json
 import zlib
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import accumulate, chain
 from pathlib import Path
 
@@ -47,7 +47,7 @@ RANKS_PER_BUCKET = 6
 
 
 class Vocabulary:
-    """The byte strings of a trained encoding, whose ranks are both their ids and the merge order."""
+    """The byte strings of a trained encoding, whose ranks are their ids and their merge order."""
 
     def __init__(self, ranks: Mapping[bytes, int]):
         if any(bytes([byte]) not in ranks for byte in range(256)):
@@ -89,7 +89,9 @@ class Vocabulary:
         return F.array_join(F.transform(ids, lambda i: F.get(table, i)), "", "�").cast("binary")
 
 
-def encode_documents(docs: DataFrame, vocabulary: Vocabulary, table_size: int = 1 << 20) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, vocabulary: Vocabulary, table_size: int = 1 << 20
+) -> DataFrame:
     """Encode every whole text as tiktoken does without special tokens: ``doc_id, ids``.
 
     Every row is encoded alone, whatever its id, and a null or empty text has no ids. At most
@@ -116,7 +118,7 @@ def _literal(value: list, schema: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), schema)
 
 
-def _fold_merges(single_bytes: Column, rank_of) -> Column:
+def _fold_merges(single_bytes: Column, rank_of: Callable[[Column], Column]) -> Column:
     """Merge the neighbours of the least rank, wherever they stand, until none have a rank.
 
     Training gives a piece a higher rank than its parts, so a merge never makes a pair that should
@@ -153,23 +155,17 @@ def _merge_least(state: Column) -> Column:
     def due(i: Column) -> Column:
         return F.get(state["ranks"], i).eqNullSafe(state["least"])
 
-    def merged(merges: Column) -> Column:
+    def merged(marks: Column) -> Column:
         def piece_at(piece: Column, i: Column) -> Column:
-            pair = F.when(F.get(merges, i), F.concat(piece, F.get(pieces, i + 1)))
-            return pair.when(F.get(merges, i - 1), None).otherwise(piece)
+            opens, closes = (F.substring(marks, i + shift, 1) == b"1" for shift in (2, 1))
+            return F.when(opens, F.concat(piece, F.get(pieces, i + 1))).when(~closes, piece)
 
         return F.filter(F.transform(pieces, piece_at), lambda piece: piece.isNotNull())
 
     # In a run such as "aaaaa" the due pairs overlap, and every other one from the left merges.
-    marks = F.array_join(F.transform(pieces, lambda _, i: F.when(due(i), "1").otherwise("0")), "")
-    thinned = F.replace(marks, F.lit("11"), F.lit("10")).cast("binary")
-    return let(
-        let(
-            thinned,
-            lambda bits: F.transform(pieces, lambda _, i: F.substring(bits, i + 1, 1) == b"1"),
-        ),
-        merged,
-    )
+    all_due = F.array_join(F.transform(pieces, lambda _, i: F.when(due(i), "1").otherwise("0")), "")
+    marks = F.concat(F.lit("0"), F.replace(all_due, F.lit("11"), F.lit("10")))
+    return let(marks.cast("binary"), merged)
 
 
 def _split(texts: ArrowColumn) -> tuple[pa.Array, Ragged]:
@@ -229,7 +225,7 @@ class _WordTable:
         self._words, self._ids = (contiguous(column) for column in encoded.take(order).columns)
 
     def look_up(self, texts: ArrowColumn) -> dict[str, pa.Array]:
-        """Each text as the ``rare`` words that are not here, and the ``runs`` of ids around them."""
+        """Each text as its ``rare`` words, which are not here, between ``runs`` of known ids."""
         words, codes = _split(texts)
         places = self._hashes.searchsorted(self._hash(words)).clip(max=len(self._hashes) - 1)
         known = pc.equal(self._words.take(places), words)

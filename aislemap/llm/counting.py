@@ -103,7 +103,8 @@ def _requests(block: int, keys: np.ndarray, counts: np.ndarray, n_buckets: int)
 
 
 def _answer(requests: pa.Table) -> pa.Table:
-    (tags, offsets), (counts, _) = unpack_uint32(requests["tags"]), unpack_uint32(requests["counts"])
+    tags, offsets = unpack_uint32(requests["tags"])
+    counts, _ = unpack_uint32(requests["counts"])
     _, places = np.unique(tags, return_inverse=True)
     totals = np.bincount(places, counts).clip(max=np.iinfo(np.uint32).max)
     answers = pack_uint32(totals[places], offsets)

@@ -74,7 +74,7 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5
     Among equal ids a hash of the text decides. Of rows equal in id and text, any one stays.
     """
     name = unused_name(docs, "doc")
-    later = _components(docs, threshold, width).where("doc != first").select(F.col("doc").alias(name))
+    later = _components(docs, threshold, width).where("doc != first").select("doc").toDF(name)
     distinct = docs.withColumn(name, document_key()).dropDuplicates([name])
     return distinct.join(later, name, "left_anti").drop(name)
 
@@ -103,8 +103,7 @@ def _components(docs: DataFrame, threshold: float, width: int) -> DataFrame:
         .groupBy("leader", "low", "high")
         .applyInArrow(lambda pair: _multiply(bound, pair), "a bigint, b bigint, n_links bigint")
     )
-    joined = join_groups(rows.drop("shared"), _node_results(nodes, links, bound), ["digest"], "left")
-    return joined.selectExpr(
+    return join_groups(rows, _node_results(nodes, links, bound), ["digest"], "left").selectExpr(
         "doc",
         "size AS n_shingles",
         "coalesce(n_links, 0) AS n_links",
@@ -115,7 +114,7 @@ def _components(docs: DataFrame, threshold: float, width: int) -> DataFrame:
 def _reduced_rows(
     bound: _Threshold, block: pa.Table, sets: ShingleSets, counts: np.ndarray
 ) -> pa.Table:
-    """Each row's ``shared`` columns, rarest first, and their ``digest``; none if they are too few."""
+    """Each row's ``shared`` columns, rarest first, and their ``digest``; none if too few."""
     sizes = np.diff(sets.offsets)
     shared = np.flatnonzero(counts > 1)
     offsets = shared.searchsorted(sets.offsets)
@@ -171,7 +170,7 @@ def _block_pairs(nodes: DataFrame) -> DataFrame:
 
 
 def _multiply(bound: _Threshold, pair: pa.Table) -> pa.Table:
-    """For each linked node ``a`` of two blocks, its links there and a node ``b`` of its component."""
+    """Each linked node ``a`` of two blocks, its links there, and a node ``b`` of its component."""
     node, size, copies, block, low, high = (
         pair[name].to_numpy() for name in ("node", "size", "copies", "block", "low", "high")
     )
@@ -202,7 +201,7 @@ def _multiply(bound: _Threshold, pair: pa.Table) -> pa.Table:
 
 
 def _node_results(nodes: DataFrame, links: DataFrame, bound: _Threshold) -> DataFrame:
-    """For the ``digest`` of each node that has links, their number and the component's ``first``."""
+    """The ``digest`` of each node that has links, their number, and its component's ``first``."""
     outside = links.groupBy(F.col("a").alias("node")).agg(F.sum("n_links").alias("outside"))
     # The rows of one node overlap in exactly their shared columns.
     n_shared = F.col("prefix_size") - 1 + F.ceil(F.col("size") * bound.above / bound.below)

@@ -87,7 +87,8 @@ def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index all embeddings, and find the ten nearest of each whose id is divisible by 100."""
     vectors = read_table(spark, data_dir, "embeddings")
-    return neighbours.search_index(neighbours.build_index(vectors), vectors.where("vec_id % 100 = 0"))
+    queries = vectors.where("vec_id % 100 = 0")
+    return neighbours.search_index(neighbours.build_index(vectors), queries)
 
 
 def stored_tokens(

@@ -118,7 +118,9 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
         return pa.StructArray.from_arrays([pa.array(names).take(best), score], ["lang", "score"])
 
     name = unused_name(docs, "language")
-    verdict = F.arrow_udf(identify, "lang string, score double")(F.col("text").cast("string"))
+    # Spark would copy a deterministic function into a later filter, and so run it twice.
+    judge = F.arrow_udf(identify, "lang string, score double").asNondeterministic()
+    verdict = judge(F.col("text").cast("string"))
     results = {"lang_pred": F.col(name)["lang"], "score": F.col(name)["score"]}
     return docs.withColumn(name, verdict).withColumns(results).drop(name)
 

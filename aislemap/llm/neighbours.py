@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by Euclidean distance, over shards of robust-pruned graphs.
 
-Vectors are rows of ``vec_id`` and ``embedding``. They are dealt by hash into shards of bounded size,
-so neither a cluster nor a group of copies can crowd one. Every query searches every shard, and the
-shards' best are merged.
+Vectors are rows of ``vec_id`` and ``embedding``. They are dealt by hash into shards of bounded
+size, so neither a cluster nor a group of copies can crowd one. Every query searches every shard,
+and the shards' best are merged.
 
 A vector that is null, empty or zero, or that holds a null or a number that is not finite, takes no
 part, and neither does one without an id. Rows equal in id and vector count once. Vectors are only
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislemap.llm.arrays import from_lists, offsets_of, ranges, to_lists
+from aislemap.llm.arrays import Ragged, from_lists, offsets_of, ranges, to_lists
 from aislemap.llm.pruned_graph import POINTS_AT_ONCE, Graph, build_graph
 from aislemap.llm.runtime import settle, ship_library
 from aislemap.operators.groups import join_groups, partition_by, top_per_group
@@ -67,7 +67,7 @@ def build_index(
         columns = {name: shard[name].take(firsts) for name in ("dimension", "shard", "embedding")}
         columns["node"], columns["is_entry"] = numbers, np.isin(numbers, graph.entries)
         columns["vec_ids"] = to_lists(ids, offsets_of(np.bincount(nodes)))
-        columns["edges"] = to_lists(graph.edges[real].astype(np.int32), offsets_of(real.sum(axis=1)))
+        columns["edges"] = to_lists(np.int32(graph.edges[real]), offsets_of(real.sum(axis=1)))
         return pa.table(columns)
 
     shards = partition_by(dealt, "dimension", "shard").groupBy("dimension", "shard")
@@ -166,7 +166,12 @@ def _nearest(
 
 
 def _best_rows(
-    graph: Graph, members: tuple, queries: pa.RecordBatch, nodes: np.ndarray, k: int, skip_own: bool
+    graph: Graph,
+    members: Ragged,
+    queries: pa.RecordBatch,
+    nodes: np.ndarray,
+    k: int,
+    skip_own: bool,
 ) -> pa.Table:
     """The ``k`` best ids among each query's ``nodes``, by exact distance."""
     all_ids, offsets = members

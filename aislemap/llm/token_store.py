@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 import struct
 import uuid
 from collections.abc import Iterable, Iterator
@@ -60,6 +61,10 @@ class _Format:
         digest = hashlib.sha256(self.dictionary).digest()
         return struct.pack("<II", SKIPPABLE_FRAME, len(digest)) + digest
 
+    def connect(self) -> tuple[FileSystem, str]:
+        """The file system and the path of the folder. Hadoop and pyarrow name S3 differently."""
+        return FileSystem.from_uri(re.sub("^s3a:", "s3:", self.folder))
+
 
 class TokenStore:
     """A store in a folder that Spark, and pyarrow on every executor, can reach."""
@@ -174,7 +179,7 @@ def _write_files(
     """Write a task's texts and yield their index rows, with ``start`` counted within the file."""
     dictionary = zstandard.ZstdCompressionDict(layout.dictionary)
     compressor = zstandard.ZstdCompressor(COMPRESSION_LEVEL, dictionary, write_checksum=True)
-    file_system, folder = FileSystem.from_uri(layout.folder)
+    file_system, folder = layout.connect()
     pending = text_portions(batches, BYTES_AT_ONCE)
     for number, first in enumerate(pending):
         # Every attempt has names of its own, and Spark commits the index rows of only one.
@@ -205,7 +210,7 @@ def _write_files(
 
 def _read_frames(batches: Iterable[pa.RecordBatch], layout: _Format) -> Iterator[pa.RecordBatch]:
     decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(layout.dictionary))
-    file_system, folder = FileSystem.from_uri(layout.folder)
+    file_system, folder = layout.connect()
     for batch in batches:
         names = batch["file"].to_numpy(zero_copy_only=False)
         for entries in _runs(batch, run_starts(names)):

@@ -60,7 +60,7 @@ def cut_into_words(texts: ArrowColumn) -> tuple[pa.Array, Ragged]:
     last, second, third = (data.take(places - back, mode="clip") for back in (1, 2, 3))
     after_print = _IS_GRAPHIC.take(last) | _LEADS_TWO.take(second) | _LEADS_THREE.take(third)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[places] = np.where(_IS_BLANK.take(data[places]), after_print, _IS_ALPHANUMERIC.take(last))
+    is_cut[places] = np.where(_IS_BLANK[data[places]], after_print, _IS_ALPHANUMERIC.take(last))
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]

@@ -43,7 +43,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove repeated lines, and drop the documents of which that leaves only white space."""
-    return _in_same_columns(docs, lambda rows: _left(remove_repeated_lines(rows), "n_lines_removed"))
+    return _in_same_columns(
+        docs, lambda rows: _left(remove_repeated_lines(rows), "n_lines_removed")
+    )
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -81,7 +83,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _in_same_columns(docs: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply ``change`` with all further columns set aside, where its results cannot replace them."""
+    """Apply ``change`` with all further columns set aside, where it cannot replace them."""
     exposed = [name for name in docs.columns if name in ("doc_id", "text", "lang", "n_chars")]
     further = [docs[place] for place, name in enumerate(docs.columns) if name not in exposed]
     aside = unused_name(docs, "further")

@@ -50,5 +50,5 @@ def bag(rows, *names: str) -> Counter:
 
 def in_document_order(docs) -> list[tuple]:
     """The distinct ``doc_id, text`` of a table, as the deduplicating operators order them."""
-    ordered = docs.selectExpr("doc_id", "text", "xxhash64(text) AS h").distinct().orderBy("doc_id", "h")
-    return [(row.doc_id, row.text) for row in ordered.collect()]
+    keyed = docs.selectExpr("doc_id", "text", "xxhash64(text) AS hash").distinct()
+    return [(row.doc_id, row.text) for row in keyed.orderBy("doc_id", "hash").collect()]

@@ -42,7 +42,8 @@ def test_the_sample_corpus_makes_the_round_trip(spark, samples, sample_texts):
     expected = Counter()
     for doc_id, text in sample_texts.items():
         ids = encode(text or "")
-        digests = (sha256(part.encode()).hexdigest() for part in (" ".join(map(str, ids)), text or ""))
+        parts = " ".join(map(str, ids)), text or ""
+        digests = (sha256(part.encode()).hexdigest() for part in parts)
         expected[(doc_id, len(ids), *digests)] += 1
     found = jobs.encoding_round_trip(spark, samples)
     assert bag(found, *found.columns) == expected

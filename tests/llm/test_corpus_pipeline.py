@@ -25,7 +25,8 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark):
         None: prose(10, 60_000),
     }
     rows = [(n, text, "xx", "web", len(text or "")) for n, text in texts.items()]
-    rows += [rows[1], (10, "совсем другой язык", None, None, 0), (11, prose(11, 50), None, None, None)]
+    unlabelled = {10: "совсем другой язык", 11: prose(11, 50)}
+    rows += [rows[1], *((n, text, None, None, None) for n, text in unlabelled.items())]
     docs = start = documents(spark, rows, DOCUMENTS)
     kept = []
     for _, stage in corpus_pipeline.STAGES[:-1]:
@@ -46,7 +47,8 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark):
     }
 
 
-@pytest.mark.parametrize("rows", [[], [(1, "no label", None, None, None), (2, "?", None, None, None)]])
-def test_tables_without_rows_or_labels_pass_through(spark, tmp_path, rows):
+@pytest.mark.parametrize("texts, kept", [([], []), (["?", "no label"], [1])])
+def test_tables_without_rows_or_labels_pass_through(spark, tmp_path, texts, kept):
+    rows = [(n, text, None, None, None) for n, text in enumerate(texts)]
     spark.createDataFrame(rows, DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
-    assert [row.doc_id for row in corpus_pipeline.run(spark, tmp_path).collect()] == [1][: len(rows)]
+    assert [row.doc_id for row in corpus_pipeline.run(spark, tmp_path).collect()] == kept

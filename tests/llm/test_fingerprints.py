@@ -14,7 +14,7 @@ def shingles(text: str) -> set:
 
 
 def compared(spark, pairs) -> list:
-    rows = spark.createDataFrame([(a, b, b) for a, b in pairs], "text string, other string, b string")
+    rows = spark.createDataFrame(pairs, "text string, b string").withColumn("other", F.col("b"))
     return fp.compare_texts(rows, ["other"]).collect()
 
 
@@ -52,7 +52,8 @@ def test_parts_merge_into_the_sketch_of_the_whole(spark):
 
 
 def test_odd_rows_get_fingerprints_without_python(spark):
-    docs = fp.fingerprint_documents(documents(spark, odd_documents()).withColumn("sketch", F.lit(1)))
+    given = documents(spark, odd_documents()).withColumn("sketch", F.lit(1))
+    docs = fp.fingerprint_documents(given)
     rows = docs.withColumn("parsed", fp.from_hex(F.col("fingerprint"))).collect()
     assert sum(bag(rows, "doc_id").values()) == len(odd_documents())
     assert len(bag(rows, "text", "fingerprint")) == len(bag(rows, "text"))
@@ -65,4 +66,5 @@ def test_odd_rows_get_fingerprints_without_python(spark):
 
 def test_empty_texts_are_like_each_other_and_within_everything(spark):
     rows = compared(spark, [(None, ""), ("", "a b"), ("a b", None)])
-    assert [(row.other.resemblance, row.other.containment) for row in rows] == [(1, 1), (0, 1), (0, 0)]
+    assert [row.other.resemblance for row in rows] == [1, 0, 0]
+    assert [row.other.containment for row in rows] == [1, 1, 0]

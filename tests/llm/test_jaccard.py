@@ -17,7 +17,9 @@ RESULT = "doc_id", "n_shingles", "component_id", "n_links"
 
 def by_brute_force(rows, percent, width):
     words = [(text or "").encode().lower().split() for _, text in rows]
-    sets = [{tuple(w[i : i + width]) for i in range(max(len(w) - width + 1, bool(w)))} for w in words]
+    sets = [
+        {tuple(w[i : i + width]) for i in range(max(len(w) - width + 1, bool(w)))} for w in words
+    ]
     links = [
         [j for j, b in enumerate(sets) if a and i != j and 100 * len(a & b) >= percent * len(a | b)]
         for i, a in enumerate(sets)

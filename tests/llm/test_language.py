@@ -20,7 +20,7 @@ SYLLABLES = {
 
 @pytest.fixture(scope="module")
 def lessons(spark):
-    rows = [(0, prose(seed, 300, own), name) for name, own in SYLLABLES.items() for seed in range(6)]
+    rows = [(0, prose(n, 300, own), name) for name, own in SYLLABLES.items() for n in range(6)]
     useless = [(1, None, "l0"), (2, "123", "digits"), (3, prose(0, 50), None), rows[0]]
     return documents(spark, rows + useless, LABELLED)
 
@@ -43,12 +43,14 @@ def test_every_row_is_judged_by_its_whole_text(spark, lessons):
     assert bag(rows, "text", "lang_pred") == dict.fromkeys(expected.items(), 2)
     assert {row.language for row in rows} == {"kept"}
     for row in rows:
-        assert row.score == 0 if row.lang_pred == "und" or row.text == "漢字" else 0.7 < row.score <= 1
+        is_unknown = row.lang_pred == "und" or row.text == "漢字"
+        assert row.score == 0 if is_unknown else 0.7 < row.score <= 1
 
 
 def test_false_positives_of_crowded_filters_are_taken_off(lessons):
     crowded = train_language_filters(lessons, slot_bits=10)
-    shares, _ = crowded.shares(pa.array([prose(0, 4000, list("klmnopqrstuvwxyzабвгдежзиклмнопрст"))]))
+    foreign = prose(0, 4000, list("klmnopqrstuvwxyzабвгдежзиклмнопрст"))
+    shares, _ = crowded.shares(pa.array([foreign]))
     assert crowded.false_positive_rates.min() > 0.5
     assert shares.mean() < 0.1
 

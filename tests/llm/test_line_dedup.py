@@ -26,7 +26,8 @@ def by_brute_force(ordered, max_edits, min_length):
         for line in lines:
             core = line.strip(" \t\r\f\v")
             rivals = (other for other in seen if min(len(core), len(other)) >= min_length)
-            if not core or core not in seen and all(levenshtein(core, o) > max_edits for o in rivals):
+            repeats = core in seen or any(levenshtein(core, o) <= max_edits for o in rivals)
+            if not (core and repeats):
                 kept.append(line)
             seen.add(core)
         results[doc_id, text] = (doc_id, text and "\n".join(kept), len(lines) - len(kept))
@@ -60,8 +61,8 @@ def test_a_crowded_variant_and_very_long_lines(spark):
     stamps = [(n, f"This page was viewed by reader {chr(0x4E00 + n)} today") for n in range(3000)]
     long, run = prose(1, 30_000), "=" * 100_000
     rows = [*stamps, (-2, f"{long}\n{run}"), (-1, f"{long[:9]}{long[10:]}\nfresh\n{run}=")]
-    found = {row.doc_id: row.text for row in remove_repeated_lines(documents(spark, rows)).collect()}
-    assert {key: text for key, text in found.items() if text} == {
+    found = remove_repeated_lines(documents(spark, rows)).collect()
+    assert {row.doc_id: row.text for row in found if row.text} == {
         -2: f"{long}\n{run}",
         -1: "fresh",
         0: stamps[0][1],

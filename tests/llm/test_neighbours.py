@@ -14,8 +14,9 @@ VECTORS = "vec_id bigint, embedding array<double>"
 def by_brute_force(vectors: dict[int, np.ndarray], query_ids, k: int = 10) -> list[tuple]:
     found = []
     for query_id in query_ids:
-        others = (n for n in vectors if n != query_id and len(vectors[n]) == len(vectors[query_id]))
-        scores = sorted((np.sqrt(np.square(vectors[n] - vectors[query_id]).sum()), n) for n in others)
+        query = vectors[query_id]
+        others = (n for n in vectors if n != query_id and len(vectors[n]) == len(query))
+        scores = sorted((np.sqrt(np.square(vectors[n] - query).sum()), n) for n in others)
         found += [(query_id, rank, n, score) for rank, (score, n) in enumerate(scores[:k], 1)]
     return found
 
@@ -40,8 +41,8 @@ def test_pruning_keeps_one_edge_per_direction_unless_relaxed():
 @pytest.mark.parametrize("spread", [0.01, 10.0])
 def test_a_graph_finds_neighbours_in_tight_clusters_and_in_noise(spread):
     rng = np.random.default_rng(0)
-    points = rng.normal(size=(12, 48))[rng.integers(0, 12, 3100)] + rng.normal(0, spread, (3100, 48))
-    points, targets = points[:3000], points[3000:]
+    centres = rng.normal(size=(12, 48))[rng.integers(0, 12, 3100)]
+    points, targets = np.split(centres + rng.normal(0, spread, centres.shape), [3000])
     graph = build_graph(points, degree=32, width=64, alpha=1.2)
     found = graph.search(targets, 64)[0][:, :10]
     exact = np.square(points - targets[:, None]).sum(axis=2).argsort(axis=1)[:, :10]
@@ -54,7 +55,7 @@ def test_ties_copies_and_unusable_vectors(spark, monkeypatch):
     rng = np.random.default_rng(0)
     vectors = {n: rng.integers(1, 6, 3) * 1.0 if n % 3 else np.ones(3) for n in range(900)}
     vectors |= {1000: np.array([1.0, 0]), 1001: np.array([0, 1e30]), 1050: np.array([2.0])}
-    unusable = [None, [], [0.0, -0.0, 0.0], [1.0, None, 1.0], [1.0, np.nan, 1.0], [-np.inf, 1.0, 1.0]]
+    unusable = [None, [], [0.0, -0.0, 0.0], *([1.0, odd, 1.0] for odd in (None, np.nan, -np.inf))]
     rows = [(n, vector.tolist()) for n, vector in vectors.items()]
     rows += [*rows[:20], (None, [1.0] * 3), *((-50 * n, v) for n, v in enumerate(unusable, 1))]
     table = documents(spark, rows, VECTORS).selectExpr("*", "1 AS shard", "2 AS dimension")

@@ -57,7 +57,8 @@ def pieces_of(ids: list[int], capacity: int) -> list[tuple[int, int, bytes]]:
 def test_fixing_dominant_bins_keeps_the_optimum(items):
     fixed, rest = reduce_by_dominance(Counter(items), 24)
     left = list(Counter(rest).elements())
-    assert sorted([*left, *(n for lengths, copies in fixed for n in lengths * copies)]) == sorted(items)
+    taken = [n for lengths, copies in fixed for n in lengths * copies]
+    assert sorted(left + taken) == sorted(items)
     assert sum(copies for _, copies in fixed) + fewest_bins(left, 24) == fewest_bins(items, 24)
 
 
@@ -96,7 +97,8 @@ def test_sequences_hold_every_id_of_every_row(spark):
         for (doc_id, _), ids in zip(rows, whole_text_ids(path, [text for _, text in rows], 0))
         for piece in pieces_of(ids, 64)
     )
-    packed = pack_pieces(cut_into_pieces(documents(spark, rows), DocumentEncoder(spark, path, 0), 64), 64)
+    encoder = DocumentEncoder(spark, path, end_id=0)
+    packed = pack_pieces(cut_into_pieces(documents(spark, rows), encoder, 64), 64)
     found = packed.collect()
     assert bag(found, "doc_id", "piece", "start", "ids") == expected
     sequences = {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}

@@ -39,7 +39,7 @@ def test_the_sample_corpus_comes_back_in_id_order(spark, samples, sample_texts,
     assert stream.readall() == np.concatenate(all_ids).astype("<u2").tobytes()
 
     short = TokenStore(spark, tmp_path / "a store").index().where("n_tokens < 500").collect()
-    alone = [zstandard.compress(np.array(ids, "<u2").tobytes()) for ids in all_ids if len(ids) < 500]
+    alone = [zstandard.compress(np.array(ids, "<u2")) for ids in all_ids if len(ids) < 500]
     assert sum(row.size for row in short) < 0.9 * sum(map(len, alone))
 
 

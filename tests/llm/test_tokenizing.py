@@ -21,10 +21,10 @@ def whole_text_ids(path, texts, end_id: int) -> list[list[int]]:
 
 
 def assert_same_ids(spark, path):
-    rng, signs = random.Random(0), [*"".join(filter(None, ODD_TEXTS)), "'ll", *" .,\n" * 9, "à", "ß"]
+    rng, signs = random.Random(0), [*"".join(filter(None, ODD_TEXTS)), "'ll", *" .,\n" * 9, *"àß"]
     encoder = DocumentEncoder(spark, path, end_id=7)
-    batches = [["".join(rng.choices(signs, k=n % 50)) for n in range(3000)], ODD_TEXTS, [None], [" "]]
-    for texts in batches:
+    jumbled = ["".join(rng.choices(signs, k=n % 50)) for n in range(3000)]
+    for texts in (jumbled, ODD_TEXTS, [None], [" "]):
         ids, offsets = encoder(pa.array(["before", *texts])[1:])
         found = [some.tolist() for some in np.split(ids, offsets[1:-1])]
         assert found == whole_text_ids(path, texts, 7)

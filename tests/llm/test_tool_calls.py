@@ -14,8 +14,9 @@ from aislemap.llm.tool_calls import CALLS, link_tool_calls, serialise_chats
 from tests.llm.corpus import documents
 
 MESSAGES = (
-    f"conv_id bigint, turn bigint, role string, text string, tool_calls {CALLS}, tool_call_id string"
+    f"conv_id long, turn long, role string, text string, tool_calls {CALLS}, tool_call_id string"
 )
+SWITCHES = {"additionalProperties": {"type": "boolean"}}
 FORECAST = {
     "type": "object",
     "required": ["city"],
@@ -24,7 +25,7 @@ FORECAST = {
         "city": {"type": "string", "minLength": 2, "pattern": "^[A-Z]"},
         "days": {"type": ["integer", "null"], "minimum": 1, "exclusiveMaximum": 8},
         "unit": {"enum": ["C", "F"]},
-        "a.b": {"type": "array", "maxItems": 2, "items": {"additionalProperties": {"type": "boolean"}}},
+        "a.b": {"type": "array", "maxItems": 2, "items": SWITCHES},
     },
 }
 TOOLS = {"forecast": FORECAST, "any": {}}
@@ -53,13 +54,13 @@ def test_a_chat_is_ordered_and_written_canonically(spark):
         answering(1, 4, "a", "rain"),
     ]
     (chat,) = chats(spark, rows * 2)
-    arguments = {"a": True, "z": [1.5, {"x": "é", "y": None}]}
+    first, then = {"days": 2, "city": "Oslo"}, {"a": True, "z": [1.5, {"x": "é", "y": None}]}
     items = [
         {"type": "message", "role": "user", "content": 'Rain in "Oslo"?'},
         {"type": "message", "role": "assistant"},
-        {"type": "tool_call", "id": "a", "name": "forecast", "arguments": {"days": 2, "city": "Oslo"}},
+        {"type": "tool_call", "id": "a", "name": "forecast", "arguments": first},
         {"type": "tool_result", "id": "a", "name": "forecast", "content": "rain"},
-        {"type": "tool_call", "id": "b", "name": "any", "arguments": arguments, "depends_on": ["a"]},
+        {"type": "tool_call", "id": "b", "name": "any", "arguments": then, "depends_on": ["a"]},
         {"type": "tool_result", "id": "b", "name": "any", "content": "noted"},
         {"type": "message", "role": "assistant", "content": "Yes."},
     ]
@@ -119,11 +120,12 @@ def test_arguments_are_held_to_their_schema(spark):
     cases = {
         '{"city": "Oslo", "days": 7.0, "unit": "C", "a.b": [{"x": true}, 5]}': [],
         '{"city": "Oslo", "days": null}': [],
-        '{"city": "o", "days": 8}': ["$.city: minLength", "$.city: pattern", "$.days: exclusiveMaximum"],
+        '{"city": "o"}': ["$.city: minLength", "$.city: pattern"],
+        '{"city": "Oslo", "days": 8}': ["$.days: exclusiveMaximum"],
         '{"city": 12, "days": "3", "unit": "K"}': ["$.city: type", "$.days: type", "$.unit: enum"],
         '{"city": null, "days": 1.5}': ["$.city: type", "$.days: type"],
         '{"City": "Oslo"}': ["$.city: required", "$: additionalProperties"],
-        '{"city": "Oslo", "a.b": [{"x": 1}, {"y": 2}, {}]}': ["$.a.b: maxItems", "$.a.b[*].*: type"],
+        '{"city": "Oslo", "a.b": [{"x":1},{"y":2},{}]}': ["$.a.b: maxItems", "$.a.b[*].*: type"],
         '["Oslo"]': ["$: type"],
     }
     texts = spark.createDataFrame([(text,) for text in cases], "text string")
@@ -138,7 +140,8 @@ def test_an_endless_chat_is_written_in_bounded_records(spark):
     rows += [(None, None, None, f"line {n}", None, None) for n in range(1000)]
     rows += [(2, 0, "user", "long " * 300_000, None, None), (3, None, None, None, [None], None)]
     found = chats(spark, rows, turns_per_part=100, items_per_part=100)
-    assert sorted((c.part, c.n_messages) for c in found if c.conv_id == 1) == [(0, 100), (1, 100), (2, 50)]
+    parts = sorted((chat.part, chat.n_messages) for chat in found if chat.conv_id == 1)
+    assert parts == [(0, 100), (1, 100), (2, 50)]
     assert sum(chat.n_messages for chat in found) == len(rows)
     assert max(chat.n_messages for chat in found) < 150
 
