@@ -20,7 +20,7 @@ _ANY_TEXT = ""
 
 
 def train(examples: DataFrame) -> DataFrame:
-    """Learn from ``terms, label``: each ``feature``, its ``counts`` by label, and their ``total``."""
+    """Learn from ``terms, label``: each ``feature``, its ``counts`` by label, their ``total``."""
     return _label_counts(examples)
 
 

@@ -158,7 +158,7 @@ def _candidate_words(examples: DataFrame, words: DataFrame) -> DataFrame:
         F.transform(own, _shape).alias("own_shapes"),
     )
     short_runs = f"""flatten(transform(sequence(1, size(tokens)), stop ->
-        transform(sequence(1, least(stop, {SHORT_WORD})), n -> named_struct('stop', stop, 'n', n))))"""
+        transform(sequence(1, least(stop, {SHORT_WORD})), n -> struct(stop, n))))"""
     runs = f"""transform(concat({short_runs}, long_runs), run -> named_struct(
         'stop', run.stop,
         'word', array_join(slice(tokens, run.stop - run.n + 1, run.n), ''),

@@ -87,6 +87,10 @@ def similar_sets(
     if not popular.isEmpty():
         proposed = _jaccard_candidates(materialize(_with_tails(popular)), lenient)
         pairs = _add_overlap(pairs, proposed.where(comparable), _packed(popular))
+    return _reaching(pairs, threshold)
+
+
+def _reaching(pairs: DataFrame, threshold: float) -> DataFrame:
     return pairs.selectExpr(
         "word_a", "word_b", "n_shared / (size_a + size_b - n_shared) AS jaccard"
     ).where(F.col("jaccard") >= threshold)
@@ -115,9 +119,7 @@ def likely_similar_sets(members: DataFrame, threshold: float = 0.5) -> DataFrame
 
     packs = _packed(join_groups(entries, distinct.select("word"), ["word"], "left_semi"))
     links = _sum_overlaps(_overlap_in(packs, band_candidates(distinct, threshold).distinct()))
-    links = links.selectExpr(
-        "word_a AS first_a", "word_b AS first_b", "n_shared / (size_a + size_b - n_shared) AS jaccard"
-    ).where(F.col("jaccard") >= threshold)
+    links = _reaching(links, threshold).toDF("first_a", "first_b", "jaccard")
     pairs = links.union(distinct.selectExpr("word", "word", "1D"))
     for side in "ab":
         pairs = join_groups(pairs, _side(classed.select("word", "first"), side), [f"first_{side}"])

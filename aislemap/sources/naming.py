@@ -51,8 +51,8 @@ def _point_table(name: str, table: StoredTable, schema: StructType, levels: Sequ
     home = _quoted(folders[0] if folders and not levels else f"{table.path}/data")
     _keep_only(spark, name, "EXTERNAL", schema)
     split = f"PARTITIONED BY ({', '.join(levels)})" if levels else ""
-    columns = schema.toNullable().toDDL()
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {split} LOCATION {home}")
+    layout = f"({schema.toNullable().toDDL()}) USING parquet {split}"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {layout} LOCATION {home}")
     if levels:
         _point_partitions(spark, name, {_partition(folder, levels): folder for folder in folders})
     else:
@@ -78,7 +78,7 @@ def _point_partitions(spark: SparkSession, name: str, wanted: dict[str, str]) ->
 
 
 def _keep_only(spark: SparkSession, name: str, kind: str, schema: StructType) -> None:
-    """Free the name, unless it is of this kind and has these columns. A managed table is refused."""
+    """Free the name, unless it has this kind and these columns. A managed table is refused."""
     if not spark.catalog.tableExists(name):
         return
     found = spark.catalog.getTable(name).tableType

@@ -199,7 +199,7 @@ class KeyedTable(StoredTable):
         This suits a change to most of the keys, such as a day's predictions.
         """
         version, write = self._current(), self._new_write()
-        changes = rows.withColumns({"_deleted": F.lit(False), "_version": F.lit(version.number + 1)})
+        changes = rows.selectExpr("*", "false AS _deleted", f"{version.number + 1} AS _version")
         if version.folders:
             changes = self._load(version, version.folders).unionByName(changes)
         self._winners(changes).where("NOT _deleted").write.parquet(write.path)

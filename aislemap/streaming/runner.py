@@ -97,8 +97,8 @@ def stream_table(data_dir: str, name: str, out: Warehouse, batches: int = 3) ->
     """An input table as a file stream that takes what is there now in about ``batches`` batches.
 
     A folder is streamed in place, and files that are added to it later are picked up. A table that
-    is a single file is first cut into pieces under ``out``, since a batch takes whole files. If that
-    file has changed since, its new rows cannot be told from the old, and ``InputError`` is raised.
+    is a single file is first cut into pieces under ``out``, since a batch takes whole files. Once
+    that file changes, its new rows cannot be told from the old, and ``InputError`` is raised.
     """
     table = read_table(out.spark, data_dir, name)
     path, files = table_path(data_dir, name), table.inputFiles()

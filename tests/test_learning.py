@@ -45,7 +45,7 @@ def test_a_lone_example_has_nothing_to_learn_from(spark):
 
 def test_a_rare_label_and_every_title_of_a_product_stay_in_the_model(spark):
     examples = [*((n, "cup", 10) for n in range(49)), (49, "cup", 20), (49, "mug", 20)]
-    model = {row.feature: row.counts for row in classifier.train(frame(spark, EXAMPLES, examples)).collect()}
+    model = dict(classifier.train(frame(spark, EXAMPLES, examples)).drop("total").collect())
     assert (model["cup"], model["mug"]) == ({10: 49, 20: 1}, {20: 1})
 
 
@@ -104,7 +104,7 @@ def test_click_chances_follow_position_and_item_and_cover_the_unseen(spark):
 
 
 def test_very_likely_clicks_keep_different_chances(spark):
-    history = [("w", "1", 1, n > 1) for n in range(2000)] + [("w", "2", 1, n > 30) for n in range(2000)]
+    history = [("w", name, 1, n > cut) for name, cut in [("1", 1), ("2", 30)] for n in range(2000)]
     items = frame(spark, "item_snapshot", [item(1, 5), item(2, 6)])
     model = click_model.train(slot_frame(spark, history + [("w", "3", 1, False)] * 2000), items)
     scored = click_model.predict(slot_frame(spark, [history[0], history[-1]]), items, model)
@@ -132,17 +132,18 @@ def test_recommendations_prefer_neighbours_and_fill_up_with_popular_items(spark)
 
 
 def test_reachable_items_come_before_best_sellers(spark):
-    """The nearest 20 of each of the keyword's items are all its own, and item 101 is two steps off."""
+    """The nearest 20 of the keyword's items are all its own, and item 101 is two steps off."""
     edges = [("own", n, 50) for n in range(30)] + [("other", 999, 10_000)]
     edges += [("near", 0, 1), ("near", 100, 1), ("far", 100, 1), ("far", 101, 1)]
     clicks = frame(spark, EDGES, edges)
-    model = materialize(recommendation.item_neighbours(clicks)), recommendation.item_popularity(clicks)
+    neighbours = materialize(recommendation.item_neighbours(clicks))
+    model = neighbours, recommendation.item_popularity(clicks)
     found = recommendation.recommend(clicks, *model, k=3).where("key_word = 'own'")
     assert rows_of(found, "rank", "item_id") == [(1, 100), (2, 101), (3, 999)]
 
 
 def test_all_titles_of_a_product_hold_words(spark):
-    products = frame(spark, "product_snapshot", [(1, 5, title, 1, DAY) for title in ("apple", "sofa")])
+    products = frame(spark, "product_snapshot", [(1, 5, "apple", 1, DAY), (1, 5, "sofa", 1, DAY)])
     words = vocabulary.title_words(products, frame(spark, "term_query string", [("apple sofa",)]))
     assert sorted(words.first().title_words) == ["apple", "sofa"]
 

@@ -185,7 +185,7 @@ def test_a_second_expiry_removes_nothing(spark, shop, out):
 
 
 def test_expiry_lists_the_folders_that_an_earlier_run_left(spark, shop, out, tmp_path, caplog):
-    out.dated("serving_history").replace_days(frame(spark, "serving_history", SHOP["serving_history"]))
+    out.dated_copy("serving_history", frame(spark, "serving_history", SHOP["serving_history"]))
     inherited = Warehouse(spark, shutil.copytree(out.root.path, tmp_path / "inherited"))
     aged = inherited.dated("serving_history").live_folders()[0]
     with caplog.at_level(logging.INFO, "aislemap"):

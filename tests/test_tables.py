@@ -124,7 +124,7 @@ def test_names_show_the_current_rows_after_every_write(spark, tmp_path, rows):
             lambda table: table.replace(rows(("c", 1))),
         ],
         out.dated("dated"): [
-            lambda table: table.replace_days(rows(("a", 20240101), ("b", 20240102), ("c", 20240103))),
+            lambda table: table.replace_days(rows(*zip("abc", range(20240101, 20240104)))),
             lambda table: table.replace_days(rows(("new", 20240102)), [20240102, 20240103]),
             lambda table: table.expire(20240102, keep_days=1),
         ],
@@ -136,7 +136,8 @@ def test_names_show_the_current_rows_after_every_write(spark, tmp_path, rows):
     for table, steps in writes.items():
         for write in steps:
             write(table)
-            assert rows_of(spark.sql(f"FROM named.{Path(table.path).name}")) == rows_of(table.read())
+            by_name = spark.sql(f"SELECT * FROM named.{Path(table.path).name}")
+            assert rows_of(by_name) == rows_of(table.read())
     assert rows_of(spark.sql("SHOW PARTITIONS named.dated")) == [("pt=20240102",)]
 
     Warehouse(spark, out.root.path, database="reopened").table("whole")
