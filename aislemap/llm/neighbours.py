@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from aislemap.llm.arrays import Ragged, from_lists, offsets_of, ranges, to_lists
 from aislemap.llm.pruned_graph import POINTS_AT_ONCE, Graph, build_graph
 from aislemap.llm.runtime import settle, ship_library
-from aislemap.operators.groups import join_groups, partition_by, top_per_group
+from aislemap.operators.groups import partition_by, top_per_group
 
 QUERIES_PER_BLOCK = 16_384
 # A table too small to fill this many shards is still spread, down to shards of the smallest size.
@@ -52,7 +52,7 @@ def build_index(
     usable = _usable(vectors)
     spread = F.least(F.count("*") / SMALLEST_SHARD, F.lit(SPREAD_SHARDS))
     n_shards = F.ceil(F.greatest(F.count("*") / shard_size, spread)).alias("n_shards")
-    dealt = join_groups(usable, usable.groupBy("dimension").agg(n_shards), ["dimension"])
+    dealt = usable.join(F.broadcast(usable.groupBy("dimension").agg(n_shards)), "dimension")
     dealt = dealt.withColumn("shard", F.expr("pmod(xxhash64(vec_id, embedding), n_shards)"))
 
     def build(shard: pa.Table) -> pa.Table:
@@ -130,11 +130,12 @@ def _nearest(
     queries = settle(_usable(queries))
     n_blocks = F.ceil(F.count("*") / QUERIES_PER_BLOCK).alias("n_blocks")
     shards = index.groupBy("dimension").agg(F.max("shard").alias("last_shard"))
-    grid = settle(queries.groupBy("dimension").agg(n_blocks).join(shards, "dimension"))
-    nodes = join_groups(index, grid, ["dimension"]).withColumn(
-        "block", F.expr("explode(sequence(0L, n_blocks - 1))")
+    # This has one row per dimension.
+    grid = F.broadcast(queries.groupBy("dimension").agg(n_blocks).join(shards, "dimension"))
+    nodes = index.join(grid, "dimension").selectExpr(
+        *index.columns, "explode(sequence(0L, n_blocks - 1)) AS block"
     )
-    visits = join_groups(queries, grid, ["dimension"]).selectExpr(
+    visits = queries.join(grid, "dimension").selectExpr(
         "vec_id",
         "embedding",
         "dimension AS visited_dimension",

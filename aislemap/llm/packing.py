@@ -56,11 +56,13 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     follows a hash of the rows, and repeated rows get a place each. A row whose length is null or
     not from 1 to ``capacity`` gets nulls.
     """
+    row = F.col("row")
+    hashable = [row[name] for name, kind in pieces.dtypes if "map<" not in kind]
     stored = settle(
-        pieces.select(
-            F.struct("*").alias("row"),
-            F.when(F.col("length").between(1, capacity), F.col("length")).alias("length"),
-            F.xxhash64(*_hashable_columns(pieces)).alias("lot"),
+        pieces.select(F.struct("*").alias("row")).select(
+            row,
+            F.when(row["length"].between(1, capacity), row["length"]).alias("length"),
+            F.xxhash64(*hashable).alias("lot"),
             F.monotonically_increasing_id().alias("serial"),
         )
     )
@@ -80,7 +82,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     )
     kept = [name for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
     return stored.join(places, "serial", "left").select(
-        *[F.col("row")[name].alias(name) for name in kept], "sequence_id", "offset"
+        *[row[name].alias(name) for name in kept], "sequence_id", "offset"
     )
 
 
@@ -101,10 +103,6 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _hashable_columns(rows: DataFrame) -> list:
-    return [rows[place] for place, (_, kind) in enumerate(rows.dtypes) if "map<" not in kind]
-
-
 def _with_ranks(plan: list[Placement]) -> pa.Table:
     """The plan with the ``first_rank``, among all pieces by length, that each placement takes."""
     plan = sorted(plan)

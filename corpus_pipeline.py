@@ -85,7 +85,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _in_same_columns(docs: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply ``change`` with all further columns set aside, where it cannot replace them."""
     exposed = [name for name in docs.columns if name in ("doc_id", "text", "lang", "n_chars")]
-    further = [docs[place] for place, name in enumerate(docs.columns) if name not in exposed]
+    further = [f"`{name.replace('`', '``')}`" for name in docs.columns if name not in exposed]
     aside = unused_name(docs, "further")
     changed = change(docs.select(*exposed, F.struct(*further).alias(aside)))
     return changed.select(

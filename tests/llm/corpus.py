@@ -21,7 +21,7 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for working columns or for each other's results.
-CLASHING = "block doc edit language row rank serial size digest line_no further score".split()
+CLASHING = "block doc edit language row rank serial size digest line_no further score a.b".split()
 
 
 def prose(seed: int, n_words: int, syllables=SYLLABLES) -> str:
@@ -33,7 +33,7 @@ def prose(seed: int, n_words: int, syllables=SYLLABLES) -> str:
 def documents(spark, rows, schema: str = DOCUMENTS):
     """The rows as a table of a few partitions, with a further column for each clashing name."""
     table = spark.createDataFrame(rows, schema).coalesce(3)
-    return table.selectExpr("*", *[f"'kept' AS {name}" for name in CLASHING])
+    return table.selectExpr("*", *[f"'kept' AS `{name}`" for name in CLASHING])
 
 
 def odd_documents(first_id: int = 9000) -> list[tuple]:
