@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import base64
 import json
-import zlib
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import accumulate, chain
 from pathlib import Path
@@ -43,7 +42,16 @@ WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 # With the number of words, this bounds the size of the broadcast table.
 LONGEST_TABLE_WORD = 48
 COUNTED_WORDS_AT_ONCE = 1_000_000
-RANKS_PER_BUCKET = 6
+RANKS_PER_BUCKET = 4
+
+# A word is folded as an array of cells. A cell holds a piece's id in its low bits, and above them
+# the rank of merging it with the next piece, so the least cell is the merge that is due.
+ID_BITS = 24
+NO_RANK = (1 << ID_BITS) - 1
+# A word of more pieces than this has all occurrences of a pair merged in one step.
+LONG_WORD = 48
+
+RankOf = Callable[[Column, Column], Column]
 
 
 class Vocabulary:
@@ -62,22 +70,28 @@ class Vocabulary:
 
     def encode_word(self, word: Column) -> Column:
         """The ids of a word that is not empty, given as text or bytes."""
-        # Spark searches a map from its start, so the ranks are spread over small maps by hash.
-        buckets = [{} for _ in range(len(self.ranks) // RANKS_PER_BUCKET)]
-        for piece, rank in self.ranks.items():
-            key = piece.hex().upper()
-            buckets[zlib.crc32(key.encode()) % len(buckets)][key] = rank
+        merges = {
+            self.ranks[piece[:cut]] << ID_BITS | self.ranks[piece[cut:]]: rank
+            for piece, rank in self.ranks.items()
+            for cut in range(1, len(piece))
+            if piece[:cut] in self.ranks and piece[cut:] in self.ranks
+        }
+        # Spark searches a map from its start, so the pairs are spread over many small maps.
+        buckets = [{} for _ in range(len(merges) // RANKS_PER_BUCKET | 1)]
+        for pair, rank in merges.items():
+            buckets[pair % len(buckets)][pair] = rank
+        byte_ids = _literal([self.ranks[bytes([byte])] for byte in range(256)], "array<bigint>")
+        single_bytes = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")
+        ids = F.transform(single_bytes, lambda byte: F.get(byte_ids, F.ascii(byte)))
 
-        def encode(table: Column) -> Column:
-            def rank_of(key: Column) -> Column:
-                bucket = F.crc32(key.cast("binary")) % len(buckets)
-                return F.get(table, bucket.cast("int"))[key]
+        def encode(rank_map: Column) -> Column:
+            def rank_of(left: Column, right: Column) -> Column:
+                pair = F.shiftleft(left, ID_BITS).bitwiseOR(right)
+                return F.get(rank_map, (pair % len(buckets)).cast("int"))[pair.cast("string")]
 
-            whole = rank_of(F.hex(word))
-            pieces = _fold_merges(F.regexp_extract_all(F.hex(word), F.lit(".."), 0), rank_of)
-            return F.when(whole.isNull(), F.transform(pieces, rank_of)).otherwise(F.array(whole))
+            return _fold_merges(ids, rank_of)
 
-        return let(_literal(buckets, "array<map<string, int>>"), encode)
+        return let(_literal(buckets, "array<map<string, bigint>>"), encode)
 
     def decode(self, ids: Column) -> Column:
         """The bytes that ids stand for. Null gives null, and an unknown id gives U+FFFD."""
@@ -118,56 +132,92 @@ def _literal(value: list, schema: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), schema)
 
 
-def _fold_merges(single_bytes: Column, rank_of: Callable[[Column], Column]) -> Column:
-    """Merge the neighbours of the least rank, wherever they stand, until none have a rank.
+def _fold_merges(ids: Column, rank_of: RankOf) -> Column:
+    """Merge the leftmost neighbours of the least rank, until no neighbours have a rank."""
 
-    Training gives a piece a higher rank than its parts, so a merge never makes a pair that should
-    have come before the other merges of the same step.
-    """
+    def unless_done(cells: Column, change: Callable[[Column], Column]) -> Column:
+        def apply(least: Column) -> Column:
+            return F.when(_rank(least) < NO_RANK, change(least)).otherwise(cells)
 
-    def ranked(pieces: Column) -> Column:
-        pairs = F.transform(pieces, lambda piece, i: F.concat(piece, F.get(pieces, i + 1)))
-        return let(
-            F.transform(pairs, rank_of),
-            lambda ranks: F.struct(
-                pieces.alias("pieces"), ranks.alias("ranks"), F.array_min(ranks).alias("least")
-            ),
-        )
+        return let(F.array_min(cells), apply)
+
+    def step(cells: Column, _: Column) -> Column:
+        def merge(least: Column) -> Column:
+            everywhere = _as_cells(_merge_everywhere(cells, least), rank_of)
+            first = _merge_first(cells, least, rank_of)
+            return F.when(F.size(cells) > LONG_WORD, everywhere).otherwise(first)
+
+        return unless_done(cells, merge)
+
+    # A fold cannot stop early, so steps come in batches that double, and only the last one idles.
+    def batch(cells: Column, power: Column) -> Column:
+        steps = F.array_repeat(F.lit(0), F.pow(2, power).cast("int"))
+        return unless_done(cells, lambda _: F.aggregate(steps, cells, step))
+
+    def fold(cells: Column) -> Column:
+        powers = F.sequence(F.lit(3), F.log2(F.size(cells) + 7).cast("int"))
+        return F.transform(F.aggregate(powers, cells, batch), lambda cell: _id(cell).cast("int"))
+
+    return let(_as_cells(ids, rank_of), fold)
 
-    def step(state: Column, _: Column) -> Column:
-        return F.when(state["least"].isNull(), state).otherwise(let(_merge_least(state), ranked))
 
-    def some_steps(state: Column, power: Column) -> Column:
-        steps = F.sequence(F.lit(1), F.pow(2, power).cast("int"))
-        return F.when(state["least"].isNull(), state).otherwise(F.aggregate(steps, state, step))
+def _merge_first(cells: Column, least: Column, rank_of: RankOf) -> Column:
+    """Only the merged piece and the one before it get a new rank."""
 
-    # A fold cannot stop early, so steps come in doubling batches, and only the last has idle ones.
-    def fold(pieces: Column) -> Column:
-        powers = F.sequence(F.lit(0), F.ceil(F.log2(F.size(pieces))).cast("int"))
-        return F.aggregate(powers, ranked(pieces), some_steps, lambda state: state["pieces"])
+    def merged_at(at: Column) -> Column:
+        def cell_at(cell: Column, i: Column) -> Column:
+            return (
+                F.when(F.abs(i - at) > 1, cell)
+                .when(i < at, _cell(_id(cell), _rank(least), rank_of))
+                .when(i == at, _cell(_rank(least), _id(F.get(cells, i + 2)), rank_of))
+                .otherwise(-1)
+            )
 
-    return let(single_bytes, fold)
+        return F.array_remove(F.transform(cells, cell_at), -1)
 
+    return let(F.array_position(cells, least).cast("int") - 1, merged_at)
 
-def _merge_least(state: Column) -> Column:
-    pieces = state["pieces"]
 
-    def due(i: Column) -> Column:
-        return F.get(state["ranks"], i).eqNullSafe(state["least"])
+def _merge_everywhere(cells: Column, least: Column) -> Column:
+    """The ids once all occurrences of a pair are merged.
+
+    Training gives a piece a higher rank than its parts, so none of these merges makes a pair that
+    should have come before the others.
+    """
 
     def merged(marks: Column) -> Column:
-        def piece_at(piece: Column, i: Column) -> Column:
+        def id_at(cell: Column, i: Column) -> Column:
             opens, closes = (F.substring(marks, i + shift, 1) == b"1" for shift in (2, 1))
-            return F.when(opens, F.concat(piece, F.get(pieces, i + 1))).when(~closes, piece)
+            return F.when(opens, _rank(least)).when(closes, -1).otherwise(_id(cell))
 
-        return F.filter(F.transform(pieces, piece_at), lambda piece: piece.isNotNull())
+        return F.array_remove(F.transform(cells, id_at), -1)
 
-    # In a run such as "aaaaa" the due pairs overlap, and every other one from the left merges.
-    all_due = F.array_join(F.transform(pieces, lambda _, i: F.when(due(i), "1").otherwise("0")), "")
-    marks = F.concat(F.lit("0"), F.replace(all_due, F.lit("11"), F.lit("10")))
+    # In a run such as "aaaaa" the occurrences overlap, and every other one from the left merges.
+    due = F.array_join(F.transform(cells, lambda cell: F.when(cell == least, "1")), "", "0")
+    marks = F.concat(F.lit("0"), F.replace(due, F.lit("11"), F.lit("10")))
     return let(marks.cast("binary"), merged)
 
 
+def _as_cells(ids: Column, rank_of: RankOf) -> Column:
+    def cells(ids: Column) -> Column:
+        return F.transform(ids, lambda piece, i: _cell(piece, F.get(ids, i + 1), rank_of))
+
+    return let(ids, cells)
+
+
+def _cell(piece: Column, following: Column, rank_of: RankOf) -> Column:
+    rank = F.coalesce(rank_of(piece, following), F.lit(NO_RANK))
+    return F.shiftleft(rank, ID_BITS).bitwiseOR(piece)
+
+
+def _id(cell: Column) -> Column:
+    return cell.bitwiseAND(NO_RANK)
+
+
+def _rank(cell: Column) -> Column:
+    return F.shiftright(cell, ID_BITS)
+
+
 def _split(texts: ArrowColumn) -> tuple[pa.Array, Ragged]:
     """The distinct matches of ``WORD`` in texts, and every text as positions among them."""
     rough, codes = cut_into_words(texts)

@@ -27,8 +27,12 @@ def numbered_texts(docs: DataFrame) -> DataFrame:
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once. Inside a lambda, Spark would evaluate it anew for each element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    """Evaluate ``value`` once. Inside a lambda, Spark would evaluate it anew for each element.
+
+    A fold over nothing hands its start value to its last function, at the cost of one call.
+    """
+    nothing = F.array().cast("array<int>")
+    return F.aggregate(nothing, value, lambda bound, _: bound, lambda bound: body(bound))
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
