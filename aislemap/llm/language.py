@@ -119,10 +119,10 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 
     name = unused_name(docs, "language")
     # Spark would copy a deterministic function into a later filter, and so run it twice.
-    judge = F.arrow_udf(identify, "lang string, score double").asNondeterministic()
-    verdict = judge(F.col("text").cast("string"))
+    predict = F.arrow_udf(identify, "lang string, score double").asNondeterministic()
+    prediction = predict(F.col("text").cast("string"))
     results = {"lang_pred": F.col(name)["lang"], "score": F.col(name)["score"]}
-    return docs.withColumn(name, verdict).withColumns(results).drop(name)
+    return docs.withColumn(name, prediction).withColumns(results).drop(name)
 
 
 def _typical_ngrams(sample: DataFrame, min_relative_frequency: float) -> DataFrame:
