@@ -339,7 +339,11 @@ TITLES = [
 case(
     "term_category_affinity",
     product_snapshot=TITLES,
-    expected=[("milk", 100, 2, 2 / 3, 1.0), ("milk", 101, 1, 1 / 3, 1.0), ("cup", 101, 1, 1.0, 3.0)],
+    expected=[
+        ("milk", 100, 2, 2 / 3, 1.0),
+        ("milk", 101, 1, 1 / 3, 1.0),
+        ("cup", 101, 1, 1.0, 3.0),
+    ],
 )
 case(
     "unclicked_query_categories",
@@ -376,12 +380,11 @@ case(
         ("brand", "4", "2_5", "A/B", DAY),
     ],
 )
+
+SERVED = document(("100", "A", "Formula"), ("101", "B", "Jars"), ("10", "B"), ("11", "C"))
 case(
     "stale_served_categories",
-    serving_history=[
-        ("k", document(("77", "A")), DAY - 2),
-        ("k", document(("100", "A", "Formula"), ("101", "B", "Jars"), ("10", "B"), ("11", "C")), DAY),
-    ],
+    serving_history=[("k", document(("77", "A")), DAY - 2), ("k", SERVED, DAY)],
     expected=[
         ("k", DAY, 2, "101", "Jars", "B", "renamed"),
         ("k", DAY, 3, "10", None, "B", "not_leaf"),
