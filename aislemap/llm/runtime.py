@@ -5,6 +5,8 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import pyarrow as pa
@@ -39,11 +41,37 @@ def ship_library(spark: SparkSession) -> None:
     _supplied_applications.add(context.applicationId)
 
 
+class PerWorker:
+    """A value that each worker process builds once, and keeps until it turns to other work.
+
+    It hangs on a broadcast variable, which a worker drops when a task does not use it.
+    """
+
+    def __init__(self, spark: SparkSession, build: Callable[[], object]):
+        self._shared = spark.sparkContext.broadcast(_Deferred(build))
+
+    @property
+    def value(self):
+        """This process's copy."""
+        return self._shared.value.built
+
+
+@dataclass
+class _Deferred:
+    build: Callable[[], object]
+
+    @cached_property
+    def built(self) -> object:
+        return self.build()
+
+
 def text_portions(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows with at most ``n_bytes`` of ``text``, or one longer text."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         yield from (batch[rows] for rows in portions(sizes, n_bytes))
+    # The worker process lives on, and Arrow would hold on to its largest buffers.
+    pa.default_memory_pool().release_unused()
 
 
 def map_texts(

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import os
-from array import array
-from functools import lru_cache
+from collections.abc import Callable
+from functools import partial
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from xxhash import xxh3_128_digest
 
 from aislemap.llm.arrays import (
     ArrowColumn,
@@ -20,11 +22,12 @@ from aislemap.llm.arrays import (
     substitute,
     utf8_bytes,
 )
+from aislemap.llm.runtime import PerWorker
 
 BYTES_AT_ONCE = 3 << 20
-# What a worker process remembers. Both limits change only the cost.
-CACHED_WORDS = 1 << 20
-LONGEST_CACHED_WORD = 48
+# A worker process forgets its words once it holds more words or ids. That changes only the cost.
+CACHED_WORDS = 1_500_000
+CACHED_IDS = 10_000_000
 TEXTS_PER_CALL = 4096
 
 # A tokenizer that encodes this differently word by word is given whole texts.
@@ -79,10 +82,10 @@ class DocumentEncoder:
         definition = Path(path).read_text(encoding="utf-8")
         self.end_id = end_id
         self.largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
-        self._definition = spark.sparkContext.broadcast(definition)
+        self._encoder = PerWorker(spark, partial(_WordEncoder, definition))
 
     def __call__(self, texts: ArrowColumn) -> Ragged:
-        ids, offsets = _word_encoder(self._definition.value).encode(texts)
+        ids, offsets = self._encoder.value.encode(texts)
         return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
 
@@ -94,44 +97,58 @@ class _WordEncoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        self._known = _KnownWords()
         probe = pa.array([PROBE])
         added = self._tokenizer.get_added_tokens_decoder().values()
         agree = np.array_equal(self._by_word(probe)[0], self._whole(probe)[0])
-        self.encode = self._by_word if agree and all(t.special for t in added) else self._whole
+        self._splits_words = agree and all(token.special for token in added)
 
-    def _whole(self, texts: ArrowColumn) -> Ragged:
-        return _unpacked(self._ask(byte_strings(texts)))
+    def encode(self, texts: ArrowColumn) -> Ragged:
+        return self._by_word(texts) if self._splits_words else self._whole(texts)
 
-    def _by_word(self, texts: ArrowColumn) -> Ragged:
-        distinct, codes = cut_into_words(texts)
-        words = byte_strings(distinct)
-        packed = list(map(self._known.get, words))
-        new = [place for place, ids in enumerate(packed) if ids is None]
-        # The words that were met last are the rarest, so they make room.
-        while self._known and len(self._known) + len(new) > CACHED_WORDS:
-            self._known.popitem()
-        for place, ids in zip(new, self._ask([words[place] for place in new])):
-            packed[place] = ids
-            if len(words[place]) <= LONGEST_CACHED_WORD:
-                self._known[words[place]] = ids
-        return substitute(_unpacked(packed), codes)
-
-    def _ask(self, texts: list[bytes]) -> list[bytes]:
-        packed = []
+    def _whole(self, texts: ArrowColumn) -> Ragged:
+        ids, lengths = [np.empty(0, np.int32)], []
         for start in range(0, len(texts), TEXTS_PER_CALL):
-            some = [text.decode(errors="replace") for text in texts[start : start + TEXTS_PER_CALL]]
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            packed += [array("i", encoding.ids).tobytes() for encoding in encodings]
-        return packed
-
+            some = byte_strings(texts[start : start + TEXTS_PER_CALL])
+            decoded = [text.decode(errors="replace") for text in some]
+            encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
+            ids.append(np.fromiter(chain.from_iterable(e.ids for e in encodings), np.int32))
+            lengths += map(len, encodings)
+        return np.concatenate(ids), offsets_of(lengths)
 
-@lru_cache(maxsize=1)
-def _word_encoder(definition: str) -> _WordEncoder:
-    """One encoder per worker process, so that its words outlast the task."""
-    return _WordEncoder(definition)
-
-
-def _unpacked(packed: list[bytes]) -> Ragged:
-    sizes = np.fromiter(map(len, packed), np.int64, len(packed))
-    return np.frombuffer(b"".join(packed), np.int32), offsets_of(sizes // 4)
+    def _by_word(self, texts: ArrowColumn) -> Ragged:
+        if self._known.is_full():
+            self._known = _KnownWords()
+        words, (codes, offsets) = cut_into_words(texts)
+        rows = self._known.rows_of(words, self._whole)
+        return substitute(self._known.encoded, (rows[codes], offsets))
+
+
+class _KnownWords:
+    """The ids of words by 128-bit digest. Flat arrays take a quarter of a dictionary's memory."""
+
+    def __init__(self):
+        self.encoded: Ragged = np.empty(0, np.int32), np.zeros(1, np.int32)
+        # The halves of the digests in ascending order, closed by one that every search stops at.
+        self._high = self._low = np.array([np.iinfo(np.uint64).max], np.uint64)
+        self._rows = np.zeros(1, np.int32)
+
+    def is_full(self) -> bool:
+        return len(self._rows) > CACHED_WORDS or len(self.encoded[0]) > CACHED_IDS
+
+    def rows_of(self, words: pa.Array, encode: Callable[[pa.Array], Ragged]) -> np.ndarray:
+        """The row of each distinct word in ``encoded``, to which the new ones are added."""
+        digests = b"".join(map(xxh3_128_digest, byte_strings(words)))
+        high, low = np.frombuffer(digests, np.uint64).reshape(-1, 2).T
+        places = self._high.searchsorted(high)
+        new = np.flatnonzero((self._high[places] != high) | (self._low[places] != low))
+        new = new[np.argsort(high[new])]
+        (ids, offsets), (new_ids, new_offsets) = self.encoded, encode(words.take(new))
+        rows = self._rows[places]
+        rows[new] = len(offsets) - 1 + np.arange(len(new))
+        ends = (len(ids) + new_offsets[1:]).astype(np.int32)
+        self.encoded = np.append(ids, new_ids), np.append(offsets, ends)
+        self._high = np.insert(self._high, places[new], high[new])
+        self._low = np.insert(self._low, places[new], low[new])
+        self._rows = np.insert(self._rows, places[new], rows[new])
+        return rows
