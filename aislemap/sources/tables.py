@@ -263,8 +263,12 @@ class DatedTable(StoredTable):
         ``order_by`` orders each day's rows within and across its files.
         """
         version = self._current()
-        is_one_day = days is not None and len(days) == 1
-        written = self._write(rows if is_one_day and not order_by else _by_day(rows, order_by))
+        if order_by:
+            rows = _by_day(rows, order_by)
+        elif days is None or len(days) > 1:
+            # Unlike ranges, this needs no sample, for which the rows would be computed twice.
+            rows = rows.hint("rebalance", "pt")
+        written = self._write(rows)
         found = {_day_of(folder) for folder in written}
         replaced = found if days is None else set(days)
         if not found <= replaced:
@@ -326,12 +330,7 @@ def _day_of(folder: str) -> int:
 
 
 def _by_day(rows: DataFrame, order_by: Sequence[Column | str] = ()) -> DataFrame:
-    """Lay rows out by day: a small day gets one file, a sale day many tasks.
-
-    Only an order needs ranges, which compute the rows twice, once for a sample.
-    """
-    if not order_by:
-        return rows.hint("rebalance", "pt")
+    """Cut rows into even ranges of days: a small day gets one file, a sale day many tasks."""
     spread = F.xxhash64(*[name for name, kind in rows.dtypes if "map<" not in kind])
     ranges = rows.repartitionByRange(task_count(rows.sparkSession), "pt", *order_by, spread)
     return ranges.sortWithinPartitions("pt", *order_by)

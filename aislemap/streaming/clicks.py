@@ -12,7 +12,7 @@ from aislemap.operators import catalog, events
 from aislemap.operators.scoring import CLICK_WEIGHT, LAST_CLICK_BONUS
 from aislemap.sources.scratch import materialize
 from aislemap.sources.warehouse import Warehouse
-from aislemap.streaming.runner import TableStream
+from aislemap.streaming.runner import TableStream, cached
 
 _QUERY_DAY = ["pt", "key_word"]
 _SEARCH = [*_QUERY_DAY, "raw_uid"]
@@ -23,7 +23,12 @@ def click_ingest(log: DataFrame, out: Warehouse) -> TableStream:
     """The distinct search clicks, by day. A repeat is dropped however late it comes."""
     clicks, table = events.search_clicks(log), out.dated("search_clicks")
     table.create(clicks.schema)
-    return TableStream(clicks.dropDuplicates(), table.append, table)
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            table.append(batch, batch_id)
+
+    return TableStream(clicks.dropDuplicates(), apply_batch, table)
 
 
 def last_click_scores(log: DataFrame, out: Warehouse) -> TableStream:

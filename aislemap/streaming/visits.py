@@ -35,7 +35,7 @@ def click_attribution(log: DataFrame, out: Warehouse) -> TableStream:
     table = out.keyed(
         "attributed_clicks",
         key=["raw_uid", "key_word", "item_id", "ts"],
-        prefer=[F.desc_nulls_last("show_ts"), F.asc("position")],
+        prefer=["show_ts DESC NULLS LAST", "position"],
     )
     bucket = time_bucket("ts", attribution.ATTRIBUTION_MS)
 
