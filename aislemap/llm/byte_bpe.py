@@ -1,8 +1,9 @@
 """Byte-level byte-pair encoding and decoding as Spark expressions over a literal rank map.
 
 Merging is a fold of higher-order functions over a word's bytes. It runs once for each distinct
-word that the corpus repeats, and that table, of bounded size, is broadcast. The few other words are
-folded where they stand. Texts are never shuffled; Python only splits them and looks words up.
+word that the corpus repeats, and every executor gets that table, whose size is bounded. The few
+other words are folded where they stand. Texts are never shuffled; Python only splits them and looks
+words up.
 """
 
 from __future__ import annotations
@@ -10,16 +11,19 @@ from __future__ import annotations
 import base64
 import json
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from itertools import accumulate, chain
+from functools import partial
+from itertools import accumulate, chain, repeat
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import regex
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh64_intdigest
 
 from aislemap.llm.arrays import (
     ArrowColumn,
@@ -32,17 +36,18 @@ from aislemap.llm.arrays import (
     to_lists,
 )
 from aislemap.llm.columns import let, numbered_texts
-from aislemap.llm.runtime import map_texts, settle, ship_library, text_portions
+from aislemap.llm.runtime import PerWorker, map_texts, settle, ship_library, text_portions
 from aislemap.llm.tokenizing import BYTES_AT_ONCE, cut_into_words
 
 # The words of GPT-2 and its kin: contractions, then letters, numbers or other signs with one space
 # before them, then white space.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
-# With the number of words, this bounds the size of the broadcast table.
+# With the number of words, this bounds the size of the table of common words.
 LONGEST_TABLE_WORD = 48
 COUNTED_WORDS_AT_ONCE = 1_000_000
 RANKS_PER_BUCKET = 4
+SPARK_HASH_SEED = 42
 
 # A word is folded as an array of cells. A cell holds a piece's id in its low bits, and above them
 # the rank of merging it with the next piece, so the least cell is the merge that is due.
@@ -109,12 +114,17 @@ def encode_documents(
     """Encode every whole text as tiktoken does without special tokens: ``doc_id, ids``.
 
     Every row is encoded alone, whatever its id, and a null or empty text has no ids. At most
-    ``table_size`` of the most frequent words are broadcast; that changes only the cost.
+    ``table_size`` of the most frequent words are encoded ahead; that changes only the cost.
     """
     texts = numbered_texts(docs)
     common = _common_words(texts, table_size).hint("rebalance")
-    encoded = common.withColumn("ids", vocabulary.encode_word(F.col("word"))).toArrow()
-    table = docs.sparkSession.sparkContext.broadcast(_WordTable(encoded))
+    encoded = common.withColumn("ids", vocabulary.encode_word(F.col("word")))
+    # As a file, the table reaches the executors without being held in the memory of this process.
+    files = settle(encoded.repartition(1).sortWithinPartitions(F.xxhash64("word"))).inputFiles()
+    for file in files:
+        docs.sparkSession.sparkContext.addFile(file)
+    names = sorted(file.rpartition("/")[2] for file in files)
+    table = PerWorker(docs.sparkSession, partial(_read_word_table, names))
 
     def look_up(batch: pa.RecordBatch) -> dict:
         return {"doc_id": batch["doc_id"], **table.value.look_up(batch["text"])}
@@ -265,19 +275,16 @@ class _WordTable:
     """Encoded words in the order of their hashes, which takes a third of a dictionary's memory."""
 
     def __init__(self, encoded: pa.Table):
-        # The empty word, which no text has, keeps the table from being empty.
-        encoded = pa.concat_tables(
-            [encoded, pa.table({"word": [""], "ids": [[]]}, schema=encoded.schema)]
-        )
-        hashes = self._hash(encoded["word"])
-        order = np.argsort(hashes)
-        self._hashes = hashes[order]
-        self._words, self._ids = (contiguous(column) for column in encoded.take(order).columns)
+        hashes = [self._hash(some["word"]) for some in encoded.to_batches(1 << 16)]
+        self._hashes = np.concatenate([np.empty(0, np.int64), *hashes])
+        # A search can end behind the last hash. There it finds the empty word, which no text has.
+        closed = pa.concat_tables([encoded, pa.table([[""], [[]]], schema=encoded.schema)])
+        self._words, self._ids = map(contiguous, closed.columns)
 
     def look_up(self, texts: ArrowColumn) -> dict[str, pa.Array]:
         """Each text as its ``rare`` words, which are not here, between ``runs`` of known ids."""
         words, codes = _split(texts)
-        places = self._hashes.searchsorted(self._hash(words)).clip(max=len(self._hashes) - 1)
+        places = self._hashes.searchsorted(self._hash(words))
         known = pc.equal(self._words.take(places), words)
         # A word that is not here stands as the complement of its position, which is negative.
         marks = to_lists(~np.arange(len(words), dtype=np.int32), np.arange(len(words) + 1))
@@ -294,4 +301,11 @@ class _WordTable:
 
     @staticmethod
     def _hash(words: ArrowColumn) -> np.ndarray:
-        return np.fromiter(map(xxh3_64_intdigest, byte_strings(words)), np.uint64, len(words))
+        """The same as Spark's ``xxhash64``."""
+        hashes = map(xxh64_intdigest, byte_strings(words), repeat(SPARK_HASH_SEED))
+        return np.fromiter(hashes, np.uint64, len(words)).view(np.int64)
+
+
+def _read_word_table(names: list[str]) -> _WordTable:
+    parts = [pq.ParquetFile(SparkFiles.get(name)).read(use_threads=False) for name in names]
+    return _WordTable(pa.concat_tables(parts))

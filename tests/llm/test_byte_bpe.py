@@ -8,7 +8,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from aislemap.llm import jobs
+from aislemap.llm import byte_bpe, jobs
 from aislemap.llm.byte_bpe import WORD, Vocabulary, encode_documents
 from aislemap.llm.tokenizing import vocabulary_file
 from tests.llm.corpus import ODD_TEXTS, bag, documents, odd_documents, prose
@@ -49,6 +49,14 @@ def test_the_sample_corpus_makes_the_round_trip(spark, samples, sample_texts):
     assert bag(found, *found.columns) == expected
 
 
+def test_repeated_words_are_looked_up_and_only_the_others_are_folded_in_place(spark, monkeypatch):
+    drafts, map_texts = [], byte_bpe.map_texts
+    monkeypatch.setattr(byte_bpe, "map_texts", lambda *a: drafts.append(map_texts(*a)) or drafts[0])
+    text = prose(0, 500)
+    encode_documents(documents(spark, [(1, text), (2, f"{text} once")]), load()[0])
+    assert dict(drafts[0].select("doc_id", "rare").collect()) == {1: [], 2: [" once"]}
+
+
 def test_unknown_ids_and_empty_tables(spark):
     vocabulary, encode = load()
     ids = spark.createDataFrame([([-1, *encode("a"), None, 10**6],), (None,)], "ids array<int>")
