@@ -24,9 +24,6 @@ from aislemap.llm.runtime import settle, ship_library
 from aislemap.operators.groups import partition_by, top_per_group
 
 QUERIES_PER_BLOCK = 16_384
-# A table too small to fill this many shards is still spread, down to shards of the smallest size.
-SPREAD_SHARDS = 12
-SMALLEST_SHARD = 256
 INDEX = (
     "dimension int, shard bigint, node int, vec_ids array<bigint>, embedding array<double>, "
     "edges array<int>, is_entry boolean"
@@ -35,7 +32,7 @@ INDEX = (
 
 def build_index(
     vectors: DataFrame,
-    shard_size: int = 16_384,
+    shard_size: int = 4096,
     degree: int = 32,
     beam_width: int = 64,
     alpha: float = 1.2,
@@ -44,14 +41,14 @@ def build_index(
 
     Equal vectors of a shard are one node with several ``vec_ids``. A node has at most ``degree``
     ``edges``, chosen among the nodes that a search of ``beam_width`` passes; the further ``alpha``
-    is above 1, the fewer of them are ruled out for lying behind another.
+    is above 1, the fewer of them are ruled out for lying behind another. Larger shards make a query
+    cheaper, since it visits fewer, but need a wider beam for the same recall.
     """
     if min(shard_size, degree, beam_width, alpha) < 1:
         raise ValueError("shard_size, degree, beam_width and alpha must be at least 1")
     ship_library(vectors.sparkSession)
     usable = _usable(vectors)
-    spread = F.least(F.count("*") / SMALLEST_SHARD, F.lit(SPREAD_SHARDS))
-    n_shards = F.ceil(F.greatest(F.count("*") / shard_size, spread)).alias("n_shards")
+    n_shards = F.ceil(F.count("*") / shard_size).alias("n_shards")
     dealt = usable.join(F.broadcast(usable.groupBy("dimension").agg(n_shards)), "dimension")
     dealt = dealt.withColumn("shard", F.expr("pmod(xxhash64(vec_id, embedding), n_shards)"))
 

@@ -59,7 +59,7 @@ def test_ties_copies_and_unusable_vectors(spark, monkeypatch):
     rows = [(n, vector.tolist()) for n, vector in vectors.items()]
     rows += [*rows[:20], (None, [1.0] * 3), *((-50 * n, v) for n, v in enumerate(unusable, 1))]
     table = documents(spark, rows, VECTORS).selectExpr("*", "1 AS shard", "2 AS dimension")
-    index, queries = neighbours.build_index(table), table.where("vec_id % 50 = 0")
+    index, queries = neighbours.build_index(table, shard_size=250), table.where("vec_id % 50 = 0")
     assert sorted(n for row in index.collect() for n in row.vec_ids) == sorted(vectors)
     found, exact = neighbours.search_index(index, queries), neighbours.scan_index(index, queries)
     expected = by_brute_force(vectors, [n for n in vectors if n % 50 == 0])
