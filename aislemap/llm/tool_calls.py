@@ -15,6 +15,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from aislemap.llm.columns import let
 from aislemap.llm.json_schema import violations
+from aislemap.llm.runtime import settle
 from aislemap.operators.groups import join_groups
 
 CALLS = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
@@ -41,12 +42,13 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
     Wholly repeated messages count once. A hash of the content orders equal turns, and null turns
     come first. Messages with a null ``conv_id`` are one chat. Null arguments are an empty object.
     """
-    messages = _distinct_messages(messages)
+    # Stored, these are computed once, and each join below reads only the columns that it needs.
+    messages = settle(_distinct_messages(messages))
     is_result = F.col("id").isNotNull() | F.col("role").eqNullSafe("tool")
     results = messages.where(is_result)
     calls = messages.select("conv_id", "at", F.inline(_with_levels(F.col("calls"))))
-    calls = calls.withColumn("place", _place(CALL, F.col("level"), F.col("position")))
-    links = _links(calls, results)
+    calls = settle(calls.withColumn("place", _place(CALL, F.col("level"), F.col("position"))))
+    links = settle(_links(calls, results))
     said = messages.where(~is_result).select(
         "conv_id",
         _place(MESSAGE).alias("place"),
