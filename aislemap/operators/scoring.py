@@ -95,11 +95,14 @@ def weights_and_viewed_days(
 
 
 def _weigh_moments(moments: DataFrame, base: int, bonus: int) -> DataFrame:
-    recency = F.expr("rank() OVER (PARTITION BY pt, key_word, raw_uid ORDER BY ts DESC)")
-    last = moments.withColumn("recency", recency).where("recency = 1")
+    # Clicks without a time would all tie, so they are spread by item. They are dropped only after
+    # ranking, because an earlier filter would reach the log and cost a second scan.
+    search = "pt, key_word, raw_uid, if(ts IS NULL, item_id, NULL)"
+    recency = F.expr(f"rank() OVER (PARTITION BY {search} ORDER BY ts DESC)")
+    last = moments.withColumn("recency", recency).where("recency = 1 AND ts IS NOT NULL")
     kept = ["pt", "key_word", "raw_uid", "item_id", "ts"]
     return moments.selectExpr(*kept, "count AS n_clicks", f"count * {base} AS weight").unionByName(
-        last.selectExpr(*kept, "0L AS n_clicks", f"if(ts IS NULL, 0, count * {bonus}) AS weight")
+        last.selectExpr(*kept, "0L AS n_clicks", f"count * {bonus} AS weight")
     )
 
 

@@ -129,3 +129,16 @@ def test_each_option_changes_one_thing(spark, tmp_path, options, weight):
     ]
     predictions = predict_query_categories(spark, shop(tmp_path, log), options=options)
     assert_rows(leaf_scores(predictions), [("milk", 100, weight * 0.99)])
+
+
+def test_clicks_without_a_time_neither_earn_nor_block_the_bonus(spark):
+    untimed = [(visitor, str(n), None) for visitor in (None, "crawler") for n in range(50)]
+    timed = [(None, "7", 5), (None, "8", 5), (None, "9", 4)]
+    clicks = spark.createDataFrame(
+        [(20240722, "w", *row) for row in [*untimed, *timed, (None, None, None)]],
+        "pt bigint, key_word string, raw_uid string, item_id string, ts bigint",
+    )
+    weights = scoring.last_click_weights(clicks, base=1, bonus=10).collect()
+    bonuses = sorted((row.item_id, row.weight) for row in weights if row.n_clicks == 0)
+    assert bonuses == [("7", 10), ("8", 10)]
+    assert sum(row.weight for row in weights) == 104 + 20
