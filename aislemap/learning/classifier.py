@@ -6,11 +6,14 @@ be taken out again exactly, leave-one-out predictions cost no more than ordinary
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislemap.functions.text import digest
-from aislemap.operators.groups import join_groups, partition_by
+from aislemap.operators.groups import join_groups
+from aislemap.operators.votes import Votes, tally
 
 # Unseen texts added to every feature's total, so that a feature seen once is not taken as certain.
 SMOOTHING = 2
@@ -77,29 +80,24 @@ def _asked_features(texts: DataFrame, *kept: str) -> DataFrame:
 
 
 def _with_winners(texts: DataFrame, asked: DataFrame, model: DataFrame) -> DataFrame:
-    """Each feature votes with the square of a label's share, once its own counts are taken out."""
-    is_prior = f"feature = '{_ANY_TEXT}'"
-    winners = (
-        partition_by(join_groups(asked, model, ["feature"]), "text_id")
-        .selectExpr(
-            "text_id",
-            "feature",
-            "own_counts",
-            "total - coalesce(own_total, 0) AS total",
-            "explode(counts) AS (label, n)",
-        )
-        .withColumn("n", F.expr("n - coalesce(own_counts[label], 0)"))
-        .where("n > 0")
-        .groupBy("text_id", "label")
-        .agg(
-            F.expr(f"sum(if({is_prior}, 0, pow(n / (total + {SMOOTHING}), 2))) AS votes"),
-            F.expr(f"max(if({is_prior}, n / total, 0)) AS prior"),
-        )
-        .groupBy("text_id")
-        .agg(
-            F.expr("min(struct(-rint(votes * 1e9), -prior, label)).label AS predicted"),
-            F.expr("coalesce(try_divide(max(votes), sum(votes)), max(prior)) AS confidence"),
-        )
-    )
+    label_type = model.schema["counts"].dataType.keyType.simpleString()
+    schema = f"text_id binary, predicted {label_type}, confidence double"
+    winners = tally(asked, model.withColumnRenamed("counts", "by_label"), _winners, schema)
     named = texts.withColumn("text_id", digest(*texts.columns))
     return named.join(winners, "text_id", "left").drop("text_id")
+
+
+def _winners(votes: Votes) -> list:
+    """Each feature votes with the square of a label's share, once its own counts are taken out."""
+    asked, counts = votes.asked, votes.values_less("own_counts").clip(min=0)
+    is_prior = pc.equal(asked["feature"], _ANY_TEXT).to_numpy()
+    total = (asked["total"].to_numpy() - asked["own_total"].fill_null(0).to_numpy()).clip(min=1)
+    scores = votes.sums((counts / np.where(is_prior, np.inf, total + SMOOTHING)[votes.row]) ** 2)
+    priors = votes.sums(counts / np.where(is_prior, total, np.inf)[votes.row])
+
+    rounded = np.rint(scores * 1e9)
+    best = np.where(rounded == rounded.max(axis=1, keepdims=True), priors, -1).argmax(axis=1)
+    all_votes = scores.sum(axis=1)
+    confidence = np.divide(scores.max(axis=1), all_votes, priors.max(axis=1), where=all_votes > 0)
+    decided = np.flatnonzero(confidence)
+    return [votes.text_ids.take(decided), votes.labels[best[decided]], confidence[decided]]
