@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,8 +44,9 @@ def last_click_scores(log: DataFrame, out: Warehouse) -> TableStream:
 def _bonus_moves(clicks: DataFrame) -> DataFrame:
     """How many last clicks each item gains or loses, in ``n_last``.
 
-    A search's state is its last time and the items clicked then. Each task passes on only its own
-    latest clicks of a search, so a crawler's are never gathered.
+    Each task passes on only its own latest clicks of a search, so a crawler's are never gathered.
+    These candidates are the search's state, each with the stamp that Spark logs for its batch. The
+    last of all gain the bonus, and the last of the other batches' give it back.
     """
 
     def keep_latest(batches):
@@ -56,32 +54,19 @@ def _bonus_moves(clicks: DataFrame) -> DataFrame:
             latest = batch[batch.ts == batch.groupby(_SEARCH, dropna=False).ts.transform("max")]
             yield latest.groupby(list(batch.columns), dropna=False, as_index=False).size()
 
-    def move_bonus(search, batches, state):
-        last_ts, items, counts = state.get if state.exists else (None, [], [])
-        before = Counter(dict(zip(items, counts)))
-        after = before.copy()
-        for batch in batches:
-            for ts, item, n in zip(*(batch[name].tolist() for name in ("ts", "item_id", "size"))):
-                if last_ts is None or ts > last_ts:
-                    last_ts, after = ts, Counter()
-                if ts == last_ts:
-                    after[item] += n
-        state.update((last_ts, list(after), list(after.values())))
-        after.subtract(before)
-        if moves := [(*search[:2], item, n) for item, n in after.items() if n]:
-            yield pd.DataFrame(moves, columns=[*_PAIR, "n_last"])
+    def last_of(candidates: str, sign: str) -> str:
+        latest = f"filter({candidates}, c -> c.ts = {candidates}_ts)"
+        return f"transform({latest}, c -> struct(c.item_id AS item_id, {sign}c.size AS n_last))"
 
     timed = clicks.where("ts IS NOT NULL").select(*_SEARCH, "ts", "item_id")
     return (
         timed.mapInPandas(keep_latest, f"{timed.schema.toDDL()}, size bigint")
+        .withColumn("batch", F.current_timestamp())
         .groupBy(*_SEARCH)
-        .applyInPandasWithState(
-            move_bonus,
-            outputStructType="pt bigint, key_word string, item_id string, n_last bigint",
-            stateStructType="last_ts bigint, items array<string>, counts array<bigint>",
-            outputMode="append",
-            timeoutConf="NoTimeout",
-        )
+        .agg(F.expr("collect_list(struct(ts, item_id, size, batch)) AS after"))
+        .withColumn("before", F.expr("filter(after, c -> c.batch != current_timestamp())"))
+        .selectExpr("*", "array_max(after.ts) AS after_ts", "array_max(before.ts) AS before_ts")
+        .selectExpr(*_QUERY_DAY, f"inline({last_of('after', '+')} || {last_of('before', '-')})")
     )
 
 

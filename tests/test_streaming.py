@@ -129,6 +129,16 @@ def test_a_later_click_takes_the_bonus_back(run):
     )
 
 
+def test_bonuses_move_without_a_python_call_for_each_search(tmp_path, out):
+    log = [click(item=name, ts=ts) for name, ts in zip("abcdea", (1, 1, 3, 2, 3, 0))]
+    data_dir = write_tables(tmp_path / "in", search_log=log)
+    stream = clicks.last_click_scores(stream_table(data_dir, "search_log", out), out)
+    query = stream.start(availableNow=True)
+    query.awaitTermination()
+    assert {state.operatorName for state in query.lastProgress.stateOperators} == {"stateStoreSave"}
+    assert_rows(stream.table.read().select("item_id", "n_last"), zip("abcde", (0, 0, 1, 0, 1)))
+
+
 def test_hours_long_past_are_still_counted(run):
     early = [view(ts=1), view(ts=10**15), view(ts=-1)]
     late = [view(ts=2, version="1.0"), click(ts=3), click(ts=4, version="1.0")]
