@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ from aislemap.operators.catalog import active_products, on_leaves
 from aislemap.operators.events import surface_events
 from aislemap.operators.groups import join_groups, partition_by, top_per_group, with_group_totals
 from aislemap.operators.terms import filter_usable_text, with_term_query
+from aislemap.operators.votes import Votes, tally
 from aislemap.sources.scratch import materialize
 
 
@@ -143,15 +145,25 @@ def term_category_affinity(product: DataFrame, levels: DataFrame) -> DataFrame:
 
 def affinity_categories(queries: DataFrame, affinity: DataFrame, k: int = 3) -> DataFrame:
     """Each query's ``k`` best leaves by the mean affinity share of its distinct tokens."""
-    leaves = affinity.groupBy("term").agg(F.expr("collect_list(struct(cid, share)) AS leaves"))
-    scores = (
-        _look_up_tokens(queries, leaves.withColumn("leaves", F.map_from_entries("leaves")))
-        .selectExpr("term_query", "n_terms", "explode(leaves) AS (cid, share)")
-        .groupBy("term_query", "cid")
-        .agg(
-            F.expr("round(sum(share) / max(n_terms), 8) AS score"), F.count("*").alias("n_matched")
-        )
-    )
+
+    def contenders(votes: Votes) -> list:
+        """The leaves that may be among a query's best once the scores are rounded."""
+        n_terms = np.empty(len(votes.text_ids))
+        n_terms[votes.text] = votes.asked["n_terms"].to_numpy()
+        n_matched = votes.sums()
+        means = np.where(n_matched > 0, votes.sums(votes.value) / n_terms[:, None], -np.inf)
+        last = -min(max(k, 1), len(votes.labels))
+        bar = np.partition(means, last, axis=1)[:, [last]] - 2e-8
+        query, leaf = kept = np.nonzero((means >= bar) & (n_matched > 0))
+        return [votes.text_ids.take(query), votes.labels[leaf], means[kept], n_matched[kept]]
+
+    leaves = affinity.groupBy(F.col("term").alias("feature")).agg(
+        F.expr("map_from_entries(collect_list(struct(cid, share))) AS by_label")
+    )
+    tokens = _query_tokens(queries).toDF("text_id", "n_terms", "feature")
+    cid_type = dict(affinity.dtypes)["cid"]
+    schema = f"term_query string, cid {cid_type}, score double, n_matched bigint"
+    scores = tally(tokens, leaves, contenders, schema).withColumn("score", F.round("score", 8))
     best = top_per_group(scores, ["term_query"], [F.desc("score"), "cid"], k)
     return best.select("term_query", "rank", "cid", "score", "n_matched")
 
@@ -176,9 +188,13 @@ def first_answers(queries: DataFrame, sources: Mapping[str, DataFrame]) -> DataF
 
 def _look_up_tokens(queries: DataFrame, per_term: DataFrame) -> DataFrame:
     """A row per query and distinct token with what is known of the token, partitioned by query."""
+    known = join_groups(_query_tokens(queries), per_term, ["term"], "left")
+    return partition_by(known, "term_query")
+
+
+def _query_tokens(queries: DataFrame) -> DataFrame:
     tokens = queries.withColumn("tokens", F.expr("array_distinct(split(term_query, ' '))"))
-    tokens = tokens.selectExpr("term_query", "size(tokens) AS n_terms", "explode(tokens) AS term")
-    return partition_by(join_groups(tokens, per_term, ["term"], "left"), "term_query")
+    return tokens.selectExpr("term_query", "size(tokens) AS n_terms", "explode(tokens) AS term")
 
 
 def failed_searches(log: DataFrame, surface: SearchSurface = IMPRESSION_SURFACE) -> DataFrame:

@@ -10,6 +10,7 @@ import re
 import pytest
 
 from aislemap.learning import classifier
+from aislemap.operators import matching
 from tests.support import rows_of
 
 
@@ -43,3 +44,18 @@ def test_a_common_feature_is_not_sent_to_each_of_its_texts(spark, shuffled_mb):
     found = classifier.cross_predict(examples, "id", classifier.train(examples))
     assert shuffled_mb(found) < 15
     assert rows_of(found, "id", "predicted") == [(n, n % 500) for n in range(4000)]
+
+
+def test_a_common_term_is_not_sent_to_each_of_its_queries(spark, shuffled_mb):
+    queries = spark.range(3000).selectExpr("concat('sale w', id) AS term_query")
+    affinity = spark.range(500).selectExpr("'sale' AS term", "id AS cid", "id / 1000 AS share")
+    found = matching.affinity_categories(queries, affinity)
+    assert shuffled_mb(found) < 5
+    best = [(1, 499, 0.2495, 1), (2, 498, 0.249, 1), (3, 497, 0.2485, 1)]
+    assert rows_of(found.drop("term_query")) == sorted(best * 3000)
+
+
+def test_leaves_that_tie_after_rounding_are_all_considered(spark):
+    affinity = spark.range(5).selectExpr("'a' AS term", "id AS cid", "0.2D + id * 1e-9 AS share")
+    queries = spark.sql("SELECT explode(array('a', 'unknown')) AS term_query")
+    assert rows_of(matching.affinity_categories(queries, affinity, k=1)) == [("a", 1, 0, 0.2, 1)]
