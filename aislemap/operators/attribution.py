@@ -1,8 +1,8 @@
 """Relating clicks to the places in result lists that led to them.
 
 A click belongs to a showing of the same visitor, keyword and item up to half an hour before it.
-Time is cut into buckets of that length, so a partner lies in the same bucket or the neighbouring
-one, and no showing is ever paired with each of a busy visitor's clicks.
+Time is cut into buckets of at least that length, so a partner lies in the same bucket or the
+neighbouring one, and no showing is ever paired with each of a busy visitor's clicks.
 """
 
 from __future__ import annotations
@@ -24,7 +24,16 @@ from aislemap.sources.scratch import materialize
 
 ATTRIBUTION_MS = 1_800_000
 
+# A bucket is this many times as long as the reach of a click, so few events lie near its edge.
+_BUCKET_REACHES = 8
+
 _TARGET = ["raw_uid", "key_word", "item_id"]
+_SEARCH_BUCKET = "raw_uid, key_word, bucket"
+
+# One of 64 bits for an item. The bits of a bucket's clicks rule out most of its shown items.
+_ITEM_BIT = "shiftleft(1L, pmod(hash(item_id), 64))"
+_CLICKED_BITS = f"bit_or(if(is_click, {_ITEM_BIT}, 0L))"
+_MAY_BE_CLICKED = f"(clicked_bits & {_ITEM_BIT}) != 0"
 
 
 def result_slots(
@@ -117,38 +126,44 @@ def boost_replay(slots: DataFrame, tiers: DataFrame, item: DataFrame) -> DataFra
 def attribute_clicks(activity: DataFrame, within_ms: int = ATTRIBUTION_MS) -> DataFrame:
     """Give each distinct click the latest fitting showing: ``show_ts, position``, null if none.
 
-    A click is also filed in the bucket before its own, and each bucket's events are read in time
-    order. So this is an as-of join whose groups are bounded by the length of a bucket.
+    A list near the end of its bucket is also filed in the next, and each bucket's events are read
+    in time order. So this is an as-of join whose groups are bounded by the length of a bucket.
+    Lists are shuffled once and whole, and are cut into items only afterwards.
     """
-    timed = traceable(activity).withColumn("bucket", time_bucket("ts", within_ms))
-    key_hash = F.xxhash64(*_TARGET, "bucket")
-    clicks = (
-        timed.where("is_click")
-        .withColumn("bucket", F.expr("explode(array(bucket - 1, bucket))"))
-        .withColumn("hash", key_hash)
-    )
-    lists = timed.where("NOT is_click").drop("item_id")
-    showings = explode_impressions(lists).where("item_id != ''").withColumn("hash", key_hash)
-    # Most shown items are never clicked, and the hashes are enough to drop those.
-    showings = join_groups(showings, clicks.select("hash").distinct(), ["hash"], "left_semi")
-    events = (
-        showings.unionByName(clicks, allowMissingColumns=True)
-        .groupBy(*_TARGET, "bucket", "ts", "is_click")
-        .agg(F.min("position").alias("position"))
+    events = _filed(traceable(activity), within_ms, f"if(is_click, 0, {within_ms:d})").selectExpr(
+        "*", f"{_CLICKED_BITS} OVER (PARTITION BY {_SEARCH_BUCKET}) AS clicked_bits"
     )
-    so_far = f"""OVER (PARTITION BY bucket, {", ".join(_TARGET)}
-                       ORDER BY ts, is_click ROWS UNBOUNDED PRECEDING)"""
-    fitting_ts = f"if(ts - shown_at <= {within_ms:d}, shown_at, NULL)"
+    so_far = f"""OVER (PARTITION BY {_SEARCH_BUCKET}, item_id
+                       ORDER BY ts, is_click, position DESC ROWS UNBOUNDED PRECEDING)"""
+    fitting = f"max(if(ts - shown_at <= {within_ms:d}, {{}}, NULL))".format
     return (
-        events.selectExpr(
+        _by_item(events.where("clicked_bits != 0"))
+        .where(_MAY_BE_CLICKED)
+        .selectExpr(
             "*",
             f"last(if(is_click, NULL, ts), true) {so_far} AS shown_at",
             f"last(if(is_click, NULL, position), true) {so_far} AS shown_in",
         )
         .where("is_click")
-        .groupBy(*_TARGET, "ts")
+        .groupBy(*_TARGET, "ts", "bucket")
         .agg(
-            F.expr(f"max({fitting_ts}) AS show_ts"),
-            F.expr(f"max_by(shown_in, {fitting_ts}) AS position"),
+            F.expr(fitting("shown_at")).alias("show_ts"),
+            F.expr(fitting("shown_in")).alias("position"),
         )
+        .drop("bucket")
     )
+
+
+def _filed(events: DataFrame, within_ms: int, reach: str) -> DataFrame:
+    """Each event in its ``bucket``, and in that of ``reach`` ms later if that is another."""
+    width = _BUCKET_REACHES * within_ms
+    own = time_bucket("ts", width)
+    reached = own + F.expr(f"floor((pmod(ts, {width}) + {reach}) / {width})")
+    return events.withColumn("bucket", F.explode(F.array_distinct(F.array(own, reached))))
+
+
+def _by_item(events: DataFrame) -> DataFrame:
+    """A row for each click, and one for each filled ``position`` of a list."""
+    pieces = explode_impressions(events.withColumnRenamed("item_id", "target").fillna({"ids": ""}))
+    named = pieces.withColumn("item_id", F.expr("if(is_click, target, item_id)")).drop("target")
+    return named.where("is_click OR item_id != ''")

@@ -38,10 +38,13 @@ def click_attribution(log: DataFrame, out: Warehouse) -> TableStream:
         prefer=["show_ts DESC NULLS LAST", "position"],
     )
     bucket = time_bucket("ts", attribution.ATTRIBUTION_MS)
+    # A hash is enough to find partners, since meeting further events again does no harm.
+    search = F.xxhash64("raw_uid", "key_word").alias("search")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         earlier, arrived = _record(history, batch.withColumn("bucket", bucket), batch_id)
-        partners = _in_buckets(earlier, arrived.selectExpr("raw_uid", "key_word", _NEARBY_BUCKETS))
+        reached = arrived.select(search, "bucket").selectExpr("search", _NEARBY_BUCKETS)
+        partners = _in_buckets(earlier.select("*", search), reached).drop("search")
         table.upsert(attribution.attribute_clicks(arrived.unionByName(partners)), batch_id)
 
     return TableStream(events.traceable(events.search_activity(log)), apply_batch, table)

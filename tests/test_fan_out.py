@@ -10,8 +10,8 @@ import re
 import pytest
 
 from aislemap.learning import classifier
-from aislemap.operators import matching
-from tests.support import rows_of
+from aislemap.operators import attribution, events, matching
+from tests.support import MINUTE, click, frame, rows_of, view
 
 
 @pytest.fixture
@@ -59,3 +59,17 @@ def test_leaves_that_tie_after_rounding_are_all_considered(spark):
     affinity = spark.range(5).selectExpr("'a' AS term", "id AS cid", "0.2D + id * 1e-9 AS share")
     queries = spark.sql("SELECT explode(array('a', 'unknown')) AS term_query")
     assert rows_of(matching.affinity_categories(queries, affinity, k=1)) == [("a", 1, 0, 0.2, 1)]
+
+
+def long_lists(spark):
+    """A log of lists of 300 items, each with a click on the eighth 20 minutes later."""
+    ids, times = ",".join(map(str, range(300))), range(-250 * MINUTE, 250 * MINUTE, 5 * MINUTE)
+    log = [view(ids=ids, ts=ts, user=str(ts)) for ts in times]
+    log += [click(item="7", ts=ts + 20 * MINUTE, user=str(ts)) for ts in times]
+    return frame(spark, "search_log", log)
+
+
+def test_clicks_are_attributed_without_shuffling_every_shown_item(spark, shuffled_mb):
+    found = attribution.attribute_clicks(events.search_activity(long_lists(spark)))
+    assert shuffled_mb(found) < 0.5
+    assert rows_of(found.selectExpr("ts - show_ts", "position")) == [(20 * MINUTE, 8)] * 100
