@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislemap.functions import text
-from aislemap.operators.groups import join_groups, partition_by
+from aislemap.operators.groups import join_groups
+from aislemap.session import task_count
 
 Tokenizer = Callable[[Column], Column]
 
@@ -22,6 +23,9 @@ RAW_TYPES = {"query": "1", "category": "2", "title": "3", "brand": "4"}
 CORPUS_FIELDS = ("raw_type", "raw_info", "raw_text")
 DICTIONARY_FIELDS = (*CORPUS_FIELDS, "terms", "term_weights")
 
+# How many of a day's texts are expected in one block, which one task weights.
+BLOCK_TEXTS = 25_000
+
 
 def filter_usable_text(rows: DataFrame, column: str) -> DataFrame:
     """Drop the rows whose text is null, empty or the word 'null' in any case."""
@@ -99,32 +103,58 @@ def term_weight_rows(segmented: DataFrame) -> DataFrame:
 def _with_tf_idf(segmented: DataFrame) -> DataFrame:
     """Add each text's distinct terms as ``entries``, and the ``total`` of their scores.
 
-    The score is smoothed TF-IDF within the text's day and corpus. Tokens travel under a digest of
-    their text, so the shuffles grow with the length of a text and not with its square.
+    The score is smoothed TF-IDF within the text's day and corpus. A block of texts is shuffled
+    once, together with the frequencies of its distinct terms. Texts are cut into tokens only after
+    that, so no shuffle has a row per token.
     """
-    day = ["pt", "raw_type"]
-    texts = segmented.withColumn("text_id", text.digest("pt", *CORPUS_FIELDS))
-    tokens = "array_remove(split(terms, ' '), '')"
-    sizes = segmented.groupBy(*day).agg(F.count("*").alias("n_texts"))
-    rarity = (
-        segmented.selectExpr(*day, f"explode(array_distinct({tokens})) AS term")
-        .groupBy(*day, "term")
-        .agg(F.count("*").alias("df"))
-        .join(sizes, day, "left")
-        .selectExpr(*day, "term", "df", "ln((n_texts + 1) / (df + 1)) + 1 AS idf")
+    day, block = ["pt", "raw_type"], ["pt", "raw_type", "block"]
+    texts, n_blocks = _in_blocks(segmented, day)
+    # With spare partitions, a task seldom gets more than one full block.
+    n_tasks = max(4 * n_blocks, task_count(segmented.sparkSession))
+    tokens = "array_remove(split(coalesce(text.terms, ''), ' '), '')"
+    frequencies = (
+        texts.selectExpr(*block, f"explode(array_distinct({tokens})) AS term")
+        .groupBy(*block, "term")
+        .count()
+        .selectExpr(*block, "term", "sum(count) OVER (PARTITION BY term, pt, raw_type) AS df")
+    )
+    # The text itself goes on in one further row without a term, and is not copied to each token.
+    pieces = f"if(text IS NULL, array(term), array_append({tokens}, string(NULL)))"
+    occurrences = (
+        texts.unionByName(frequencies, allowMissingColumns=True)
+        .repartition(n_tasks, *block)
+        .withColumn("text_id", F.monotonically_increasing_id())
+        .selectExpr(*texts.columns, "text_id", "df", f"posexplode({pieces}) AS (place, term)")
+        .withColumn("text", F.expr("if(term IS NULL, text, NULL)"))
+        .withColumn("df", F.expr("max(df) OVER (PARTITION BY term, pt, raw_type, block)"))
+        .where("n_texts IS NOT NULL")
+        .withColumn("idf", F.expr("ln((n_texts + 1) / (df + 1)) + 1"))
     )
-    occurrences = texts.selectExpr(*day, "text_id", f"posexplode({tokens}) AS (place, term)")
-    entries = (
-        partition_by(join_groups(occurrences, rarity, [*day, "term"], "left"), "text_id")
-        .groupBy("text_id", "term", "df")
+    entry = "if(term IS NULL, NULL, struct(place, term, tf, df, score))"
+    return (
+        occurrences.groupBy("text_id", *block, "text", "term", "df")
         .agg(F.expr("min(place) AS place"), F.expr("count(*) AS tf"), F.expr("sum(idf) AS score"))
-        .groupBy("text_id")
+        .groupBy("text_id", *block)
         .agg(
-            F.expr("sort_array(collect_list(struct(place, term, tf, df, score))) AS entries"),
+            F.expr("first(text, true) AS text"),
+            F.expr(f"sort_array(collect_list({entry})) AS entries"),
             F.sum("score").alias("total"),
         )
+        .select("text.*", "entries", "total")
     )
-    return partition_by(texts, "text_id").join(entries.hint("merge"), "text_id", "left")
+
+
+def _in_blocks(segmented: DataFrame, day: list[str]) -> tuple[DataFrame, int]:
+    """Each row as ``text``, with its day's ``n_texts`` and its ``block`` of that day.
+
+    Also returns how many full blocks the texts would make.
+    """
+    counted = segmented.groupBy(*day).agg(F.count("*").alias("n_texts")).toArrow()
+    sizes = F.broadcast(segmented.sparkSession.createDataFrame(counted))
+    block = f"pmod(xxhash64(text.raw_info, text.raw_text), ceil(n_texts / {BLOCK_TEXTS}))"
+    texts = join_groups(segmented.select(*day, F.struct("*").alias("text")), sizes, day)
+    n_blocks = sum(counted["n_texts"].to_pylist()) // BLOCK_TEXTS
+    return texts.withColumn("block", F.expr(block)), n_blocks
 
 
 def usable_query_entries(dictionary: DataFrame) -> DataFrame:

@@ -79,13 +79,13 @@ def fill_window(
     table, window = dictionary_table(out, corpus, lexicon), trailing_days(facts.day)
     unbuilt = scan_days(facts.table(CORPORA[corpus]), set(window) - set(table.done_days()))
     build = partial(_build_days, corpus_texts(facts, corpus), lexicon=lexicon)
-    table.backfill(days_present(unbuilt), build)
+    table.backfill(days_present(unbuilt), build, clustered=True)
     table.expire(facts.day, WINDOW_DAYS)
     return table.read(window)
 
 
 def _build_days(corpus: DataFrame, days: list[int], lexicon: DataFrame | None = None) -> DataFrame:
-    """Weighting reads the segmented texts four times, so they are stored first."""
+    """Weighting reads the segmented texts three times, so they are stored first."""
     return terms.weight_terms(materialize(_segmented(scan_days(corpus, days), lexicon)))
 
 

@@ -256,16 +256,18 @@ class DatedTable(StoredTable):
         rows: DataFrame,
         days: Collection[int] | None = None,
         order_by: Sequence[Column | str] = (),
+        clustered: bool = False,
     ) -> DatedTable:
         """Replace exactly ``days`` by ``rows`` and mark them done; other days are not touched.
 
         A listed day without rows ends up empty. By default the days are those found in ``rows``.
-        ``order_by`` orders each day's rows within and across its files.
+        ``order_by`` orders each day's rows within and across its files. Rows that are
+        ``clustered`` already lie together by day, and are written without another shuffle.
         """
         version = self._current()
         if order_by:
             rows = _by_day(rows, order_by)
-        elif days is None or len(days) > 1:
+        elif not clustered and (days is None or len(days) > 1):
             # Unlike ranges, this needs no sample, for which the rows would be computed twice.
             rows = rows.hint("rebalance", "pt")
         written = self._write(rows)
@@ -281,11 +283,16 @@ class DatedTable(StoredTable):
         )
         return self
 
-    def backfill(self, days: Collection[int], build: Callable[[list[int]], DataFrame]) -> list[int]:
+    def backfill(
+        self,
+        days: Collection[int],
+        build: Callable[[list[int]], DataFrame],
+        clustered: bool = False,
+    ) -> list[int]:
         """Build, in one Spark job, those of ``days`` that are not done yet, and return them."""
         missing = sorted(set(days) - set(self.done_days()))
         if missing:
-            self.replace_days(build(missing), missing)
+            self.replace_days(build(missing), missing, clustered=clustered)
         elif not self.exists():
             self.create(build(missing).schema)
         return missing

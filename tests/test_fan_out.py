@@ -10,7 +10,7 @@ import re
 import pytest
 
 from aislemap.learning import classifier
-from aislemap.operators import attribution, events, matching
+from aislemap.operators import attribution, events, matching, terms
 from tests.support import MINUTE, click, frame, rows_of, view
 
 
@@ -73,3 +73,13 @@ def test_clicks_are_attributed_without_shuffling_every_shown_item(spark, shuffle
     found = attribution.attribute_clicks(events.search_activity(long_lists(spark)))
     assert shuffled_mb(found) < 0.5
     assert rows_of(found.selectExpr("ts - show_ts", "position")) == [(20 * MINUTE, 8)] * 100
+
+
+def test_texts_are_weighted_without_shuffling_every_token(spark, shuffled_mb, monkeypatch):
+    monkeypatch.setattr(terms, "BLOCK_TEXTS", 100, raising=False)
+    common = [f"w{n}" for n in range(50)]
+    texts = spark.range(1000).selectExpr(f"concat(id, ' {' '.join(common)}') AS key_word", "1L pt")
+    segmented = terms.segment_corpus(terms.query_corpus(texts))
+    assert shuffled_mb(terms.weight_terms(segmented)) < 3
+    frequencies = rows_of(terms.term_weight_rows(segmented).select("term", "df").distinct())
+    assert frequencies == sorted([(str(n), 1) for n in range(1000)] + [(w, 1000) for w in common])
