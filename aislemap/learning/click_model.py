@@ -52,26 +52,22 @@ def train(
     base_rate = "coalesce((1 + sum(n_clicked)) / (2 + sum(n_slots)), 0.5D) AS rate"
     model = {"base": keep("base", cells.selectExpr(base_rate))}
 
-    def fit(rows: DataFrame, factor: Factor) -> DataFrame:
+    def fit(factor: Factor, totals: DataFrame) -> DataFrame:
         prior = factor.prior_clicks
-        odds = f"(({prior} + sum({{0}})) / ({prior} + sum(n_slots - {{0}})))".format
-        lift = F.expr(f"{odds('n_clicked')} / {odds('n_slots * chance')} AS lift")
-        model[factor.name] = keep(factor.name, rows.groupBy(*factor.keys).agg(lift))
-        return _apply(rows, factor, model[factor.name])
+        odds = f"(({prior} + {{0}}) / ({prior} + (n_slots - {{0}})))".format
+        lift = f"{odds('n_clicked')} / {odds('expected')} AS lift"
+        model[factor.name] = keep(factor.name, totals.selectExpr(*factor.keys, lift))
+        return model[factor.name]
 
-    by_position, *by_pair = FACTORS
+    by_position, by_item, by_category, by_pair = FACTORS
     cells = cells.withColumn("chance", model["base"].scalar())
-    pairs = (
-        fit(cells, by_position)
-        .groupBy("key_word", "item_id")
-        .agg(
-            F.expr("sum(n_slots * chance) / sum(n_slots) AS chance"),
-            *[F.sum(name).alias(name) for name in ("n_clicked", "n_slots")],
-        )
-    )
-    pairs = materialize(_with_category(pairs, item))
-    for factor in by_pair:
-        pairs = fit(pairs, factor)
+    cells = _apply(cells, by_position, fit(by_position, _totals(cells, by_position)))
+    # An item's category travels with its lift, so the many pairs are shuffled by item only once.
+    items = _with_category(fit(by_item, _totals(cells, by_item)), item)
+    pairs = _totals(cells, by_pair).withColumn("chance", F.expr("expected / n_slots"))
+    pairs = materialize(_apply(pairs.drop("expected"), by_item, items))
+    pairs = _apply(pairs, by_category, fit(by_category, _totals(pairs, by_category)))
+    fit(by_pair, pairs.withColumn("expected", F.expr("n_slots * chance")))
     return model
 
 
@@ -92,6 +88,14 @@ def log_loss(predictions: DataFrame, model: Mapping[str, DataFrame]) -> DataFram
     )
 
 
+def _totals(rows: DataFrame, factor: Factor) -> DataFrame:
+    """The slots, the clicks and the ``expected`` clicks of each of the factor's groups."""
+    return rows.groupBy(*factor.keys).agg(
+        F.expr("sum(n_slots * chance) AS expected"),
+        *[F.sum(name).alias(name) for name in ("n_clicked", "n_slots")],
+    )
+
+
 def _with_category(rows: DataFrame, item: DataFrame) -> DataFrame:
     items = catalog.valid_items(item).groupBy(F.col("id").alias("item"))
     return catalog.join_items(rows, items.agg(F.min("cid").alias("cid")), "left").drop("item")

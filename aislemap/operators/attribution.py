@@ -1,8 +1,8 @@
 """Relating clicks to the places in result lists that led to them.
 
 A click belongs to a showing of the same visitor, keyword and item up to half an hour before it.
-Time is cut into buckets of at least that length, so a partner lies in the same bucket or the
-neighbouring one, and no showing is ever paired with each of a busy visitor's clicks.
+Time is cut into buckets of several times that length, so a partner lies in the same bucket or at
+the edge of a neighbouring one, and no showing is ever paired with each of a busy visitor's clicks.
 """
 
 from __future__ import annotations
@@ -42,37 +42,39 @@ def result_slots(
     """The filled places of the lists that trusted app versions showed, from one log scan.
 
     Columns are ``raw_uid, ts, key_word, position, item_id, clicked``, and ``n_slots``, how often
-    the list was logged. Two times per bucket settle whether a slot was clicked: the last click in
-    the slot's bucket, and the first in the next. With ``name_lists``, a digest ``shown`` tells
-    apart the lists that one search showed at one time.
+    the list was logged. With ``name_lists``, a digest ``shown`` tells apart the lists that one
+    search showed at one time.
+
+    Lists are shuffled once and whole, with the clicks of their bucket and of the start of the next.
+    Only the slots that may have been clicked are then sorted, to find their item's next click.
     """
-    events = (
-        traceable(search_activity(filter_client_version(log)))
-        .groupBy(*_TARGET, "ts", "ids")
-        .agg(F.expr("count_if(NOT is_click) AS n_slots"))
-        .withColumn("bucket", time_bucket("ts", within_ms))
-    )
-    # With a hash as the first key, sorting the slots hardly ever has to compare their texts.
-    keys, key_hash = ["hash", *_TARGET, "bucket"], F.xxhash64(*_TARGET, "bucket")
-    both_buckets = "stack(2, bucket, ts, NULL, bucket - 1, NULL, ts) AS (bucket, here, next)"
-    click_times = (
-        events.where("n_slots = 0")
-        .selectExpr(*_TARGET, both_buckets)
-        .groupBy(*_TARGET, "bucket")
-        .agg(F.max("here").alias("last_here"), F.min("next").alias("first_next"))
-        .withColumn("hash", key_hash)
+    activity = traceable(search_activity(filter_client_version(log)))
+    in_order = f"PARTITION BY {_SEARCH_BUCKET} ORDER BY ts, item_id, ids"
+    whole_bucket = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    events = _filed(activity, within_ms, f"if(is_click, {-within_ms:d}, 0)").selectExpr(
+        "*",
+        f"{_CLICKED_BITS} OVER ({whole_bucket}) AS clicked_bits",
+        f"count(*) OVER ({in_order}) - rank() OVER ({in_order}) + 1 AS n_slots",
+        f"row_number() OVER ({in_order}) > rank() OVER ({in_order}) AS is_repeat",
     )
-    lists = events.where("n_slots > 0").drop("item_id").withColumn("shown", text.digest("ids"))
-    slots = explode_impressions(lists).where("item_id != ''").withColumn("hash", key_hash)
-    return join_groups(slots, click_times, keys, "left").selectExpr(
-        "raw_uid",
-        "ts",
-        "key_word",
-        "position",
-        "item_id",
-        f"(last_here >= ts OR first_next - ts <= {within_ms:d}) IS TRUE AS clicked",
-        "n_slots",
-        *(["shown"] if name_lists else []),
+    items = _by_item(events.where("NOT is_repeat").withColumn("shown", text.digest("ids")))
+    from_here = f"""OVER (PARTITION BY {_SEARCH_BUCKET}, item_id
+                          ORDER BY ts DESC, is_click DESC ROWS UNBOUNDED PRECEDING)"""
+    return (
+        items.where(_MAY_BE_CLICKED)
+        .selectExpr("*", f"min(if(is_click, ts, NULL)) {from_here} AS next_click")
+        .unionByName(items.where(f"NOT {_MAY_BE_CLICKED}"), allowMissingColumns=True)
+        .where("NOT is_click")
+        .selectExpr(
+            "raw_uid",
+            "ts",
+            "key_word",
+            "position",
+            "item_id",
+            f"(next_click - ts <= {within_ms:d}) IS TRUE AS clicked",
+            "n_slots",
+            *(["shown"] if name_lists else []),
+        )
     )
 
 

@@ -83,3 +83,10 @@ def test_texts_are_weighted_without_shuffling_every_token(spark, shuffled_mb, mo
     assert shuffled_mb(terms.weight_terms(segmented)) < 3
     frequencies = rows_of(terms.term_weight_rows(segmented).select("term", "df").distinct())
     assert frequencies == sorted([(str(n), 1) for n in range(1000)] + [(w, 1000) for w in common])
+
+
+def test_slots_are_marked_without_being_shuffled(spark, shuffled_mb):
+    rates = attribution.click_position_rates(attribution.result_slots(long_lists(spark)))
+    assert shuffled_mb(rates) < 1
+    expected = [(position, 100, 100 * (position == 8)) for position in range(1, 301)]
+    assert rows_of(rates, "position", "n_slots", "n_clicked") == expected
