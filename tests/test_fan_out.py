@@ -11,7 +11,8 @@ import pytest
 
 from aislemap.learning import classifier
 from aislemap.operators import attribution, events, matching, terms
-from tests.support import MINUTE, click, frame, rows_of, view
+from aislemap.plans.query_text import best_query_leaves
+from tests.support import DAY, MINUTE, categories, click, frame, rows_of, view, write_tables
 
 
 @pytest.fixture
@@ -90,3 +91,16 @@ def test_slots_are_marked_without_being_shuffled(spark, shuffled_mb):
     assert shuffled_mb(rates) < 1
     expected = [(position, 100, 100 * (position == 8)) for position in range(1, 301)]
     assert rows_of(rates, "position", "n_slots", "n_clicked") == expected
+
+
+def test_the_best_leaf_by_titles_is_found_without_shuffling_all(spark, shuffled_mb, tmp_path):
+    leaves = range(1, 501)
+    data_dir = write_tables(
+        tmp_path,
+        search_log=[view(f"sale w{n}") for n in range(3000)],
+        category_snapshot=categories([(cid, f"Leaf {cid}", 0) for cid in leaves]),
+        product_snapshot=[(n, cid, "sale", 1, DAY) for n, cid in enumerate([*leaves, 77], start=1)],
+    )
+    found = best_query_leaves(spark, data_dir)
+    assert shuffled_mb(found) < 5
+    assert rows_of(found, "cid", "source") == [(77, "titles")] * 3000
