@@ -124,20 +124,26 @@ def category_name_matches(queries: DataFrame, category: DataFrame, k: int = 3) -
 
 
 def term_category_affinity(product: DataFrame, levels: DataFrame) -> DataFrame:
-    """How strongly each title term points to each leaf: ``term, cid, n_products, share, lift``."""
-    listings = on_leaves(active_products(product), levels)
-    pairs = (
-        listings.select("id", "cid", F.explode(text.token_set("title")).alias("term"))
+    """How strongly each title term points to each leaf: ``term, cid, n_products, share, lift``.
+
+    A product's repeated rows are merged before its titles are split, so that terms need only a
+    counter per leaf, and no task holds a row per product and term.
+    """
+    titles = F.collect_set("title").alias("titles")
+    listings = active_products(product).groupBy("id", "cid").agg(titles)
+    held = F.array_distinct(F.flatten(F.transform("titles", text.tokens)))
+    counts = (
+        listings.select("cid", F.explode(held).alias("term"))
         .groupBy("term", "cid")
-        .agg(F.count_distinct("id").alias("n_products"))
-        .withColumn("share", F.expr("n_products / sum(n_products) OVER (PARTITION BY term)"))
+        .agg(F.count("*").alias("n_products"))
     )
-    # Both windows see at most one row per leaf.
-    leaf_fractions = (
-        listings.groupBy("cid")
-        .agg(F.count_distinct("id").alias("size"))
-        .selectExpr("cid", "size / sum(size) OVER () AS fraction")
+    # Joining to the leaves any earlier would gather all products of a leaf in one task.
+    pairs = on_leaves(counts, levels).withColumn(
+        "share", F.expr("n_products / sum(n_products) OVER (PARTITION BY term)")
     )
+    # Both windows see at most one row per leaf.
+    sizes = on_leaves(listings.groupBy("cid").agg(F.count("*").alias("size")), levels)
+    leaf_fractions = sizes.selectExpr("cid", "size / sum(size) OVER () AS fraction")
     return pairs.join(leaf_fractions, "cid", "left").selectExpr(
         *pairs.columns, "share / fraction AS lift"
     )

@@ -11,7 +11,7 @@ import pytest
 
 from aislemap.learning import classifier
 from aislemap.operators import attribution, events, matching, terms
-from aislemap.plans.query_text import best_query_leaves
+from aislemap.plans.query_text import best_query_leaves, term_category_affinity
 from tests.support import DAY, MINUTE, categories, click, frame, rows_of, view, write_tables
 
 
@@ -104,3 +104,43 @@ def test_the_best_leaf_by_titles_is_found_without_shuffling_all(spark, shuffled_
     found = best_query_leaves(spark, data_dir)
     assert shuffled_mb(found) < 5
     assert rows_of(found, "cid", "source") == [(77, "titles")] * 3000
+
+
+def most_groups(plan):
+    """The largest number of groups that any aggregate of an executed plan has held."""
+    name, children = plan.nodeName(), plan.children()
+    if name == "AdaptiveSparkPlan":
+        return most_groups(plan.executedPlan())
+    if name.endswith("QueryStage"):
+        return most_groups(plan.plan())
+    own = plan.metrics().apply("numOutputRows").value() if name.endswith("Aggregate") else 0
+    return max([own, *(most_groups(children.apply(n)) for n in range(children.size()))])
+
+
+def test_title_terms_are_counted_without_holding_every_token(spark, tmp_path):
+    title = " ".join(f"w{n}" for n in range(50))
+    data_dir = write_tables(
+        tmp_path,
+        search_log=[view("w7")],
+        category_snapshot=categories([(1, "Small", 0), (2, "Large", 0)]),
+        product_snapshot=[(n, 1 if n <= 100 else 2, title, 1, DAY) for n in range(1, 2001)],
+    )
+    found = best_query_leaves(spark, data_dir)
+    assert found.collect() == [("w7", 2, "titles")]
+    assert 0 < most_groups(found._jdf.queryExecution().executedPlan()) <= 2000
+
+
+def test_a_product_with_several_titles_counts_once_per_term_and_leaf(spark, tmp_path):
+    twice_filed = [(1, 1, "red cup"), (1, 1, "red cup"), (1, 1, "Red mug red"), (1, 2, "red")]
+    others = [(2, 2, "red"), (3, 2, "red"), (4, 99, "cup"), (5, None, "cup"), (None, 2, "cup")]
+    data_dir = write_tables(
+        tmp_path,
+        category_snapshot=categories([(1, "Cups", 0), (2, "Paints", 0)]),
+        product_snapshot=[(*row, 1, DAY) for row in twice_filed + others],
+    )
+    assert rows_of(term_category_affinity(spark, data_dir)) == [
+        ("cup", 1, 1, 1.0, 4.0),
+        ("mug", 1, 1, 1.0, 4.0),
+        ("red", 1, 1, 0.25, 1.0),
+        ("red", 2, 3, 0.75, 1.0),
+    ]
