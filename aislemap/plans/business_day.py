@@ -138,15 +138,22 @@ class BusinessDay:
         """The level scores under the outside segmenter's dictionary, ``query_segments``."""
         return self.level_scores(self.table("query_segments"))
 
-    def category_scores(self, dictionary: DataFrame | None = None) -> DataFrame:
-        """Scores per keyword and category, under a dated dictionary or the built-in terms."""
+    def category_scores(
+        self, dictionary: DataFrame | None = None, item_scores: DataFrame | None = None
+    ) -> DataFrame:
+        """Scores per keyword and category, under a dated dictionary or the built-in terms.
+
+        With a dictionary, a caller that has the window's ``item_scores`` spares a scan of the log.
+        """
         if dictionary is None:
             weights, _ = self._weights_and_viewed_days
             item_scores = scoring.query_item_scores(weights, end_of_day_ms(self.day))
             return scoring.query_category_scores(item_scores, self.item, self.viewed_terms)
         entries = scan_trailing_window(dictionary, self.day)
         terms = scoring.dictionary_terms(entries, self.options.weight_by_days)
-        return scoring.query_category_scores(self.item_scores, self.item, terms)
+        if item_scores is None:
+            item_scores = self.item_scores
+        return scoring.query_category_scores(item_scores, self.item, terms)
 
     def level_scores(self, dictionary: DataFrame | None = None) -> DataFrame:
         """``category_scores`` rolled up to the three levels of the tree."""

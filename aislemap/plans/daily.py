@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +42,8 @@ class Run:
     dictionary: DataFrame | None = None
     grader: str = "entropy"
     lexicon: DataFrame | None = None
+    # Results that a step leaves for later steps of the same attempt.
+    shared: dict[str, DataFrame] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -52,11 +54,13 @@ class Step:
         inputs: The input tables that it reads, itself or through the tables of other steps.
         store: Writes its tables for the run's day.
         result: Reads back what it stored for a day.
+        early: It reads only inputs and others can reuse its work, so it runs with the first phase.
     """
 
     inputs: tuple[str, ...]
     store: Callable[[Run], object]
     result: Callable[[Run, int], DataFrame]
+    early: bool = False
 
 
 def _table(name: str) -> Callable[[Run, int], DataFrame]:
@@ -80,7 +84,7 @@ def _score_categories(run: Run) -> None:
     dictionary = run.dictionary
     if dictionary is None:
         dictionary = dictionaries.dictionary_table(run.out, "query", run.lexicon).read()
-    scores = run.facts.category_scores(dictionary)
+    scores = run.facts.category_scores(dictionary, run.shared.get("item_scores"))
     predictions.archive_category_scores(run.out, scores, run.facts.day, rebuild=True)
 
 
@@ -106,7 +110,11 @@ def _profile_brands(run: Run) -> None:
 
 def _advance_item_scores(run: Run) -> None:
     state, facts = incremental.state_table(run.out), run.facts
+    is_new = not state.exists()
     incremental.advance(state, facts.table("search_log"), facts.day, facts.rules)
+    # Weights from earlier attempts are not shared, because the log may have been corrected since.
+    if is_new and facts.options == scoring.STANDARD:
+        run.shared["item_scores"] = incremental.current_item_scores(state, facts.day)
 
 
 _LEVEL_INPUTS = ("search_log", "item_snapshot", "category_snapshot")
@@ -177,6 +185,7 @@ INCREMENTAL_PHASE = {
         ("search_log",),
         _advance_item_scores,
         lambda run, day: incremental.current_item_scores(incremental.state_table(run.out), day),
+        early=True,
     ),
 }
 
@@ -222,11 +231,12 @@ def run_steps(run: Run, phases: Sequence[dict[str, Step]], jobs_at_once: int = 4
     its tables stay readable as of ``pt``, the day that it last finished. The other jobs run and are
     marked 'done'. The attempt stops at the first failure; a later one skips what is done.
     """
+    run = replace(run, shared={})
     day, marks = run.facts.day, _marks_folder(run.out, run.facts.day)
     steps = {name: step for phase in phases for name, step in phase.items()}
     late = run.facts.lacking(*RAW_TABLES)
 
-    def attempt(name: str) -> dict:
+    def attempt(name: str) -> list[str]:
         step, mark, lacking = steps[name], marks / f"{name}.json", []
         if mark.exists():
             logger.info("%s is done for %s", name, day)
@@ -236,14 +246,21 @@ def run_steps(run: Run, phases: Sequence[dict[str, Step]], jobs_at_once: int = 4
             logger.info("running %s for %s", name, day)
             step.store(run)
             mark.create_text(json.dumps({"job": name, "pt": day}))
+        return lacking
+
+    def status(name: str) -> dict:
+        step, lacking = steps[name], attempted[name]
         finished = _last_finished_day(run.out, name) if lacking else day
         n_rows = step.result(run, finished).count() if finished else 0
         state = "waiting" if lacking else "done"
         return {"job": name, "state": state, "pt": finished, "n_rows": n_rows, "lacking": lacking}
 
-    report = []
+    attempted = {}
     for phase in phases:
-        report += for_each(run.facts.spark, phase, attempt, jobs_at_once).values()
+        ready = [name for name, step in steps.items() if name in phase or step.early]
+        due = [name for name in ready if name not in attempted]
+        attempted |= for_each(run.facts.spark, due, attempt, jobs_at_once)
+    report = list(for_each(run.facts.spark, steps, status, jobs_at_once).values())
     if marks.exists():
         run.out.record_retired_folders()
     return run.facts.spark.createDataFrame(pa.Table.from_pylist(report, _STATUS))

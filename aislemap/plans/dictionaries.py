@@ -79,6 +79,10 @@ def fill_window(
     table, window = dictionary_table(out, corpus, lexicon), trailing_days(facts.day)
     unbuilt = scan_days(facts.table(CORPORA[corpus]), set(window) - set(table.done_days()))
     build = partial(_build_days, corpus_texts(facts, corpus), lexicon=lexicon)
+    if not table.exists():
+        # A day with entries has landed, so the input need be searched only for the other days.
+        table.replace_days(build(window), clustered=True)
+        unbuilt = scan_days(unbuilt, set(window) - set(table.done_days()))
     table.backfill(days_present(unbuilt), build, clustered=True)
     table.expire(facts.day, WINDOW_DAYS)
     return table.read(window)

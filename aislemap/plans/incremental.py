@@ -37,7 +37,12 @@ def advance(
 
     done = state.done_days()
     open_days = [new for new in trailing_days(max([day, *done])) if new <= day and new not in done]
-    new_days = state.backfill(days_present(scan_days(log, open_days)), weigh)
+    if not state.exists():
+        # A day with clicks has landed, so the log need be searched only for the other days.
+        state.replace_days(weigh(open_days))
+        open_days = sorted(set(open_days) - set(state.done_days()))
+    state.backfill(days_present(scan_days(log, open_days)), weigh)
+    new_days = sorted(set(state.done_days()) - set(done))
     state.expire(day, WINDOW_DAYS)
     return new_days
 
