Check titles against keywords where they are joined

Symptom: zero_result_queries shuffled 53 MB for 0.08 GB of input, against 1 MB for a tenth of the rows.
Evidence: All 702,855 pairs of a keyword and a title with its rarest token were shuffled, some twice, to find 105,750 matches. Every posting was also shuffled twice.
Fix: A short title's tokens go to the join as text, so pairs are checked there without a shuffle; long titles are still fetched by number. Postings of common terms that no keyword is looked up by are dropped first, with a broadcast of at most 10,000 terms.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 456 -> 212 s, shuffle 1.86 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.57 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 478 -> 119 MB; at 6 GB of input CPU 4632 -> 1057 s, shuffle 63.49 -> 2.73 GB, spill 51.63 -> 0.00 GB, read 3.29 -> 3.39 GB, longest task 226 -> 35 s, peak JVM execution memory of a task 1116 -> 360 MB; with hot keys, at 1 GB of input CPU 402 -> 266 s, shuffle 1.71 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.57 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 478 -> 119 MB.

@@ -21,6 +21,12 @@ from aislemap.operators.terms import filter_usable_text, with_term_query
 from aislemap.operators.votes import Votes, tally
 from aislemap.sources.scratch import materialize
 
+# The longest list of a title's tokens that is sent along with each of them.
+CARRIED_BYTES = 256
+
+# The most title terms that are broadcast, to be dropped before a shuffle.
+SKIPPED_TERMS = 10_000
+
 
 def viewed_queries(impressions: DataFrame) -> DataFrame:
     """The distinct normalised queries, ``term_query``, that had a result list viewed."""
@@ -221,38 +227,58 @@ def failed_searches(log: DataFrame, surface: SearchSurface = IMPRESSION_SURFACE)
 def count_title_matches(keywords: DataFrame, product: DataFrame) -> DataFrame:
     """Add ``n_products``: the active products whose title holds every token of ``key_word``.
 
-    Keywords with the same tokens are looked up once, among the titles that hold their two rarest
-    tokens. Only those titles' tokens are fetched, to check the rest.
+    Keywords with the same tokens are looked up once, among the titles that hold their rarest
+    token. Tokens travel as comma-separated text, which is far smaller than an array.
     """
-    asked = materialize(keywords.withColumn("wanted", F.sort_array(text.token_set("key_word"))))
-    token_sets = asked.select("wanted").distinct().withColumn("term", F.explode("wanted"))
+    wanted = F.array_join(F.sort_array(text.token_set("key_word")), ",")
+    asked = materialize(keywords.withColumn("wanted", wanted))
     titles = materialize(
         active_products(product).select(
             F.monotonically_increasing_id().alias("title_no"),
             "id",
-            text.token_set("title").alias("held"),
+            F.array_join(text.token_set("title"), ",").alias("held"),
         )
     )
-    postings = titles.select("title_no", F.explode("held").alias("term"))
-    asked_terms = token_sets.select("term").distinct()
-    postings = materialize(join_groups(postings, asked_terms, ["term"], "left_semi"))
-    frequencies = postings.groupBy("term").agg(F.count("*").alias("df"))
-    lookups = (
-        join_groups(token_sets, frequencies, ["term"], "left")
-        .groupBy("wanted")
-        .agg(F.expr("sort_array(collect_list(struct(df, term))).term AS by_rarity"))
-        .selectExpr("wanted", "by_rarity[0] AS term", "get(by_rarity, 1) AS second")
-    )
-    with_rarest = join_groups(postings, lookups, ["term"]).selectExpr(
-        "wanted", "title_no", "coalesce(second, term) AS term"
-    )
-    with_both = join_groups(with_rarest, postings, ["title_no", "term"], "left_semi")
     matches = (
-        join_groups(with_both, titles, ["title_no"])
-        .where("forall(wanted, token -> array_contains(held, token))")
+        _candidate_titles(asked, titles)
+        .where("forall(tokens, token -> find_in_set(token, held) > 0)")
         .groupBy("wanted")
         .agg(F.count_distinct("id").alias("n_products"))
     )
     return join_groups(asked, matches, ["wanted"], "left").selectExpr(
         *keywords.columns, "coalesce(n_products, 0) AS n_products"
     )
+
+
+def _candidate_titles(asked: DataFrame, titles: DataFrame) -> DataFrame:
+    """Each ``wanted`` and its ``tokens``, paired with the titles that hold the rarest of them.
+
+    Pairs grow with keywords times titles, and few are matches. So a title's tokens go along to the
+    join, where a pair can be checked without being shuffled. Only a long title is fetched after
+    the join, because its copies would cost the square of its length.
+    """
+    postings = titles.withColumn("term", F.explode(F.split("held", ",")))
+    frequencies = postings.groupBy("term").agg(F.count("*").alias("df"))
+    vocabulary = materialize(frequencies.withColumn("term_no", F.monotonically_increasing_id()))
+    lookups = materialize(_rarest_terms(asked, vocabulary))
+    unused = join_groups(vocabulary, lookups, ["term"], "left_anti")
+    skipped = F.broadcast(unused.orderBy(F.desc("df"), "term").limit(SKIPPED_TERMS))
+
+    tokens, is_long = F.split("wanted", ","), F.octet_length("held") > CARRIED_BYTES
+    of_short = postings.where(~is_long).join(skipped, "term", "left_anti")
+    carried = join_groups(of_short, lookups.withColumn("tokens", tokens), ["term"])
+    of_long = postings.where(is_long).select("title_no", "term")
+    fetched = join_groups(of_long, lookups, ["term"]).join(titles.where(is_long), "title_no")
+    return carried.unionByName(fetched.withColumn("tokens", tokens))
+
+
+def _rarest_terms(asked: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Each distinct ``wanted`` with its rarest ``term``, unless it has one that no title holds."""
+    asked_terms = asked.select("wanted", F.explode(F.split("wanted", ",")).alias("term"))
+    # To pick a text, Spark would sort all the rows; to pick a number, it keeps one row per group.
+    rarest = (
+        join_groups(asked_terms, vocabulary, ["term"], "left")
+        .groupBy("wanted")
+        .agg(F.expr("min_by(term_no, coalesce(df, 0)) AS term_no"))
+    )
+    return rarest.join(vocabulary, "term_no").select("wanted", "term")

@@ -106,6 +106,28 @@ def test_the_best_leaf_by_titles_is_found_without_shuffling_all(spark, shuffled_
     assert rows_of(found, "cid", "source") == [(77, "titles")] * 3000
 
 
+def title_matches(spark, keywords, titles):
+    products = [(n, 1, title, 1, DAY) for n, title in enumerate(titles, start=1)]
+    return matching.count_title_matches(
+        frame(spark, "key_word string", zip(keywords)), frame(spark, "product_snapshot", products)
+    )
+
+
+def test_titles_are_ruled_out_without_being_shuffled_for_each_keyword(spark, shuffled_mb):
+    titles = [" ".join(f"{kind}{n}" for n in range(20)) for kind in "ab"] * 500
+    misses = [f"a{m} b{n}" for m in range(20) for n in range(20)]
+    found = title_matches(spark, [*misses, "a7 a3"], titles)
+    assert shuffled_mb(found) < 5
+    assert dict(rows_of(found)) == {**dict.fromkeys(misses, 0), "a7 a3": 500}
+
+
+def test_a_long_title_is_not_copied_for_each_of_its_tokens(spark, shuffled_mb):
+    words = [f"w{n}" for n in range(2000)]
+    found = title_matches(spark, words, [" ".join(words)])
+    assert shuffled_mb(found) < 5
+    assert dict(rows_of(found)) == dict.fromkeys(words, 1)
+
+
 def most_groups(plan):
     """The largest number of groups that any aggregate of an executed plan has held."""
     name, children = plan.nodeName(), plan.children()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from aislemap.operators import matching, terms
@@ -63,6 +64,24 @@ def test_a_title_must_hold_all_tokens_within_one_row(spark):
     }
 
 
+@pytest.mark.parametrize("carried_bytes, skipped_terms", [(256, 100), (7, 1), (0, 0)])
+def test_odd_titles_and_keywords_match_alike_whatever_counts_as_long(
+    spark, monkeypatch, carried_bytes, skipped_terms
+):
+    monkeypatch.setattr(matching, "CARRIED_BYTES", carried_bytes, raising=False)
+    monkeypatch.setattr(matching, "SKIPPED_TERMS", skipped_terms, raising=False)
+    titles = [(1, "red cup"), (1, "red cup"), (1, "big red cup"), (2, "reddish cup,奶粉")]
+    titles += [(3, None), (4, ""), (5, "NULL"), (6, ",,"), (None, "red cup"), (0, "red cup")]
+    products = frame(spark, "product_snapshot", [(n, 1, title, 1, DAY) for n, title in titles])
+    expected = [("cup", 2), ("cup", 2), ("Red,cup", 1), ("cup red", 1), ("粉奶", 1), ("red 奶", 0)]
+    expected += [(None, 0), ("", 0), (",", 0), ("null", 0), ("cu", 0), ("cup sofa", 0)]
+    keywords = frame(spark, "key_word string", [(keyword,) for keyword, _ in expected])
+    assert_rows(matching.count_title_matches(keywords, products), expected)
+    without_titles = matching.count_title_matches(keywords, products.limit(0))
+    assert_rows(without_titles, [(keyword, 0) for keyword, _ in expected])
+    assert matching.count_title_matches(keywords.limit(0), products).isEmpty()
+
+
 def test_tab_separated_text_survives_storage_unchanged(spark, out):
     carried = [(' "quoted" ', "\\N"), ("NULL", ""), ("", "奶粉 🎈")]
     rows = frame(spark, "a string, b string", [*carried, ("x", None), ("x", "a\tb"), ("\r", "y")])
